@@ -1,6 +1,8 @@
 SELECT student_id, first_year, last_year,
-    (first_year::BIGINT - 1 - lag(last_year) OVER (PARTITION BY student_id ORDER BY first_year))::INT
-        AS years_away,
+    TRY_CAST(
+        first_year::BIGINT - 1 - lag(last_year) OVER (PARTITION BY student_id ORDER BY first_year)
+        AS INT
+    ) AS years_away,
     n_schools, top_class
 FROM (
     SELECT student_id, spell, min(school_year) AS first_year, max(school_year) AS last_year,

@@ -38,7 +38,7 @@ def spells(enrolment: DataFrame) -> DataFrame:
         .groupBy("student_id", "first_year")
         .agg(
             F.max("school_year").alias("last_year"),
-            F.expr("CAST(max(IF(missed > 0, missed, NULL)) AS INT) AS years_away"),
+            F.expr("try_cast(max(IF(missed > 0, missed, NULL)) AS INT) AS years_away"),
             F.expr("sum(IF(previous_visit >= first_year, 0, n_schools)) AS n_schools"),
             F.max("top_class").alias("top_class"),
         )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.ages import census_age
 from rollbook.functions.codes import IS_NEW_ENTRANT, IS_REPEATER
 from rollbook.functions.text import Sql, known
-from rollbook.operators.counting import roll_up, tally
+from rollbook.operators.counting import tally
 from rollbook.operators.histories import follow_students
 from rollbook.plans.models.evaluation import Evaluated
 from rollbook.sources.workspace import checkpoint, stage
@@ -88,8 +88,8 @@ def _examples(enrolment: DataFrame, year: int) -> DataFrame:
 
 def _fit_traits(history: DataFrame, class_log_odds: Sql, total: int) -> Sql:
     """What a student's traits add to the log odds of their class."""
-    counts = roll_up(
-        history, *TRAITS, f"{class_log_odds} AS offset", "CAST(has_left AS DOUBLE) AS label"
+    counts = history.groupBy(*TRAITS, F.expr(f"{class_log_odds} AS offset")).agg(
+        F.expr("sum(n) AS n"), F.expr("sum(IF(has_left, n, 0)) / sum(n) AS label")
     )
     training = VectorAssembler(inputCols=list(TRAITS), outputCol="features").transform(counts)
     # The penalty is worth about one example, enough to tame a trait that hardly occurs.

@@ -14,9 +14,11 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from rollbook.sources.files import Folder
 from rollbook.sources.schemas import SCHEMAS
 
 _FROM_TEXT = {
@@ -63,6 +65,11 @@ def write_source(folder: Path, tables: Mapping[str, pa.Table]) -> str:
     return str(folder)
 
 
+def files_in(folder: Path) -> set[Path]:
+    """The data files under a folder. Their names change whenever Spark rewrites them."""
+    return set(folder.rglob("part-*"))
+
+
 def rows_of(result: DataFrame, columns: str = "*") -> Counter:
     """A result as a multiset of tuples."""
     return Counter(tuple(row) for row in result.select(*columns.split()).collect())
@@ -89,6 +96,21 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopped_before_saving(table_name: str) -> Iterator[None]:
+    """Expect a block to stop once it has written new data for a table, but not yet its version."""
+    write_json = Folder.write_json
+
+    def stop(folder: Folder, name: str, content: object) -> None:
+        if folder.path.endswith(f"/{table_name}/_versions"):
+            raise InterruptedError("stopped on purpose")
+        write_json(folder, name, content)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(Folder, "write_json", stop)
+        yield
+
+
 def run_sql(sql: str, source: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a source folder."""
     with duckdb.connect() as connection:
