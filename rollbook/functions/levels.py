@@ -9,31 +9,35 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from rollbook.functions.text import Sql, first_match, quoted, text_array
+from rollbook.functions.text import Sql, first_match, look_up, quoted, text_array
 
 
 @dataclass(frozen=True)
 class LevelRule:
-    """A level and the test, such as ``BETWEEN 1 AND 6``, that a class code must pass for it."""
+    """A level and the tests, such as ``>= 1``, that a class code must all pass for it."""
 
     level: str
-    test: Sql
+    tests: tuple[Sql, ...]
+
+    def matches(self, class_code: Sql) -> Sql:
+        """True for the codes that the rule covers."""
+        return " AND ".join(f"{class_code} {test}" for test in self.tests)
 
 
 def below(level: str, limit: str) -> LevelRule:
     """Codes lower than the limit."""
-    return LevelRule(level, f"< {Decimal(limit):f}")
+    return LevelRule(level, (f"< {Decimal(limit):f}",))
 
 
 def between(level: str, low: str, high: str) -> LevelRule:
     """Codes in a range, both ends included."""
-    return LevelRule(level, f"BETWEEN {Decimal(low):f} AND {Decimal(high):f}")
+    return LevelRule(level, (f">= {Decimal(low):f}", f"<= {Decimal(high):f}"))
 
 
 def exactly(level: str, *codes: str) -> LevelRule:
     """The listed codes and nothing between them."""
     listed = ", ".join(f"{Decimal(code):f}" for code in codes)
-    return LevelRule(level, f"IN ({listed})")
+    return LevelRule(level, (f"IN ({listed})",))
 
 
 class LevelScheme:
@@ -50,7 +54,13 @@ class LevelScheme:
     def level(self, class_code: Sql = "class_code") -> Sql:
         """The level of a class code."""
         return first_match(
-            ((f"{class_code} {rule.test}", quoted(rule.level)) for rule in self.rules), quoted(None)
+            ((rule.matches(class_code), quoted(rule.level)) for rule in self.rules), quoted(None)
+        )
+
+    def position(self, class_code: Sql = "class_code") -> Sql:
+        """The place of a class code's level in ``levels``, starting at 0."""
+        return first_match(
+            (rule.matches(class_code), self.levels.index(rule.level)) for rule in self.rules
         )
 
 
@@ -111,6 +121,4 @@ def level_groups(level: Sql = "level") -> Sql:
     Secondary teaching is reported both by tier and by general or vocational orientation, so a sum
     over all groups is not a total.
     """
-    return first_match(
-        (f"{level} = {quoted(name)}", text_array(groups)) for name, groups in LEVEL_GROUPS.items()
-    )
+    return look_up(level, {name: text_array(groups) for name, groups in LEVEL_GROUPS.items()})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 Sql = str
 
@@ -26,6 +26,11 @@ def first_match(branches: Iterable[tuple[Sql, Sql | int]], otherwise: Sql | int
     return f"CASE {cases} ELSE {otherwise} END" if cases else str(otherwise)
 
 
+def look_up(text: Sql, values: Mapping[str, Sql | int]) -> Sql:
+    """The value that a small table gives for a text; null if it has none."""
+    return first_match((f"{text} = {quoted(key)}", value) for key, value in values.items())
+
+
 def known(*columns: Sql) -> Sql:
     """True where none of the columns is null. Unlike ``dropna``, this reaches the scan."""
     return " AND ".join(f"{column} IS NOT NULL" for column in columns)

@@ -42,17 +42,20 @@ def with_group_totals(
     The broadcast holds at most ``BUSIEST_GROUPS`` rows, and a group that is not among them holds
     less than that fraction of the input. To scatter, rows must differ and have non-null keys.
     """
+    row_hash = f"hash({', '.join(rows.columns)})"
     busiest = (
         rows.groupBy(*keys)
         .agg(
             F.expr("count(*) AS hot_rows"),
+            # Needing every column here lets both ways share the shuffle that made the input.
+            F.expr(f"min({row_hash}) AS tie_break"),
             *(F.expr(f"{total} AS hot_total_{name}") for name, total in totals.items()),
         )
         .where(f"hot_rows > {hot_group_rows}")
-        .orderBy(F.desc("hot_rows"), *keys)
+        .orderBy(F.desc("hot_rows"), "tie_break")
         .limit(BUSIEST_GROUPS)
     )
-    salt = f"IF(hot_rows IS NULL, 0, hash({', '.join(rows.columns)}))"
+    salt = f"IF(hot_rows IS NULL, 0, {row_hash})"
     window = f"PARTITION BY {', '.join(keys)}, {salt}"
     return rows.join(F.broadcast(busiest), list(keys), "left").selectExpr(
         *rows.columns,

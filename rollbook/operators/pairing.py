@@ -10,43 +10,44 @@ from pyspark.sql import functions as F
 from rollbook.functions.codes import IS_QUALIFIED
 from rollbook.functions.levels import LevelScheme
 from rollbook.operators.counting import join_tallies, roll_up, tally
+from rollbook.operators.joins import splittable_join
 
 
-def tally_assignments(
+def pair_with_staff(
     assignments: DataFrame,
-    scheme: LevelScheme,
     staff: DataFrame,
-    schools: DataFrame | None = None,
+    scheme: LevelScheme,
+    by: Sequence[str] = (),
     staff_columns: Sequence[str] = ("gender",),
-    keep_unknown_staff: bool = False,
+    how: str = "inner",
 ) -> DataFrame:
-    """Tally assignments with their year, ``level``, staff columns and, given schools, school type.
+    """Tally assignments by year, ``level``, their columns in ``by`` and the staff columns.
 
-    An assignment counts once for every pairing of a staff row and a school row that match it, and
-    stays with a null type if its school is unknown. Every table is counted before it is joined, so
-    an id that repeats on both sides gives a product of counts and not of rows. Staff and schools
-    grow with the system; Spark broadcasts them only when it measures them to be small.
+    An assignment counts once for every staff row that matches it. Both tables are counted before
+    they are joined, so an id that repeats in both gives a product of counts and not of rows. The
+    staff table grows with the system; Spark broadcasts it only when it measures it to be small.
     """
-    place = ["school_year"] if schools is None else ["school_year", "school_id"]
-    with_staff = join_tallies(
-        tally(assignments, "staff_id", *place, f"{scheme.level()} AS level"),
+    return join_tallies(
+        tally(assignments, "staff_id", "school_year", f"{scheme.level()} AS level", *by),
         tally(staff, "staff_id", *staff_columns),
         "staff_id",
-        "left" if keep_unknown_staff else "inner",
-    )
-    if schools is None:
-        return with_staff
-    by_school = roll_up(with_staff, *place, "level", *staff_columns)
+        how,
+    ).drop("staff_id")
+
+
+def pair_with_schools(counts: DataFrame, schools: DataFrame) -> DataFrame:
+    """Add ``school_type`` to a tally, once per matching school row and null without one."""
+    by_school = roll_up(counts, *(name for name in counts.columns if name != "n"))
     return join_tallies(by_school, tally(schools, "school_id", "school_type"), "school_id", "left")
 
 
 def with_qualification(rows: DataFrame, staff: DataFrame) -> DataFrame:
     """Add ``is_qualified``: whether any staff row of the ``staff_id`` says so. Adds no rows."""
-    # The second column keeps the lookup from arriving already partitioned by staff id. Spark can
-    # split a hot id's partition only if both sides of the join are shuffled for it.
-    qualified = staff.where(IS_QUALIFIED).select("staff_id", "teaching_qual").distinct()
-    return (
-        rows.join(qualified, "staff_id", "left")
-        .withColumn("is_qualified", F.expr("teaching_qual IS NOT NULL"))
-        .drop("teaching_qual")
-    )
+    qualified = staff.where(IS_QUALIFIED).selectExpr("staff_id", "true AS is_qualified").distinct()
+    return splittable_join(rows, qualified, ["staff_id"], "left").fillna({"is_qualified": False})
+
+
+def with_district(rows: DataFrame, schools: DataFrame) -> DataFrame:
+    """Add the school's ``district``: the first by name if it has several. Adds no rows."""
+    districts = schools.groupBy("school_id").agg(F.min("district").alias("district"))
+    return splittable_join(rows, districts, ["school_id"], "left")

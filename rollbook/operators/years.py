@@ -8,16 +8,23 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.text import Sql
+
 # One school year or several. ``None`` among several stands for the rows without a year.
 Years = int | Iterable[int | None]
 
 
-def in_years(rows: DataFrame, years: Years) -> DataFrame:
-    """Keep the given years, with a filter that prunes partitions and reaches a database."""
+def is_in_years(years: Years) -> Sql:
+    """A test for the given years that prunes partitions and reaches a database."""
     wanted = list(years) if isinstance(years, Iterable) else [years]
     listed = ", ".join(str(int(year)) for year in wanted if year is not None)
-    condition = f"school_year IN ({listed})" if listed else "false"
-    return rows.where(f"{condition} OR school_year IS NULL" if None in wanted else condition)
+    test = f"school_year IN ({listed})" if listed else "false"
+    return f"({test} OR school_year IS NULL)" if None in wanted else test
+
+
+def in_years(rows: DataFrame, years: Years) -> DataFrame:
+    """Keep the given years."""
+    return rows.where(is_in_years(years))
 
 
 def years_in(*tables: DataFrame) -> list[int | None]:

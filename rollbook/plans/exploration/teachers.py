@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from rollbook.functions.codes import IS_QUALIFIED
 from rollbook.functions.levels import STAGES
 from rollbook.operators.counting import roll_up
-from rollbook.operators.pairing import tally_assignments
+from rollbook.operators.pairing import pair_with_schools, pair_with_staff
 from rollbook.operators.years import Years, in_years
 
 
@@ -17,9 +17,8 @@ def stage_teachers(
     assignments: DataFrame, staff: DataFrame, schools: DataFrame, years: Years
 ) -> DataFrame:
     """Assignments by stage, gender and school type. Unknown staff and schools give nulls."""
-    counts = tally_assignments(
-        in_years(assignments, years), STAGES, staff, schools, keep_unknown_staff=True
-    )
+    paired = pair_with_staff(in_years(assignments, years), staff, STAGES, ["school_id"], how="left")
+    counts = pair_with_schools(paired, schools)
     return roll_up(counts, "school_year", "level", "gender", "school_type")
 
 
@@ -27,7 +26,6 @@ def stage_qualified_teachers(
     assignments: DataFrame, staff: DataFrame, years: Years, by: Sequence[str] = ("gender",)
 ) -> DataFrame:
     """Assignments of qualified teachers by stage and the given staff columns."""
-    counts = tally_assignments(
-        in_years(assignments, years), STAGES, staff.where(IS_QUALIFIED), staff_columns=by
-    )
+    qualified = staff.where(IS_QUALIFIED)
+    counts = pair_with_staff(in_years(assignments, years), qualified, STAGES, staff_columns=by)
     return roll_up(counts, "school_year", "level", *by)

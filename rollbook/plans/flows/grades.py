@@ -16,6 +16,9 @@ from rollbook.sources.workspace import checkpoint
 
 FIRST_PRIMARY_CLASS = 1
 
+_ENTERS_PRIMARY = f"class_code = {FIRST_PRIMARY_CLASS} AND {IS_NEW_ENTRANT}"
+_FIRST_ENTRY = f"min(IF({_ENTERS_PRIMARY}, school_year, NULL))"
+
 
 def class_moves(enrolment: DataFrame) -> DataFrame:
     """Tally students by year, ``class_code`` and ``next_class``, which is null for leavers.
@@ -89,16 +92,13 @@ def reconstruct_cohorts(moves: DataFrame, entrants: float = 1000, steps: int = 2
 
 def survival(enrolment: DataFrame) -> DataFrame:
     """Follow each year's new entrants to the first primary class through all later years."""
-    enters = f"class_code = {FIRST_PRIMARY_CLASS} AND {IS_NEW_ENTRANT}"
     on_time = f"top_class >= {FIRST_PRIMARY_CLASS}L + school_year - cohort_year"
     # Students outside any cohort stay in until the end, since they too show which years occur.
     counts = checkpoint(
         enrolment.where(known("student_id", "school_year", "class_code"))
         .groupBy("student_id", "school_year")
-        .agg(F.max("class_code").alias("top_class"), F.expr(f"bool_or({enters}) AS enters"))
-        .withColumn(
-            "cohort_year", F.expr("min(IF(enters, school_year, NULL)) OVER (PARTITION BY student_id)")
-        )
+        .agg(F.max("class_code").alias("top_class"), F.expr(f"{_FIRST_ENTRY} AS entry_year"))
+        .selectExpr("*", "min(entry_year) OVER (PARTITION BY student_id) AS cohort_year")
         .groupBy("cohort_year", "school_year")
         .agg(F.expr("count(*) AS n_enrolled"), F.expr(f"count_if({on_time}) AS n_on_time"))
     )
@@ -115,3 +115,30 @@ def survival(enrolment: DataFrame) -> DataFrame:
         .fillna(0, ["n_enrolled", "n_on_time"])
         .selectExpr("*", "n_enrolled / cohort_size AS survival")
     )
+
+
+def preschool_experience(enrolment: DataFrame) -> DataFrame:
+    """Each year's first-time entrants to primary school by sex, and those who had preschool.
+
+    Preschool counts if it is on record for an earlier year, so the register's first years
+    understate it. A student is male if any of their entry records says so.
+    """
+    is_preschool = f"class_code < {FIRST_PRIMARY_CLASS}"
+    entrants = (
+        enrolment.where(f"{known('student_id')} AND (({_ENTERS_PRIMARY}) OR {is_preschool})")
+        .groupBy("student_id")
+        .agg(
+            F.expr(f"{_FIRST_ENTRY} AS school_year"),
+            F.expr(f"min(IF({is_preschool}, school_year, NULL)) AS preschool_year"),
+            F.expr(f"bool_or(IF({is_preschool}, NULL, gender = 'M')) AS is_male"),
+        )
+        .where(known("school_year", "is_male"))
+    )
+    return (
+        entrants.groupBy("school_year", F.expr("IF(is_male, 'M', 'F') AS sex"))
+        .agg(
+            F.expr("count(*) AS n_entrants"),
+            F.expr("count_if(preschool_year < school_year) AS n_with_preschool"),
+        )
+        .selectExpr("*", "n_with_preschool / n_entrants AS preschool_share")
+    )

@@ -23,6 +23,11 @@ def cohort_survival(spark: SparkSession, source: Source) -> DataFrame:
     return grades.survival(read_table(spark, source, "enrolment"))
 
 
+def entrants_with_preschool(spark: SparkSession, source: Source) -> DataFrame:
+    """How many entrants to primary school had been to preschool, which no record states."""
+    return grades.preschool_experience(read_table(spark, source, "enrolment"))
+
+
 def enrolment_spells(spark: SparkSession, source: Source) -> DataFrame:
     """Turn yearly records into each student's unbroken spells, showing breaks and returns."""
     return schools.spells(read_table(spark, source, "enrolment"))

@@ -2,59 +2,86 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import known
-from rollbook.operators.counting import roll_up, tally
+from rollbook.operators.counting import tally
+from rollbook.operators.groups import with_group_totals
 from rollbook.operators.histories import follow_students
-from rollbook.operators.years import in_years, years_in
+from rollbook.operators.joins import splittable_join
+from rollbook.operators.years import is_in_years, years_in
 from rollbook.sources.workspace import stage
 
-_PLACE = ["school_id", "class_code"]
+_PLACE = ("school_id", "class_code")
+_DESTINATION = ("to_school_id", "to_class_code")
 
 
 def project_enrolment(enrolment: DataFrame, years_ahead: int = 5) -> DataFrame:
     """The ``n_expected`` of each school and class in the years after the latest on record.
 
     A student's place is their highest class and, within it, highest school. Each year a place gets
-    its average intake, plus what the pooled rates of past years send it from every other place.
-    That is a sparse matrix times a vector; both grow with the schools, so each step is a join.
-    Without two consecutive years there are no rates, and no rows.
+    its average intake, plus what the pooled rates of past years send it from every place. That is
+    a sparse matrix times a vector; both grow with the schools, so each step is a join. Without two
+    consecutive years there are no rates, and no rows.
     """
-    followed = follow_students(enrolment.where(known(*_PLACE)), "struct(class_code, school_id)")
-    flows = stage(
-        tally(
-            followed,
-            "school_year",
-            "is_arrival",
-            *(f"state.{part} AS {part}" for part in _PLACE),
-            *(f"next_state.{part} AS next_{part}" for part in _PLACE),
-        ),
-        "flows",
-    )
-    years = years_in(flows)
+    placed = enrolment.where(known("student_id", "school_year", *_PLACE))
+    years = years_in(placed)
     base_years = [year for year in years if year + 1 in years]
     latest = years[-1:] if base_years else []
+    routes = stage(_routes(placed, base_years, latest), "routes")
+
+    # Each step adds a column. The route from a place to itself carries the earlier ones along, so
+    # that every step is needed once and the plan stays a single chain.
+    amounts = routes.where("is_loop").selectExpr(*_PLACE, "present AS n_0")
+    for step in range(1, years_ahead + 1):
+        amounts = (
+            splittable_join(routes, amounts, _PLACE)
+            .groupBy(*(F.expr(f"to_{part} AS {part}") for part in _PLACE))
+            .agg(
+                *(F.expr(f"max(IF(is_loop, n_{done}, 0)) AS n_{done}") for done in range(1, step)),
+                F.expr(f"sum(n_{step - 1} * rate + intake) AS n_{step}"),
+            )
+        )
+    start = max(latest, default=0)
+    by_year = ", ".join(f"{start + step}, n_{step}" for step in range(1, years_ahead + 1))
+    return (
+        amounts.selectExpr(*_PLACE, f"stack({years_ahead}, {by_year}) AS (school_year, n_expected)")
+        .where("n_expected > 0")
+        .select("school_year", *_PLACE, "n_expected")
+    )
+
 
-    past = in_years(flows, base_years)
-    exposure = roll_up(past, *_PLACE).withColumnRenamed("n", "exposure")
-    rates = stage(
-        roll_up(past.where(known("next_school_id")), *_PLACE, "next_school_id", "next_class_code")
-        .join(exposure, _PLACE)
-        .selectExpr(*_PLACE, "next_school_id", "next_class_code", "n / exposure AS rate"),
-        "rates",
+def _routes(placed: DataFrame, base_years: list[int], latest: list[int]) -> DataFrame:
+    """The ``rate`` of every observed move between places.
+
+    Every place also has a route to itself, which holds its ``intake`` and ``present`` students.
+    """
+    followed = follow_students(placed, "struct(class_code, school_id)")
+    flows = tally(
+        followed,
+        *(f"state.{part} AS {part}" for part in _PLACE),
+        *(f"next_state.{part} AS to_{part}" for part in _PLACE),
+        f"{is_in_years(base_years)} AS is_observed",
+        f"is_arrival AND {is_in_years(year + 1 for year in base_years)} AS is_intake",
+        f"{is_in_years(latest)} AS is_present",
+    )
+    counts = ("moved", "observed", "arrived", "present")
+    move_and_loop = f"""stack(2,
+        to_school_id, to_class_code, n, 0L, 0L, 0L,
+        school_id, class_code, 0L, IF(is_observed, n, 0), IF(is_intake, n, 0), IF(is_present, n, 0)
+    ) AS ({", ".join(_DESTINATION + counts)})"""
+    routes = (
+        flows.selectExpr(*_PLACE, move_and_loop)
+        .where(known("to_school_id"))
+        .groupBy(*_PLACE, *_DESTINATION)
+        .agg(*(F.expr(f"sum({count}) AS {count}") for count in counts))
+    )
+    return with_group_totals(routes, _PLACE, {"exposure": "sum(observed)"}).selectExpr(
+        *_PLACE,
+        *_DESTINATION,
+        "school_id = to_school_id AND class_code = to_class_code AS is_loop",
+        "IF(moved = 0, 0, moved / exposure) AS rate",
+        f"arrived / {max(len(base_years), 1)} AS intake",
+        "present",
     )
-    arrivals = in_years(flows, [year + 1 for year in base_years]).where("is_arrival")
-    intake = arrivals.selectExpr(*_PLACE, f"try_divide(n, {len(base_years)}) AS n")
-
-    amounts = roll_up(in_years(flows, latest), *_PLACE)
-    projected = []
-    for ahead in range(1, years_ahead + 1):
-        moved = amounts.join(rates, _PLACE).selectExpr("next_school_id", "next_class_code", "n * rate")
-        amounts = stage(roll_up(intake.union(moved), *_PLACE), "projection")
-        year = F.lit(max(latest, default=0) + ahead).alias("school_year")
-        projected.append(amounts.select(year, *_PLACE, F.col("n").alias("n_expected")))
-    return reduce(DataFrame.union, projected)

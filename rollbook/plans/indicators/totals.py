@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 
 from rollbook.functions import codes
 from rollbook.functions.levels import STAGES, STUDENT_LEVELS
-from rollbook.functions.text import first_match, known, quoted
+from rollbook.functions.text import known, quoted
 from rollbook.operators.counting import tally
+from rollbook.operators.pairing import with_district
 from rollbook.operators.ranges import match_range_rules
-from rollbook.plans.register.records import by_level_sector_sex
 
 SUBTOTAL = "ALL"
 
 _DIMENSIONS = {"level": STUDENT_LEVELS.levels, "sector": ["Public", "Private"], "sex": ["M", "F"]}
 
+# A record's place in the product of the dimensions; null without a level.
+_COMBINATION = (
+    f"4 * {STUDENT_LEVELS.position()} + IF(school_type = 1, 0, 2) + IF(gender = 'M', 0, 1)"
+)
+
 
 def with_all_subtotals(enrolment: DataFrame) -> DataFrame:
     """Records and different students by year, level, sector and sex, and for every subtotal.
@@ -26,8 +31,8 @@ def with_all_subtotals(enrolment: DataFrame) -> DataFrame:
     level, sector and sex is one bit, and a student is shuffled once with the set of bits that they
     have. A row of the table then counts the sets that overlap its own.
     """
-    records = by_level_sector_sex(enrolment).selectExpr(
-        "school_year", "student_id", f"shiftleft(1L, {_combination_number()}) AS bits"
+    records = enrolment.where(known("school_year", "gender")).selectExpr(
+        "school_year", "student_id", f"shiftleft(1L, {_COMBINATION}) AS bits"
     )
     students = (
         records.where(known("student_id"))
@@ -68,10 +73,7 @@ def by_custom_schemes(enrolment: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def by_district(enrolment: DataFrame, schools: DataFrame) -> DataFrame:
-    """Gender parity, repeater share and private share by district, year and stage.
-
-    A school that is listed in several districts belongs to the first by name.
-    """
+    """Gender parity, repeater share and private share by district, year and stage."""
     counts = {
         "n": "count(*)",
         "girls": "count_if(gender = 'F')",
@@ -85,9 +87,8 @@ def by_district(enrolment: DataFrame, schools: DataFrame) -> DataFrame:
         .groupBy("school_id", "school_year", "level")
         .agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
     )
-    districts = schools.groupBy("school_id").agg(F.min("district").alias("district"))
     return (
-        by_school.join(districts, "school_id", "left")
+        with_district(by_school, schools)
         .groupBy("district", "school_year", "level")
         .agg(
             F.expr("sum(n) AS n"),
@@ -102,15 +103,6 @@ def by_district(enrolment: DataFrame, schools: DataFrame) -> DataFrame:
     )
 
 
-def _combination_number() -> str:
-    """A record's place among all combinations, in the order in which ``product`` lists them."""
-    number = "0"
-    for name, values in _DIMENSIONS.items():
-        index = first_match((f"{name} = {quoted(value)}", i) for i, value in enumerate(values))
-        number = f"({number}) * {len(values)} + {index}"
-    return number
-
-
 def _table_rows() -> str:
     """An array of every possible row of the table, with the bits of the combinations it covers."""
     combinations = list(product(*_DIMENSIONS.values()))

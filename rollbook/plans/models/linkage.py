@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import known
+from rollbook.functions.text import Sql, known
 from rollbook.operators.components import connected_components
 from rollbook.operators.groups import with_group_totals
+from rollbook.operators.years import is_in_years, years_in
 from rollbook.sources.workspace import stage
 
 RECORD = ("student_id", "school_year", "school_id", "class_code", "gender", "dob")
@@ -28,14 +29,14 @@ MOST_RECORDS = 60
 # The date that is entered for an unknown birth.
 PLACEHOLDER_BIRTH = "DATE'1900-01-01'"
 
-# What two ends must share besides gender, as (rank, school, birth). The lowest rank is the surest.
-# The others are accepted only where the later record is expected to have a past.
+# What two ends must share besides their gender, by rank. The first is the surest; the others allow
+# for a mistyped part of the date or another school, and need a later record that declares a past.
 MATCH_KEYS = (
-    (1, "school_id", "year(dob) * 10000 + month(dob) * 100 + day(dob)"),
-    (2, "school_id", "year(dob) * 10000 + month(dob) * 100"),
-    (2, "school_id", "year(dob) * 10000 + day(dob)"),
-    (2, "school_id", "month(dob) * 100 + day(dob)"),
-    (3, "0L", "year(dob) * 10000 + month(dob) * 100 + day(dob)"),
+    (1, "school_id, dob"),
+    (2, "school_id, year(dob), month(dob)"),
+    (2, "school_id, year(dob), day(dob)"),
+    (2, "school_id, month(dob), day(dob)"),
+    (3, "dob"),
 )
 
 
@@ -77,39 +78,53 @@ def _with_trails(enrolment: DataFrame) -> DataFrame:
 
 
 def _open_ends(records: DataFrame) -> DataFrame:
-    """Where trails break off (``is_earlier``) and take up; ``year`` is the one after the break."""
+    """Where trails break off (``is_earlier``) and take up, under the year after the break.
+
+    The register's own first and last years are no breaks. No trail has more than ``MOST_RECORDS``.
+    """
+    dated = records.where(known("school_year"))
+    years = years_in(dated)
+    stay = f"""struct(
+        school_year AS year, school_id, class_code, declares_past,
+        nullif(dob, {PLACEHOLDER_BIRTH}) AS given_dob, upper(trim(gender)) AS given_gender
+    )"""
     trails = (
-        records.where(known("school_year"))
+        dated.repartition("trail")
         .groupBy("trail", "has_own_id")
-        .agg(
-            F.expr(f"mode(nullif(dob, {PLACEHOLDER_BIRTH}), true) AS dob"),
-            F.expr("mode(upper(trim(gender)), true) AS gender"),
-            F.expr("collect_list(struct(school_year, school_id, class_code, declares_past)) AS stays"),
+        .agg(F.expr(f"collect_list({stay}) AS stays"))
+        .selectExpr(
+            "*",
+            "stays.year AS years",
+            f"{_commonest('stays.given_dob')} AS dob",
+            f"{_commonest('stays.given_gender')} AS gender",
         )
-        .where(known("dob", "gender"))
     )
     return (
-        trails.selectExpr("*", "stays.school_year AS years", "inline(stays)")
+        trails.selectExpr("*", "inline(stays)")
         .selectExpr("*", "explode(array(true, false)) AS is_earlier")
-        .where("NOT array_contains(years, try_add(school_year, IF(is_earlier, 1, -1)))")
+        .where("NOT array_contains(years, try_add(year, IF(is_earlier, 1, -1)))")
         .selectExpr(
-            "trail",
-            "has_own_id",
-            "is_earlier",
-            "school_year + IF(is_earlier, 1L, 0L) AS year",
-            "school_year = IF(is_earlier, array_max(years), array_min(years)) AS is_outer_end",
-            "school_id",
-            "class_code",
-            "gender",
-            "dob",
-            "declares_past",
+            "*",
+            "IF(is_earlier, try_add(year, 1), year) AS school_year",
+            "year = IF(is_earlier, array_max(years), array_min(years)) AS is_outer_end",
         )
+        .where(is_in_years(year for year in years if year - 1 in years))
     )
 
 
+def _commonest(values: Sql) -> Sql:
+    """The most frequent non-null element of a short array; the lowest of them in a tie."""
+    rivals = f"size(array_remove({values}, value))"
+    vote = f"array_min(transform(array_compact({values}), value -> struct({rivals}, value AS value)))"
+    return f"IF(array_min({values}) = array_max({values}), array_min({values}), {vote}.value)"
+
+
 def _sole_candidates(ends: DataFrame) -> DataFrame:
     """The two trails of every match key that exactly one earlier and one later end have."""
-    keys = ", ".join(f"{rank}, {school}, {birth}" for rank, school, birth in MATCH_KEYS)
+    keys = ", ".join(
+        f"{rank}, IF({known('gender', *shared.split(','))}, xxhash64({number}, gender, {shared}), NULL)"
+        for number, (rank, shared) in enumerate(MATCH_KEYS)
+    )
     measures = []
     for side, on_side in (("earlier", "is_earlier"), ("later", "NOT is_earlier")):
         only = f"FILTER (WHERE {on_side})"
@@ -119,9 +134,9 @@ def _sole_candidates(ends: DataFrame) -> DataFrame:
             f"max(class_code) {only} AS {side}_class",
         ]
     return (
-        ends.selectExpr("*", f"stack({len(MATCH_KEYS)}, {keys}) AS (rank, place, birth)")
-        .where("place IS NOT NULL AND (rank = 1 OR is_earlier OR declares_past)")
-        .groupBy("year", "gender", "rank", "place", "birth")
+        ends.selectExpr("*", f"stack({len(MATCH_KEYS)}, {keys}) AS (rank, match_key)")
+        .where("match_key IS NOT NULL AND (rank = 1 OR is_earlier OR declares_past)")
+        .groupBy("school_year", "rank", "match_key")
         .agg(
             *map(F.expr, measures),
             # Two ordinary ids may only follow each other. A gap is for a single record to fill.
@@ -129,7 +144,7 @@ def _sole_candidates(ends: DataFrame) -> DataFrame:
         )
         .where("earlier_is_alone AND later_is_alone AND do_not_overlap")
         .where("coalesce(later_class - earlier_class BETWEEN 0 AND 2, true)")
-        .select("year", "rank", "earlier", "later")
+        .select("school_year", "rank", "earlier", "later")
     )
 
 
@@ -137,10 +152,13 @@ def _mutual_best(candidates: DataFrame) -> DataFrame:
     """Keep a link if neither of its ends has another partner that is as sure."""
     tests = []
     for end, partner in (("earlier", "later"), ("later", "earlier")):
-        as_sure = f"OVER (PARTITION BY {end}, year ORDER BY rank)"
+        as_sure = f"OVER (PARTITION BY {end}, school_year ORDER BY rank)"
         tests.append(f"min({partner}) {as_sure} = max({partner}) {as_sure}")
     return (
-        candidates.selectExpr("earlier", "later", f"{' AND '.join(tests)} AS is_best")
+        candidates.repartition("earlier", "school_year")
+        .groupBy("earlier", "later", "school_year")
+        .agg(F.min("rank").alias("rank"))
+        .selectExpr("earlier", "later", f"{' AND '.join(tests)} AS is_best")
         .where("is_best")
         .drop("is_best")
     )

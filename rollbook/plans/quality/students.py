@@ -14,16 +14,22 @@ from rollbook.operators.groups import with_group_totals
 def identity_conflicts(enrolment: DataFrame) -> DataFrame:
     """Students with several genders or birth dates, and the commonest (then lowest) of each."""
     combinations = tally(enrolment.where(known("student_id")), "student_id", "gender", "dob")
-    votes = combinations.selectExpr(
+    # Most students have one combination, and only the others need a vote.
+    in_doubt = (
+        combinations.groupBy("student_id")
+        .agg(F.expr("sum(n) AS n_rows"), F.expr("count(*) AS n_combinations"))
+        .where("n_combinations > 1")
+    )
+    votes = combinations.join(in_doubt, "student_id").selectExpr(
         "student_id",
-        "stack(2, true, gender, NULL, false, NULL, dob) AS (on_gender, gender, dob)",
+        "n_rows",
+        "stack(2, gender, NULL, NULL, dob) AS (gender, dob)",
         "n",
     )
     return (
-        roll_up(votes, "student_id", "on_gender", "gender", "dob")
-        .groupBy("student_id")
+        roll_up(votes, "student_id", "n_rows", "gender", "dob")
+        .groupBy("student_id", "n_rows")
         .agg(
-            F.expr("sum(IF(on_gender, n, 0)) AS n_rows"),
             F.count("gender").alias("n_genders"),
             F.count("dob").alias("n_dobs"),
             F.expr("min(IF(gender IS NULL, NULL, struct(-n, gender))).gender AS best_gender"),

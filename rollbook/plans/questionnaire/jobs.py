@@ -9,9 +9,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.ages import has_census_day
+from rollbook.operators.pairing import with_district
 from rollbook.operators.years import in_years, years_in
 from rollbook.plans.defaults import REPORTING_YEAR
-from rollbook.plans.questionnaire import ledger, reports, schools, template
+from rollbook.plans.questionnaire import comparisons, ledger, reports, schools, template
+from rollbook.plans.workbooks.grids import deliver_grids
 from rollbook.session import run_together, shuffle_width
 from rollbook.sources.files import Folder
 from rollbook.sources.schemas import PUBLISHED_CELL
@@ -83,12 +85,42 @@ def questionnaire_reconciliation(
 ) -> DataFrame:
     """Show cell by cell how the corrected figures differ from literal counting."""
     census = _read_census(spark, source)
-    return ledger.reconcile(
-        ledger.cells(ledger.corrected_ledger(census, year)),
-        ledger.cells(ledger.literal_ledger(census, year)),
+    return comparisons.reconcile(
+        ledger.corrected_ledger(census, year), ledger.literal_ledger(census, year)
     )
 
 
+def questionnaire_year_changes(
+    spark: SparkSession, source: Source, year: int = REPORTING_YEAR
+) -> DataFrame:
+    """Compare every cell with the year before, and flag the changes that need an explanation."""
+    both_years = ledger.corrected_ledger(_read_census(spark, source), [year - 1, year])
+    return comparisons.year_on_year(both_years, year)
+
+
+def questionnaire_grid_export(
+    spark: SparkSession, source: Source, year: int = REPORTING_YEAR, target: str | None = None
+) -> DataFrame:
+    """Deliver one year's sheets as CSV grids that open in a spreadsheet, and read them back."""
+    cells = ledger.cells(ledger.corrected_ledger(_read_census(spark, source), year))
+    path = f"{output_folder(spark, target, 'questionnaire')}/questionnaire_grids"
+    return in_years(deliver_grids(cells, path, [year]), year)
+
+
+def district_questionnaires(
+    spark: SparkSession, source: Source, year: int = REPORTING_YEAR, target: str | None = None
+) -> DataFrame:
+    """Write all eight sheets for every district. They add up to the national questionnaire."""
+    census = _read_census(spark, source)
+    census = census._replace(
+        enrolment=with_district(census.enrolment, census.schools),
+        assignments=with_district(census.assignments, census.schools),
+    )
+    cells = ledger.cells(ledger.corrected_ledger(census, year, ["district"]), ["district"])
+    path = f"{output_folder(spark, target, 'questionnaire')}/district_cells"
+    return in_years(publish(cells, path, years=[year]), year)
+
+
 def header_resolution(spark: SparkSession, source: Source) -> DataFrame:
     """Check the template before an export for missing, repeated and shadowed headings."""
     return template.check_headers(*read_tables(spark, source, "enrolment", "headers"))

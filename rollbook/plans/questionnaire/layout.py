@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from rollbook.functions import ages, codes, grades, levels
-from rollbook.functions.text import Sql, first_match, quoted
+from rollbook.functions.text import Sql, first_match, look_up, quoted
 
 
 @dataclass(frozen=True)
@@ -16,6 +16,7 @@ class Sheet:
     Attributes:
         name: The sheet's name in the template.
         needs: The columns that the tally must have.
+        derived: Columns to work out from those, which the other expressions may then use.
         covers: Which records the sheet is about.
         skips: Why a covered record cannot be counted. The first reason that applies wins.
         heading: The name of the dimension that runs across the sheet.
@@ -32,6 +33,7 @@ class Sheet:
     dimensions: Mapping[str, Sql]
     cell_row: Sql
     cell_col: Sql | None = None
+    derived: Mapping[str, Sql] = field(default_factory=dict)
     covers: Sql = "true"
     skips: Mapping[str, Sql] = field(default_factory=dict)
 
@@ -42,20 +44,26 @@ class Sheet:
 
 
 # Positions in the template: the first row of figures, how far the female block of each sheet lies
-# below the male one, and the columns of the entrant sheet.
+# below the male one, and the columns of the two sheets without headings. On the repeater sheet a
+# class is three columns wide, and upper secondary is reported as a whole.
 FIRST_ROW = 17
 FEMALE_OFFSETS = {"A2": 4, "A3": 29, "A5": 26, "A6": 20, "A7": 1, "A8": 20, "A10": 4, "A12": 1}
+REPEATER_COLUMNS = {
+    "ISCED 1": "14 + CAST(3 * class_code AS INT)",
+    "ISCED 2": "23 + CAST(3 * class_code AS INT)",
+    "ISCED 3": 68,
+}
 ENTRANT_COLUMNS = {"PRIMARY": 17, "LOWER SECONDARY": 23}
 
 _SEX = codes.sex()
-_STUDENT_LEVEL = levels.STUDENT_LEVELS.level()
+_STUDENT_LEVEL = {"student_level": levels.STUDENT_LEVELS.level()}
 _SECTOR_POSITION = "IF(school_type = 1, 0, 1)"
 _NO_SEX = {"null_sex": "gender IS NULL"}
-_NO_STUDENT_LEVEL = {"unmapped_level": f"{_STUDENT_LEVEL} IS NULL"}
+_NO_STUDENT_LEVEL = {"unmapped_level": "student_level IS NULL"}
 _NO_TEACHER_LEVEL = {"unmapped_level": "level IS NULL"}
 
 
-def _row(sheet: str, position: Sql = "0") -> Sql:
+def row_at(sheet: str, position: Sql = "0") -> Sql:
     """The row at a position within the male or the female block."""
     return f"{FIRST_ROW} + {position} + IF(gender = 'M', 0, {FEMALE_OFFSETS[sheet]})"
 
@@ -68,63 +76,29 @@ def _grade_sheet(name: str, is_grade: Sql, grade: Sql, bands: ages.AgeBands) ->
         heading="grade",
         headings=f"array({grade})",
         dimensions={"age_band": bands.label(), "sex": "gender"},
-        cell_row=_row(name, bands.position()),
+        cell_row=row_at(name, bands.position()),
     )
 
 
-def repeater_sheet(level: Sql) -> Sheet:
-    """Sheet A7. Each class is three columns wide, and upper secondary is reported as a whole."""
-    class_offset = "CAST(3 * class_code AS INT)"
-    columns = {"ISCED 1": f"14 + {class_offset}", "ISCED 2": f"23 + {class_offset}", "ISCED 3": 68}
-    return Sheet(
-        name="A7",
-        needs=("class_code", "gender", "status"),
-        covers=f"{codes.IS_REPEATER} AND {level} IS NOT NULL",
-        skips=_NO_SEX,
-        heading="level",
-        headings=f"array({level})",
-        dimensions={"class_code": "class_code", "sex": _SEX},
-        cell_row=_row("A7"),
-        cell_col=_by_level(level, columns),
-    )
-
-
-def entrant_sheet(level: Sql, age_band: Sql, age_position: Sql) -> Sheet:
-    """Sheet A8. An entrant to any class of a level counts, not only to its first."""
-    return Sheet(
-        name="A8",
-        needs=("class_code", "gender", "status", "age"),
-        covers=f"{codes.IS_NEW_ENTRANT} AND {level} IS NOT NULL",
-        skips=_NO_SEX,
-        heading="level",
-        headings=f"array({level})",
-        dimensions={"age_band": age_band, "sex": _SEX},
-        cell_row=_row("A8", age_position),
-        cell_col=_by_level(level, ENTRANT_COLUMNS),
-    )
-
-
-def _by_level(level: Sql, values: Mapping[str, Sql | int]) -> Sql:
-    return first_match((f"{level} = {quoted(name)}", value) for name, value in values.items())
-
-
 STUDENTS_BY_SECTOR = Sheet(
     name="A2",
     needs=("class_code", "gender", "school_type"),
+    derived=_STUDENT_LEVEL,
     skips=_NO_SEX | _NO_STUDENT_LEVEL,
     heading="level",
-    headings=f"array({_STUDENT_LEVEL})",
+    headings="array(student_level)",
     dimensions={"sector": codes.student_sector(), "sex": _SEX},
-    cell_row=_row("A2", _SECTOR_POSITION),
+    cell_row=row_at("A2", _SECTOR_POSITION),
 )
 STUDENTS_BY_AGE = Sheet(
     name="A3",
     needs=("class_code", "gender", "age"),
+    derived=_STUDENT_LEVEL,
     skips=_NO_SEX | _NO_STUDENT_LEVEL | {"null_age": "age IS NULL"},
     heading="level",
-    headings=f"array({_STUDENT_LEVEL})",
+    headings="array(student_level)",
     dimensions={"age_band": ages.ALL_STUDENT_AGES.label(), "sex": _SEX},
-    cell_row=_row("A3", ages.ALL_STUDENT_AGES.position()),
+    cell_row=row_at("A3", ages.ALL_STUDENT_AGES.position()),
 )
 PRIMARY_GRADES = _grade_sheet(
     "A5", grades.is_primary_grade(), grades.primary_grade(), ages.PRIMARY_AGES
@@ -135,9 +109,29 @@ LOWER_SECONDARY_GRADES = _grade_sheet(
     grades.lower_secondary_grade(),
     ages.LOWER_SECONDARY_AGES,
 )
-REPEATERS = repeater_sheet(levels.BROAD_LEVELS.level())
-NEW_ENTRANTS = entrant_sheet(
-    levels.ENTRY_LEVELS.level(), ages.ENTRANT_AGES.label(), ages.ENTRANT_AGES.position()
+REPEATERS = Sheet(
+    name="A7",
+    needs=("class_code", "gender", "status"),
+    derived={"broad_level": levels.BROAD_LEVELS.level()},
+    covers=f"{codes.IS_REPEATER} AND broad_level IS NOT NULL",
+    skips=_NO_SEX,
+    heading="level",
+    headings="array(broad_level)",
+    dimensions={"class_code": "class_code", "sex": _SEX},
+    cell_row=row_at("A7"),
+    cell_col=look_up("broad_level", REPEATER_COLUMNS),
+)
+NEW_ENTRANTS = Sheet(
+    name="A8",
+    needs=("class_code", "gender", "status", "age"),
+    derived={"entry_level": levels.ENTRY_LEVELS.level()},
+    covers=f"{codes.IS_NEW_ENTRANT} AND entry_level IS NOT NULL",
+    skips=_NO_SEX,
+    heading="level",
+    headings="array(entry_level)",
+    dimensions={"age_band": ages.ENTRANT_AGES.label(), "sex": _SEX},
+    cell_row=row_at("A8", ages.ENTRANT_AGES.position()),
+    cell_col=look_up("entry_level", ENTRANT_COLUMNS),
 )
 TEACHERS_BY_SECTOR = Sheet(
     name="A10",
@@ -146,7 +140,7 @@ TEACHERS_BY_SECTOR = Sheet(
     heading="level_group",
     headings=levels.level_groups(),
     dimensions={"sector": codes.teacher_sector(), "sex": "gender"},
-    cell_row=_row("A10", _SECTOR_POSITION),
+    cell_row=row_at("A10", _SECTOR_POSITION),
 )
 QUALIFIED_TEACHERS = Sheet(
     name="A12",
@@ -155,7 +149,7 @@ QUALIFIED_TEACHERS = Sheet(
     heading="level_group",
     headings=levels.level_groups(),
     dimensions={"sex": _SEX},
-    cell_row=_row("A12"),
+    cell_row=row_at("A12"),
 )
 
 GRADE_SHEETS = (PRIMARY_GRADES, LOWER_SECONDARY_GRADES)

@@ -8,6 +8,7 @@ count whose heading the template lacks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -35,27 +36,31 @@ class Census(NamedTuple):
     headers: DataFrame
 
 
-def corrected_ledger(census: Census, years: Years) -> DataFrame:
-    """All eight sheets, reading the student records of any number of years in a single scan."""
-    students = records.students(in_years(census.enrolment, years), *layout.STUDENT_SHEETS)
-    teachers, qualified = _teacher_tallies(census, years)
+def corrected_ledger(census: Census, years: Years, by: Sequence[str] = ()) -> DataFrame:
+    """All eight sheets for any number of years, from a single scan of each table.
+
+    Columns in ``by``, which enrolment and assignments must both have, give a questionnaire for
+    each of their values.
+    """
+    students = records.students(in_years(census.enrolment, years), *layout.STUDENT_SHEETS, by=by)
     entries = [
-        enter(students, layout.STUDENT_SHEETS),
-        enter(teachers, [layout.TEACHERS_BY_SECTOR]),
-        enter(qualified, [layout.QUALIFIED_TEACHERS]),
+        enter(students, layout.STUDENT_SHEETS, by),
+        _teacher_entries(census, years, layout.TEACHERS_BY_SECTOR, by),
     ]
-    return add_up(entries, census.headers)
+    return add_up(entries, census.headers, by)
 
 
 def literal_ledger(census: Census, year: int) -> DataFrame:
     """All eight sheets under literal counting."""
-    students = records.students(in_years(census.enrolment, year), *layout.GRADE_SHEETS)
-    teachers, qualified = _teacher_tallies(census, year)
+    enrolment = census.enrolment
+    graded = records.students(in_years(enrolment, year), *layout.GRADE_SHEETS)
     entries = [
-        *_self_joined_entries(census.enrolment, year),
-        enter(students, layout.GRADE_SHEETS),
-        enter(teachers, [literal.TEACHERS_BY_SECTOR]),
-        enter(qualified, [layout.QUALIFIED_TEACHERS]),
+        enter(literal.students_by_sector(enrolment, year), [layout.STUDENTS_BY_SECTOR]),
+        enter(literal.students_by_age(enrolment, year), [layout.STUDENTS_BY_AGE]),
+        enter(graded, layout.GRADE_SHEETS),
+        enter(literal.repeaters(enrolment, year), [literal.REPEATERS]),
+        enter(literal.new_entrants(enrolment, year), [literal.NEW_ENTRANTS]),
+        _teacher_entries(census, year, literal.TEACHERS_BY_SECTOR),
     ]
     return add_up(entries, census.headers)
 
@@ -64,7 +69,8 @@ def enter(counts: DataFrame, sheets: Sequence[Sheet], by: Sequence[str] = ()) ->
     """Enter a tally on several sheets in one pass, keeping the columns in ``by``."""
     on_each_sheet = f"inline(array({', '.join(map(_entry, sheets))}))"
     return (
-        counts.selectExpr(*by, "school_year", "n", on_each_sheet)
+        records.with_derived(counts, *sheets)
+        .selectExpr(*by, "school_year", "n", on_each_sheet)
         .where("is_covered")
         .selectExpr(
             *by,
@@ -100,18 +106,6 @@ def unplaced(ledger: DataFrame) -> DataFrame:
     return roll_up(lines, "school_year", "sheet", "heading AS label")
 
 
-def reconcile(corrected: DataFrame, submitted: DataFrame) -> DataFrame:
-    """Set two cell tables side by side. A cell that one of them lacks counts as 0 there."""
-    both = corrected.selectExpr(*CELL, "cell_value AS corrected_value", "0L AS literal_value").union(
-        submitted.selectExpr(*CELL, "0L", "cell_value")
-    )
-    return both.groupBy(*CELL).agg(
-        F.sum("corrected_value").alias("corrected_value"),
-        F.sum("literal_value").alias("literal_value"),
-        F.expr("sum(literal_value - corrected_value) AS difference"),
-    )
-
-
 def _entry(sheet: Sheet) -> Sql:
     return f"""struct(
         {quoted(sheet.name)} AS sheet,
@@ -123,18 +117,13 @@ def _entry(sheet: Sheet) -> Sql:
     )"""
 
 
-def _teacher_tallies(census: Census, years: Years) -> tuple[DataFrame, DataFrame]:
+def _teacher_entries(
+    census: Census, years: Years, sector_sheet: Sheet, by: Sequence[str] = ()
+) -> DataFrame:
     assignments = in_years(census.assignments, years)
-    return (
-        records.teachers(assignments, census.staff, census.schools),
-        records.qualified_teachers(assignments, census.staff),
-    )
-
-
-def _self_joined_entries(enrolment: DataFrame, year: int) -> list[DataFrame]:
-    return [
-        enter(literal.students_by_sector(enrolment, year), [layout.STUDENTS_BY_SECTOR]),
-        enter(literal.students_by_age(enrolment, year), [layout.STUDENTS_BY_AGE]),
-        enter(literal.repeaters(enrolment, year), [literal.REPEATERS]),
-        enter(literal.new_entrants(enrolment, year), [literal.NEW_ENTRANTS]),
+    counts = records.teachers_of_both_sheets(assignments, census.staff, census.schools, by)
+    sheets = [
+        replace(sheet, covers=f"for_sheet = {quoted(sheet.name)}")
+        for sheet in (sector_sheet, layout.QUALIFIED_TEACHERS)
     ]
+    return enter(counts, sheets, by)

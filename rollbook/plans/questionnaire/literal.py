@@ -21,13 +21,16 @@ from rollbook.operators.counting import join_tallies, roll_up, tally
 from rollbook.operators.years import in_years
 from rollbook.plans.questionnaire import layout, records
 
-REPEATERS = layout.repeater_sheet("level")
-
-# Ages 2 to 24 each take a row, although the sheet has rows for 4 to 18 only.
-NEW_ENTRANTS = layout.entrant_sheet(
-    "level",
-    ages.AgeBands(2, 24).label(),
-    f"IF(age BETWEEN 2 AND 24, age - {ages.ENTRANT_AGES.first} + 1, {ages.ENTRANT_AGES.position()})",
+# On these two sheets the level comes from the student, not from the record's own class.
+REPEATERS = replace(layout.REPEATERS, derived={"broad_level": "level"})
+NEW_ENTRANTS = replace(
+    layout.NEW_ENTRANTS,
+    derived={"entry_level": "level"},
+    # Ages 2 to 24 each take a row, although the sheet has rows for 4 to 18 only.
+    dimensions={"age_band": ages.AgeBands(2, 24).label(), "sex": codes.sex()},
+    cell_row=layout.row_at(
+        "A8", f"IF(age BETWEEN 2 AND 24, age - 3, {ages.ENTRANT_AGES.position()})"
+    ),
 )
 
 # Women at public schools share the men's row.

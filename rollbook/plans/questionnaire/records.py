@@ -2,32 +2,60 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from rollbook.functions.ages import census_age
 from rollbook.functions.codes import IS_MALE_OR_FEMALE, IS_QUALIFIED
 from rollbook.functions.levels import TEACHER_LEVELS
 from rollbook.operators.counting import tally
-from rollbook.operators.pairing import tally_assignments
+from rollbook.operators.pairing import pair_with_schools, pair_with_staff
 from rollbook.plans.questionnaire.layout import Sheet
 
 
-def students(enrolment: DataFrame, *sheets: Sheet) -> DataFrame:
-    """Count records by year and by the raw codes that the sheets need.
+def students(enrolment: DataFrame, *sheets: Sheet, by: Sequence[str] = ()) -> DataFrame:
+    """Count records by year, the columns in ``by`` and the raw codes that the sheets need.
 
     This is the only step that sees every record. The codes have few combinations, so little is
     shuffled, and levels, bands and cells are worked out once for each combination.
     """
     needs = dict.fromkeys(column for sheet in sheets for column in sheet.needs)
     keys = [f"{census_age()} AS age" if column == "age" else column for column in needs]
-    return tally(enrolment, "school_year", *keys)
+    return tally(enrolment, *by, "school_year", *keys)
 
 
 def teachers(assignments: DataFrame, staff: DataFrame, schools: DataFrame) -> DataFrame:
-    """Count the assignments of teachers recorded as male or female, with the school's type."""
-    return tally_assignments(assignments, TEACHER_LEVELS, staff.where(IS_MALE_OR_FEMALE), schools)
+    """For sheet A10: assignments of teachers recorded as male or female, with the school type."""
+    listed = staff.where(IS_MALE_OR_FEMALE)
+    paired = pair_with_staff(assignments, listed, TEACHER_LEVELS, ["school_id"])
+    return pair_with_schools(paired, schools)
 
 
 def qualified_teachers(assignments: DataFrame, staff: DataFrame) -> DataFrame:
-    """Count the assignments of qualified teachers."""
-    return tally_assignments(assignments, TEACHER_LEVELS, staff.where(IS_QUALIFIED))
+    """For sheet A12: assignments of qualified teachers."""
+    return pair_with_staff(assignments, staff.where(IS_QUALIFIED), TEACHER_LEVELS)
+
+
+def teachers_of_both_sheets(
+    assignments: DataFrame, staff: DataFrame, schools: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """Both of the above from one join with staff, told apart by ``for_sheet``.
+
+    Sheet A12's counts lose their school, so that a school listed twice does not double them.
+    """
+    paired = pair_with_staff(
+        assignments, staff, TEACHER_LEVELS, ["school_id", *by], ["gender", "teaching_qual"]
+    )
+    by_sheet = paired.selectExpr(
+        "* EXCEPT (school_id, teaching_qual)",
+        f"""stack(2, 'A10', {IS_MALE_OR_FEMALE}, school_id, 'A12', {IS_QUALIFIED}, NULL)
+            AS (for_sheet, belongs, school_id)""",
+    )
+    return pair_with_schools(by_sheet.where("belongs").drop("belongs"), schools)
+
+
+def with_derived(counts: DataFrame, *sheets: Sheet) -> DataFrame:
+    """Add the columns that the sheets work out from a tally's raw codes."""
+    derived = {name: value for sheet in sheets for name, value in sheet.derived.items()}
+    return counts.selectExpr("*", *(f"{value} AS {name}" for name, value in derived.items()))

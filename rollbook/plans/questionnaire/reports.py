@@ -44,7 +44,8 @@ def tabulate(counts: DataFrame, sheet: Sheet, headers: DataFrame | None = None)
         "cell_col": sheet.cell_col or "CAST(NULL AS INT)",
     }
     entries = (
-        counts.where(sheet.covers)
+        records.with_derived(counts, sheet)
+        .where(sheet.covers)
         .selectExpr("*", f"{sheet.reason} AS reason")
         .selectExpr(
             "school_year",
@@ -85,7 +86,7 @@ def repeaters_by_grade(enrolment: DataFrame, years: Years) -> Report:
 
 
 def new_entrants_by_age(enrolment: DataFrame, years: Years) -> Report:
-    """Sheet A8: new entrants by level, age band and sex."""
+    """Sheet A8: new entrants to any class of a level, by level, age band and sex."""
     return _student_report(enrolment, years, layout.NEW_ENTRANTS)
 
 

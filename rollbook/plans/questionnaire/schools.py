@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from rollbook.functions.ages import census_age
 from rollbook.operators.counting import tally
 from rollbook.plans.questionnaire.layout import STUDENTS_BY_AGE
+from rollbook.plans.questionnaire.records import with_derived
 from rollbook.plans.questionnaire.template import find_columns
 
 
@@ -17,9 +18,9 @@ def age_sheets(enrolment: DataFrame, headers: DataFrame) -> DataFrame:
     placed first and only cells are shuffled. The largest school spreads over all its cells.
     """
     sheet = STUDENTS_BY_AGE
-    counted = enrolment.selectExpr("*", f"{census_age()} AS age").where(f"{sheet.reason} IS NULL")
+    records = with_derived(enrolment.selectExpr("*", f"{census_age()} AS age"), sheet)
     lines = tally(
-        counted,
+        records.where(f"{sheet.reason} IS NULL"),
         "school_id",
         "school_year",
         f"{sheet.headings}[0] AS heading",

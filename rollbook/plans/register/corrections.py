@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.counting import tally
 from rollbook.operators.groups import greatest_row
+from rollbook.operators.joins import splittable_join
 from rollbook.plans.register.records import STUDENT_YEAR, by_level_sector_sex
 
 SECTOR_COUNT_KEY = ("school_year", "level", "sector", "sex")
@@ -34,11 +35,8 @@ def apply_changes(register: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge changes into a register. Neither repeats nor the order of merges matter."""
     applied = register.where("change_id IS NOT NULL").withColumnRenamed("recorded_at", "changed_at")
     winners = winning_changes(applied.unionByName(changes))
-    # Matching on the pair as one value has both sides shuffled for the join, which lets Spark
-    # split the partition of a stopgap id. It does not split a side that arrives ready partitioned.
-    pair = F.struct(*STUDENT_YEAR)
-    changed = changes.select(*STUDENT_YEAR).distinct().select(pair.alias("changed"))
-    untouched = register.where("change_id IS NULL").join(changed, pair == changed.changed, "left_anti")
+    changed = changes.select(*STUDENT_YEAR).distinct()
+    untouched = splittable_join(register.where("change_id IS NULL"), changed, STUDENT_YEAR, "anti")
     return untouched.unionByName(winners.withColumnRenamed("changed_at", "recorded_at"))
 
 

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.session import shuffle_width
+from rollbook.sources.sinks import BY_YEAR_AND_SHEET, publish
+
 # The template's columns that hold figures.
 FIGURE_COLUMNS = (17, 20, 23, 26, 29, 32, 44, 47, 68)
 
@@ -16,9 +19,22 @@ def to_grid(cells: DataFrame, columns: Sequence[int] = FIGURE_COLUMNS) -> DataFr
 
     Works on any cell table: every column but ``cell_col`` and ``cell_value`` identifies the row.
     """
-    row_key = [name for name in cells.columns if name not in ("cell_col", "cell_value")]
     listed = ", ".join(map(str, columns))
-    return cells.groupBy(*row_key).agg(
+    return cells.groupBy(*_row_key(cells)).agg(
         *(F.expr(f"sum(IF(cell_col = {col}, cell_value, NULL)) AS col_{col}") for col in columns),
         F.expr(f"sum(IF(cell_col IN ({listed}), NULL, cell_value)) AS other_cols"),
     )
+
+
+def deliver_grids(cells: DataFrame, path: str, years: Sequence[int] | None = None) -> DataFrame:
+    """Write the grids as sorted CSV files, a folder per year and sheet, and read them back."""
+    order = dict.fromkeys([*BY_YEAR_AND_SHEET, *_row_key(cells)])
+    # Ranges give each task a few folders to write, and split a large sheet over several tasks.
+    in_ranges = cells.repartitionByRange(shuffle_width(cells.sparkSession), *order)
+    grid = to_grid(in_ranges).sortWithinPartitions(*order)
+    # A folder name cannot hold empty text, so a sheet without a name would come back null.
+    return publish(grid, path, BY_YEAR_AND_SHEET, years, "csv").fillna({"sheet": ""})
+
+
+def _row_key(cells: DataFrame) -> list[str]:
+    return [name for name in cells.columns if name not in ("cell_col", "cell_value")]

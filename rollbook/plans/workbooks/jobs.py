@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.plans.workbooks.grids import to_grid
+from rollbook.plans.workbooks.grids import deliver_grids
 from rollbook.plans.workbooks.store import CellStore
-from rollbook.session import shuffle_width
-from rollbook.sources.sinks import BY_YEAR_AND_SHEET, publish
 from rollbook.sources.tables import Source, read_table, read_tables
 from rollbook.sources.workspace import output_folder
 
@@ -29,14 +27,6 @@ def cells_add(spark: SparkSession, source: Source, target: str | None = None) ->
 
 
 def sheet_grid_export(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Deliver every school's sheets as CSV grids, a folder per year and sheet, and read them back."""
-    order = [*BY_YEAR_AND_SHEET, "school_id", "cell_row"]
-    # Ranges give each task a few folders to write, and split a large sheet over several tasks.
-    grid = (
-        to_grid(read_table(spark, source, "stored_cells"))
-        .repartitionByRange(shuffle_width(spark), *order)
-        .sortWithinPartitions(*order)
-    )
+    """Deliver every school's sheets as CSV grids by year and sheet, and read them back."""
     path = f"{output_folder(spark, target, 'workbooks')}/grids"
-    # A folder name cannot hold empty text, so a sheet without a name would come back null.
-    return publish(grid, path, BY_YEAR_AND_SHEET, file_format="csv").fillna({"sheet": ""})
+    return deliver_grids(read_table(spark, source, "stored_cells"), path)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from rollbook.operators import cells
 from rollbook.operators.cells import CELL_KEY
+from rollbook.operators.joins import splittable_join
 from rollbook.operators.years import in_years, years_in
 from rollbook.sources.versioned import VersionedTable
 
@@ -55,8 +56,10 @@ class CellStore:
             self._cells.replace(merge(opening, history), years)
             return
 
-        key = list(CELL_KEY)
-        touched = self._journal.read_last_update().select(*key, "write_mode").distinct()
-        changed = merge(opening.join(touched, key, "semi"), history.join(touched, key, "semi"))
-        unchanged = in_years(self.read(), years).join(touched, key, "anti")
+        touched = self._journal.read_last_update().select(*CELL_KEY).distinct()
+        changed = merge(
+            splittable_join(opening, touched, CELL_KEY, "semi"),
+            splittable_join(history, touched, CELL_KEY, "semi"),
+        )
+        unchanged = in_years(self.read(), years).join(touched, list(CELL_KEY), "anti")
         self._cells.replace(changed.unionByName(unchanged, allowMissingColumns=True), years)
