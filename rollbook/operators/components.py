@@ -80,7 +80,8 @@ def _collapse_within_tasks(edges: DataFrame, edges_in_memory: int) -> DataFrame:
         graph, node, lower = (column.to_numpy() for column in pa.Table.from_batches(batches))
         graphs, graph_index = np.unique(graph, return_inverse=True)
         ids, id_index = np.unique(np.concatenate([node, lower]), return_inverse=True)
-        vertices, ends = np.unique(np.tile(graph_index, 2) * len(ids) + id_index, return_inverse=True)
+        graph_and_id = np.tile(graph_index, 2) * len(ids) + id_index
+        vertices, ends = np.unique(graph_and_id, return_inverse=True)
         one_end, other_end = np.split(ends, 2)
 
         root = np.arange(len(vertices))

@@ -26,7 +26,8 @@ def match_range_rules(codes: DataFrame, rules: DataFrame) -> DataFrame:
     rules_by_step = rules.unionByName(fallbacks, allowMissingColumns=True).withColumn(
         "step", F.expr(f"explode(sequence({first}, {last}))")
     )
-    matches = "class_code BETWEEN coalesce(class_from, class_code) AND coalesce(class_to, class_code)"
+    matches = """class_code >= coalesce(class_from, class_code)
+        AND class_code <= coalesce(class_to, class_code)"""
     return (
         codes.withColumn("step", F.expr(_step("class_code")))
         .join(rules_by_step, "step")

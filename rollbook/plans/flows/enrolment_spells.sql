@@ -8,7 +8,8 @@ FROM (
     SELECT student_id, spell, min(school_year) AS first_year, max(school_year) AS last_year,
         count(DISTINCT school_id) AS n_schools, max(class_code) AS top_class
     FROM (
-        SELECT *, school_year - dense_rank() OVER (PARTITION BY student_id ORDER BY school_year) AS spell
+        SELECT *, school_year - dense_rank() OVER (PARTITION BY student_id ORDER BY school_year)
+            AS spell
         FROM enrolment
         WHERE student_id IS NOT NULL AND school_year IS NOT NULL
     )

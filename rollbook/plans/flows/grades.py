@@ -58,7 +58,6 @@ def reconstruct_cohorts(moves: DataFrame, entrants: float = 1000, steps: int = 2
     ``student_years`` is the time that they spend in a class, and ``arrivals`` how many reach it.
     A year's rates are one small matrix of classes by classes, whatever the number of students.
     """
-    first_class = FIRST_PRIMARY_CLASS
 
     def run_cohort(year: pa.Table) -> pa.Table:
         classes = pa.concat_arrays(year["class_code"].chunks + year["next_class"].chunks)
@@ -68,8 +67,9 @@ def reconstruct_cohorts(moves: DataFrame, entrants: float = 1000, steps: int = 2
         students = year["n"].to_numpy()
         rate = students / np.bincount(origin, students, size)[origin]
 
-        present = np.array([entrants * (code.as_py() == first_class) for code in classes.dictionary])
-        student_years, arrivals = present.astype(float), present.astype(float)
+        is_first = [code == FIRST_PRIMARY_CLASS for code in classes.dictionary.to_pylist()]
+        present = entrants * np.array(is_first, dtype=float)
+        student_years, arrivals = present.copy(), present.copy()
         for _ in range(steps):
             moving = present[origin] * rate
             present = np.bincount(destination, moving, size)

@@ -50,7 +50,8 @@ def feeder_flows(enrolment: DataFrame, destinations: int = 3) -> DataFrame:
 
     A student's school in a year is that of their latest record.
     """
-    followed = follow_students(enrolment.where(known("school_id")), "struct(recorded_at, school_id)")
+    placed = enrolment.where(known("school_id"))
+    followed = follow_students(placed, "struct(recorded_at, school_id)")
     moves = tally(
         followed.where("state.school_id != next_state.school_id"),
         "state.school_id AS from_school_id",

@@ -7,6 +7,8 @@ them. Traits have few combinations, so it is fitted on their counts and not on t
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -20,6 +22,8 @@ from rollbook.operators.histories import follow_students
 from rollbook.plans.models.evaluation import Evaluated
 from rollbook.sources.workspace import checkpoint, stage
 
+log = logging.getLogger(__name__)
+
 AGE_IN_FIRST_CLASS = 6
 
 TRAITS = {
@@ -47,7 +51,7 @@ def predict_dropout(enrolment: DataFrame, year: int) -> Evaluated:
     )
 
     # One imagined average student in every class keeps the odds finite, also for a new class.
-    overall = f"{(left + 0.5) / (total + 1):e}"
+    overall = f"{(left + 0.5) / (total + 1)}D"
     share = f"(coalesce(class_left, 0) + {overall}) / (coalesce(class_total, 0) + 1)"
     log_odds = f"ln({share} / (1 - {share}))"
     if 0 < left < total:
@@ -96,5 +100,8 @@ def _fit_traits(history: DataFrame, class_log_odds: Sql, total: int) -> Sql:
     model = GeneralizedLinearRegression(
         family="binomial", weightCol="n", offsetCol="offset", regParam=1 / total, tol=1e-4
     ).fit(checkpoint(training))
-    terms = (f"{weight:.6e} * {name}" for name, weight in zip(TRAITS, model.coefficients, strict=True))
-    return " + ".join([f"{model.intercept:.6e}", *terms])
+    if model.summary.numIterations >= model.getMaxIter():
+        log.warning("the trait model did not converge; scoring by class alone")
+        return "0"
+    weights = zip(TRAITS, model.coefficients.toArray().tolist(), strict=True)
+    return " + ".join([f"{model.intercept}D", *(f"{weight}D * {name}" for name, weight in weights)])

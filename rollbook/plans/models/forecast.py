@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import first_match
+from rollbook.operators.counting import tally
 from rollbook.operators.histories import school_rolls
 from rollbook.operators.years import where_next_year_occurs
 from rollbook.plans.models.evaluation import Evaluated
@@ -77,15 +78,16 @@ def _roll_history(enrolment: DataFrame) -> DataFrame:
 
 def _fit(examples: DataFrame) -> DataFrame:
     """The best ``growth`` and ``pull`` of each situation. One pass scores every candidate."""
+    # Whole thousandths add up to the same error in any order, so ties break the same way.
+    error = f"CAST(rint(1000 * abs({_FORECAST} - next_roll)) AS BIGINT)"
     return (
-        examples.selectExpr("*", f"explode(array({_doubles(GROWTH_RATES)})) AS growth")
+        tally(examples, "situation", "previous_roll", "roll", "next_roll")
+        # The examples are few bytes but much work, so Spark would give them too few tasks.
+        .repartition(examples.sparkSession.sparkContext.defaultParallelism)
+        .selectExpr("*", f"explode(array({_doubles(GROWTH_RATES)})) AS growth")
         .selectExpr("*", f"explode(array({_doubles(PULLS)})) AS pull")
         .groupBy("situation", "growth", "pull")
-        .agg(
-            # Whole thousandths add up to the same error in any order, so ties break the same way.
-            F.expr(f"sum(CAST(rint(1000 * abs({_FORECAST} - next_roll)) AS BIGINT)) AS error"),
-            F.expr("count(*) AS n"),
-        )
+        .agg(F.expr(f"sum(n * {error}) AS error"), F.expr("sum(n) AS n"))
         .where(f"n >= {MIN_EXAMPLES}")
         .groupBy("situation")
         .agg(F.expr("min(struct(error, abs(pull), abs(growth), growth, pull)) AS best"))

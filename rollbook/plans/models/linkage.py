@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import Sql, known
+from rollbook.functions.text import Sql, known, quoted
 from rollbook.operators.components import connected_components
 from rollbook.operators.groups import with_group_totals
 from rollbook.operators.years import is_in_years, years_in
@@ -115,16 +115,20 @@ def _open_ends(records: DataFrame) -> DataFrame:
 def _commonest(values: Sql) -> Sql:
     """The most frequent non-null element of a short array; the lowest of them in a tie."""
     rivals = f"size(array_remove({values}, value))"
-    vote = f"array_min(transform(array_compact({values}), value -> struct({rivals}, value AS value)))"
-    return f"IF(array_min({values}) = array_max({values}), array_min({values}), {vote}.value)"
+    votes = f"transform(array_compact({values}), value -> struct({rivals}, value AS value))"
+    lowest = f"array_min({values})"
+    return f"IF({lowest} = array_max({values}), {lowest}, array_min({votes}).value)"
+
+
+def _match_key(shared: Sql) -> Sql:
+    """One number for the kind of key and its values; null unless all of them are known."""
+    values = ["gender", *shared.split(", ")]
+    return f"IF({known(*values)}, xxhash64({quoted(shared)}, {', '.join(values)}), NULL)"
 
 
 def _sole_candidates(ends: DataFrame) -> DataFrame:
     """The two trails of every match key that exactly one earlier and one later end have."""
-    keys = ", ".join(
-        f"{rank}, IF({known('gender', *shared.split(','))}, xxhash64({number}, gender, {shared}), NULL)"
-        for number, (rank, shared) in enumerate(MATCH_KEYS)
-    )
+    keys = ", ".join(f"{rank}, {_match_key(shared)}" for rank, shared in MATCH_KEYS)
     measures = []
     for side, on_side in (("earlier", "is_earlier"), ("later", "NOT is_earlier")):
         only = f"FILTER (WHERE {on_side})"

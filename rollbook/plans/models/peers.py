@@ -27,7 +27,7 @@ Point = list[float]
 
 
 def peer_groups(enrolment: DataFrame, groups: int = 5, seed: int = 0) -> DataFrame:
-    """Each school's shares, its k-means ``peer_group`` and its ``distance`` from the group's mean."""
+    """Each school's shares, k-means ``peer_group`` and ``distance`` from the group's mean."""
     profiles = stage(
         enrolment.where(known("school_id"))
         .groupBy("school_id")
@@ -42,11 +42,13 @@ def peer_groups(enrolment: DataFrame, groups: int = 5, seed: int = 0) -> DataFra
     if wanted < 2:
         return profiles.selectExpr("*", "0 AS peer_group", "0D AS distance")
 
+    k_means = KMeans(k=wanted, weightCol="n", maxIter=200, tol=1e-5)
     for attempt in range(ATTEMPTS):
-        model = KMeans(k=wanted, weightCol="n", seed=seed + attempt, maxIter=200, tol=1e-5).fit(points)
+        model = k_means.setSeed(seed + attempt).fit(points)
         centres = sorted(centre.tolist() for centre in model.clusterCenters())
         grouped = profiles.selectExpr("*", f"{_nearest(centres)} AS peer_group")
-        means = {group: mean for group, *mean in grouped.groupBy("peer_group").avg(*SHARES).collect()}
+        averages = grouped.groupBy("peer_group").avg(*SHARES)
+        means = {group: mean for group, *mean in averages.collect()}
         if len(means) == wanted:
             break
     to_own_mean = " ".join(f"WHEN {group} THEN {_distance(mean)}" for group, mean in means.items())

@@ -9,7 +9,8 @@ FROM (
     UNION ALL
     SELECT *, if(class_code <= 6, 'ISCED 1', 'ISCED 24'), true
     FROM students
-    WHERE gender IN ('M', 'F') AND class_name LIKE '%Class %' AND (class_code <= 6 OR class_code >= 7)
+    WHERE gender IN ('M', 'F') AND class_name LIKE '%Class %'
+        AND (class_code <= 6 OR class_code >= 7)
 )
 GROUP BY ALL
 HAVING n_by_sector <> n_by_age OR n_by_age <> n_by_grade

@@ -31,7 +31,7 @@ def status_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def reissued_student_ids(spark: SparkSession, source: Source) -> DataFrame:
-    """Link seeming leavers to new ids at the same school, to correct false dropouts and entrants."""
+    """Link seeming leavers to new ids at the same school, to undo false dropouts and entrants."""
     return students.reissued_ids(read_table(spark, source, "enrolment"))
 
 

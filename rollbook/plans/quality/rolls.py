@@ -20,10 +20,11 @@ def roll_swings(enrolment: DataFrame, min_students: int = 10, min_share: float =
     )
     sums = [F.sum("previous_roll").alias("previous_roll"), F.sum("roll").alias("roll")]
     comparable = in_both_years.groupBy("year").agg(*sums).where("previous_roll > 0 AND roll > 0")
+    threshold = f"greatest({min_students}, {min_share} * previous_roll)"
     return (
         in_both_years.groupBy("school_id", "year")
         .agg(*sums)
-        .where(f"abs(roll - previous_roll) >= greatest({min_students}, {min_share} * previous_roll)")
+        .where(f"abs(roll - previous_roll) >= {threshold}")
         .join(comparable, "year", "left_semi")
         .selectExpr(
             "school_id",

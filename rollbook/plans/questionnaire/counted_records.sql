@@ -1,6 +1,7 @@
 -- One row for every time that a record of any year counts in a cell.
 WITH students AS (
-    SELECT *, (sex = 'F')::INT AS f, gender IN ('M', 'F') AND class_name LIKE '%Class %' AS is_graded
+    SELECT *, (sex = 'F')::INT AS f, gender IN ('M', 'F') AND class_name LIKE '%Class %'
+        AS is_graded
     FROM ${described_students}
     WHERE sex IS NOT NULL
 ), teachers AS (

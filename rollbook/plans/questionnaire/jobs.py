@@ -12,9 +12,9 @@ from rollbook.functions.ages import has_census_day
 from rollbook.operators.pairing import with_district
 from rollbook.operators.years import in_years, years_in
 from rollbook.plans.defaults import REPORTING_YEAR
-from rollbook.plans.questionnaire import comparisons, ledger, reports, schools, template
+from rollbook.plans.questionnaire import comparisons, layout, ledger, reports, schools, template
 from rollbook.plans.workbooks.grids import deliver_grids
-from rollbook.session import run_together, shuffle_width
+from rollbook.session import run_together
 from rollbook.sources.files import Folder
 from rollbook.sources.schemas import PUBLISHED_CELL
 from rollbook.sources.sinks import BY_YEAR_AND_SHEET, publish, read_published
@@ -44,7 +44,8 @@ def questionnaire_export_literal(
     The tables go to the target's ``literal`` folder, so they never replace the corrected ones.
     """
     lines = ledger.literal_ledger(_read_census(spark, source), year)
-    return _publish_ledger(lines, f"{output_folder(spark, target, 'questionnaire')}/literal", [year])
+    folder = output_folder(spark, target, "questionnaire")
+    return _publish_ledger(lines, f"{folder}/literal", [year])
 
 
 def questionnaire_backfill(
@@ -75,7 +76,8 @@ def questionnaire_rejects(
     spark: SparkSession, source: Source, year: int = REPORTING_YEAR, target: str | None = None
 ) -> DataFrame:
     """Write and return how many records each sheet skips, by reason."""
-    skipped = ledger.rejects(ledger.corrected_ledger(_read_census(spark, source), year))
+    tables = read_tables(spark, source, "enrolment", "assignments", "staff", "schools")
+    skipped = ledger.rejects(ledger.corrected_ledger(ledger.Census(*tables), year))
     path = f"{output_folder(spark, target, 'questionnaire')}/rejects"
     return in_years(publish(skipped, path, years=[year]), year)
 
@@ -132,7 +134,9 @@ def school_age_sheets(spark: SparkSession, source: Source, target: str | None =
     return publish(sheets, f"{output_folder(spark, target, 'questionnaire')}/school_age_sheets")
 
 
-def students_by_sector(spark: SparkSession, source: Source, year: int = REPORTING_YEAR) -> DataFrame:
+def students_by_sector(
+    spark: SparkSession, source: Source, year: int = REPORTING_YEAR
+) -> DataFrame:
     """Sheet A2: students by level, sector and sex. Logs how many records were skipped, and why."""
     tables = read_tables(spark, source, "enrolment", "headers")
     return _counts_after_logging_skips(reports.students_by_sector(*tables, year))
@@ -160,7 +164,9 @@ def lower_secondary_by_grade_age(
     return reports.lower_secondary_by_grade_age(*tables, year).counts()
 
 
-def repeaters_by_grade(spark: SparkSession, source: Source, year: int = REPORTING_YEAR) -> DataFrame:
+def repeaters_by_grade(
+    spark: SparkSession, source: Source, year: int = REPORTING_YEAR
+) -> DataFrame:
     """Sheet A7: repeaters by broad level, class and sex."""
     return reports.repeaters_by_grade(read_table(spark, source, "enrolment"), year).counts()
 
@@ -172,13 +178,17 @@ def new_entrants_by_age(
     return reports.new_entrants_by_age(read_table(spark, source, "enrolment"), year).counts()
 
 
-def teachers_by_sector(spark: SparkSession, source: Source, year: int = REPORTING_YEAR) -> DataFrame:
+def teachers_by_sector(
+    spark: SparkSession, source: Source, year: int = REPORTING_YEAR
+) -> DataFrame:
     """Sheet A10: teaching assignments, not people, by overlapping level group, sector and sex."""
     tables = read_tables(spark, source, "assignments", "staff", "schools", "headers")
     return reports.teachers_by_sector(*tables, year).counts()
 
 
-def qualified_teachers(spark: SparkSession, source: Source, year: int = REPORTING_YEAR) -> DataFrame:
+def qualified_teachers(
+    spark: SparkSession, source: Source, year: int = REPORTING_YEAR
+) -> DataFrame:
     """Sheet A12: assignments of qualified teachers by overlapping level group and sex."""
     tables = read_tables(spark, source, "assignments", "staff", "headers")
     return reports.qualified_teachers(*tables, year).counts()
@@ -224,8 +234,8 @@ def _publish_ledger(lines: DataFrame, folder: str, years: Sequence[int]) -> Data
     """Count once, write the three tables from that count, and return the years' cells."""
     spark = lines.sparkSession
     lines = checkpoint(lines)
-    # A sheet has a few hundred cells, so each becomes one file.
-    by_sheet = ledger.cells(lines.repartition(shuffle_width(spark), *BY_YEAR_AND_SHEET))
+    # A year's sheet has a few hundred cells, so each becomes one file.
+    by_sheet = ledger.cells(lines.repartition(len(layout.SHEETS), *BY_YEAR_AND_SHEET))
     cells, _, _ = run_together(
         spark,
         lambda: publish(by_sheet, f"{folder}/cells", BY_YEAR_AND_SHEET, years),

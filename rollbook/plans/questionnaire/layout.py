@@ -154,3 +154,4 @@ QUALIFIED_TEACHERS = Sheet(
 
 GRADE_SHEETS = (PRIMARY_GRADES, LOWER_SECONDARY_GRADES)
 STUDENT_SHEETS = (STUDENTS_BY_SECTOR, STUDENTS_BY_AGE, *GRADE_SHEETS, REPEATERS, NEW_ENTRANTS)
+SHEETS = (*STUDENT_SHEETS, TEACHERS_BY_SECTOR, QUALIFIED_TEACHERS)

@@ -27,13 +27,13 @@ _LINE = (*CELL, "reason", "heading")
 
 
 class Census(NamedTuple):
-    """The tables that a questionnaire is made from."""
+    """The tables that a questionnaire is made from. Rejects can be had without the template."""
 
     enrolment: DataFrame
     assignments: DataFrame
     staff: DataFrame
     schools: DataFrame
-    headers: DataFrame
+    headers: DataFrame | None = None
 
 
 def corrected_ledger(census: Census, years: Years, by: Sequence[str] = ()) -> DataFrame:
@@ -85,14 +85,17 @@ def enter(counts: DataFrame, sheets: Sequence[Sheet], by: Sequence[str] = ()) ->
     )
 
 
-def add_up(entries: Sequence[DataFrame], headers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def add_up(
+    entries: Sequence[DataFrame], headers: DataFrame | None, by: Sequence[str] = ()
+) -> DataFrame:
     """Sum entries into ledger lines and find their columns in the template."""
     return find_columns(roll_up(reduce(DataFrame.union, entries), *by, *_LINE), headers)
 
 
 def cells(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``cell_value`` of every filled cell. Counts that share a cell add up."""
-    return ledger.where("cell_col IS NOT NULL").groupBy(*by, *CELL).agg(F.sum("n").alias("cell_value"))
+    placed = ledger.where("cell_col IS NOT NULL")
+    return placed.groupBy(*by, *CELL).agg(F.sum("n").alias("cell_value"))
 
 
 def rejects(ledger: DataFrame) -> DataFrame:

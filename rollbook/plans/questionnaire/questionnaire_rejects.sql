@@ -11,7 +11,8 @@ candidates (school_year, sheet, gender, level, other_reason) AS (
     SELECT school_year, 'A8', gender, entry_level, NULL
     FROM students WHERE status = 'N' AND entry_level IS NOT NULL
     UNION ALL
-    SELECT school_year, 'A10', gender, teacher_level, if(school_type IN (1, 2), NULL, 'unknown_sector')
+    SELECT school_year, 'A10', gender, teacher_level,
+        if(school_type IN (1, 2), NULL, 'unknown_sector')
     FROM teachers LEFT JOIN schools USING (school_id) WHERE gender IN ('M', 'F')
     UNION ALL
     SELECT school_year, 'A12', gender, teacher_level, NULL FROM teachers WHERE teaching_qual = 'Y'

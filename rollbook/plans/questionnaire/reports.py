@@ -57,7 +57,7 @@ def tabulate(counts: DataFrame, sheet: Sheet, headers: DataFrame | None = None)
         )
     )
     lines = roll_up(entries, "school_year", "sheet", "reason", "heading", *details)
-    return Report(sheet, lines if headers is None else find_columns(lines, headers))
+    return Report(sheet, find_columns(lines, headers))
 
 
 def students_by_sector(enrolment: DataFrame, headers: DataFrame, years: Years) -> Report:

@@ -20,12 +20,14 @@ _FIXED_HEADINGS = {
 }
 
 
-def find_columns(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def find_columns(lines: DataFrame, headers: DataFrame | None) -> DataFrame:
     """Fill a null ``cell_col`` with the lowest column that has exactly the line's ``heading``.
 
     A looser match would put ``ISCED 2`` under ``ISCED 24+34``. The column stays null for a heading
-    that the sheet lacks.
+    that the sheet lacks, and without a template.
     """
+    if headers is None:
+        return lines
     columns = headers.groupBy("sheet", F.expr("header_text AS heading")).agg(
         F.expr("min(cell_col) AS header_col")
     )
@@ -67,12 +69,9 @@ def check_headers(enrolment: DataFrame, headers: DataFrame) -> DataFrame:
 
 def _needed_labels(enrolment: DataFrame) -> DataFrame:
     is_primary = grades.is_primary_grade()
-    in_use = (
-        enrolment.where(f"{is_primary} OR {grades.is_lower_secondary_grade()}")
-        .selectExpr(
-            f"IF({is_primary}, 'A5', 'A6') AS sheet",
-            f"IF({is_primary}, {grades.primary_grade()}, {grades.lower_secondary_grade()}) AS label",
-        )
+    grade = f"IF({is_primary}, {grades.primary_grade()}, {grades.lower_secondary_grade()})"
+    in_use = enrolment.where(f"{is_primary} OR {grades.is_lower_secondary_grade()}").selectExpr(
+        f"IF({is_primary}, 'A5', 'A6') AS sheet", f"{grade} AS label"
     )
     fixed = ", ".join(
         f"({quoted(sheet)}, {quoted(label)})"

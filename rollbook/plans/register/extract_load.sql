@@ -2,7 +2,8 @@ WITH typed AS (
     SELECT line_id, raw_line, f,
         if(regexp_full_match(f[1], '-?[0-9]+'), TRY_CAST(f[1] AS BIGINT), NULL) AS student_id,
         if(regexp_full_match(f[2], '-?[0-9]+'), TRY_CAST(f[2] AS INT), NULL) AS school_year,
-        if(regexp_full_match(f[3], '-?[0-9]{1,3}(\.[0-9]{1,2})?'), TRY_CAST(f[3] AS DECIMAL(5, 2)), NULL)
+        if(regexp_full_match(f[3], '-?[0-9]{1,3}(\.[0-9]{1,2})?'), TRY_CAST(f[3]
+            AS DECIMAL(5, 2)), NULL)
             AS class_code,
         nullif(f[4], '') AS class_name,
         nullif(f[5], '') AS gender,

@@ -1,7 +1,8 @@
 -- The non-zero counts of the lines with a readable age, one row per sex.
 FROM (
     SELECT *,
-        if(regexp_full_match(age_text, ' *[+-]?[0-9]+ *'), TRY_CAST(age_text AS SMALLINT), NULL)::INT
+        if(regexp_full_match(age_text, ' *[+-]?[0-9]+ *'), TRY_CAST(age_text
+            AS SMALLINT), NULL)::INT
             AS age,
         unnest(['M', 'F']) AS sex,
         unnest([male, female]) AS heads

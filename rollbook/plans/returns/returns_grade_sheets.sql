@@ -9,6 +9,7 @@ sheets (school_year, sheet, grade, cell_row, cell_value) AS (
     FROM graded WHERE class_code >= 7 GROUP BY ALL
 )
 SELECT school_year, sheet, grade, cell_row,
-    (SELECT min(cell_col) FROM headers h WHERE h.sheet = s.sheet AND header_text = grade) AS cell_col,
+    (SELECT min(cell_col) FROM headers h WHERE h.sheet = s.sheet AND header_text = grade)
+        AS cell_col,
     cell_value::BIGINT AS cell_value
 FROM sheets s

@@ -4,5 +4,6 @@ SELECT school_id, school_year, stage_level AS level,
     n_students / nullif(n_teachers, 0) AS per_teacher,
     n_students / nullif(n_qualified, 0) AS per_qualified
 FROM (FROM ${described_students} UNION ALL BY NAME FROM ${described_assignments})
-WHERE school_id IS NOT NULL AND school_year IS NOT NULL AND coalesce(student_id, staff_id) IS NOT NULL
+WHERE school_id IS NOT NULL AND school_year IS NOT NULL
+    AND coalesce(student_id, staff_id) IS NOT NULL
 GROUP BY school_id, school_year, stage_level

@@ -5,7 +5,8 @@ links AS MATERIALIZED (
 ), reached (year, school_id, origin) AS (
     SELECT year, school_id, school_id FROM posts
     UNION
-    SELECT year, partner, origin FROM reached JOIN links USING (year, school_id) WHERE origin < partner
+    SELECT year, partner, origin FROM reached JOIN links USING (year, school_id)
+        WHERE origin < partner
 ), clusters AS (
     SELECT year, school_id, min(origin) AS cluster_id FROM reached GROUP BY ALL
 ), sizes AS (

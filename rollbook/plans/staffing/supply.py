@@ -58,7 +58,7 @@ def pupil_teacher_ratios(
 
 
 def staffing_gaps(enrolment: DataFrame, assignments: DataFrame, staff: DataFrame) -> DataFrame:
-    """The classes that lack a teacher, a qualified teacher or students, with the kind of ``gap``."""
+    """The classes that lack a teacher, a qualified teacher or students, with their ``gap``."""
     keys = [*_SCHOOL_YEAR, "class_code"]
     gap = first_match(
         [

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.session import shuffle_width
 from rollbook.sources.sinks import BY_YEAR_AND_SHEET, publish
 
 # The template's columns that hold figures.
@@ -30,8 +29,8 @@ def deliver_grids(cells: DataFrame, path: str, years: Sequence[int] | None = Non
     """Write the grids as sorted CSV files, a folder per year and sheet, and read them back."""
     order = dict.fromkeys([*BY_YEAR_AND_SHEET, *_row_key(cells)])
     # Ranges give each task a few folders to write, and split a large sheet over several tasks.
-    in_ranges = cells.repartitionByRange(shuffle_width(cells.sparkSession), *order)
-    grid = to_grid(in_ranges).sortWithinPartitions(*order)
+    # They serve the grouping too, and no row has more cells than a sheet has columns.
+    grid = to_grid(cells.repartitionByRange(*order)).sortWithinPartitions(*order)
     # A folder name cannot hold empty text, so a sheet without a name would come back null.
     return publish(grid, path, BY_YEAR_AND_SHEET, years, "csv").fillna({"sheet": ""})
 

@@ -10,10 +10,14 @@ from rollbook.operators import cells
 from rollbook.operators.cells import CELL_KEY
 from rollbook.operators.joins import splittable_join
 from rollbook.operators.years import in_years, years_in
+from rollbook.session import run_together
 from rollbook.sources.versioned import VersionedTable
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Changed cells are kept beside the table until they come to this share of its cells.
+MOST_PENDING = 0.05
+
 
 class CellStore:
     """Cells by school year, starting from ``opening``. Feed one store through one of its methods.
@@ -21,21 +25,30 @@ class CellStore:
     Giving it the same edits again, or again after a stop, changes nothing. An overwrite can simply
     be repeated. An addition cannot, so additive edits go into a journal, and a cell that they
     touch is worked out afresh from its opening value and its different edits there.
+
+    A small batch must not cost the rewriting of a year. Its cells are upserted into a table of
+    pending cells, which is laid over the main one for reading and folded into it once it has grown.
     """
 
     def __init__(self, folder: str, opening: DataFrame) -> None:
-        spark = opening.sparkSession
-        self._cells = VersionedTable(spark, f"{folder}/cells", "school_year")
-        self._journal = VersionedTable(spark, f"{folder}/journal", "school_year")
-        self._cells.create_if_missing(opening)
+        self._spark = opening.sparkSession
+        self._opening = opening
+        self._cells = VersionedTable(self._spark, f"{folder}/cells", "school_year")
+        self._journal = VersionedTable(self._spark, f"{folder}/journal", "school_year")
+        self._pending = VersionedTable(self._spark, f"{folder}/pending", "school_year")
 
     def read(self) -> DataFrame:
         """The current cells."""
-        return self._cells.read()
+        self._copy_opening()
+        if not self._pending.exists():
+            return self._cells.read()
+        return _overlay(self._pending.read(), self._cells.read())
 
     def set(self, edits: DataFrame) -> None:
         """Apply the overwriting edits."""
-        years = years_in(edits.where(cells.IS_SET))
+        _, years = run_together(
+            self._spark, self._copy_opening, lambda: years_in(edits.where(cells.IS_SET))
+        )
         self._cells.replace(cells.set_cells(in_years(self.read(), years), edits), years)
 
     def add(self, edits: DataFrame) -> None:
@@ -46,20 +59,38 @@ class CellStore:
         """Apply edits of both kinds, each in its turn among those applied before."""
         self._apply_through_journal(edits.where(cells.IS_EDIT), cells.replay_edits)
 
+    def _copy_opening(self) -> None:
+        self._cells.create_if_missing(self._opening)
+
     def _apply_through_journal(self, edits: DataFrame, merge: Merge) -> None:
-        has_history = self._journal.exists()
-        self._journal.append(edits)
+        is_first_load = not self._journal.exists()
+        run_together(self._spark, self._copy_opening, lambda: self._journal.append(edits))
         years = self._journal.partitions_of_last_update()
         opening = in_years(self._cells.read(version=1), years)
         history = in_years(self._journal.read(), years)
-        if not has_history:
+        if is_first_load:
             self._cells.replace(merge(opening, history), years)
             return
 
         touched = self._journal.read_last_update().select(*CELL_KEY).distinct()
-        changed = merge(
-            splittable_join(opening, touched, CELL_KEY, "semi"),
-            splittable_join(history, touched, CELL_KEY, "semi"),
+        self._upsert(
+            merge(
+                splittable_join(opening, touched, CELL_KEY, "semi"),
+                splittable_join(history, touched, CELL_KEY, "semi"),
+            )
         )
-        unchanged = in_years(self.read(), years).join(touched, list(CELL_KEY), "anti")
-        self._cells.replace(changed.unionByName(unchanged, allowMissingColumns=True), years)
+
+    def _upsert(self, changed: DataFrame) -> None:
+        if self._pending.exists():
+            changed = _overlay(changed, self._pending.read())
+        self._pending.replace(changed)
+        pending = self._pending.read()
+        if pending.count() > MOST_PENDING * self._cells.read().count():
+            years = self._pending.partitions_of_last_update()
+            self._cells.replace(in_years(self.read(), years), years)
+            self._pending.replace(pending.where("false"))
+
+
+def _overlay(newer: DataFrame, older: DataFrame) -> DataFrame:
+    unchanged = older.join(newer, list(CELL_KEY), "anti")
+    return newer.unionByName(unchanged, allowMissingColumns=True)

@@ -40,7 +40,7 @@ def publish(
     levels = [f"{column}=*" for column in partition_by]
     if years is not None:
         levels[0] = f"school_year={{{','.join(map(str, years))}}}"
-    earlier = {partition: folder.any_file_in(partition) for partition in folder.glob("/".join(levels))}
+    earlier = {name: folder.any_file_in(name) for name in folder.glob("/".join(levels))}
 
     options = _FORMAT_OPTIONS[file_format]
     writer = (rows.hint("rebalance", *partition_by) if rebalance else rows).write

@@ -61,7 +61,7 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows."""
-        self._update(rows, self._version.get("folders", []), batch_id)
+        self._update(rows, self._folders(), batch_id)
 
     def replace(
         self,
@@ -76,12 +76,12 @@ class VersionedTable:
                 f"/{self._partition_by}={_NULL_PARTITION if value is None else value}"
                 for value in partitions
             )
-            kept = [name for name in self._version.get("folders", []) if not name.endswith(replaced)]
+            kept = [name for name in self._folders() if not name.endswith(replaced)]
         self._update(rows, kept, batch_id)
 
     def superseded_folders(self) -> list[str]:
-        """The folders that the current version does not use, for a retention policy to expire."""
-        in_use = set(self._version.get("folders", []))
+        """What a retention policy may expire: folders of neither the first nor this version."""
+        in_use = {*self._versions.read_json(_file(1))["folders"], *self._folders()}
         return [self._data / name for name in self._folders_of("update=*") if name not in in_use]
 
     def _update(self, rows: DataFrame, kept: list[str], batch_id: int | None) -> None:
@@ -99,6 +99,9 @@ class VersionedTable:
         self._versions.write_json(_file(number), version)
         self._version = version
 
+    def _folders(self) -> list[str]:
+        return self._version.get("folders", [])
+
     def _folders_of(self, update: str) -> list[str]:
         return self._data.glob(f"{update}/{self._partition_by}=*" if self._partition_by else update)
 

@@ -16,7 +16,8 @@ def each_batch(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """A writer that gives each batch to ``handle``. The caller picks the trigger and starts it."""
-    return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(handle)
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    return writer.foreachBatch(handle)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

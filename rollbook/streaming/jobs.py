@@ -22,7 +22,8 @@ def stream_students_by_sector(
     folder = f"{output_folder(spark, target, 'streams')}/students_by_sector"
     enrolment = read_stream(spark, source, "enrolment", files_per_batch)
     catch_up(sheets.students_by_sector(enrolment, folder))
-    return _counts(spark, folder, "school_year INT, level STRING, sector STRING, sex STRING, n LONG")
+    schema = "school_year INT, level STRING, sector STRING, sex STRING, n LONG"
+    return _counts(spark, folder, schema)
 
 
 def stream_teachers_by_sector(
@@ -63,7 +64,8 @@ def stream_daily_intake(
     """Track census data entry: new records per day and school year, without repeated deliveries."""
     folder = f"{output_folder(spark, target, 'streams')}/daily_intake"
     catch_up(intake.daily_intake(read_stream(spark, source, "enrolment", files_per_batch), folder))
-    return _counts(spark, folder, "entry_day DATE, school_year INT, n_records LONG, n_incomplete LONG")
+    schema = "entry_day DATE, school_year INT, n_records LONG, n_incomplete LONG"
+    return _counts(spark, folder, schema)
 
 
 def _counts(spark: SparkSession, folder: str, schema: str) -> DataFrame:

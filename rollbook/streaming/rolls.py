@@ -30,7 +30,8 @@ def school_rolls(enrolment: DataFrame, folder: str) -> DataStreamWriter:
         changes = placements.read_last_update().selectExpr(
             "school_year", "stack(2, school_id, 1L, left_school_id, -1L) AS (school_id, roll)"
         )
-        add_to_counts(folder, changes.where(known("school_id")), ["school_id", "school_year"], batch_id)
+        keys = ["school_id", "school_year"]
+        add_to_counts(folder, changes.where(known("school_id")), keys, batch_id)
 
     placed = enrolment.where(known(*_STUDENT_YEAR, "school_id")).select(*_STUDENT_YEAR, *_RECENCY)
     return each_batch(placed, folder, update)
@@ -39,7 +40,8 @@ def school_rolls(enrolment: DataFrame, folder: str) -> DataStreamWriter:
 def _log_placements(placements: VersionedTable, batch: DataFrame, batch_id: int) -> None:
     latest = greatest_row(batch, _STUDENT_YEAR, _RECENCY).drop("n_rows")
     if not placements.exists():
-        placements.append(latest.selectExpr("*", "CAST(NULL AS BIGINT) AS left_school_id"), batch_id)
+        first = latest.selectExpr("*", "CAST(NULL AS BIGINT) AS left_school_id")
+        placements.append(first, batch_id)
         return
     recency = f"struct({', '.join(_RECENCY)})"
     with cached(latest):

@@ -16,7 +16,11 @@ from tests.support import arrow_table
 INT_MAX = 2**31 - 1
 LONG_MAX = 2**63 - 1
 
-YEARS = [None, 0, -INT_MAX - 1, INT_MAX - 9, 10000, 2009, *[2012, 2013, 2016] * 5, *[2014, 2015] * 12]
+YEARS = [
+    *(None, 0, -INT_MAX - 1, INT_MAX - 9, 10000, 2009),
+    *[2012, 2013, 2016] * 5,
+    *[2014, 2015] * 12,
+]
 CLASSES = [
     *(None, -999.99, -1, -0.5, 0.1, 0.99, 1.5, 6.01, 6.5, 7.5, 8.1, 8.15, 8.2, 8.5),
     *(9, 10, 10.1, 10.15, 10.2, 10.3, 13, 13.01, 14, 999.99),
@@ -40,12 +44,16 @@ STAFF = [*[None] * 3, *[7] * 20, LONG_MAX, *range(40)]
 # The first falls in an hour that some time zones skip.
 TIMES = ["2014-03-09 02:30:00", "2014-03-09 03:30:00", "2014-12-31 23:59:59.999999", "2015-01-01"]
 AGE_TEXTS = [
-    *(None, "", " ", "N/A", "n/a", " N/A", "7.5", "ten", "１２", "9\n", "\t9", "+ 9", "--1", "1e1"),
+    *(None, "", " ", "N/A", "n/a", " N/A", "7.5", "ten"),
+    *("１２", "9\n", "\t9", "+ 9", "--1", "1e1"),
     *(" 9", "+8", "07 ", "-1", "3", "4", "10", "24", "25", "32767", "32768", "-32768", "-32769"),
     "0" * 30 + "5",
 ]
 EXTRACT_FIELDS = [
-    ["", "-0", str(LONG_MAX), str(LONG_MAX + 1), str(-LONG_MAX - 1), "+1", " 1", "１", *["42"] * 24],
+    [
+        *("", "-0", str(LONG_MAX), str(LONG_MAX + 1), str(-LONG_MAX - 1), "+1", " 1", "１"),
+        *["42"] * 24,
+    ],
     ["", "0", "2014.0", str(INT_MAX + 1), "2014\n", "-", *["2014", "02015"] * 9],
     ["", "-999.99", "1000", "8.155", ".5", "5.", "1e1", "007.1", *["8.15", "3"] * 9],
     ["", " ", '"Class, 1"', "Crèche", "x" * 3000, "Class\n1", "a|b", *["Class 1"] * 9],
@@ -70,7 +78,7 @@ def awkward_tables(seed: int = 0) -> dict[str, pa.Table]:
     def draw(name: str, size: int, **columns: Sequence) -> pa.Table:
         """Random rows, a tenth of them twice. A range gives its values in turn, as an id."""
         rows = [
-            tuple(values[i] if isinstance(values, range) else choose(values) for values in columns.values())
+            tuple(pool[i] if isinstance(pool, range) else choose(pool) for pool in columns.values())
             for i in range(size)
         ]
         return arrow_table(name, " ".join(columns), rows + rows[::10])
@@ -91,15 +99,26 @@ def awkward_tables(seed: int = 0) -> dict[str, pa.Table]:
         "cell_row": [17, 18],
         "cell_col": [17, 17, 68, 5, 99],
     }
+    rule = ("abA", [None, *CLASSES[:24]], CLASSES, "XYx")
     cells = sorted({tuple(choose(values) for values in cell.values()) for _ in range(120)})
     lines = [None, "", "|" * 7, "student_id|", "student_id", "Student_id|||||||", "1;2014"]
     lines += ["|".join(choose(values) for values in EXTRACT_FIELDS) for _ in range(300)]
     return {
         "enrolment": draw(
-            "enrolment", 2000, student_id=STUDENTS, school_year=YEARS, recorded_at=[None, *TIMES], **record
+            "enrolment",
+            2000,
+            student_id=STUDENTS,
+            school_year=YEARS,
+            recorded_at=[None, *TIMES],
+            **record,
         ),
         "assignments": draw(
-            "assignments", 300, staff_id=STAFF, school_id=SCHOOLS, school_year=YEARS, class_code=CLASSES
+            "assignments",
+            300,
+            staff_id=STAFF,
+            school_id=SCHOOLS,
+            school_year=YEARS,
+            class_code=CLASSES,
         ),
         "staff": draw(
             "staff",
@@ -111,7 +130,11 @@ def awkward_tables(seed: int = 0) -> dict[str, pa.Table]:
             qual_name=[None, "", 'Arts, "Crafts"', "é" * 2500],
         ),
         "schools": draw(
-            "schools", 14, school_id=SCHOOLS, school_type=SCHOOL_TYPES, district=[None, "B", "a", "É", "B "]
+            "schools",
+            14,
+            school_id=SCHOOLS,
+            school_type=SCHOOL_TYPES,
+            district=[None, "B", "a", "É", "B "],
         ),
         "class_levels": draw("class_levels", 40, class_code=CLASSES, class_name=CLASS_NAMES),
         "agewise_returns": draw(
@@ -164,10 +187,7 @@ def awkward_tables(seed: int = 0) -> dict[str, pa.Table]:
         "level_rules": arrow_table(
             "level_rules",
             "rule_id scheme class_from class_to level_name",
-            [
-                (25 - number, choose("abA"), choose([None, *CLASSES[:24]]), choose(CLASSES), choose("XYx"))
-                for number in range(30)
-            ]
+            [(25 - number, *map(choose, rule)) for number in range(30)]
             + [(LONG_MAX, "open", None, None, "All"), (99, "reversed", 6, 1, "Nobody")],
         ),
     }

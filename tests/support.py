@@ -106,7 +106,7 @@ def stopped_before_saving(table_name: str) -> Iterator[None]:
             raise InterruptedError("stopped on purpose")
         write_json(folder, name, content)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(Folder, "write_json", stop)
         yield
 

@@ -9,7 +9,7 @@ import pytest
 
 from rollbook.functions import ages, codes, grades, levels, parsing
 from rollbook.functions.catalog import register_functions
-from rollbook.functions.text import ascii_lower, quoted, text_array
+from rollbook.functions.text import ascii_lower, text_array
 from rollbook.sources import schemas
 
 
@@ -116,7 +116,8 @@ def test_codes_compare_exactly(check):
 def test_grade_sheets_take_general_classes_only(check):
     names = {"Class 1": True, "Special Class 1": True, "class 1": False, "Class1": False}
     check(grades.is_primary_grade("-1", "x"), "STRING", names)
-    check(grades.is_lower_secondary_grade("x", "'Class 7'"), "DECIMAL(5, 2)", {"6.5": False, "14": True})
+    is_secondary = grades.is_lower_secondary_grade("x", "'Class 7'")
+    check(is_secondary, "DECIMAL(5, 2)", {"6.5": False, "14": True})
     check(grades.primary_grade("x"), "STRING", {"Class Class 1 ": "Grade Grade 1 "})
     check(grades.lower_secondary_grade("x"), "DECIMAL(5, 2)", {"7.99": "Grade 1", "8": "Grade 2"})
 

@@ -50,7 +50,8 @@ def test_sample_has_the_right_size_and_members(enrolment):
         size = min(len(frame), max(5, -(-len(frame) // 20)))
         assert sorted(row.draw for row in drawn[school]) == list(range(1, size + 1))
         assert len({row.student_id for row in drawn[school]} & frame) == size
-        assert {(row.n_students, row.weight) for row in drawn[school]} == {(len(frame), len(frame) / size)}
+        sizes = {(row.n_students, row.weight) for row in drawn[school]}
+        assert sizes == {(len(frame), len(frame) / size)}
 
 
 def test_sample_gives_equal_chances_and_follows_the_seed(spark):
@@ -71,11 +72,14 @@ def test_sample_gives_equal_chances_and_follows_the_seed(spark):
 def test_sketched_counts_are_close_to_the_exact_ones(spark, source):
     exact = run_sql(
         """
-        WITH known AS (FROM enrolment WHERE COLUMNS('student_id|school_id|school_year') IS NOT NULL),
+        WITH known AS (
+            FROM enrolment WHERE COLUMNS('student_id|school_id|school_year') IS NOT NULL
+        ),
         scoped AS (SELECT * REPLACE (unnest([school_id, NULL]) AS school_id) FROM known)
         SELECT y.school_id, y.school_year, count(DISTINCT student_id) AS students, count(*) AS n
         FROM (SELECT DISTINCT school_id, school_year FROM scoped) y
-        JOIN scoped s ON s.school_id IS NOT DISTINCT FROM y.school_id AND s.school_year <= y.school_year
+        JOIN scoped s
+            ON s.school_id IS NOT DISTINCT FROM y.school_id AND s.school_year <= y.school_year
         GROUP BY ALL
         """,
         source,
@@ -106,11 +110,19 @@ def test_dropout_beats_the_class_average_without_seeing_the_future(sample_enrolm
     scored = result.predictions.toPandas().sort_values("student_id")
     assert result.error == pytest.approx(((scored.risk - scored.has_left) ** 2).mean())
     assert result.error < result.baseline_error
-    np.testing.assert_allclose(blind.predictions.toPandas().sort_values("student_id").risk, scored.risk)
+    scored_blind = blind.predictions.toPandas().sort_values("student_id")
+    np.testing.assert_allclose(scored_blind.risk, scored.risk)
 
 
 @pytest.mark.parametrize(
-    "earlier", [[], [(1, 2014, 1)], [(2, 2014, 1)], [(1, 2014, 1), (2, 2014, 1)], [(1, 2014, 1), (2, 2014, 5)]]
+    "earlier",
+    [
+        [],
+        [(1, 2014, 1)],
+        [(2, 2014, 1)],
+        [(1, 2014, 1), (2, 2014, 1)],
+        [(1, 2014, 1), (2, 2014, 5)],
+    ],
 )
 def test_dropout_with_next_to_nothing_to_learn_from(earlier):
     enrolment = table("enrolment", "student_id school_year class_code", [(1, 2015, 2), *earlier])
@@ -146,7 +158,8 @@ def test_forecast_learns_that_half_entered_years_do_not_last():
         for year in range(2010, 2017)
         for student in range(10 if (school + year) % 4 == 0 else 20)
     ]
-    result = forecast.forecast_rolls(table("enrolment", "student_id school_id school_year", rows), 2015)
+    enrolment = table("enrolment", "student_id school_id school_year", rows)
+    result = forecast.forecast_rolls(enrolment, 2015)
 
     after_a_dip = result.predictions.where("last_roll = 10")
     assert_rows(after_a_dip, "predicted_roll actual_roll", [(20, 20)] * 15)
@@ -217,7 +230,8 @@ def test_linkage_of_each_kind_of_broken_trail():
     assert_rows(
         linked.where("child_id < 100").select("student_id", "child_id").distinct(),
         "*",
-        [(1, 1), (2, 1), (3, 3), (4, 3), (None, 3), (10, 10), (99, 10)] + [(n, n) for n in range(5, 10)],
+        [(1, 1), (2, 1), (3, 3), (4, 3), (None, 3), (10, 10), (99, 10)]
+        + [(n, n) for n in range(5, 10)],
     )
     assert linked.where("child_id >= 100").select("child_id").distinct().count() == 5
 

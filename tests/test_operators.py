@@ -27,7 +27,8 @@ def test_joining_tallies_equals_tallying_the_join(spark, how):
     choose = random.Random(1).choice
     left = [(choose([None, 1, 2, 3]), choose("ab")) for _ in range(40)]
     right = [(choose([None, 1, 2, 4]), choose([None, "x"])) for _ in range(20)]
-    left, right = spark.createDataFrame(left, "k INT, l STRING"), spark.createDataFrame(right, "k INT, r STRING")
+    left = spark.createDataFrame(left, "k INT, l STRING")
+    right = spark.createDataFrame(right, "k INT, r STRING")
 
     joined = join_tallies(tally(left, "k", "l"), tally(right, "k", "r"), "k", how)
     assert rows_of(joined, "k l r n") == rows_of(tally(left.join(right, "k", how), "k", "l", "r"))
@@ -49,7 +50,7 @@ def test_group_totals_are_exact_for_hot_and_other_groups(spark, monkeypatch, bus
     )
     totals = {"size": "count(*)", "first_odd": "min(IF(id % 2 = 1, id, NULL))"}
 
-    by_window = rows.selectExpr("*", *(f"{total} OVER (PARTITION BY k)" for total in totals.values()))
+    by_window = rows.selectExpr("*", *(f"{sql} OVER (PARTITION BY k)" for sql in totals.values()))
     assert rows_of(groups.with_group_totals(rows, ["k"], totals, 10)) == rows_of(by_window)
 
 
@@ -61,7 +62,9 @@ def test_group_totals_scatter_a_hot_group(spark):
 
 
 def test_lots_go_to_the_lowest_hashes_whatever_the_partitioning(spark):
-    members = spark.range(6000).selectExpr("IF(id < 4000, 0, id % 70) AS school", "id DIV 2 AS pupil")
+    members = spark.range(6000).selectExpr(
+        "IF(id < 4000, 0, id % 70) AS school", "id DIV 2 AS pupil"
+    )
     expected = (
         members.distinct()
         .selectExpr(
@@ -82,7 +85,7 @@ def lowest_reachable(edges):
     while any(label[graph, a] != label[graph, b] for graph, a, b in edges):
         for graph, a, b in edges:
             label[graph, a] = label[graph, b] = min(label[graph, a], label[graph, b])
-    return Counter((graph, node, lowest) for (graph, node), lowest in label.items() if node != lowest)
+    return Counter((graph, node, low) for (graph, node), low in label.items() if node != low)
 
 
 @pytest.mark.parametrize("edges_in_memory", [1, 1_000_000])

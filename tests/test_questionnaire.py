@@ -59,7 +59,8 @@ def test_rerun_replaces_its_whole_year_and_no_other(spark, source, tmp_path):
     cells = jobs.questionnaire_export(spark, revised, 2014, str(target))
 
     teachers = {sheet: CORRECTED[sheet] for sheet in ("A10", "A12")}
-    assert_rows(cells, CELL_COLUMNS, cells_of({"A2": [(17, 20, 1)], "A3": [(22, 20, 1)], **teachers}))
+    students = {"A2": [(17, 20, 1)], "A3": [(22, 20, 1)]}
+    assert_rows(cells, CELL_COLUMNS, cells_of(students | teachers))
     unplaced = spark.read.parquet(f"{target}/unplaced")
     assert_rows(unplaced, "sheet label n", [("A5", "Special Grade 1", 1)])
     assert other_year and files_in(target / "cells/school_year=2013") == other_year
@@ -102,7 +103,8 @@ def test_single_sheet_reports_what_it_skips(spark, source, caplog):
     counts = jobs.students_by_age(spark, source, 2014)
 
     reasons = ("null_age", "null_sex", "unmapped_level")
-    assert sorted(caplog.messages) == [f"sheet A3 of 2014 skips 1 records: {why}" for why in reasons]
+    messages = [f"sheet A3 of 2014 skips 1 records: {why}" for why in reasons]
+    assert sorted(caplog.messages) == messages
     in_year = [student for student in STUDENTS if student[1] == 2014]
     assert sum(row.n for row in counts.collect()) + len(reasons) == len(in_year)
 

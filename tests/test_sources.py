@@ -50,7 +50,8 @@ def test_conform_names_every_problem(spark):
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_publish_replaces_the_given_years_even_with_nothing(tmp_path, file_format):
     path = str(tmp_path)
-    publish(statuses((2013, "a"), (2014, "b"), (2015, "c"), (None, "d")), path, file_format=file_format)
+    before = statuses((2013, "a"), (2014, "b"), (2015, "c"), (None, "d"))
+    publish(before, path, file_format=file_format)
 
     now = publish(statuses((2014, "e")), path, years=[2014, 2015], file_format=file_format)
     assert_rows(now, "*", [(2013, "a"), (2014, "e"), (None, "d")])
@@ -85,7 +86,15 @@ def test_versioned_table_replaces_partitions_without_disturbing_readers(spark, t
     assert_rows(reopened.read_last_update(), "*", [(2014, "e")])
     assert_rows(before, "*", [(14, "a"), (2014, "b"), (None, "c")])
     assert reopened.has_batch(3) and not reopened.has_batch(4)
-    assert len(reopened.superseded_folders()) == 2
+
+
+def test_only_versions_between_the_first_and_the_current_may_expire(spark, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path))
+    for status in "abc":
+        stored.replace(statuses((2014, status)))
+
+    assert_rows(spark.read.parquet(*stored.superseded_folders()), "status", [("b",)])
+    assert_rows(stored.read(version=1), "status", [("a",)])
 
 
 def test_versioned_table_refuses_an_update_from_a_stale_version(spark, tmp_path):
