@@ -60,15 +60,17 @@ def reconstruct_cohorts(moves: DataFrame, entrants: float = 1000, steps: int = 2
     """
 
     def run_cohort(year: pa.Table) -> pa.Table:
-        classes = pa.concat_arrays(year["class_code"].chunks + year["next_class"].chunks)
-        classes = classes.dictionary_encode(null_encoding="encode")
-        origin, destination = np.split(classes.indices.to_numpy(), 2)
+        # The first class comes first, so it has index 0 even in a year when nobody is in it.
+        first = pa.array([FIRST_PRIMARY_CLASS], year["class_code"].type)
+        codes = pa.concat_arrays([first, *year["class_code"].chunks, *year["next_class"].chunks])
+        classes = codes.dictionary_encode(null_encoding="encode")
+        origin, destination = np.split(classes.indices.to_numpy()[1:], 2)
         size = len(classes.dictionary)
         students = year["n"].to_numpy()
         rate = students / np.bincount(origin, students, size)[origin]
 
-        is_first = [code == FIRST_PRIMARY_CLASS for code in classes.dictionary.to_pylist()]
-        present = entrants * np.array(is_first, dtype=float)
+        present = np.zeros(size)
+        present[0] = entrants
         student_years, arrivals = present.copy(), present.copy()
         for _ in range(steps):
             moving = present[origin] * rate

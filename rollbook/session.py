@@ -37,6 +37,15 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def with_shuffle_width(spark: SparkSession, width: int) -> SparkSession:
+    """A second session with the same settings but for the width of its shuffles."""
+    sibling = spark.newSession()
+    for key, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        sibling.conf.set(key, value)
+    sibling.conf.set("spark.sql.shuffle.partitions", width)
+    return sibling
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent actions at once, so that the cluster does not idle between them."""
     in_callers_job_group = inheritable_thread_target(spark)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.functions.text import known
+from rollbook.operators.joins import splittable_join
 from rollbook.operators.years import in_years, years_in
 from rollbook.sources.versioned import VersionedTable
 from rollbook.streaming.batches import add_to_counts, cached, each_batch
@@ -39,5 +40,6 @@ def _add_unseen(seen: VersionedTable, records: DataFrame, batch_id: int) -> None
     with cached(records):
         # Narrowing the history to the batch's times first spares a small batch from shuffling it.
         times = records.select("recorded_at").distinct()
-        suspects = in_years(seen.read(), years_in(records)).join(times, "recorded_at", "left_semi")
+        history = in_years(seen.read(), years_in(records))
+        suspects = splittable_join(history, times, ["recorded_at"], "semi")
         seen.append(records.subtract(suspects.select(*records.columns)), batch_id)

@@ -9,18 +9,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.plans.workbooks.store import CellStore
+from rollbook.session import with_shuffle_width
 from rollbook.sources.tables import read_stream, read_table, read_tables
 from rollbook.sources.workspace import output_folder
 from rollbook.streaming import intake, rolls, sheets
 from rollbook.streaming.batches import catch_up, counts_table
 
+# Enough state stores for a few hundred counters, whatever the size of the cluster.
+COUNTER_STORES = 4
+
 
 def stream_students_by_sector(
     spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep sheet A2's counts for all years up to date while student records arrive."""
     folder = f"{output_folder(spark, target, 'streams')}/students_by_sector"
-    enrolment = read_stream(spark, source, "enrolment", files_per_batch)
+    # Spark keeps a state store per shuffle partition. Counting is still done by every input split.
+    session = with_shuffle_width(spark, COUNTER_STORES)
+    enrolment = read_stream(session, source, "enrolment", files_per_batch)
     catch_up(sheets.students_by_sector(enrolment, folder))
     schema = "school_year INT, level STRING, sector STRING, sex STRING, n LONG"
     return _counts(spark, folder, schema)

@@ -11,7 +11,7 @@ from tests.support import write_source
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
-    scratch = tmp_path_factory.mktemp("spark")
+    scratch = tmp_path_factory.getbasetemp()
     session = build_session(
         "local[*]",
         {

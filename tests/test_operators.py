@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.operators import groups
+from rollbook.operators.cells import CELL_KEY, replay_edits
 from rollbook.operators.components import connected_components
 from rollbook.operators.counting import join_tallies, tally
 from rollbook.operators.years import in_years, years_in
+from rollbook.sources.tables import read_tables
 from tests.support import assert_rows, rows_of, settings, table
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -80,6 +82,20 @@ def test_lots_go_to_the_lowest_hashes_whatever_the_partitioning(spark):
             assert rows_of(drawn.drop("quota")) == rows_of(expected)
 
 
+def test_replay_equals_applying_the_edits_one_by_one(spark, awkward_source):
+    stored, edits = read_tables(spark, awkward_source, "stored_cells", "cell_writes")
+    values = {row[:5]: row.cell_value for row in stored.collect()}
+    for edit in sorted(set(edits.collect()), key=lambda edit: (edit.written_at, edit.write_id)):
+        cell = tuple(edit[part] for part in CELL_KEY)
+        if edit.write_mode == "set":
+            values[cell] = edit.amount
+        elif edit.write_mode == "add" and edit.amount is not None:
+            values[cell] = (values.get(cell) or 0) + edit.amount
+
+    expected = [(*cell, value) for cell, value in values.items()]
+    assert_rows(replay_edits(stored, edits), "*", expected)
+
+
 def lowest_reachable(edges):
     label = {(graph, node): node for graph, *ends in edges for node in ends}
     while any(label[graph, a] != label[graph, b] for graph, a, b in edges):
