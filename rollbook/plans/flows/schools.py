@@ -13,33 +13,45 @@ from rollbook.operators.histories import follow_students
 def spells(enrolment: DataFrame) -> DataFrame:
     """Each student's unbroken runs of school years, with the gap before each run.
 
-    A stopgap id can occur at every school, so schools are counted before the window over a
-    student's years: a school is new to a spell where the student's previous year at that school
-    lies before the spell. The window sees at most one row per pair of years.
+    A stopgap id can occur at every school, so no window runs over all of a student's records.
+    Unbroken stays are found per school, stays with the same years are counted as one row, and only
+    those rows are merged into spells. A school is new to a spell if the student's previous stay
+    there ended before the spell began.
     """
-    by_school = (
-        enrolment.where(known("student_id", "school_year"))
-        .groupBy("student_id", "school_id")
-        .agg(F.expr("sort_array(collect_set(struct(school_year, class_code))) AS visits"))
-    )
-    years = (
-        by_school.selectExpr("*", "posexplode(visits) AS (turn, visit)")
-        .groupBy(
-            "student_id",
-            F.expr("visit.school_year AS school_year"),
-            F.expr("get(visits, turn - 1).school_year AS previous_visit"),
-        )
-        .agg(F.count("school_id").alias("n_schools"), F.max("visit.class_code").alias("top_class"))
+    stays = (
+        _stays(enrolment)
+        .groupBy("student_id", "since", "till", "previous_till")
+        .agg(F.count("school_id").alias("n_schools"), F.max("top_class").alias("top_class"))
     )
-    history = "OVER (PARTITION BY student_id ORDER BY school_year)"
+    history = "PARTITION BY student_id ORDER BY since"
+    covered = f"max(till) OVER ({history} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        years.selectExpr("*", f"school_year - 1L - lag(school_year) {history} AS missed")
-        .selectExpr("*", f"max(IF(missed <= 0, NULL, school_year)) {history} AS first_year")
+        stays.selectExpr("*", f"since - 1L - {covered} AS missed")
+        .selectExpr("*", f"max(IF(missed <= 0, NULL, since)) OVER ({history}) AS first_year")
         .groupBy("student_id", "first_year")
         .agg(
-            F.max("school_year").alias("last_year"),
+            F.max("till").alias("last_year"),
             F.expr("try_cast(max(IF(missed > 0, missed, NULL)) AS INT) AS years_away"),
-            F.expr("sum(IF(previous_visit >= first_year, 0, n_schools)) AS n_schools"),
+            F.expr("sum(IF(previous_till >= first_year, 0, n_schools)) AS n_schools"),
+            F.max("top_class").alias("top_class"),
+        )
+    )
+
+
+def _stays(enrolment: DataFrame) -> DataFrame:
+    """Each unbroken run of years that a student spent at one school."""
+    at_school = "OVER (PARTITION BY student_id, school_id ORDER BY school_year)"
+    continues = "previous_year + 1L = school_year"
+    return (
+        enrolment.where(known("student_id", "school_year"))
+        .groupBy("student_id", "school_id", "school_year")
+        .agg(F.max("class_code").alias("top_class"))
+        .selectExpr("*", f"lag(school_year) {at_school} AS previous_year")
+        .selectExpr("*", f"max(IF({continues}, NULL, school_year)) {at_school} AS since")
+        .groupBy("student_id", "school_id", "since")
+        .agg(
+            F.max("school_year").alias("till"),
+            F.expr("max(IF(school_year = since, previous_year, NULL)) AS previous_till"),
             F.max("top_class").alias("top_class"),
         )
     )

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.plans.defaults import REPORTING_YEAR, REVIEW_YEAR
 from rollbook.plans.models import dropout, forecast, linkage, peers, sampling
 from rollbook.plans.models.evaluation import Evaluated
+from rollbook.sources.sinks import publish
 from rollbook.sources.tables import Source, read_table
+from rollbook.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -21,14 +23,28 @@ def verification_sample(
     return sampling.verification_sample(read_table(spark, source, "enrolment"), year, seed)
 
 
-def dropout_risk(spark: SparkSession, source: Source, year: int = REVIEW_YEAR) -> DataFrame:
-    """Learn from earlier years who does not come back, and score one year's students."""
-    return _reported(dropout.predict_dropout(read_table(spark, source, "enrolment"), year))
+def dropout_risk(
+    spark: SparkSession, source: Source, year: int = REVIEW_YEAR, target: str | None = None
+) -> DataFrame:
+    """Learn from earlier years who does not come back, and score one year's students.
 
+    The held-out error and the baseline's are logged and written to ``dropout_errors``.
+    """
+    result = dropout.predict_dropout(read_table(spark, source, "enrolment"), year)
+    _report_errors(result, year, f"{output_folder(spark, target, 'models')}/dropout_errors")
+    return result.predictions
 
-def school_roll_forecast(spark: SparkSession, source: Source, year: int = REVIEW_YEAR) -> DataFrame:
-    """Forecast each school's roll for the next year, to stand in for schools that report late."""
-    return _reported(forecast.forecast_rolls(read_table(spark, source, "enrolment"), year))
+
+def school_roll_forecast(
+    spark: SparkSession, source: Source, year: int = REVIEW_YEAR, target: str | None = None
+) -> DataFrame:
+    """Forecast each school's roll for the next year, to stand in for schools that report late.
+
+    The held-out error and the baseline's are logged and written to ``forecast_errors``.
+    """
+    result = forecast.forecast_rolls(read_table(spark, source, "enrolment"), year)
+    _report_errors(result, year, f"{output_folder(spark, target, 'models')}/forecast_errors")
+    return result.predictions
 
 
 def school_peer_groups(
@@ -43,6 +59,10 @@ def student_record_linkage(spark: SparkSession, source: Source) -> DataFrame:
     return linkage.link_records(read_table(spark, source, "enrolment"))
 
 
-def _reported(result: Evaluated) -> DataFrame:
+def _report_errors(result: Evaluated, year: int, path: str) -> None:
     log.info("held-out %s: %s (baseline: %s)", result.measure, result.error, result.baseline_error)
-    return result.predictions
+    errors = result.predictions.sparkSession.sql(
+        "SELECT ? AS school_year, ? AS measure, double(?) AS error, double(?) AS baseline_error",
+        args=[year, result.measure, result.error, result.baseline_error],
+    )
+    publish(errors, path, years=[year])

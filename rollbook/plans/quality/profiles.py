@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -33,10 +34,11 @@ LINKS = (
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, different values and the count of the commonest one, for every column."""
     frequencies = [
-        _value_counts(table, table.columns).selectExpr(
-            f"{quoted(name)} AS table_name", "column_name", "is_null", "n"
+        _value_counts(table, columns).selectExpr(
+            f"{quoted(name)} AS table_name", "column_name", "value IS NULL AS is_null", "n"
         )
         for name, table in tables.items()
+        for columns in _columns_by_type(table)
     ]
     # A count of zero nulls for each column gives the columns of an empty table their rows too.
     zeros = ", ".join(
@@ -85,16 +87,13 @@ def check_links(tables: Mapping[str, DataFrame], links: Sequence[Link] = LINKS)
     )
 
 
-def _value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count the values of all columns in one scan. They keep their types: each has its own slot."""
-    type_of = dict(table.dtypes)
-    slots = {kind: f"value_{index}" for index, kind in enumerate(dict.fromkeys(type_of.values()))}
-    stacked = ", ".join(
-        ", ".join([quoted(name), *(name if kind == type_of[name] else "NULL" for kind in slots)])
-        for name in columns
-    )
-    values = table.selectExpr(
-        f"stack({len(columns)}, {stacked}) AS (column_name, {', '.join(slots.values())})"
-    )
-    is_null = " AND ".join(f"{slot} IS NULL" for slot in slots.values())
-    return tally(values, *values.columns).selectExpr("column_name", f"{is_null} AS is_null", "n")
+def _columns_by_type(table: DataFrame) -> list[list[str]]:
+    """Columns of one type can be counted together, without turning their values into text."""
+    groups = defaultdict(list)
+    for column, kind in table.dtypes:
+        groups[kind].append(column)
+    return list(groups.values())
+
+
+def _value_counts(table: DataFrame, columns: list[str]) -> DataFrame:
+    return tally(table.unpivot([], columns, "column_name", "value"), "column_name", "value")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -41,14 +43,16 @@ def with_shuffle_width(spark: SparkSession, width: int) -> SparkSession:
     """A second session with the same settings but for the width of its shuffles."""
     sibling = spark.newSession()
     for key, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
-        sibling.conf.set(key, value)
+        # Settings of the application as a whole cannot be set, and need not be.
+        with suppress(AnalysisException):
+            sibling.conf.set(key, value)
     sibling.conf.set("spark.sql.shuffle.partitions", width)
     return sibling
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent actions at once, so that the cluster does not idle between them."""
-    in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        running = [pool.submit(in_callers_job_group(action)) for action in actions]
+        # Each thread needs its own copy of the caller's job group and other local properties.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,25 @@ from rollbook.sources.database import Database
 from rollbook.sources.files import Folder
 from rollbook.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, conform
 
-# A folder that holds each table as the file or folder NAME.parquet, or a database.
-Source = str | Database
+
+@dataclass(frozen=True)
+class Catalog:
+    """The tables of one namespace in the session's catalog, whatever their format."""
+
+    namespace: str
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """Scan a table or view."""
+        return spark.table(f"{self.namespace}.{name}")
+
+
+# Text names a folder that holds each table as the file or folder NAME.parquet.
+Source = str | Catalog | Database
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Read a table, raising ``SchemaMismatch`` before any work if it does not fit."""
-    if isinstance(source, Database):
+    if isinstance(source, Catalog | Database):
         rows = source.read(spark, name)
     else:
         rows = spark.read.parquet(f"{source}/{name}.parquet")

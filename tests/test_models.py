@@ -11,7 +11,7 @@ import pytest
 
 from rollbook.definitions import definition
 from rollbook.plans.indicators.jobs import approx_distinct_students
-from rollbook.plans.models import dropout, forecast, linkage, peers, sampling
+from rollbook.plans.models import dropout, forecast, jobs, linkage, peers, sampling
 from rollbook.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, sample_tables, table
 
@@ -130,8 +130,8 @@ def test_dropout_with_next_to_nothing_to_learn_from(earlier):
     assert scored.has_left and 0 < scored.risk < 1
 
 
-def test_forecast_covers_every_open_school(enrolment, source):
-    forecasts = forecast.forecast_rolls(enrolment, 2015).predictions
+def test_forecast_covers_every_open_school_and_reports_its_error(spark, source, tmp_path):
+    forecasts = jobs.school_roll_forecast(spark, source, 2015, str(tmp_path))
 
     rolls = f"""
         SELECT school_id, max(roll) FILTER (school_year = 2015) AS last_roll,
@@ -140,6 +140,10 @@ def test_forecast_covers_every_open_school(enrolment, source):
     """
     plausible = forecasts.where("predicted_roll BETWEEN 0 AND 1e9")
     assert_matches_sql(plausible.drop("predicted_roll"), rolls, source)
+    schools = forecasts.toPandas()
+    (report,) = spark.read.parquet(f"{tmp_path}/forecast_errors").collect()
+    assert report.error == pytest.approx(abs(schools.predicted_roll - schools.actual_roll).sum())
+    assert report.baseline_error == abs(schools.last_roll - schools.actual_roll).sum()
 
 
 def test_forecast_holds_up_on_the_held_out_year_without_seeing_it(sample_enrolment):
