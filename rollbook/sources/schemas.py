@@ -23,6 +23,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
     VarcharType,
 )
 
@@ -116,7 +117,7 @@ def conform(
 
     Names match in any case. Only conversions that keep every value are made. A class code with
     more decimals than declared, or a birth with a time of day, keeps its finer type, because
-    shortening it could change a level or an age.
+    shortening it could change a level or an age. Instants become the session's local time.
     """
     found = {field.name.lower(): field for field in rows.schema}
     selection, problems = [], []
@@ -156,6 +157,6 @@ def _type_to_keep(found: DataType, declared: DataType) -> DataType | None:
         return declared if fits else found
     if declared == TEXT and isinstance(found, (StringType, CharType, VarcharType)):
         return declared
-    if declared == DATE and found == TIME:
-        return found
+    if declared in (DATE, TIME) and found in (TIME, TimestampType()):
+        return TIME
     return None

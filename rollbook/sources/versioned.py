@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 
 from rollbook.sources.files import Folder
 
+# A table is read from the folders of at most this many updates.
+MOST_UPDATES = 100
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -60,7 +63,9 @@ class VersionedTable:
             self.replace(rows)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows."""
+        """Add rows. Every so often the earlier additions are first gathered into fewer files."""
+        if len({name.partition("/")[0] for name in self._folders()}) >= MOST_UPDATES:
+            self.replace(self.read())
         self._update(rows, self._folders(), batch_id)
 
     def replace(

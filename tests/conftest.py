@@ -12,15 +12,25 @@ from tests.support import write_source
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.getbasetemp()
+    java_options = [
+        f"-Dderby.stream.error.file={scratch}/derby.log",
+        # Thousands of tiny queries never repay the optimizing compiler.
+        "-XX:TieredStopAtLevel=1",
+        "-XX:ReservedCodeCacheSize=512m",
+        "-XX:+UseParallelGC",
+    ]
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+            "spark.driver.extraJavaOptions": " ".join(java_options),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql.types import StructType
 
-from rollbook.sources import workspace
+from rollbook.sources import versioned, workspace
 from rollbook.sources.schemas import SchemaMismatch, conform
 from rollbook.sources.sinks import append_new, publish
 from rollbook.sources.versioned import VersionedTable
@@ -36,6 +37,12 @@ def test_conform_keeps_a_finer_class_code_and_birth(spark):
     assert conform(found, StructType.fromDDL(DECLARED), "students").dtypes == found.dtypes
 
 
+def test_conform_turns_an_instant_into_local_time(spark):
+    found = spark.sql("SELECT TIMESTAMP'2014-02-01 08:00:00Z' AS at")
+    rows = conform(found, StructType.fromDDL("at TIMESTAMP_NTZ"), "students")
+    assert_rows(rows, "at", [(datetime(2014, 2, 1, 8),)])
+
+
 def test_conform_names_every_problem(spark):
     found = spark.sql("SELECT '1' AS id, 2014L AS year, 8.1F AS code")
 
@@ -97,6 +104,17 @@ def test_only_versions_between_the_first_and_the_current_may_expire(spark, tmp_p
     assert_rows(stored.read(version=1), "status", [("a",)])
 
 
+def test_appends_are_gathered_before_they_become_too_many(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MOST_UPDATES", 2)
+    stored = VersionedTable(spark, str(tmp_path), "school_year")
+    for batch_id, status in enumerate("abcd"):
+        stored.append(statuses((2014, status)), batch_id)
+
+    assert_rows(stored.read(), "status", zip("abcd"))
+    assert_rows(stored.read_last_update(), "status", [("d",)])
+    assert len({file.rpartition("/")[0] for file in stored.read().inputFiles()}) == 2
+
+
 def test_versioned_table_refuses_an_update_from_a_stale_version(spark, tmp_path):
     first, second = (VersionedTable(spark, str(tmp_path)) for _ in range(2))
     first.replace(statuses((2014, "first")))
