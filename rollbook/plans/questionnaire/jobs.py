@@ -16,7 +16,7 @@ from rollbook.plans.questionnaire import comparisons, layout, ledger, reports, s
 from rollbook.plans.workbooks.grids import deliver_grids
 from rollbook.session import run_together
 from rollbook.sources.files import Folder
-from rollbook.sources.schemas import PUBLISHED_CELL
+from rollbook.sources.schemas import PUBLISHED_CELL, SchemaMismatch
 from rollbook.sources.sinks import BY_YEAR_AND_SHEET, publish, read_published
 from rollbook.sources.tables import Source, read_table, read_tables
 from rollbook.sources.workspace import checkpoint, output_folder
@@ -25,15 +25,21 @@ log = logging.getLogger(__name__)
 
 
 def questionnaire_export(
-    spark: SparkSession, source: Source, year: int = REPORTING_YEAR, target: str | None = None
+    spark: SparkSession,
+    source: Source,
+    year: int = REPORTING_YEAR,
+    target: str | None = None,
+    require_headers: bool = False,
 ) -> DataFrame:
     """Publish all eight sheets of one year as a cell table, and return its cells.
 
     Writes ``cells`` by year and sheet, ``rejects`` with the skipped counts, and ``unplaced`` with
-    the headings that the template lacks. A rerun replaces that year only.
+    the headings that the template lacks. With ``require_headers`` such a heading stops the job
+    before it writes. A rerun replaces that year only.
     """
     lines = ledger.corrected_ledger(_read_census(spark, source), year)
-    return _publish_ledger(lines, output_folder(spark, target, "questionnaire"), [year])
+    folder = output_folder(spark, target, "questionnaire")
+    return _publish_ledger(lines, folder, [year], require_headers)
 
 
 def questionnaire_export_literal(
@@ -230,10 +236,14 @@ def _read_census(spark: SparkSession, source: Source) -> ledger.Census:
     return ledger.Census(*read_tables(spark, source, *ledger.Census._fields))
 
 
-def _publish_ledger(lines: DataFrame, folder: str, years: Sequence[int]) -> DataFrame:
+def _publish_ledger(
+    lines: DataFrame, folder: str, years: Sequence[int], require_headers: bool = False
+) -> DataFrame:
     """Count once, write the three tables from that count, and return the years' cells."""
     spark = lines.sparkSession
     lines = checkpoint(lines)
+    if require_headers and (missing := ledger.unplaced(lines).first()):
+        raise SchemaMismatch(f"sheet {missing.sheet} has no header {missing.label!r}")
     # A year's sheet has a few hundred cells, so each becomes one file.
     by_sheet = ledger.cells(lines.repartition(len(layout.SHEETS), *BY_YEAR_AND_SHEET))
     cells, _, _ = run_together(

@@ -107,7 +107,7 @@ _SAFE_DIGITS = {INT: 9, BIGINT: 18}
 
 
 class SchemaMismatch(ValueError):
-    """A source lacks a required column, or holds it in a type that would change its values."""
+    """A source lacks something required, or holds it in a type that would change its values."""
 
 
 def conform(

@@ -12,6 +12,8 @@ from rollbook.sources.files import Folder
 BY_YEAR = ("school_year",)
 BY_YEAR_AND_SHEET = ("school_year", "sheet")
 
+_MARKER = "_published.json"
+
 _FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"},
@@ -29,14 +31,14 @@ def publish(
     """Write rows in place of what an earlier run published, and return the table as it now reads.
 
     With ``years``, which the rows must keep to, other years stay as they are; the table must then
-    be partitioned by year first. Nothing but partitions of the table is ever overwritten.
+    be partitioned by year first. A folder with data that was not published here is refused.
 
     Rows are written by the tasks that hold them, since a shuffle by year would give a whole year
     to one task. ``rebalance`` is for a thin selection from a large table: it gathers the rows into
     files of a good size, and still splits a large year.
     """
     folder = Folder(rows.sparkSession, path)
-    folder.create()
+    _claim(folder, partition_by)
     levels = [f"{column}=*" for column in partition_by]
     if years is not None:
         levels[0] = f"school_year={{{','.join(map(str, years))}}}"
@@ -77,3 +79,12 @@ def read_published(
     """Read a published table under a declared schema, with its columns in the declared order."""
     rows = spark.read.load(path, file_format, schema, **_FORMAT_OPTIONS[file_format])
     return rows.selectExpr(*schema.names)
+
+
+def _claim(folder: Folder, partition_by: Sequence[str]) -> None:
+    """Mark a new table's folder, so that a mistaken target can never replace someone's data."""
+    if folder.exists(_MARKER):
+        return
+    if folder.glob("[!_.]*"):
+        raise FileExistsError(f"{folder.path} holds data that this library did not publish")
+    folder.write_json(_MARKER, {"partition_by": list(partition_by)})

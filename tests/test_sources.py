@@ -71,6 +71,15 @@ def test_publish_leaves_other_files_in_its_folder_alone(tmp_path):
     assert (tmp_path / "_notes.txt").read_text() == "keep me"
 
 
+def test_publish_refuses_to_replace_a_table_that_it_did_not_write(spark, tmp_path):
+    path = str(tmp_path / "table")
+    statuses((2014, "theirs")).write.parquet(path, partitionBy="school_year")
+
+    with pytest.raises(FileExistsError):
+        publish(statuses((2014, "ours")), path)
+    assert_rows(spark.read.parquet(path), "status", [("theirs",)])
+
+
 def test_append_new_adds_only_missing_keys(tmp_path):
     path = str(tmp_path / "table")
     append_new(statuses((2014, "a")), path, ["status"], ["school_year"])
