@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import first_match
+from rollbook.functions.text import Sql, first_match
 from rollbook.operators.counting import tally
 from rollbook.operators.histories import school_rolls
-from rollbook.operators.years import where_next_year_occurs
+from rollbook.operators.years import in_years, is_in_years
 from rollbook.plans.models.evaluation import Evaluated
 from rollbook.sources.workspace import stage
 
@@ -24,11 +24,14 @@ PULLS = [step / 10 for step in range(-5, 11)]
 # With fewer examples than this, a kind of school is simply expected to keep its roll.
 MIN_EXAMPLES = 20
 
+# A roll that changes by less than the first factor has dipped; by more than the second, surged.
+DIP, SURGE = 0.75, 1.33
+
 _SITUATION = first_match(
     [
         ("previous_roll IS NULL", "'new'"),
-        ("4 * roll < 3 * previous_roll", "'dip'"),
-        ("3 * roll > 4 * previous_roll", "'surge'"),
+        (f"roll < {DIP} * previous_roll", "'dip'"),
+        (f"roll > {SURGE} * previous_roll", "'surge'"),
     ],
     "'steady'",
 )
@@ -40,12 +43,15 @@ def forecast_rolls(enrolment: DataFrame, year: int) -> Evaluated:
 
     The later year is used for ``actual_roll`` only. The baseline expects no change.
     """
-    history = stage(_roll_history(enrolment.where(f"school_year <= {year + 1}")), "rolls")
-    past = history.where(f"school_year <= {year}")
-    fitted = _fit(where_next_year_occurs(past, past))
+    history = stage(_roll_history(enrolment, year), "rolls")
+    comparable = _years_like_the_one_before(history)
+    history = history.withColumn(
+        "previous_roll", F.expr(f"IF({is_in_years(comparable)}, previous_roll, roll)")
+    ).withColumn("situation", F.expr(_SITUATION))
+    examples = in_years(history, [later - 1 for later in comparable])
     forecasts = stage(
-        past.where(f"school_year = {year}")
-        .join(fitted, "situation", "left")
+        in_years(history, year)
+        .join(_fit(examples), "situation", "left")
         .fillna(0.0, ["growth", "pull"])
         .selectExpr(
             "school_id",
@@ -61,31 +67,45 @@ def forecast_rolls(enrolment: DataFrame, year: int) -> Evaluated:
     return Evaluated(forecasts, "summed absolute error", *errors)
 
 
-def _roll_history(enrolment: DataFrame) -> DataFrame:
+def _roll_history(enrolment: DataFrame, year: int) -> DataFrame:
+    """Each school's rolls up to ``year``, with the ``previous_roll`` and ``next_roll`` of each."""
     by_year = "OVER (PARTITION BY school_id ORDER BY school_year)"
+    was_open = f"lag(school_year) {by_year} = school_year - 1L"
+    stays_open = f"lead(school_year) {by_year} = school_year + 1L"
     return (
-        school_rolls(enrolment)
+        school_rolls(enrolment.where(f"school_year <= {year + 1}"))
         .selectExpr(
             "*",
-            f"""IF(lag(school_year) {by_year} = school_year - 1L, lag(roll) {by_year}, NULL)
-                AS previous_roll""",
-            f"""IF(lead(school_year) {by_year} = school_year + 1L, lead(roll) {by_year}, 0)
-                AS next_roll""",
+            f"IF({was_open}, lag(roll) {by_year}, NULL) AS previous_roll",
+            f"IF({stays_open}, lead(roll) {by_year}, 0) AS next_roll",
         )
-        .selectExpr("*", f"{_SITUATION} AS situation")
+        .where(f"school_year <= {year}")
+    )
+
+
+def _years_like_the_one_before(history: DataFrame) -> list[int]:
+    """The years in which the median school is steady.
+
+    Where it is not, the register itself has a break, and the change says nothing about a school.
+    """
+    # With two decimals the median is taken from a short histogram, however many schools exist.
+    factors = history.groupBy("school_year").agg(
+        F.expr("median(bround(roll / previous_roll, 2)) AS factor")
     )
+    return [year for year, _ in factors.where(f"factor BETWEEN {DIP} AND {SURGE}").collect()]
 
 
 def _fit(examples: DataFrame) -> DataFrame:
     """The best ``growth`` and ``pull`` of each situation. One pass scores every candidate."""
-    # Whole thousandths add up to the same error in any order, so ties break the same way.
-    error = f"CAST(rint(1000 * abs({_FORECAST} - next_roll)) AS BIGINT)"
+    # Chance moves a roll by about its root; dividing by that keeps the largest school from setting
+    # the numbers for all. Whole thousandths add up to the same error in any order.
+    error = f"CAST(rint(1000 * abs({_FORECAST} - next_roll) / sqrt(roll)) AS BIGINT)"
     return (
         tally(examples, "situation", "previous_roll", "roll", "next_roll")
         # The examples are few bytes but much work, so Spark would give them too few tasks.
         .repartition(examples.sparkSession.sparkContext.defaultParallelism)
-        .selectExpr("*", f"explode(array({_doubles(GROWTH_RATES)})) AS growth")
-        .selectExpr("*", f"explode(array({_doubles(PULLS)})) AS pull")
+        .selectExpr("*", f"explode({_doubles(GROWTH_RATES)}) AS growth")
+        .selectExpr("*", f"explode({_doubles(PULLS)}) AS pull")
         .groupBy("situation", "growth", "pull")
         .agg(F.expr(f"sum(n * {error}) AS error"), F.expr("sum(n) AS n"))
         .where(f"n >= {MIN_EXAMPLES}")
@@ -95,5 +115,5 @@ def _fit(examples: DataFrame) -> DataFrame:
     )
 
 
-def _doubles(values: list[float]) -> str:
-    return ", ".join(f"{value}D" for value in values)
+def _doubles(values: list[float]) -> Sql:
+    return f"array({', '.join(f'{value}D' for value in values)})"

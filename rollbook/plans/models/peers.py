@@ -23,6 +23,8 @@ SHARES = {
 # K-means can leave a group empty. It is then started again from other centres, this many times.
 ATTEMPTS = 10
 
+POINTS_PER_TASK = 100_000
+
 Point = list[float]
 
 
@@ -35,13 +37,16 @@ def peer_groups(enrolment: DataFrame, groups: int = 5, seed: int = 0) -> DataFra
         "school_profiles",
     )
     # Equal profiles are one weighted point, so that a common one cannot take several centres.
-    points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(
-        tally(profiles, *SHARES)
-    )
-    wanted = min(groups, points.count())
+    different = tally(profiles, *SHARES)
+    n_different = different.count()
+    wanted = min(groups, n_different)
     if wanted < 2:
         return profiles.selectExpr("*", "0 AS peer_group", "0D AS distance")
 
+    # The first centres are sampled by position, so a fixed layout makes the groups repeatable.
+    laid_out = different.repartition(n_different // POINTS_PER_TASK + 2, *SHARES)
+    assembler = VectorAssembler(inputCols=list(SHARES), outputCol="features")
+    points = assembler.transform(laid_out.sortWithinPartitions(*SHARES))
     k_means = KMeans(k=wanted, weightCol="n", maxIter=200, tol=1e-5)
     for attempt in range(ATTEMPTS):
         model = k_means.setSeed(seed + attempt).fit(points)

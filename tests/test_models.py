@@ -8,12 +8,21 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.definitions import definition
 from rollbook.plans.indicators.jobs import approx_distinct_students
 from rollbook.plans.models import dropout, forecast, jobs, linkage, peers, sampling
 from rollbook.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, sample_tables, table
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    rows_of,
+    run_sql,
+    sample_tables,
+    settings,
+    table,
+)
 
 ROLLS = """
     SELECT school_id, school_year, count(DISTINCT student_id) AS roll FROM enrolment
@@ -171,6 +180,12 @@ def test_forecast_learns_that_half_entered_years_do_not_last():
     assert (result.error, result.baseline_error) == (150, 300)
 
 
+def test_forecast_is_not_misled_by_a_year_that_is_swollen_everywhere(sample_enrolment):
+    misdated = F.expr("IF(pmod(hash(recorded_at), 3) = 0, 2014, school_year)")
+    result = forecast.forecast_rolls(sample_enrolment.withColumn("school_year", misdated), 2015)
+    assert result.error <= 1.1 * result.baseline_error
+
+
 def test_peer_groups_are_a_converged_clustering(enrolment, source):
     grouped = peers.peer_groups(enrolment)
     schools = grouped.toPandas()
@@ -192,6 +207,13 @@ def test_peer_groups_are_a_converged_clustering(enrolment, source):
     np.testing.assert_allclose(schools.distance, distances.min(axis=1), atol=1e-12)
 
 
+def test_peer_groups_do_not_depend_on_how_the_records_are_laid_out(spark, sample_enrolment):
+    grouped = rows_of(peers.peer_groups(sample_enrolment), "school_id peer_group")
+    with settings(spark, {"spark.sql.shuffle.partitions": 3}):
+        again = peers.peer_groups(sample_enrolment.repartition(5, "dob"))
+        assert rows_of(again, "school_id peer_group") == grouped
+
+
 @pytest.mark.parametrize("classes", [[1, 1, 1], [1, 9, 1, None]])
 def test_peer_groups_with_fewer_profiles_than_groups(classes):
     grouped = peers.peer_groups(table("enrolment", "school_id class_code", enumerate(classes)))
