@@ -34,10 +34,10 @@ def years_in(*tables: DataFrame) -> list[int | None]:
     return sorted(found, key=lambda year: (year is None, year))
 
 
-def where_next_year_occurs(summary: DataFrame, occurring: DataFrame) -> DataFrame:
-    """Keep the years that ``occurring`` has the next year of.
+def where_next_year_occurs(summary: DataFrame) -> DataFrame:
+    """Keep the years whose next year the summary has too.
 
     In any other year everybody would seem to leave, only because the records end.
     """
-    later = occurring.select(F.col("school_year").alias("next_year")).distinct()
+    later = summary.select(F.col("school_year").alias("next_year")).distinct()
     return summary.join(later, F.expr("school_year + 1L = next_year"), "left_semi")

@@ -29,7 +29,7 @@ def class_moves(enrolment: DataFrame) -> DataFrame:
     moves = checkpoint(
         tally(followed, "school_year", "state AS class_code", "next_state AS next_class")
     )
-    return where_next_year_occurs(moves, moves)
+    return where_next_year_occurs(moves)
 
 
 def flow_rates(moves: DataFrame) -> DataFrame:

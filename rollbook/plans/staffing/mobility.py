@@ -50,7 +50,7 @@ def turnover(assignments: DataFrame) -> DataFrame:
         ),
         "turnover",
     )
-    return where_next_year_occurs(by_school, by_school)
+    return where_next_year_occurs(by_school)
 
 
 def shared_teacher_clusters(assignments: DataFrame) -> DataFrame:

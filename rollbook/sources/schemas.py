@@ -100,6 +100,7 @@ OPTIONAL_COLUMNS = {
     "assignments": ("recorded_at",),
     "staff": ("qual_level", "qual_name"),
     "schools": ("district",),
+    "agewise_returns": ("school_id",),
 }
 
 _WHOLE_NUMBERS = (ByteType(), ShortType(), INT, BIGINT)
