@@ -44,12 +44,12 @@ def link_records(enrolment: DataFrame) -> DataFrame:
     """Every different record with its ``n_rows``, ``has_own_id`` and ``child_id``.
 
     A child's id is the lowest of their ordinary student ids. A child who has none gets a number
-    above 2^62 that is derived from a record.
+    above 2^62 that is derived from a record. No child has two ordinary ids in the same year.
     """
     records = stage(_with_trails(enrolment), "trails")
     links = stage(_mutual_best(_sole_candidates(_open_ends(records))), "trail_links")
     children = connected_components(links.selectExpr("0 AS graph", "earlier AS a", "later AS b"))
-    return records.join(children, F.expr("trail = node"), "left").selectExpr(
+    return records.join(_without_clashes(children, records), "trail", "left").selectExpr(
         *RECORD, "n_rows", "has_own_id", "coalesce(component, trail) AS child_id"
     )
 
@@ -166,3 +166,19 @@ def _mutual_best(candidates: DataFrame) -> DataFrame:
         .where("is_best")
         .drop("is_best")
     )
+
+
+def _without_clashes(children: DataFrame, records: DataFrame) -> DataFrame:
+    """Each linked ``trail`` with its ``component``, unless that has two ordinary ids in a year.
+
+    Such a clash shows that a single record was taken for two different children's.
+    """
+    members = children.selectExpr("component", "explode(array(node, component)) AS trail")
+    clashes = (
+        records.where(f"has_own_id AND {known('school_year')}")
+        .join(members.distinct(), "trail")
+        .groupBy("component", "school_year")
+        .agg(F.expr("min(trail) != max(trail) AS is_clash"))
+        .where("is_clash")
+    )
+    return children.join(clashes, "component", "anti").withColumnRenamed("node", "trail")

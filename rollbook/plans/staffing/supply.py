@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.levels import STAGES, TEACHER_LEVELS
-from rollbook.functions.text import first_match, known
+from rollbook.functions.text import first_match, known, text_array
 from rollbook.operators.counting import tally
 from rollbook.operators.pairing import with_qualification
 
@@ -43,15 +43,20 @@ def pupil_teacher_ratios(
     enrolment: DataFrame, assignments: DataFrame, staff: DataFrame
 ) -> DataFrame:
     """Different students per teacher and per qualified teacher, by school, year and stage."""
-    stage = F.expr(STAGES.level())
+    # Every student is shuffled with their stage, so it travels as a number and is named later.
+    stage = F.expr(STAGES.position())
     people = _count_people(
-        enrolment.withColumn("level", stage),
-        assignments.withColumn("level", stage),
+        enrolment.withColumn("stage", stage),
+        assignments.withColumn("stage", stage),
         staff,
-        [*_SCHOOL_YEAR, "level"],
+        [*_SCHOOL_YEAR, "stage"],
     )
     return people.where(known(*_SCHOOL_YEAR)).selectExpr(
-        "*",
+        *_SCHOOL_YEAR,
+        f"get({text_array(STAGES.levels)}, stage) AS level",
+        "n_students",
+        "n_teachers",
+        "n_qualified",
         "try_divide(n_students, n_teachers) AS per_teacher",
         "try_divide(n_students, n_qualified) AS per_qualified",
     )

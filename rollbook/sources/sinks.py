@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -62,14 +64,17 @@ def append_new(
 ) -> DataFrame:
     """Add the rows whose unique, non-null key the table lacks, and return the whole table.
 
-    A rerun adds nothing, and a run after a stop adds exactly what is still missing.
+    A rerun adds nothing, and a run after a stop adds exactly what is still missing. Each run writes
+    its own ``load`` partition, because a plain append would also commit the files that a killed
+    run left behind.
     """
     spark = rows.sparkSession
     folder = Folder(spark, path)
     missing = rows
     if folder.exists():
         missing = rows.join(read_published(spark, path, rows.schema), list(key), "left_anti")
-    missing.write.parquet(path, "append", list(partition_by))
+    load = f"load={datetime.now(timezone.utc):%Y%m%dT%H%M%S}_{uuid.uuid4().hex[:8]}"
+    missing.write.parquet(folder / load, partitionBy=list(partition_by))
     return read_published(spark, path, rows.schema)
 
 

@@ -291,7 +291,9 @@ def test_linkage_recovers_children_whose_records_were_corrupted():
     assert pairs(labels) / pairs(true for _, true in labels) > 0.98
 
 
-def test_linkage_keeps_every_record(enrolment, source):
+def test_linkage_keeps_every_record_and_gives_no_child_two_ids_at_once(enrolment, source):
     linked = linkage.link_records(enrolment).where("child_id IS NOT NULL")
     records = f"SELECT {', '.join(linkage.RECORD)}, count(*) AS n_rows FROM enrolment GROUP BY ALL"
     assert_matches_sql(linked.select(*linkage.RECORD, "n_rows"), records, source)
+    ids = linked.where("has_own_id AND school_year IS NOT NULL").groupBy("child_id", "school_year")
+    assert ids.agg(F.count_distinct("student_id").alias("n")).where("n > 1").isEmpty()

@@ -7,6 +7,7 @@ from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StructType
 
 from rollbook.sources import versioned, workspace
@@ -88,6 +89,22 @@ def test_append_new_adds_only_missing_keys(tmp_path):
     assert_rows(now, "*", [(2014, "a"), (2014, "b")])
 
 
+def test_append_new_does_not_pick_up_the_task_files_of_a_killed_run(tmp_path, monkeypatch):
+    path = str(tmp_path / "table")
+    write_parquet = DataFrameWriter.parquet
+
+    def killed_before_job_commit(writer, folder, *arguments, **options):
+        write_parquet(writer, f"{folder}/_temporary/0/task_0_0000_m_000000", *arguments, **options)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DataFrameWriter, "parquet", killed_before_job_commit)
+        append_new(statuses((2014, "a")), path, ["status"], ["school_year"])
+
+    now = append_new(statuses((2014, "a")), path, ["status"], ["school_year"])
+    assert_rows(now, "*", [(2014, "a")])
+
+
 def test_versioned_table_replaces_partitions_without_disturbing_readers(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path), "school_year")
     stored.create_if_missing(statuses((14, "a"), (2014, "b"), (None, "c")))
