@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollbook.functions.text import Sql
 
@@ -34,10 +33,9 @@ def years_in(*tables: DataFrame) -> list[int | None]:
     return sorted(found, key=lambda year: (year is None, year))
 
 
-def where_next_year_occurs(summary: DataFrame) -> DataFrame:
-    """Keep the years whose next year the summary has too.
+def followed_by_another(years: Sequence[int]) -> list[int]:
+    """The years whose next year is among them too.
 
     In any other year everybody would seem to leave, only because the records end.
     """
-    later = summary.select(F.col("school_year").alias("next_year")).distinct()
-    return summary.join(later, F.expr("school_year + 1L = next_year"), "left_semi")
+    return sorted(set(years) & {year - 1 for year in years})

@@ -11,7 +11,7 @@ from rollbook.functions.codes import IS_NEW_ENTRANT
 from rollbook.functions.text import known
 from rollbook.operators.counting import tally
 from rollbook.operators.histories import follow_students
-from rollbook.operators.years import where_next_year_occurs, years_in
+from rollbook.operators.years import followed_by_another, in_years, years_in
 from rollbook.sources.workspace import checkpoint
 
 FIRST_PRIMARY_CLASS = 1
@@ -29,7 +29,7 @@ def class_moves(enrolment: DataFrame) -> DataFrame:
     moves = checkpoint(
         tally(followed, "school_year", "state AS class_code", "next_state AS next_class")
     )
-    return where_next_year_occurs(moves)
+    return in_years(moves, followed_by_another(years_in(moves)))
 
 
 def flow_rates(moves: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from rollbook.operators.counting import tally
 from rollbook.operators.groups import with_group_totals
 from rollbook.operators.histories import follow_students
 from rollbook.operators.joins import splittable_join
-from rollbook.operators.years import is_in_years, years_in
+from rollbook.operators.years import followed_by_another, is_in_years, years_in
 from rollbook.sources.workspace import stage
 
 _PLACE = ("school_id", "class_code")
@@ -27,7 +27,7 @@ def project_enrolment(enrolment: DataFrame, years_ahead: int = 5) -> DataFrame:
     """
     placed = enrolment.where(known("student_id", "school_year", *_PLACE))
     years = years_in(placed)
-    base_years = [year for year in years if year + 1 in years]
+    base_years = followed_by_another(years)
     latest = years[-1:] if base_years else []
     routes = stage(_routes(placed, base_years, latest), "routes")
 

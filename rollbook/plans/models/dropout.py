@@ -46,8 +46,11 @@ def predict_dropout(enrolment: DataFrame, year: int) -> Evaluated:
     history = examples.where("student_id IS NULL")
     total, left = history.selectExpr("sum(n)", "sum(IF(has_left, n, 0))").first()
     total, left = total or 0, left or 0
-    classes = history.groupBy("class_code").agg(
-        F.expr("sum(n) AS class_total"), F.expr("sum(IF(has_left, n, 0)) AS class_left")
+    # A class code has five digits, which bounds this table.
+    classes = F.broadcast(
+        history.groupBy("class_code").agg(
+            F.expr("sum(n) AS class_total"), F.expr("sum(IF(has_left, n, 0)) AS class_left")
+        )
     )
 
     # One imagined average student in every class keeps the odds finite, also for a new class.

@@ -51,7 +51,7 @@ def forecast_rolls(enrolment: DataFrame, year: int) -> Evaluated:
     examples = in_years(history, [later - 1 for later in comparable])
     forecasts = stage(
         in_years(history, year)
-        .join(_fit(examples), "situation", "left")
+        .join(F.broadcast(_fit(examples)), "situation", "left")
         .fillna(0.0, ["growth", "pull"])
         .selectExpr(
             "school_id",
@@ -96,7 +96,7 @@ def _years_like_the_one_before(history: DataFrame) -> list[int]:
 
 
 def _fit(examples: DataFrame) -> DataFrame:
-    """The best ``growth`` and ``pull`` of each situation. One pass scores every candidate."""
+    """The best ``growth`` and ``pull`` of the four situations. One pass scores all candidates."""
     # Chance moves a roll by about its root; dividing by that keeps the largest school from setting
     # the numbers for all. Whole thousandths add up to the same error in any order.
     error = f"CAST(rint(1000 * abs({_FORECAST} - next_roll) / sqrt(roll)) AS BIGINT)"

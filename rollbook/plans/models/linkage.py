@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import Sql, known, quoted
 from rollbook.operators.components import connected_components
 from rollbook.operators.groups import with_group_totals
-from rollbook.operators.years import is_in_years, years_in
+from rollbook.operators.years import followed_by_another, is_in_years, years_in
 from rollbook.sources.workspace import stage
 
 RECORD = ("student_id", "school_year", "school_id", "class_code", "gender", "dob")
@@ -108,7 +108,7 @@ def _open_ends(records: DataFrame) -> DataFrame:
             "IF(is_earlier, try_add(year, 1), year) AS school_year",
             "year = IF(is_earlier, array_max(years), array_min(years)) AS is_outer_end",
         )
-        .where(is_in_years(year for year in years if year - 1 in years))
+        .where(is_in_years(year + 1 for year in followed_by_another(years)))
     )
 
 

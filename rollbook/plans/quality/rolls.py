@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.histories import school_rolls
+from rollbook.operators.years import followed_by_another, in_years, years_in
+from rollbook.sources.workspace import stage
 
 
 def roll_swings(enrolment: DataFrame, min_students: int = 10, min_share: float = 0.25) -> DataFrame:
@@ -13,24 +15,18 @@ def roll_swings(enrolment: DataFrame, min_students: int = 10, min_share: float =
 
     A school without records has a roll of 0, but only in years that the register covers at all.
     """
-    in_both_years = school_rolls(enrolment).selectExpr(
+    rolls = stage(school_rolls(enrolment), "rolls")
+    comparable = [year + 1 for year in followed_by_another(years_in(rolls))]
+    in_both_years = rolls.selectExpr(
         "school_id",
-        """stack(2, school_year + 0L, roll, 0L, school_year + 1L, 0L, roll)
-            AS (year, roll, previous_roll)""",
+        """stack(2, school_year, roll, 0L, try_add(school_year, 1), 0L, roll)
+            AS (school_year, roll, previous_roll)""",
     )
-    sums = [F.sum("previous_roll").alias("previous_roll"), F.sum("roll").alias("roll")]
-    comparable = in_both_years.groupBy("year").agg(*sums).where("previous_roll > 0 AND roll > 0")
     threshold = f"greatest({min_students}, {min_share} * previous_roll)"
     return (
-        in_both_years.groupBy("school_id", "year")
-        .agg(*sums)
+        in_years(in_both_years, comparable)
+        .groupBy("school_id", "school_year")
+        .agg(F.sum("previous_roll").alias("previous_roll"), F.sum("roll").alias("roll"))
         .where(f"abs(roll - previous_roll) >= {threshold}")
-        .join(comparable, "year", "left_semi")
-        .selectExpr(
-            "school_id",
-            "CAST(year AS INT) AS school_year",
-            "previous_roll",
-            "roll",
-            "try_divide(roll - previous_roll, previous_roll) AS growth",
-        )
+        .selectExpr("*", "try_divide(roll - previous_roll, previous_roll) AS growth")
     )

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.functions.ages import census_age
+from rollbook.functions.levels import STUDENT_LEVELS
 from rollbook.operators.counting import tally
 from rollbook.plans.questionnaire.layout import STUDENTS_BY_AGE
 from rollbook.plans.questionnaire.records import with_derived
-from rollbook.plans.questionnaire.template import find_columns
+from rollbook.plans.questionnaire.template import header_columns
 
 
 def age_sheets(enrolment: DataFrame, headers: DataFrame) -> DataFrame:
@@ -23,9 +25,18 @@ def age_sheets(enrolment: DataFrame, headers: DataFrame) -> DataFrame:
         records.where(f"{sheet.reason} IS NULL"),
         "school_id",
         "school_year",
-        f"{sheet.headings}[0] AS heading",
+        "student_level AS heading",
         f"{sheet.cell_row} AS cell_row",
-    ).selectExpr("*", f"'{sheet.name}' AS sheet", "CAST(NULL AS INT) AS cell_col")
-    return find_columns(lines, headers).selectExpr(
-        "school_id", "school_year", "heading AS level", "cell_row", "cell_col", "n AS cell_value"
+    )
+    # At most one row for each of the six levels.
+    columns = header_columns(headers).where(
+        (F.col("sheet") == sheet.name) & F.col("heading").isin(STUDENT_LEVELS.levels)
+    )
+    return lines.join(F.broadcast(columns), "heading", "left").selectExpr(
+        "school_id",
+        "school_year",
+        "heading AS level",
+        "cell_row",
+        "header_col AS cell_col",
+        "n AS cell_value",
     )

@@ -20,19 +20,22 @@ _FIXED_HEADINGS = {
 }
 
 
-def find_columns(lines: DataFrame, headers: DataFrame | None) -> DataFrame:
-    """Fill a null ``cell_col`` with the lowest column that has exactly the line's ``heading``.
+def header_columns(headers: DataFrame) -> DataFrame:
+    """The lowest ``header_col`` of every ``sheet`` and ``heading``.
 
-    A looser match would put ``ISCED 2`` under ``ISCED 24+34``. The column stays null for a heading
-    that the sheet lacks, and without a template.
+    Headings must match exactly. A looser match would put ``ISCED 2`` under ``ISCED 24+34``.
     """
-    if headers is None:
-        return lines
-    columns = headers.groupBy("sheet", F.expr("header_text AS heading")).agg(
+    return headers.groupBy("sheet", F.expr("header_text AS heading")).agg(
         F.expr("min(cell_col) AS header_col")
     )
+
+
+def find_columns(lines: DataFrame, headers: DataFrame | None) -> DataFrame:
+    """Fill a null ``cell_col`` from the template, if there is one and it has the line's heading."""
+    if headers is None:
+        return lines
     return (
-        lines.join(columns, ["sheet", "heading"], "left")
+        lines.join(header_columns(headers), ["sheet", "heading"], "left")
         .withColumn("cell_col", F.expr("coalesce(cell_col, header_col)"))
         .drop("header_col")
     )

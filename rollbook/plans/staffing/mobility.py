@@ -9,7 +9,7 @@ from rollbook.functions.text import known
 from rollbook.operators.components import connected_components
 from rollbook.operators.counting import tally
 from rollbook.operators.groups import with_group_totals
-from rollbook.operators.years import where_next_year_occurs
+from rollbook.operators.years import followed_by_another, in_years, years_in
 from rollbook.sources.workspace import stage
 
 _POST = ("staff_id", "school_id", "school_year")
@@ -21,19 +21,20 @@ def turnover(assignments: DataFrame) -> DataFrame:
     Each assignment is entered under its own year and, as the future, under the year before. One
     aggregate then lines up both years without a join.
     """
+    complete = assignments.where(known(*_POST))
+    entries = complete.selectExpr(
+        "staff_id",
+        "school_id",
+        "stack(2, school_year, true, try_subtract(school_year, 1), false) AS (school_year, is_now)",
+    )
     posts = (
-        assignments.where(known(*_POST))
-        .selectExpr(
-            "staff_id",
-            "school_id",
-            "stack(2, school_year + 0L, true, school_year - 1L, false) AS (year, is_own_year)",
-        )
-        .groupBy("staff_id", "school_id", "year")
-        .agg(F.expr("bool_or(is_own_year) AS now"), F.expr("bool_or(NOT is_own_year) AS later"))
+        in_years(entries, followed_by_another(years_in(complete)))
+        .groupBy(*_POST)
+        .agg(F.expr("bool_or(is_now) AS now"), F.expr("bool_or(NOT is_now) AS later"))
     )
-    by_school = stage(
-        with_group_totals(posts, ["staff_id", "year"], {"teaches_later": "bool_or(later)"})
-        .groupBy("school_id", "year")
+    return (
+        with_group_totals(posts, ["staff_id", "school_year"], {"teaches_later": "bool_or(later)"})
+        .groupBy("school_id", "school_year")
         .agg(
             F.expr("count_if(now) AS n_teachers"),
             F.expr("count_if(now AND later) AS n_stayed"),
@@ -42,15 +43,8 @@ def turnover(assignments: DataFrame) -> DataFrame:
             F.expr("count_if(NOT now) AS n_arriving"),
         )
         .where("n_teachers > 0")
-        .selectExpr(
-            "school_id",
-            "CAST(year AS INT) AS school_year",
-            "* EXCEPT (school_id, year)",
-            "(n_moved + n_left) / n_teachers AS turnover",
-        ),
-        "turnover",
+        .selectExpr("*", "(n_moved + n_left) / n_teachers AS turnover")
     )
-    return where_next_year_occurs(by_school)
 
 
 def shared_teacher_clusters(assignments: DataFrame) -> DataFrame:
