@@ -15,7 +15,7 @@ from rollbook.functions.levels import STAGES
 from rollbook.functions.text import known
 from rollbook.operators.counting import crosstab_by_sex, join_tallies, roll_up, tally
 from rollbook.operators.years import Years, in_years
-from rollbook.plans.questionnaire.literal import ages_by_student, levels_by_student
+from rollbook.plans.questionnaire.literal import ages_by_student
 
 _STAGE = f"{STAGES.level()} AS level"
 _GENDER = f"IF({IS_MALE_OR_FEMALE}, gender, NULL) AS gender"
@@ -55,9 +55,15 @@ def stage_crosstab(enrolment: DataFrame, year: int, literal: bool = False) -> Da
     current = in_years(enrolment, year)
     if not literal:
         return crosstab_by_sex(current, ["school_year", _STAGE])
-    by_student = crosstab_by_sex(current, ["student_id", "school_year"])
+    identified = current.where(known("student_id"))
     return (
-        by_student.join(levels_by_student(current, STAGES), "student_id")
+        crosstab_by_sex(identified, ["student_id", "school_year", _STAGE])
+        .selectExpr(
+            "school_year",
+            "level",
+            "sum(male) OVER (PARTITION BY student_id) AS male",
+            "sum(female) OVER (PARTITION BY student_id) AS female",
+        )
         .groupBy("school_year", "level")
         .agg(F.sum("male").alias("male"), F.sum("female").alias("female"))
     )

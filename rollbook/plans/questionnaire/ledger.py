@@ -54,12 +54,11 @@ def literal_ledger(census: Census, year: int) -> DataFrame:
     """All eight sheets under literal counting."""
     enrolment = census.enrolment
     graded = records.students(in_years(enrolment, year), *layout.GRADE_SHEETS)
+    self_joined = _by_own_rows(layout.STUDENTS_BY_AGE, literal.REPEATERS, literal.NEW_ENTRANTS)
     entries = [
         enter(literal.students_by_sector(enrolment, year), [layout.STUDENTS_BY_SECTOR]),
-        enter(literal.students_by_age(enrolment, year), [layout.STUDENTS_BY_AGE]),
+        enter(literal.all_self_joins(enrolment, year), self_joined),
         enter(graded, layout.GRADE_SHEETS),
-        enter(literal.repeaters(enrolment, year), [literal.REPEATERS]),
-        enter(literal.new_entrants(enrolment, year), [literal.NEW_ENTRANTS]),
         _teacher_entries(census, year, literal.TEACHERS_BY_SECTOR),
     ]
     return add_up(entries, census.headers)
@@ -125,8 +124,12 @@ def _teacher_entries(
 ) -> DataFrame:
     assignments = in_years(census.assignments, years)
     counts = records.teachers_of_both_sheets(assignments, census.staff, census.schools, by)
-    sheets = [
-        replace(sheet, covers=f"for_sheet = {quoted(sheet.name)}")
-        for sheet in (sector_sheet, layout.QUALIFIED_TEACHERS)
+    return enter(counts, _by_own_rows(sector_sheet, layout.QUALIFIED_TEACHERS), by)
+
+
+def _by_own_rows(*sheets: Sheet) -> list[Sheet]:
+    """The sheets for a tally that says in ``for_sheet`` which of them each row is meant for."""
+    return [
+        replace(sheet, covers=f"for_sheet = {quoted(sheet.name)} AND {sheet.covers}")
+        for sheet in sheets
     ]
-    return enter(counts, sheets, by)

@@ -13,12 +13,13 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.functions import ages, codes
 from rollbook.functions.levels import BROAD_LEVELS, ENTRY_LEVELS, LevelScheme
-from rollbook.functions.text import known
+from rollbook.functions.text import Sql, known
 from rollbook.operators.counting import join_tallies, roll_up, tally
-from rollbook.operators.years import in_years
+from rollbook.operators.years import in_years, is_in_years
 from rollbook.plans.questionnaire import layout, records
 
 # On these two sheets the level comes from the student, not from the record's own class.
@@ -44,7 +45,7 @@ _GENDER = f"{codes.sex()} AS gender"
 
 def ages_by_student(enrolment: DataFrame, year: int) -> DataFrame:
     """Tally each student's records by the age that their birth date gives in ``year``."""
-    return tally(enrolment, "student_id", f"{ages.census_age(school_year=str(int(year)))} AS age")
+    return tally(enrolment, "student_id", _age_in(year))
 
 
 def levels_by_student(enrolment: DataFrame, scheme: LevelScheme) -> DataFrame:
@@ -83,3 +84,47 @@ def new_entrants(enrolment: DataFrame, year: int) -> DataFrame:
         levels_by_student(current, ENTRY_LEVELS), "student_id"
     )
     return join_tallies(levels, ages_by_student(enrolment, year), "student_id")
+
+
+def all_self_joins(enrolment: DataFrame, year: int) -> DataFrame:
+    """The tallies for sheets A3, A7 and A8 from one join, told apart by ``for_sheet``.
+
+    Each student's classes of the year meet their ages of all years. The sheets differ in what a
+    meeting weighs, and in the levels that it is repeated under; A3 keeps the record's own level.
+    """
+    identified = enrolment.where(known("student_id"))
+    status = f"IF({codes.IS_REPEATER} OR {codes.IS_NEW_ENTRANT}, status, NULL) AS status"
+    classes = tally(
+        in_years(identified, year), "student_id", "school_year", "class_code", _GENDER, status
+    ).selectExpr(
+        "*",
+        f"collect_set({BROAD_LEVELS.level()}) OVER (PARTITION BY student_id) AS broad_levels",
+        f"collect_set({ENTRY_LEVELS.level()}) OVER (PARTITION BY student_id) AS entry_levels",
+    )
+    births = (
+        identified.groupBy("student_id", F.expr(_age_in(year)))
+        .agg(F.expr("count(*) AS ever"), F.expr(f"count_if({is_in_years(year)}) AS in_year"))
+        .selectExpr("*", "row_number() OVER (PARTITION BY student_id ORDER BY age) AS turn")
+    )
+    keys = ["school_year", "class_code", "gender", "status", "age"]
+    by_sheet = """stack(3,
+        'A3', array('own'), n_by_year,
+        'A7', IF(class_code IS NULL, NULL, broad_levels), n_once,
+        'A8', entry_levels, n_by_ever
+    ) AS (for_sheet, levels, n)"""
+    return (
+        classes.join(births, "student_id")
+        .groupBy(*keys, "broad_levels", "entry_levels")
+        .agg(
+            F.expr("sum(n * in_year) AS n_by_year"),
+            F.expr("sum(IF(turn = 1, n, 0)) AS n_once"),
+            F.expr("sum(n * ever) AS n_by_ever"),
+        )
+        .selectExpr(*keys, by_sheet)
+        .where("n > 0")
+        .selectExpr("*", "explode(levels) AS level")
+    )
+
+
+def _age_in(year: int) -> Sql:
+    return f"{ages.census_age(school_year=str(int(year)))} AS age"
