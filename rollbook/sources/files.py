@@ -48,6 +48,11 @@ class Folder:
                 return f"{name}/{file_name}"
         return None
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file another name."""
+        if not self._store.rename(self._as_path(self / name), self._as_path(self / new_name)):
+            raise OSError(f"could not rename {self / name} to {new_name}")
+
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file."""
         stream = self._store.open(self._as_path(self / name))
