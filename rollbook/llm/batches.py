@@ -48,6 +48,7 @@ def row_function(compute: Callable[..., object], returns: str) -> Callable[...,
     return batch_function(each_row, returns)
 
 
-def with_fields(rows: DataFrame, struct: Column, schema: str) -> DataFrame:
-    """Add the fields of a struct as columns. Spark calls a Python function behind it only once."""
-    return rows.withColumns({name: struct[name] for name in StructType.fromDDL(schema).names})
+def with_fields(rows: DataFrame, struct: Column, schema: str, **derived: Column) -> DataFrame:
+    """Add a struct's fields and columns derived from them. Its Python function runs only once."""
+    fields = {name: struct[name] for name in StructType.fromDDL(schema).names}
+    return rows.withColumns({**fields, **derived})

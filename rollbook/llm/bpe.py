@@ -132,7 +132,8 @@ def _as_letters(token: bytes) -> str:
 def _token_bytes(model: SentencePieceProcessor) -> pa.BinaryArray:
     """The bytes of each id, by the inverse of the byte mapping. Unused ids have none."""
     ids = list(range(model.unk_id()))
-    tokens = [piece.translate(_LETTER_TO_BYTE).encode("latin-1") for piece in model.id_to_piece(ids)]
+    pieces = model.id_to_piece(ids)
+    tokens = [piece.translate(_LETTER_TO_BYTE).encode("latin-1") for piece in pieces]
     return pa.array(tokens, pa.binary(), mask=np.array(model.is_control(ids)))
 
 

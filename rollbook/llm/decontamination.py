@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import expand, offsets_of, starts_run
 from rollbook.llm.batches import batch_function
+from rollbook.llm.rows import packed, packed_text, unpacked
 from rollbook.llm.suffix_arrays import SuffixArray
 from rollbook.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words
 from rollbook.sources.workspace import stage
@@ -33,10 +34,10 @@ _FOUND = (
 )
 _COVERED_WORDS = """aggregate(
     matches, named_struct('covered', 0L, 'reach', 0L),
-    (so_far, m) -> named_struct(
-        'covered', so_far.covered + greatest(m.start + m.length - greatest(m.start, so_far.reach), 0),
-        'reach', greatest(m.start + m.length, so_far.reach)),
-    so_far -> so_far.covered)"""
+    (done, m) -> named_struct(
+        'covered', done.covered + greatest(m.start + m.length - greatest(m.start, done.reach), 0),
+        'reach', greatest(m.start + m.length, done.reach)),
+    done -> done.covered)"""
 
 
 def with_benchmark_matches(
@@ -82,9 +83,9 @@ def remove_contaminated(
     docs: DataFrame, benchmark: DataFrame, text_col: str = "text", least_words: int = LEAST_WORDS
 ) -> DataFrame:
     """The rows, unchanged, in which ``with_benchmark_matches`` finds nothing."""
-    packed = docs.select(F.struct("*").alias("row"), docs[text_col].alias("text"))
-    matched = with_benchmark_matches(packed, benchmark, least_words=least_words)
-    return matched.where("size(matches) = 0").select("row.*")
+    rows = packed(docs).select("row", packed_text(text_col))
+    matched = with_benchmark_matches(rows, benchmark, least_words=least_words)
+    return unpacked(matched.where("size(matches) = 0").select("row"))
 
 
 def _blocks(benchmark: DataFrame, least_words: int, block_bytes: int) -> Iterator[Broadcast]:

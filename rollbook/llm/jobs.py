@@ -7,15 +7,21 @@ A source is a folder that holds ``documents`` (doc_id, text, lang, source, n_cha
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.batches import batch_function
 from rollbook.llm.bpe import with_decoded_bytes, with_token_ids
+from rollbook.llm.credentials import STRONG_KINDS, with_secrets
 from rollbook.llm.decontamination import with_benchmark_matches
 from rollbook.llm.extraction import with_main_text
+from rollbook.llm.fertility import with_quality
+from rollbook.llm.identifiers import IDENTIFIER_KINDS
+from rollbook.llm.near_duplicates import near_duplicate_classes
+from rollbook.llm.sanitisation import with_sanitised_text
 from rollbook.llm.url_filters import ALLOW, BLOCK, with_url_verdicts
 from rollbook.llm.vocabularies import BYTE_LEVEL_RANKS, tokenizer_file
 
@@ -53,6 +59,33 @@ def token_round_trip(
     )
 
 
+def quality_verdicts(
+    spark: SparkSession, source: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's counts and tokeniser fertility, and whether it is fit to keep."""
+    return with_quality(read_corpus_table(spark, source, "documents"), tokenizer_dir).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "rejected_for"),
+        *("script", "chars_per_token", "fallback_share", "token_entropy"),
+    )
+
+
+def secret_findings(spark: SparkSession, source: str) -> DataFrame:
+    """Where each document has secrets, with counts and a digest of those that need no link.
+
+    The span of an assignment includes its label. ``value_spans`` gives all spans without labels.
+    """
+    docs = with_secrets(read_corpus_table(spark, source, "documents").select("doc_id", "text"))
+    values = _span_list(docs.secrets, "value_start").alias("value_spans")
+    return docs.select("doc_id", *_span_report(docs.secrets, STRONG_KINDS), values)
+
+
+def duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's class of copies and near copies, and whether it is the one to keep."""
+    classes = near_duplicate_classes(read_corpus_table(spark, source, "documents"))
+    return classes.selectExpr("*", "doc_id = class_id AS kept")
+
+
 def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
     docs, items = (read_corpus_table(spark, source, name) for name in ("documents", "benchmark"))
@@ -74,6 +107,29 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     return pages.select("page_id", "host", "path", "rule", "verdict")
 
 
+def personal_data_findings(spark: SparkSession, source: str) -> DataFrame:
+    """Where each document has identifiers and terms that reveal them, with counts of the former."""
+    docs = read_corpus_table(spark, source, "documents").select("doc_id", "text")
+    docs = with_sanitised_text(docs)
+    return docs.select("doc_id", *_span_report(docs.personal_spans, IDENTIFIER_KINDS))
+
+
+def _span_report(spans: Column, base_kinds: Sequence[str]) -> list[Column]:
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter(spans, lambda span: span.kind.isin(*kinds))
+
+    return [
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(_span_list(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        _span_list(spans).alias("spans"),
+    ]
+
+
+def _span_list(spans: Column, start: str = "start") -> Column:
+    written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span[start], span.end))
+    return F.array_join(written, ",")
+
+
 def _digests_of_ids(lists: pa.Array) -> pa.Array:
     """The SHA-256 of each list of ids, taken as little-endian 32-bit integers."""
     packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
