@@ -186,18 +186,17 @@ def _measure(texts: pa.Array, vocabularies: list[tuple[Callable, str, np.ndarray
     by_vocabulary = []
     for encode, prefix, is_fallback in vocabularies:
         tokens = pa.array(encode([prefix + word for word in different]), pa.list_(pa.int32()))
-        by_vocabulary.append(_token_measures(words, tokens, is_fallback, n_chars))
+        by_vocabulary.append(_token_measures(words.spell_out(tokens), is_fallback, n_chars))
     means = [pa.array(mean, mask=words.counts == 0) for mean in np.mean(by_vocabulary, axis=0)]
     names = [field.split()[0] for field in _MEASURES.split(", ")]
     return pa.StructArray.from_arrays([*counts.values(), _main_scripts(words), *means], names)
 
 
 def _token_measures(
-    words: Words, tokens: pa.ListArray, is_fallback: np.ndarray, n_chars: np.ndarray
+    tokens: pa.ListArray, is_fallback: np.ndarray, n_chars: np.ndarray
 ) -> list[np.ndarray]:
     """Characters per token, fallback share, entropy and relative entropy of each text."""
-    n_tokens = words.sums(pc.list_value_length(tokens).to_numpy()[words.codes])
-    ids = tokens.take(words.codes).flatten().to_numpy()
+    n_tokens, ids = np.diff(tokens.offsets), tokens.values.to_numpy()
     text_and_id = np.sort(np.repeat(np.arange(len(n_tokens)) << 32, n_tokens) | ids)
     firsts = np.flatnonzero(starts_run(text_and_id))
     text, token = np.divmod(text_and_id[firsts], 1 << 32)

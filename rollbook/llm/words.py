@@ -21,6 +21,20 @@ class Words:
     codes: np.ndarray
     counts: np.ndarray
 
+    @staticmethod
+    def cut(data: bytes, offsets: np.ndarray, counts: np.ndarray) -> Words:
+        """The words that lie between consecutive offsets."""
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+        coded = words.dictionary_encode()
+        return Words(coded.dictionary, coded.indices.to_numpy(), counts)
+
+    def spell_out(self, lists: pa.ListArray) -> pa.ListArray:
+        """For each text, the lists that are given for each entry of the vocabulary, end to end."""
+        by_word = lists.take(self.codes)
+        offsets = by_word.offsets.take(offsets_of(self.counts))
+        return pa.ListArray.from_arrays(offsets, by_word.values)
+
     def text_numbers(self) -> np.ndarray:
         """For each word, the number of its text."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
@@ -39,13 +53,16 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
     """Split at ``separators``, which are ASCII and include the space. A null has no words."""
     encoded = as_bytes(texts)
     joined = b" ".join([b"", *encoded, b""])
-    is_letter = bytes(byte not in separators for byte in range(256))
-    edges = np.flatnonzero(np.diff(np.frombuffer(joined.translate(is_letter), bool)))
+    edges = np.flatnonzero(np.diff(is_among(joined, separators)))
     starts, ends = edges[::2], edges[1::2]
-    buffers = [offsets_of(ends - starts), joined.translate(None, separators)]
-    words = pa.Array.from_buffers(
-        pa.large_binary(), len(starts), [None, *map(pa.py_buffer, buffers)]
-    ).dictionary_encode()
     text_starts = offsets_of(np.array([len(text) + 1 for text in encoded], np.int64))
     counts = np.diff(np.searchsorted(starts, text_starts))
-    return Words(words.dictionary, words.indices.to_numpy(), counts)
+    return Words.cut(joined.translate(None, separators), offsets_of(ends - starts), counts)
+
+
+def is_among(data: bytes, wanted: bytes) -> np.ndarray:
+    """Whether each byte is one of the wanted ones."""
+    table = bytearray(256)
+    for byte in wanted:
+        table[byte] = True
+    return np.frombuffer(data.translate(table), bool)
