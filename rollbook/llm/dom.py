@@ -217,7 +217,8 @@ def _add_up(nodes: list[Node]) -> None:
         parent.end = max(parent.end, node.end)
         parent.chars += node.chars
         parent.link_chars += node.link_chars
-        parent.tags += node.tags + (not node.text)
+        # A run of text beside other blocks is a paragraph in all but name.
+        parent.tags += node.tags + (not node.text or len(parent.children) > 1)
         parent.link_tags += node.link_tags
         parent.has_headline |= node.has_headline
         parent.has_main |= node.has_main
