@@ -114,7 +114,9 @@ def with_sanitised_text(
         .select("row", result.spans.alias("personal_spans"), result.text.alias("sanitised"))
     )
     if not policy.everywhere:
-        untouched = rows.where(~mentions).select("row", F.array().cast(_SPANS), text)
+        # Spark's optimizer fails on a union whose one side has the very same column twice.
+        copy = F.concat(text, F.lit(""))
+        untouched = rows.where(~mentions).select("row", F.array().cast(_SPANS), copy)
         sanitised = sanitised.union(untouched)
     return unpacked(sanitised)
 
