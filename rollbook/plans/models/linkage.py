@@ -1,12 +1,14 @@
 """Resolving student records into children.
 
-Records are first gathered into trails. An ordinary id is one trail, described by its commonest
-birth date and gender, which outvotes most typing errors. A record under a stopgap id, or without
-an id, is a trail by itself. Trails are then joined end to end: one that is absent from the next
-year with one that was absent from the year before.
-
-Two ends are joined only if each is the other's sole candidate. Candidates are counted and never
-paired up, so a birth date that half a school shares costs nothing and links nobody.
+Records are first gathered into trails. An id is one child's own trail for as long as its records
+agree, typing errors aside. It is not if it has two birth dates in one year, nor from the year in
+which it passes to somebody else. Other records form a trail with those that have the same id,
+school, birth date and gender. How many records an id has plays no part.
+
+Trails are then joined end to end: one that is absent from the next year with one that was absent
+from the year before. A trail that is left over may still be a second entry of another in the same
+year. Two trails are joined only if each is the other's sole candidate. Candidates are counted and
+never paired up, so a birth date that half a school shares costs nothing and links nobody.
 """
 
 from __future__ import annotations
@@ -16,38 +18,48 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import Sql, known, quoted
 from rollbook.operators.components import connected_components
-from rollbook.operators.groups import with_group_totals
-from rollbook.operators.years import followed_by_another, is_in_years, years_in
+from rollbook.session import run_together, shuffle_width
 from rollbook.sources.workspace import stage
 
 RECORD = ("student_id", "school_year", "school_id", "class_code", "gender", "dob")
 
-# An id with more different birth dates or records than one child plausibly has is a stopgap.
-MOST_BIRTH_DATES = 3
-MOST_RECORDS = 60
-
 # The date that is entered for an unknown birth.
 PLACEHOLDER_BIRTH = "DATE'1900-01-01'"
 
+# An id has passed to another child if most of these six things break from one of its years to the
+# next: the three parts of the birth date, the gender, the school, and the progress through classes.
+BREAKS_OF_ANOTHER_CHILD = 4
+
+# What is left of a birth date if one of its parts is mistyped.
+_NEARLY_THE_BIRTH = (
+    "year(birth), month(birth)",
+    "year(birth), day(birth)",
+    "month(birth), day(birth)",
+)
 # What two ends must share besides their gender, by rank. The first is the surest; the others allow
-# for a mistyped part of the date or another school, and need a later record that declares a past.
+# for a mistyped date or another school, and need a later record that declares a past.
 MATCH_KEYS = (
-    (1, "school_id, dob"),
-    (2, "school_id, year(dob), month(dob)"),
-    (2, "school_id, year(dob), day(dob)"),
-    (2, "school_id, month(dob), day(dob)"),
-    (3, "dob"),
+    (1, "school_id, birth"),
+    (1, "student_id, birth"),
+    *((2, f"school_id, {birth}") for birth in _NEARLY_THE_BIRTH),
+    (3, "birth"),
 )
 
 
 def link_records(enrolment: DataFrame) -> DataFrame:
     """Every different record with its ``n_rows``, ``has_own_id`` and ``child_id``.
 
-    A child's id is the lowest of their ordinary student ids. A child who has none gets a number
-    above 2^62 that is derived from a record. No child has two ordinary ids in the same year.
+    A child's id is the lowest of their own student ids. A child who has none gets a number above
+    2^62 that is derived from a record. No child has two own ids in the same year.
     """
     records = stage(_with_trails(enrolment), "trails")
-    links = stage(_mutual_best(_sole_candidates(_open_ends(records))), "trail_links")
+    successions, second_entries = run_together(
+        records.sparkSession,
+        lambda: stage(_mutual_best(_sole_candidates(_open_ends(records))), "successions"),
+        lambda: stage(_second_entries(records), "second_entries"),
+    )
+    joined = successions.selectExpr("explode(array(earlier, later)) AS later")
+    links = successions.unionByName(second_entries.join(joined, "later", "anti"))
     children = connected_components(links.selectExpr("0 AS graph", "earlier AS a", "later AS b"))
     return records.join(_without_clashes(children, records), "trail", "left").selectExpr(
         *RECORD, "n_rows", "has_own_id", "coalesce(component, trail) AS child_id"
@@ -55,77 +67,125 @@ def link_records(enrolment: DataFrame) -> DataFrame:
 
 
 def _with_trails(enrolment: DataFrame) -> DataFrame:
-    own_number = f"shiftrightunsigned(xxhash64({', '.join(RECORD)}), 2) + shiftleft(1L, 62)"
+    """Each different record with its ``trail``, that one's ``birth`` and ``sex``, and its ends."""
+    salt = f"pmod(hash({', '.join(RECORD)}), {shuffle_width(enrolment.sparkSession)})"
     records = enrolment.groupBy(*RECORD).agg(
         F.expr("count(*) AS n_rows"),
         F.expr("bool_or(status IN ('P', 'R', 'T')) AS declares_past"),
-        F.expr(f"coalesce(student_id, {own_number}) AS holder"),
+        F.expr(f"nullif(dob, {PLACEHOLDER_BIRTH}) AS birth"),
+        F.expr("upper(trim(gender)) AS sex"),
+        F.expr(f"{salt} AS salt"),
     )
-    # One bit per birth date counts the first few of them in constant space.
-    usage = {
-        "n_records": "count(*)",
-        "birth_bits": "bit_or(IF(dob IS NULL, 0L, shiftleft(1L, hash(dob) & 63)))",
-    }
-    is_own = f"""student_id IS NOT NULL AND n_records <= {MOST_RECORDS}
-        AND bit_count(birth_bits) <= {MOST_BIRTH_DATES}"""
-    return with_group_totals(records, ["holder"], usage).selectExpr(
+    records = stage(records, "records")
+    same_year = "student_id = own_id AND school_year <=> own_year AND salt = own_salt"
+    alike = ("student_id", "school_id", "birth", "sex")
+    number = f"IF({known(*alike)}, xxhash64({', '.join(alike)}), xxhash64({', '.join(RECORD)}))"
+    return records.join(_years_of_own_ids(records), F.expr(same_year), "left").selectExpr(
         *RECORD,
-        "n_rows",
-        "declares_past",
-        f"{is_own} AS has_own_id",
-        f"IF({is_own}, student_id, {own_number}) AS trail",
+        *("n_rows", "declares_past", "previous_year", "next_year"),
+        "own_id IS NOT NULL AS has_own_id",
+        f"coalesce(own_id, shiftrightunsigned({number}, 2) + shiftleft(1L, 62)) AS trail",
+        "coalesce(usual_birth, birth) AS birth",
+        "coalesce(usual_sex, sex) AS sex",
     )
 
 
-def _open_ends(records: DataFrame) -> DataFrame:
-    """Where trails break off (``is_earlier``) and take up, under the year after the break.
+def _years_of_own_ids(records: DataFrame) -> DataFrame:
+    """The years in which an id is one child's, with that child's commonest birth date and gender.
 
-    The register's own first and last years are no breaks. No trail has more than ``MOST_RECORDS``.
+    The windows see one row for each year of an id. Such a row comes once for each salt of its
+    records, so that the records of a stopgap id can scatter over all tasks to look for it.
     """
-    dated = records.where(known("school_year"))
-    years = years_in(dated)
-    stay = f"""struct(
-        school_year AS year, school_id, class_code, declares_past,
-        nullif(dob, {PLACEHOLDER_BIRTH}) AS given_dob, upper(trim(gender)) AS given_gender
-    )"""
-    trails = (
-        dated.repartition("trail")
-        .groupBy("trail", "has_own_id")
-        .agg(F.expr(f"collect_list({stay}) AS stays"))
+    so_far = "OVER (PARTITION BY student_id ORDER BY school_year)"
+    in_all = "OVER (PARTITION BY student_id)"
+    described = ("birth", "sex", "school_id", "class_code")
+    breaks = [
+        *(f"{part}(birth) != {part}(last_birth)" for part in ("year", "month", "day")),
+        "sex != last_sex",
+        "school_id != last_school_id",
+        "class_code - last_class_code NOT BETWEEN 0 AND 1L + school_year - previous_year",
+    ]
+    n_breaks = " + ".join(f"IF({test}, 1, 0)" for test in breaks)
+    return (
+        records.where(known("student_id"))
+        .groupBy("student_id", "school_year")
+        .agg(
+            *(F.max(name).alias(name) for name in described),
+            F.expr("coalesce(min(birth) != max(birth), false) AS is_shared"),
+            F.collect_set("salt").alias("salts"),
+        )
         .selectExpr(
             "*",
-            "stays.year AS years",
-            f"{_commonest('stays.given_dob')} AS dob",
-            f"{_commonest('stays.given_gender')} AS gender",
+            *(f"lag({name}) IGNORE NULLS {so_far} AS last_{name}" for name in described),
+            f"lag(school_year) {so_far} AS previous_year",
         )
-    )
-    return (
-        trails.selectExpr("*", "inline(stays)")
-        .selectExpr("*", "explode(array(true, false)) AS is_earlier")
-        .where("NOT array_contains(years, try_add(year, IF(is_earlier, 1, -1)))")
         .selectExpr(
             "*",
-            "IF(is_earlier, try_add(year, 1), year) AS school_year",
-            "year = IF(is_earlier, array_max(years), array_min(years)) AS is_outer_end",
+            f"""bool_or(is_shared) {in_all} OR max({n_breaks}) {so_far} >= {BREAKS_OF_ANOTHER_CHILD}
+                AS is_borrowed""",
+        )
+        .where("NOT is_borrowed")
+        .selectExpr(
+            *("student_id AS own_id", "school_year AS own_year", "salts", "previous_year"),
+            f"lead(school_year) {so_far} AS next_year",
+            f"mode(birth, true) {in_all} AS usual_birth",
+            f"mode(sex, true) {in_all} AS usual_sex",
         )
-        .where(is_in_years(year + 1 for year in followed_by_another(years)))
+        .withColumn("own_salt", F.explode("salts"))
     )
 
 
-def _commonest(values: Sql) -> Sql:
-    """The most frequent non-null element of a short array; the lowest of them in a tie."""
-    rivals = f"size(array_remove({values}, value))"
-    votes = f"transform(array_compact({values}), value -> struct({rivals}, value AS value))"
-    lowest = f"array_min({values})"
-    return f"IF({lowest} = array_max({values}), {lowest}, array_min({votes}).value)"
+def _open_ends(records: DataFrame) -> DataFrame:
+    """Where trails break off (``is_earlier``) and take up, under the year after the break.
+
+    A record without an own id is open at both ends.
+    """
+    both_ends = """stack(2,
+        true, school_year + 1L, next_year, next_year = school_year + 1L,
+        false, school_year + 0L, previous_year, previous_year = school_year - 1L
+    ) AS (is_earlier, year_after, neighbour, goes_on)"""
+    return (
+        records.where(known("school_year"))
+        .selectExpr("*", both_ends)
+        .where("goes_on IS NOT TRUE")
+        .withColumns({"school_year": F.col("year_after"), "is_outer_end": F.isnull("neighbour")})
+    )
 
 
 def _match_key(shared: Sql) -> Sql:
     """One number for the kind of key and its values; null unless all of them are known."""
-    values = ["gender", *shared.split(", ")]
+    values = ["sex", *shared.split(", ")]
     return f"IF({known(*values)}, xxhash64({quoted(shared)}, {', '.join(values)}), NULL)"
 
 
+def _second_entries(records: DataFrame) -> DataFrame:
+    """Trails that are alone with another in a class, birth date and gender, and not both own ids.
+
+    Under one id, the dates may be a typing error apart.
+    """
+    place = "school_year, school_id, class_code"
+    keys = [
+        _match_key(f"{place}, birth"),
+        *(
+            f"IF(has_own_id, NULL, {_match_key(f'{place}, student_id, {birth}')})"
+            for birth in _NEARLY_THE_BIRTH
+        ),
+    ]
+    return (
+        records.selectExpr("*", f"explode(array({', '.join(keys)})) AS match_key")
+        .where(known("match_key"))
+        .groupBy("match_key")
+        .agg(
+            F.expr("count(*) = 2 AND NOT bool_and(has_own_id) AS is_pair"),
+            F.min("trail").alias("lower"),
+            F.max("trail").alias("higher"),
+            F.expr("coalesce(max(trail) FILTER (WHERE student_id IS NULL), max(trail)) AS later"),
+        )
+        .where("is_pair")
+        .selectExpr("IF(later = higher, lower, higher) AS earlier", "later")
+    )
+
+
 def _sole_candidates(ends: DataFrame) -> DataFrame:
     """The two trails of every match key that exactly one earlier and one later end have."""
     keys = ", ".join(f"{rank}, {_match_key(shared)}" for rank, shared in MATCH_KEYS)
@@ -143,7 +203,7 @@ def _sole_candidates(ends: DataFrame) -> DataFrame:
         .groupBy("school_year", "rank", "match_key")
         .agg(
             *map(F.expr, measures),
-            # Two ordinary ids may only follow each other. A gap is for a single record to fill.
+            # Two own ids may only follow each other. A gap is for a single record to fill.
             F.expr("bool_and(is_outer_end) OR NOT bool_and(has_own_id) AS do_not_overlap"),
         )
         .where("earlier_is_alone AND later_is_alone AND do_not_overlap")
@@ -169,7 +229,7 @@ def _mutual_best(candidates: DataFrame) -> DataFrame:
 
 
 def _without_clashes(children: DataFrame, records: DataFrame) -> DataFrame:
-    """Each linked ``trail`` with its ``component``, unless that has two ordinary ids in a year.
+    """Each linked ``trail`` with its ``component``, unless that has two own ids in a year.
 
     Such a clash shows that a single record was taken for two different children's.
     """
