@@ -7,8 +7,6 @@ them. Traits have few combinations, so it is fitted on their counts and not on t
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -22,9 +20,8 @@ from rollbook.operators.histories import follow_students
 from rollbook.plans.models.evaluation import Evaluated
 from rollbook.sources.workspace import checkpoint, stage
 
-log = logging.getLogger(__name__)
-
 AGE_IN_FIRST_CLASS = 6
+MOST_ITERATIONS = 25
 
 TRAITS = {
     "is_repeater": IS_REPEATER,
@@ -57,8 +54,11 @@ def predict_dropout(enrolment: DataFrame, year: int) -> Evaluated:
     overall = f"{(left + 0.5) / (total + 1)}D"
     share = f"(coalesce(class_left, 0) + {overall}) / (coalesce(class_total, 0) + 1)"
     log_odds = f"ln({share} / (1 - {share}))"
+    has_converged = True
+    # If everybody stayed or everybody left, no trait makes a difference.
     if 0 < left < total:
-        log_odds += " + " + _fit_traits(history.join(classes, "class_code"), log_odds, total)
+        effects, has_converged = _fit_traits(history.join(classes, "class_code"), log_odds, total)
+        log_odds += f" + {effects}"
 
     scored = (
         examples.where("student_id IS NOT NULL")
@@ -74,7 +74,7 @@ def predict_dropout(enrolment: DataFrame, year: int) -> Evaluated:
     errors = scored.selectExpr(
         *(f"avg(pow({guess} - CAST(has_left AS INT), 2))" for guess in ("risk", "baseline"))
     ).first()
-    return Evaluated(scored.drop("baseline"), "mean squared error", *errors)
+    return Evaluated(scored.drop("baseline"), "mean squared error", *errors, has_converged)
 
 
 def _examples(enrolment: DataFrame, year: int) -> DataFrame:
@@ -93,18 +93,24 @@ def _examples(enrolment: DataFrame, year: int) -> DataFrame:
     ).selectExpr("*", *(f"getbit(traits, {bit}) AS {name}" for bit, name in enumerate(TRAITS)))
 
 
-def _fit_traits(history: DataFrame, class_log_odds: Sql, total: int) -> Sql:
-    """What a student's traits add to the log odds of their class."""
+def _fit_traits(history: DataFrame, class_log_odds: Sql, total: int) -> tuple[Sql, bool]:
+    """What a student's traits add to the log odds of their class, and whether the fit converged.
+
+    A fit that has not is still the best at hand, and the penalty keeps its weights finite.
+    """
     counts = history.groupBy(*TRAITS, F.expr(f"{class_log_odds} AS offset")).agg(
         F.expr("sum(n) AS n"), F.expr("sum(IF(has_left, n, 0)) / sum(n) AS label")
     )
     training = VectorAssembler(inputCols=list(TRAITS), outputCol="features").transform(counts)
     # The penalty is worth about one example, enough to tame a trait that hardly occurs.
     model = GeneralizedLinearRegression(
-        family="binomial", weightCol="n", offsetCol="offset", regParam=1 / total, tol=1e-4
+        family="binomial",
+        weightCol="n",
+        offsetCol="offset",
+        regParam=1 / total,
+        tol=1e-4,
+        maxIter=MOST_ITERATIONS,
     ).fit(checkpoint(training))
-    if model.summary.numIterations >= model.getMaxIter():
-        log.warning("the trait model did not converge; scoring by class alone")
-        return "0"
     weights = zip(TRAITS, model.coefficients.toArray().tolist(), strict=True)
-    return " + ".join([f"{model.intercept}D", *(f"{weight}D * {name}" for name, weight in weights)])
+    terms = [f"{model.intercept}D", *(f"{weight}D * {name}" for name, weight in weights)]
+    return " + ".join(terms), model.summary.numIterations < MOST_ITERATIONS

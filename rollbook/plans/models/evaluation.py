@@ -15,3 +15,4 @@ class Evaluated:
     measure: str
     error: float | None
     baseline_error: float | None
+    has_converged: bool = True

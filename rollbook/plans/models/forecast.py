@@ -8,6 +8,8 @@ absolute error, so that a closure or merger does not drag the fit as it would wi
 
 from __future__ import annotations
 
+import statistics
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +20,12 @@ from rollbook.operators.years import in_years, is_in_years
 from rollbook.plans.models.evaluation import Evaluated
 from rollbook.sources.workspace import stage
 
-GROWTH_RATES = [step / 200 for step in range(-20, 21)]
-PULLS = [step / 10 for step in range(-5, 11)]
+# From repeating the last change once more, to undoing it entirely.
+PULLS = [step / 10 for step in range(-10, 11)]
 
-# With fewer examples than this, a kind of school is simply expected to keep its roll.
-MIN_EXAMPLES = 20
+# Every kind of school also learns from this many imagined examples that keep their roll. The fewer
+# real ones it has, the closer its forecast stays to no change.
+IMAGINED_EXAMPLES = 5
 
 # A roll that changes by less than the first factor has dipped; by more than the second, surged.
 DIP, SURGE = 0.75, 1.33
@@ -84,31 +87,49 @@ def _roll_history(enrolment: DataFrame, year: int) -> DataFrame:
 
 
 def _years_like_the_one_before(history: DataFrame) -> list[int]:
-    """The years in which the median school is steady.
+    """The years in which the median school changes about as it does in most years.
 
-    Where it is not, the register itself has a break, and the change says nothing about a school.
+    Where it does not, the register itself has a break, and the change says nothing about a school.
     """
     # With two decimals the median is taken from a short histogram, however many schools exist.
-    factors = history.groupBy("school_year").agg(
-        F.expr("median(bround(roll / previous_roll, 2)) AS factor")
-    )
-    return [year for year, _ in factors.where(f"factor BETWEEN {DIP} AND {SURGE}").collect()]
+    by_year = history.groupBy("school_year").agg(F.expr("median(bround(roll / previous_roll, 2))"))
+    factors = {year: factor for year, factor in by_year.collect() if factor is not None}
+    usual = statistics.median([1, *factors.values()])
+    return [year for year, factor in factors.items() if DIP * usual <= factor <= SURGE * usual]
 
 
 def _fit(examples: DataFrame) -> DataFrame:
-    """The best ``growth`` and ``pull`` of the four situations. One pass scores all candidates."""
-    # Chance moves a roll by about its root; dividing by that keeps the largest school from setting
-    # the numbers for all. Whole thousandths add up to the same error in any order.
-    error = f"CAST(rint(1000 * abs({_FORECAST} - next_roll) / sqrt(roll)) AS BIGINT)"
+    """The best ``growth`` and ``pull`` of the four situations, in one pass.
+
+    Given the pull, each example is met exactly by one rate of growth, and the best rate for all is
+    their weighted median. It is read from a histogram in thousandths, whatever range that has.
+    """
+    # Chance moves a roll by about its root; dividing errors by that keeps the largest school from
+    # setting the numbers for all. Whole weights add up alike in any order.
+    weight = "n * CAST(rint(100 * sqrt(roll)) AS BIGINT)"
+    rate = "(outcome - pull * coalesce(previous_roll - roll, 0)) / roll - 1"
+    candidate = "PARTITION BY situation, pull"
     return (
         tally(examples, "situation", "previous_roll", "roll", "next_roll")
-        # The examples are few bytes but much work, so Spark would give them too few tasks.
-        .repartition(examples.sparkSession.sparkContext.defaultParallelism)
-        .selectExpr("*", f"explode({_doubles(GROWTH_RATES)}) AS growth")
         .selectExpr("*", f"explode({_doubles(PULLS)}) AS pull")
-        .groupBy("situation", "growth", "pull")
-        .agg(F.expr(f"sum(n * {error}) AS error"), F.expr("sum(n) AS n"))
-        .where(f"n >= {MIN_EXAMPLES}")
+        .selectExpr("*", "stack(2, true, next_roll, false, roll) AS (is_real, outcome)")
+        .groupBy("situation", "pull", F.expr(f"CAST(rint(1000 * ({rate})) AS BIGINT) AS rate"))
+        .agg(
+            F.expr("sum(IF(is_real, n, 0)) AS n"),
+            F.expr(f"sum(IF(is_real, {weight}, 0)) AS real"),
+            F.expr(f"sum(IF(is_real, 0, {weight})) AS imagined"),
+        )
+        .selectExpr(
+            "*", f"real + imagined * {IMAGINED_EXAMPLES} DIV sum(n) OVER ({candidate}) AS weight"
+        )
+        .selectExpr(
+            "*",
+            f"""2 * sum(weight) OVER ({candidate} ORDER BY rate) >= sum(weight) OVER ({candidate})
+                AS is_past_half""",
+        )
+        .selectExpr("*", f"min(IF(is_past_half, rate, NULL)) OVER ({candidate}) AS median")
+        .groupBy("situation", "pull", F.expr("median / 1000 AS growth"))
+        .agg(F.expr("sum(weight * abs(rate - median)) AS error"))
         .groupBy("situation")
         .agg(F.expr("min(struct(error, abs(pull), abs(growth), growth, pull)) AS best"))
         .select("situation", "best.growth", "best.pull")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.plans.defaults import REPORTING_YEAR, REVIEW_YEAR
 from rollbook.plans.models import dropout, forecast, linkage, peers, sampling
@@ -20,7 +21,7 @@ def verification_sample(
     spark: SparkSession, source: Source, year: int = REPORTING_YEAR, seed: int = 0
 ) -> DataFrame:
     """Draw a repeatable, weighted sample of each school's students for inspectors to verify."""
-    return sampling.verification_sample(read_table(spark, source, "enrolment"), year, seed)
+    return sampling.verification_sample(read_table(spark, source, "enrolment", year), year, seed)
 
 
 def dropout_risk(
@@ -28,7 +29,8 @@ def dropout_risk(
 ) -> DataFrame:
     """Learn from earlier years who does not come back, and score one year's students.
 
-    The held-out error and the baseline's are logged and written to ``dropout_errors``.
+    The held-out error and the baseline's are logged and written to ``dropout_errors``, which
+    also says whether the fit ``has_converged``.
     """
     result = dropout.predict_dropout(read_table(spark, source, "enrolment"), year)
     _report_errors(result, year, f"{output_folder(spark, target, 'models')}/dropout_errors")
@@ -61,8 +63,13 @@ def student_record_linkage(spark: SparkSession, source: Source) -> DataFrame:
 
 def _report_errors(result: Evaluated, year: int, path: str) -> None:
     log.info("held-out %s: %s (baseline: %s)", result.measure, result.error, result.baseline_error)
-    errors = result.predictions.sparkSession.sql(
-        "SELECT ? AS school_year, ? AS measure, double(?) AS error, double(?) AS baseline_error",
-        args=[year, result.measure, result.error, result.baseline_error],
+    if not result.has_converged:
+        log.warning("the model had not converged when it was scored")
+    errors = result.predictions.sparkSession.range(1, numPartitions=1).select(
+        F.lit(year).alias("school_year"),
+        F.lit(result.measure).alias("measure"),
+        F.lit(result.error).cast("double").alias("error"),
+        F.lit(result.baseline_error).cast("double").alias("baseline_error"),
+        F.lit(result.has_converged).alias("has_converged"),
     )
     publish(errors, path, years=[year])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -20,9 +22,8 @@ SHARES = {
     "repeater_share": IS_REPEATER,
 }
 
-# K-means can leave a group empty. It is then started again from other centres, this many times.
-ATTEMPTS = 10
-
+MOST_ITERATIONS = 200
+TOLERANCE = 1e-5
 POINTS_PER_TASK = 100_000
 
 Point = list[float]
@@ -47,17 +48,33 @@ def peer_groups(enrolment: DataFrame, groups: int = 5, seed: int = 0) -> DataFra
     laid_out = different.repartition(n_different // POINTS_PER_TASK + 2, *SHARES)
     assembler = VectorAssembler(inputCols=list(SHARES), outputCol="features")
     points = assembler.transform(laid_out.sortWithinPartitions(*SHARES))
-    k_means = KMeans(k=wanted, weightCol="n", maxIter=200, tol=1e-5)
-    for attempt in range(ATTEMPTS):
-        model = k_means.setSeed(seed + attempt).fit(points)
-        centres = sorted(centre.tolist() for centre in model.clusterCenters())
-        grouped = profiles.selectExpr("*", f"{_nearest(centres)} AS peer_group")
-        averages = grouped.groupBy("peer_group").avg(*SHARES)
-        means = {group: mean for group, *mean in averages.collect()}
-        if len(means) == wanted:
-            break
-    to_own_mean = " ".join(f"WHEN {group} THEN {_distance(mean)}" for group, mean in means.items())
-    return grouped.selectExpr("*", f"CASE peer_group {to_own_mean} END AS distance")
+    model = KMeans(k=wanted, weightCol="n", maxIter=MOST_ITERATIONS, tol=TOLERANCE, seed=seed)
+    found = sorted(centre.tolist() for centre in model.fit(points).clusterCenters())
+    centres, means = settle(profiles, found)
+    to_own_mean = f"array({', '.join(map(_distance, means))})[peer_group]"
+    return profiles.selectExpr("*", f"{_nearest(centres)}.number AS peer_group").selectExpr(
+        "*", f"{to_own_mean} AS distance"
+    )
+
+
+def settle(profiles: DataFrame, centres: list[Point]) -> tuple[list[Point], list[Point]]:
+    """Centres that all have members and no longer move, and the means of those members.
+
+    Spark's k-means promises neither. From where it stopped, centres move on to their means, and
+    one without members starts again at the profile that is farthest from any centre.
+    """
+    for _ in range(MOST_ITERATIONS):
+        placed = profiles.selectExpr(*SHARES, f"{_nearest(centres)} AS nearest")
+        averages = placed.groupBy("nearest.number").avg(*SHARES).collect()
+        by_group = {group: mean for group, *mean in averages}
+        means = [by_group.get(group, centre) for group, centre in enumerate(centres)]
+        if empty := [group for group in range(len(centres)) if group not in by_group]:
+            farthest = f"max(struct(nearest.distance, {', '.join(SHARES)}))"
+            _, *means[empty[0]] = placed.selectExpr(farthest).first()[0]
+        elif max(map(math.dist, centres, means)) <= TOLERANCE:
+            return centres, means
+        centres = means
+    raise RuntimeError(f"the peer groups did not settle in {MOST_ITERATIONS} further iterations")
 
 
 def _nearest(centres: list[Point]) -> Sql:
@@ -65,7 +82,7 @@ def _nearest(centres: list[Point]) -> Sql:
         f"struct({_distance(centre)} AS distance, {number} AS number)"
         for number, centre in enumerate(centres)
     )
-    return f"least({', '.join(options)}).number"
+    return f"least({', '.join(options)})"
 
 
 def _distance(point: Point) -> Sql:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import chain
 
 import numpy as np
 import pytest
@@ -139,6 +140,15 @@ def test_dropout_with_next_to_nothing_to_learn_from(earlier):
     assert scored.has_left and 0 < scored.risk < 1
 
 
+def test_dropout_keeps_and_reports_a_fit_that_did_not_converge(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dropout, "MOST_ITERATIONS", 1)
+    scored = jobs.dropout_risk(spark, sample_tables("sf0.01"), 2015, str(tmp_path))
+
+    assert len(rows_of(scored.where("class_code = 3"), "risk")) > 1
+    (report,) = spark.read.parquet(f"{tmp_path}/dropout_errors").collect()
+    assert not report.has_converged and report.error < 1.02 * report.baseline_error
+
+
 def test_forecast_covers_every_open_school_and_reports_its_error(spark, source, tmp_path):
     forecasts = jobs.school_roll_forecast(spark, source, 2015, str(tmp_path))
 
@@ -180,6 +190,27 @@ def test_forecast_learns_that_half_entered_years_do_not_last():
     assert (result.error, result.baseline_error) == (150, 300)
 
 
+@pytest.mark.parametrize(
+    ("n_schools", "rolls", "predicted"),
+    [
+        (2, [100, 120], 120),
+        (19, [100, 120], 144),
+        (20, [100, 120], 144),
+        (20, [100, 150, 225], 337.5),
+    ],
+)
+def test_forecast_follows_any_growth_once_it_has_the_evidence(n_schools, rolls, predicted):
+    rows = [
+        (student, school, year)
+        for school in range(n_schools)
+        for year, roll in enumerate(rolls, start=2016 - len(rolls))
+        for student in range(roll)
+    ]
+    enrolment = table("enrolment", "student_id school_id school_year", rows)
+    forecasts = forecast.forecast_rolls(enrolment, 2015).predictions
+    assert_rows(forecasts, "predicted_roll", [(predicted,)] * n_schools)
+
+
 def test_forecast_is_not_misled_by_a_year_that_is_swollen_everywhere(sample_enrolment):
     misdated = F.expr("IF(pmod(hash(recorded_at), 3) = 0, 2014, school_year)")
     result = forecast.forecast_rolls(sample_enrolment.withColumn("school_year", misdated), 2015)
@@ -223,6 +254,19 @@ def test_peer_groups_with_fewer_profiles_than_groups(classes):
     assert len(set(label.values())) == len(set(classes))
 
 
+def test_empty_peer_group_starts_again_at_the_farthest_profile(spark, monkeypatch):
+    profiles = spark.sql("VALUES (0D), (0.1D), (0.2D), (1D) AS t(x)").selectExpr(
+        *(f"x AS {name}" for name in peers.SHARES)
+    )
+    one_out_of_reach = [[0.3] * 5, [9.0] * 5]
+
+    _, means = peers.settle(profiles, one_out_of_reach)
+    np.testing.assert_allclose(means, [[0.1] * 5, [1.0] * 5])
+    monkeypatch.setattr(peers, "MOST_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        peers.settle(profiles, one_out_of_reach)
+
+
 LINKAGE_COLUMNS = "student_id school_year school_id class_code gender dob status"
 
 
@@ -262,6 +306,35 @@ def test_linkage_of_each_kind_of_broken_trail():
     assert linked.where("child_id >= 100").select("child_id").distinct().count() == 5
 
 
+def test_linkage_goes_by_what_records_say_and_not_by_how_many_there_are():
+    children = {}
+    for student in range(300):
+        for place in range(2 + student % 3):
+            born = date(2000, 1, 1) + timedelta(student + 400 * place)
+            children["shares an id", student, place] = [
+                (student, 2013 + year, 10 * student + place, 1 + year, "F", born, "P")
+                for year in range(3)
+            ]
+    for n_records in (60, 61, 500):
+        children["many records", n_records] = [
+            (1000 + n_records, 2010 + n % 7, 9000 + n, 1 + n % 7, "M", "2004-02-03", "P")
+            for n in range(n_records)
+        ]
+    children["entered twice, once without an id"] = [
+        (student, 2014, 8000, 3, "M", "2005-04-05", "P") for student in (2000, None)
+    ]
+    children["entered twice, once mistyped"] = [
+        (2001, 2014, 8001, 3, "M", born, "P") for born in ("2005-06-07", "2005-06-17")
+    ]
+    children["had an id"] = [(2002, 2011, 8002, 12, "M", "1993-08-09", "P")]
+    children["was given it later"] = [(2002, 2015, 8003, 1, "F", "2009-10-11", "N")]
+    child_of = {row[:3]: child for child, rows in children.items() for row in rows}
+
+    enrolment = table("enrolment", LINKAGE_COLUMNS, chain.from_iterable(children.values()))
+    found = {(child_of[row[:3]], row.child_id) for row in linkage.link_records(enrolment).collect()}
+    assert len(found) == len({child_id for _, child_id in found}) == len(children)
+
+
 def test_linkage_recovers_children_whose_records_were_corrupted():
     # The children are made up, and their ids and birth dates are spoiled on purpose.
     chance = random.Random(3)
