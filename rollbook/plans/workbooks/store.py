@@ -5,92 +5,80 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.operators import cells
 from rollbook.operators.cells import CELL_KEY
-from rollbook.operators.joins import splittable_join
-from rollbook.operators.years import in_years, years_in
+from rollbook.operators.groups import greatest_row
 from rollbook.session import run_together
-from rollbook.sources.versioned import VersionedTable
+from rollbook.sources.versioned import ShardedTable
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
-# Changed cells are kept beside the table until they come to this share of its cells.
-MOST_PENDING = 0.05
+_WORKBOOK = "school_id, school_year"
 
 
 class CellStore:
-    """Cells by school year, starting from ``opening``. Feed one store through one of its methods.
+    """Cells in shards by workbook, starting from ``opening``. Feed a store by one of its methods.
 
-    Giving it the same edits again, or again after a stop, changes nothing. An overwrite can simply
-    be repeated. An addition cannot, so additive edits go into a journal, and a cell that they
-    touch is worked out afresh from its opening value and its different edits there.
-
-    A small batch must not cost the rewriting of a year. Its cells are upserted into a table of
-    pending cells, which is laid over the main one for reading and folded into it once it has grown.
+    Edits that the store has not met go into a journal. Each cell that they touch is worked out
+    afresh from its opening value and its edits there, and appended under the journal's version as
+    its ``revision``. A batch thus reads the shards of its own workbooks and writes its own cells,
+    and edits that come again, or again after a stop, write nothing.
     """
 
     def __init__(self, folder: str, opening: DataFrame) -> None:
         self._spark = opening.sparkSession
         self._opening = opening
-        self._cells = VersionedTable(self._spark, f"{folder}/cells", "school_year")
-        self._journal = VersionedTable(self._spark, f"{folder}/journal", "school_year")
-        self._pending = VersionedTable(self._spark, f"{folder}/pending", "school_year")
+        self._cells = ShardedTable(self._spark, f"{folder}/cells", _WORKBOOK)
+        self._journal = ShardedTable(self._spark, f"{folder}/journal", _WORKBOOK)
 
     def read(self) -> DataFrame:
-        """The current cells."""
-        self._copy_opening()
-        if not self._pending.exists():
-            return self._cells.read()
-        return _overlay(self._pending.read(), self._cells.read())
+        """The current cells: the latest revision of each."""
+        if not self._cells.exists():
+            return self._opening
+        stored = self._cells.read()
+        revised = stored.where("revision > 0")
+        latest = greatest_row(revised, CELL_KEY, ["revision"]).drop("n_rows")
+        unchanged = stored.where("revision = 0").join(revised, list(CELL_KEY), "anti")
+        return latest.unionByName(unchanged).drop("revision")
 
     def set(self, edits: DataFrame) -> None:
         """Apply the overwriting edits."""
-        _, years = run_together(
-            self._spark, self._copy_opening, lambda: years_in(edits.where(cells.IS_SET))
-        )
-        self._cells.replace(cells.set_cells(in_years(self.read(), years), edits), years)
+        self._apply(edits.where(cells.IS_SET), cells.set_cells)
 
     def add(self, edits: DataFrame) -> None:
         """Apply the additive edits."""
-        self._apply_through_journal(edits.where(cells.IS_ADD), cells.add_to_cells)
+        self._apply(edits.where(cells.IS_ADD), cells.add_to_cells)
 
     def replay(self, edits: DataFrame) -> None:
         """Apply edits of both kinds, each in its turn among those applied before."""
-        self._apply_through_journal(edits.where(cells.IS_EDIT), cells.replay_edits)
-
-    def _copy_opening(self) -> None:
-        self._cells.create_if_missing(self._opening)
-
-    def _apply_through_journal(self, edits: DataFrame, merge: Merge) -> None:
-        is_first_load = not self._journal.exists()
-        run_together(self._spark, self._copy_opening, lambda: self._journal.append(edits))
-        years = self._journal.partitions_of_last_update()
-        opening = in_years(self._cells.read(version=1), years)
-        history = in_years(self._journal.read(), years)
-        if is_first_load:
-            self._cells.replace(merge(opening, history), years)
+        self._apply(edits.where(cells.IS_EDIT), cells.replay_edits)
+
+    def _apply(self, edits: DataFrame, merge: Merge) -> None:
+        def copy_opening() -> None:
+            added_columns = merge(self._opening, edits).where("false")
+            copy = self._opening.unionByName(added_columns, allowMissingColumns=True)
+            self._cells.create_if_missing(copy.withColumn("revision", F.lit(0)))
+
+        unseen = edits.distinct()
+        if self._journal.exists():
+            # An earlier run may have stopped between the journal and the cells.
+            copy_opening()
+            self._revise_cells(merge)
+            unseen = unseen.join(self._journal.read_around(edits), "write_id", "anti")
+        run_together(self._spark, copy_opening, lambda: self._journal.append(unseen))
+        self._revise_cells(merge)
+
+    def _revise_cells(self, merge: Merge) -> None:
+        """Bring the journal's last addition to the cells, unless they reflect it already."""
+        revision, shards = self._journal.number, self._journal.partitions_of_last_update()
+        if not shards or self._cells.has_batch(revision):
             return
-
+        opening = self._cells.read(shards).where("revision = 0").select(*CELL_KEY, "cell_value")
         touched = self._journal.read_last_update().select(*CELL_KEY).distinct()
-        self._upsert(
-            merge(
-                splittable_join(opening, touched, CELL_KEY, "semi"),
-                splittable_join(history, touched, CELL_KEY, "semi"),
-            )
-        )
-
-    def _upsert(self, changed: DataFrame) -> None:
-        if self._pending.exists():
-            changed = _overlay(changed, self._pending.read())
-        self._pending.replace(changed)
-        pending = self._pending.read()
-        if pending.count() > MOST_PENDING * self._cells.read().count():
-            years = self._pending.partitions_of_last_update()
-            self._cells.replace(in_years(self.read(), years), years)
-            self._pending.replace(pending.where("false"))
-
-
-def _overlay(newer: DataFrame, older: DataFrame) -> DataFrame:
-    unchanged = older.join(newer, list(CELL_KEY), "anti")
-    return newer.unionByName(unchanged, allowMissingColumns=True)
+        # Spark narrows the journal to a few touched cells before it merges. For many it merges
+        # first, so the edits of a hot cell never meet in this join.
+        merged = merge(opening, self._journal.read(shards))
+        changed = merged.join(touched, list(CELL_KEY), "semi")
+        self._cells.append(changed.withColumn("revision", F.lit(revision)), batch_id=revision)

@@ -48,6 +48,10 @@ class Folder:
                 return f"{name}/{file_name}"
         return None
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a subfolder."""
+        return self._store.getContentSummary(self._as_path(self / name)).getLength()
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a file another name."""
         if not self._store.rename(self._as_path(self / name), self._as_path(self / new_name)):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rollbook.sources.versioned import VersionedTable
+from rollbook.sources.versioned import ShardedTable, VersionedTable
 
 
 def each_batch(
@@ -34,16 +34,19 @@ def counts_table(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, f"{folder}/counts")
 
 
-def add_to_counts(folder: str, changes: DataFrame, keys: Sequence[str], batch_id: int) -> None:
+def add_to_counts(
+    table: VersionedTable, changes: DataFrame, keys: Sequence[str], batch_id: int
+) -> None:
     """Add a batch's changes to the stored counts, once. A row whose counts all reach 0 goes."""
-    table = counts_table(changes.sparkSession, folder)
     if table.has_batch(batch_id):
         return
+    shards = None
     if table.exists():
-        changes = changes.unionByName(table.read())
+        shards = table.shards_of(changes) if isinstance(table, ShardedTable) else None
+        changes = changes.unionByName(table.read(shards))
     counts = [name for name in changes.columns if name not in keys]
     totals = changes.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
-    table.replace(totals.where(" OR ".join(f"{name} != 0" for name in counts)), batch_id=batch_id)
+    table.replace(totals.where(" OR ".join(f"{name} != 0" for name in counts)), shards, batch_id)
 
 
 @contextmanager

@@ -6,40 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.functions.text import known
-from rollbook.operators.joins import splittable_join
-from rollbook.operators.years import in_years, years_in
-from rollbook.sources.versioned import VersionedTable
-from rollbook.streaming.batches import add_to_counts, cached, each_batch
+from rollbook.sources.versioned import ShardedTable
+from rollbook.streaming.batches import add_to_counts, counts_table, each_batch
+
+_HOUR_OF_ENTRY = "CAST(recorded_at AS DATE), hour(recorded_at)"
 
 
 def daily_intake(enrolment: DataFrame, folder: str) -> DataStreamWriter:
     """Keep the number of new and of incomplete records by day of entry and school year.
 
-    Rows that are equal in all columns are one record, however far apart they are delivered.
+    Rows that are equal in all columns are one record, however far apart they are delivered. Copies
+    have the same time, so a batch is compared only with the shards of its own hours of entry.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        seen = VersionedTable(batch.sparkSession, f"{folder}/seen", "school_year")
+        seen = ShardedTable(batch.sparkSession, f"{folder}/seen", _HOUR_OF_ENTRY)
         if not seen.has_batch(batch_id):
-            _add_unseen(seen, batch.distinct(), batch_id)
+            seen.append(_unseen(batch.distinct(), seen), batch_id)
         changes = seen.read_last_update().selectExpr(
             "CAST(recorded_at AS DATE) AS entry_day",
             "school_year",
             "1L AS n_records",
             f"IF({known('student_id', 'class_code', 'gender', 'dob')}, 0L, 1L) AS n_incomplete",
         )
-        add_to_counts(folder, changes, ["entry_day", "school_year"], batch_id)
+        counts = counts_table(batch.sparkSession, folder)
+        add_to_counts(counts, changes, ["entry_day", "school_year"], batch_id)
 
     return each_batch(enrolment.where(known("recorded_at")), folder, update)
 
 
-def _add_unseen(seen: VersionedTable, records: DataFrame, batch_id: int) -> None:
-    if not seen.exists():
-        seen.append(records, batch_id)
-        return
-    with cached(records):
-        # Narrowing the history to the batch's times first spares a small batch from shuffling it.
-        times = records.select("recorded_at").distinct()
-        history = in_years(seen.read(), years_in(records))
-        suspects = splittable_join(history, times, ["recorded_at"], "semi")
-        seen.append(records.subtract(suspects.select(*records.columns)), batch_id)
+def _unseen(batch: DataFrame, seen: ShardedTable) -> DataFrame:
+    return batch.subtract(seen.read_around(batch)) if seen.exists() else batch

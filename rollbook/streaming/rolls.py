@@ -2,42 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.functions.text import known
 from rollbook.operators.groups import greatest_row
-from rollbook.operators.years import in_years, years_in
-from rollbook.sources.versioned import VersionedTable
+from rollbook.sources.versioned import ShardedTable
 from rollbook.streaming.batches import add_to_counts, cached, each_batch
 
 _STUDENT_YEAR = ["student_id", "school_year"]
 _RECENCY = ["recorded_at", "school_id"]
+# Ids are handed out in runs, so the students that a school enters together share a few shards.
+_NEARBY_STUDENTS = "student_id DIV 256, school_year"
+
+
+def rolls_table(spark: SparkSession, folder: str) -> ShardedTable:
+    """The current rolls. They grow with the schools, so a batch rewrites only its own shards."""
+    return ShardedTable(spark, f"{folder}/counts", "school_id, school_year")
 
 
 def school_rolls(enrolment: DataFrame, folder: str) -> DataStreamWriter:
     """Keep every school's roll, with each student at the school of their latest record.
 
     A record that is its student's latest so far goes into a log of placements, together with the
-    school that they leave. The rolls change by exactly those placements.
+    school that they leave. The rolls change by exactly those placements. A batch reads only the
+    shards of the log that hold its own students.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        placements = VersionedTable(batch.sparkSession, f"{folder}/placements", "school_year")
+        placements = ShardedTable(batch.sparkSession, f"{folder}/placements", _NEARBY_STUDENTS)
         if not placements.has_batch(batch_id):
             _log_placements(placements, batch, batch_id)
         changes = placements.read_last_update().selectExpr(
             "school_year", "stack(2, school_id, 1L, left_school_id, -1L) AS (school_id, roll)"
         )
-        keys = ["school_id", "school_year"]
-        add_to_counts(folder, changes.where(known("school_id")), keys, batch_id)
+        rolls, keys = rolls_table(batch.sparkSession, folder), ["school_id", "school_year"]
+        add_to_counts(rolls, changes.where(known("school_id")), keys, batch_id)
 
     placed = enrolment.where(known(*_STUDENT_YEAR, "school_id")).select(*_STUDENT_YEAR, *_RECENCY)
     return each_batch(placed, folder, update)
 
 
-def _log_placements(placements: VersionedTable, batch: DataFrame, batch_id: int) -> None:
+def _log_placements(placements: ShardedTable, batch: DataFrame, batch_id: int) -> None:
     latest = greatest_row(batch, _STUDENT_YEAR, _RECENCY).drop("n_rows")
     if not placements.exists():
         first = latest.selectExpr("*", "CAST(NULL AS BIGINT) AS left_school_id")
@@ -46,7 +53,7 @@ def _log_placements(placements: VersionedTable, batch: DataFrame, batch_id: int)
     recency = f"struct({', '.join(_RECENCY)})"
     with cached(latest):
         standing = (
-            in_years(placements.read(), years_in(latest))
+            placements.read_around(latest)
             .join(latest, _STUDENT_YEAR, "left_semi")
             .groupBy(*_STUDENT_YEAR)
             .agg(F.expr(f"max({recency}) AS standing"))

@@ -36,7 +36,8 @@ def teachers_by_sector(
 
     def count(batch: DataFrame, batch_id: int) -> None:
         counts = tabulate(records.teachers(batch, staff, schools), sheet).counts()
-        add_to_counts(folder, counts.select(*keys, "n"), keys, batch_id)
+        table = counts_table(batch.sparkSession, folder)
+        add_to_counts(table, counts.select(*keys, "n"), keys, batch_id)
 
     columns = ("staff_id", "school_id", "school_year", "class_code")
     return each_batch(assignments.select(*columns).where(known(*columns)), folder, count)
