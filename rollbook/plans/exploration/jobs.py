@@ -13,30 +13,30 @@ def stage_enrolment_by_type(
     spark: SparkSession, source: Source, year: int = REVIEW_YEAR
 ) -> DataFrame:
     """Students by stage, raw school type and raw gender, sorted by stage."""
-    return students.stage_enrolment_by_type(read_table(spark, source, "enrolment"), year)
+    return students.stage_enrolment_by_type(read_table(spark, source, "enrolment", year), year)
 
 
 def class_age_crosstab(spark: SparkSession, source: Source, year: int = REVIEW_YEAR) -> DataFrame:
     """Males and females by class, official class name and age, sorted in that order."""
-    tables = read_tables(spark, source, "enrolment", "class_levels")
+    tables = read_tables(spark, source, "enrolment", "class_levels", year=year)
     return students.class_age_crosstab(*tables, year)
 
 
 def repeaters_crosstab(spark: SparkSession, source: Source, year: int = REVIEW_YEAR) -> DataFrame:
     """Male and female repeaters by class."""
-    return students.repeaters_crosstab(read_table(spark, source, "enrolment"), year)
+    return students.repeaters_crosstab(read_table(spark, source, "enrolment", year), year)
 
 
 def stage_crosstab(spark: SparkSession, source: Source, year: int = REVIEW_YEAR) -> DataFrame:
     """Males and females by stage of schooling."""
-    return students.stage_crosstab(read_table(spark, source, "enrolment"), year)
+    return students.stage_crosstab(read_table(spark, source, "enrolment", year), year)
 
 
 def new_entrants_by_class(
     spark: SparkSession, source: Source, year: int = REVIEW_YEAR
 ) -> DataFrame:
     """New entrants of known age by class, sorted by class."""
-    return students.new_entrants_by_class(read_table(spark, source, "enrolment"), year)
+    return students.new_entrants_by_class(read_table(spark, source, "enrolment", year), year)
 
 
 def stage_teachers(spark: SparkSession, source: Source, year: int = REVIEW_YEAR) -> DataFrame:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Nearly all students are between these ages on census day.
 YOUNGEST, OLDEST = 3, 19
+YEARS_ON_RECORD = 20
+HIGHEST_CLASS = 13
 
 
 @dataclass(frozen=True)
@@ -23,23 +26,35 @@ class Split:
     high: int | str
 
 
-def split_by_birth(year: int) -> Split:
-    """A split for one year's students that needs no look at the data.
+def split_by_birth(year: int | None = None) -> Split:
+    """A split for the students of one year, or of recent decades, that needs no look at the data.
 
     Birth dates are spread evenly over known bounds. Student ids are not: they come in clumps, and
     one stopgap id can hold a large part of the register.
     """
-    first, last = (min(max(year - age, 1), 9999) for age in (OLDEST, YOUNGEST))
+    latest = date.today().year if year is None else year
+    oldest = OLDEST + YEARS_ON_RECORD if year is None else OLDEST
+    first, last = (min(max(latest - age, 1), 9999) for age in (oldest, YOUNGEST))
     return Split("dob", f"{first:04d}-01-01", f"{last:04d}-01-01")
 
 
+def _usual_split(name: str, columns: Mapping[str, str], year: int | None) -> Split | None:
+    """How to divide a growing table, if it has the column for it in a fitting type."""
+    if columns.get("dob") in ("date", "timestamp"):
+        return split_by_birth(year)
+    if name != "class_levels" and columns.get("class_code", "").startswith("decimal"):
+        return Split("class_code", 0, HIGHEST_CLASS + 1)
+    return None
+
+
 @dataclass(frozen=True)
 class Database:
     """How to reach the database. Every setting comes from the caller.
 
     ``options`` are Spark's JDBC options, such as ``user`` and ``password``. ``tables`` gives the
     database's own table or view for each name that differs, and ``splits`` says how to divide the
-    large ones over at most ``connections`` parallel reads.
+    large ones over at most ``connections`` parallel reads. Unless it says otherwise, student
+    records are divided by birth date, and assignments and returns by class.
     """
 
     url: str = field(repr=False)
@@ -48,8 +63,11 @@ class Database:
     splits: Mapping[str, Split] = field(default_factory=dict)
     connections: int = 8
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """Scan a table. Later filters and projections are carried out by the database."""
+    def read(self, spark: SparkSession, name: str, year: int | None = None) -> DataFrame:
+        """Scan a table. Later filters and projections are carried out by the database.
+
+        ``year`` selects nothing. It tells which students the connections should share evenly.
+        """
         options = {
             "fetchsize": 10_000,
             "preferTimestampNTZ": "true",
@@ -57,11 +75,15 @@ class Database:
             "url": self.url,
             "dbtable": self.tables.get(name, name),
         }
-        if split := self.splits.get(name):
-            options.update(
-                partitionColumn=split.column,
-                lowerBound=split.low,
-                upperBound=split.high,
-                numPartitions=self.connections,
-            )
+        whole = spark.read.format("jdbc").options(**options).load()
+        columns = {column.lower(): kind for column, kind in whole.dtypes}
+        split = self.splits.get(name) or _usual_split(name, columns, year)
+        if split is None:
+            return whole
+        options.update(
+            partitionColumn=split.column,
+            lowerBound=split.low,
+            upperBound=split.high,
+            numPartitions=self.connections,
+        )
         return spark.read.format("jdbc").options(**options).load()

@@ -92,6 +92,9 @@ SCHEMAS = {
     "level_rules": _schema(
         rule_id=BIGINT, scheme=TEXT, class_from=CLASS_CODE, class_to=CLASS_CODE, level_name=TEXT
     ),
+    "population": _schema(
+        area_id=BIGINT, school_year=INT, age=INT, gender=TEXT, district=TEXT, residents=BIGINT
+    ),
 }
 
 # Columns that the questionnaire can do without. Jobs that use one fail on a source that lacks it.

@@ -83,7 +83,7 @@ def read_published(
 ) -> DataFrame:
     """Read a published table under a declared schema, with its columns in the declared order."""
     rows = spark.read.load(path, file_format, schema, **_FORMAT_OPTIONS[file_format])
-    return rows.selectExpr(*schema.names)
+    return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
 
 def _claim(folder: Folder, partition_by: Sequence[str]) -> None:

@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rollbook.session import run_together
 from rollbook.sources.database import Database
 from rollbook.sources.files import Folder
 from rollbook.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, conform
 
+# For each type, a value above all that real data is likely to hold.
+_FAR_FETCHED = {
+    "boolean": "true",
+    "integer": "2147483601",
+    "long": "9223372036854775801L",
+    "decimal": "999.97",
+    "string": "'\U0010fffd'",
+    "date": "DATE'9999-12-29'",
+    "timestamp_ntz": "TIMESTAMP_NTZ'9999-12-29 00:00:00'",
+}
+
 
 @dataclass(frozen=True)
 class Catalog:
@@ -28,25 +42,51 @@ class Catalog:
 Source = str | Catalog | Database
 
 
-def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """Read a table, raising ``SchemaMismatch`` before any work if it does not fit."""
-    if isinstance(source, Catalog | Database):
+def read_table(
+    spark: SparkSession, source: Source, name: str, year: int | None = None
+) -> DataFrame:
+    """Read a table, raising ``SchemaMismatch`` before any work if it does not fit.
+
+    A job that will select one ``year`` says so, and a database read is then balanced for it.
+    """
+    if isinstance(source, Database):
+        rows = source.read(spark, name, year)
+    elif isinstance(source, Catalog):
         rows = source.read(spark, name)
     else:
         rows = spark.read.parquet(f"{source}/{name}.parquet")
-    return conform(rows, SCHEMAS[name], name, OPTIONAL_COLUMNS.get(name, ()))
+    return _conformed(rows, name)
 
 
-def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
+def read_tables(
+    spark: SparkSession, source: Source, *names: str, year: int | None = None
+) -> list[DataFrame]:
     """Read several tables, listing their files and fetching their schemas side by side."""
-    return run_together(spark, *(partial(read_table, spark, source, name) for name in names))
+    return run_together(spark, *(partial(read_table, spark, source, name, year) for name in names))
+
+
+def fingerprint(table: DataFrame) -> str:
+    """A text that changes with the names, sizes and times of a table's files. No data is read.
+
+    Nothing is known of a table without files, so it gets a new text every time.
+    """
+    if not (files := table.inputFiles()):
+        return uuid.uuid4().hex
+    listing = table.sparkSession.read.format("binaryFile").load(list(map(unquote, files)))
+    return str(listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
 
 
 def read_stream(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a table as new Parquet files land in it, under its declared schema."""
+    """Follow a table as new Parquet files land in it, under its declared schema.
+
+    Raises ``SchemaMismatch`` if any file that is there now lacks a required column, which would
+    otherwise read as null.
+    """
     path = f"{folder}/{name}.parquet"
+    for (file,) in _files_that_may_lack_a_column(spark, path, name).toLocalIterator():
+        _conformed(spark.read.parquet(unquote(file)), name, f"{name} in {file}")
     if Folder(spark, path).is_file():
         # A file stream accepts a folder or a pattern, so a lone file is given as a pattern.
         path = f"{folder}/{{{name}.parquet}}"
@@ -55,3 +95,22 @@ def read_stream(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default, files that are a week older than the newest are ignored. Census files come late.
     return reader.option("maxFileAge", "36500d").parquet(path)
+
+
+def _conformed(rows: DataFrame, name: str, described: str | None = None) -> DataFrame:
+    return conform(rows, SCHEMAS[name], described or name, OPTIONAL_COLUMNS.get(name, ()))
+
+
+def _files_that_may_lack_a_column(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Give missing columns a far-fetched default and search for it.
+
+    The statistics in a complete file's footer rule the value out, so tasks read nothing else of it.
+    """
+    schema, tests = StructType(), []
+    for field in SCHEMAS[name]:
+        if field.name not in OPTIONAL_COLUMNS.get(name, ()):
+            value = _FAR_FETCHED[field.dataType.typeName()]
+            schema.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": value})
+            tests.append(f"{field.name} = {value}")
+    found = spark.read.schema(schema).parquet(path).where(" OR ".join(tests))
+    return found.select("_metadata.file_path").distinct()

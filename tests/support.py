@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -30,6 +31,8 @@ _FROM_TEXT = {
 
 def sample_tables(size: str) -> str:
     """The folder of the shared sample tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {size}", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{size}"
 
 
@@ -96,6 +99,19 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def executed_plan(result) -> str:
+    """The plan as it ran, after adaptive execution has had its say."""
+    with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": 2000}):
+        result.collect()
+        plan = result._jdf.queryExecution().executedPlan().toString()
+    return plan.split("== Initial Plan ==")[0]
+
+
+def scans_of(plan: str, table: str) -> list[str]:
+    """The lines of a plan that scan a table."""
+    return re.findall(rf"FileScan .*/{table}\.parquet.*", plan)
+
+
 @contextmanager
 def stopped_before_saving(table_name: str) -> Iterator[None]:
     """Expect a block to stop once it has written new data for a table, but not yet its version."""

@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 from rollbook.sources import versioned, workspace
 from rollbook.sources.schemas import SchemaMismatch, conform
 from rollbook.sources.sinks import append_new, publish
-from rollbook.sources.versioned import VersionedTable
-from tests.support import assert_rows, table
+from rollbook.sources.tables import read_stream
+from rollbook.sources.versioned import ShardedTable, VersionedTable
+from tests.support import arrow_table, assert_rows, deliver, rows_of, settings, table
 
 DECLARED = "id BIGINT, year INT, code DECIMAL(5, 2), dob DATE"
 
@@ -121,24 +122,51 @@ def test_versioned_table_replaces_partitions_without_disturbing_readers(spark, t
     assert reopened.has_batch(3) and not reopened.has_batch(4)
 
 
-def test_only_versions_between_the_first_and_the_current_may_expire(spark, tmp_path):
+def test_only_what_the_current_version_does_not_use_may_expire(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path))
     for status in "abc":
         stored.replace(statuses((2014, status)))
 
-    assert_rows(spark.read.parquet(*stored.superseded_folders()), "status", [("b",)])
-    assert_rows(stored.read(version=1), "status", [("a",)])
+    assert_rows(spark.read.parquet(*stored.superseded_folders()), "status", zip("ab"))
+    assert_rows(stored.read(), "status", [("c",)])
 
 
-def test_appends_are_gathered_before_they_become_too_many(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MOST_UPDATES", 2)
+def test_small_appends_are_gathered_and_large_ones_left_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MOST_FOLDERS", 2)
     stored = VersionedTable(spark, str(tmp_path), "school_year")
-    for batch_id, status in enumerate("abcd"):
+    stored.append(spark.range(5000).selectExpr("2014 AS school_year", "md5(string(id)) AS status"))
+    large = set(stored.read().inputFiles())
+    for batch_id, status in enumerate("abc"):
         stored.append(statuses((2014, status)), batch_id)
 
-    assert_rows(stored.read(), "status", zip("abcd"))
-    assert_rows(stored.read_last_update(), "status", [("d",)])
-    assert len({file.rpartition("/")[0] for file in stored.read().inputFiles()}) == 2
+    assert_rows(stored.read().where("length(status) = 1"), "status", zip("abc"))
+    assert_rows(stored.read_last_update(), "status", [("c",)])
+    small = set(stored.read().inputFiles()) ^ large
+    assert len({file.rpartition("/")[0] for file in small}) == 2
+
+
+def test_sharded_table_keeps_its_number_of_shards_in_another_session(spark, tmp_path):
+    ShardedTable(spark, str(tmp_path), "id").append(spark.range(800))
+
+    with settings(spark, {"spark.sql.shuffle.partitions": 3}):
+        reopened = ShardedTable(spark, str(tmp_path), "id")
+        reopened.append(spark.range(7, 8))
+        around = rows_of(reopened.read_around(spark.range(7, 8)))
+    assert around[7,] == 2 and len(around) < 200
+
+
+@pytest.mark.parametrize("column", ["school_type", "class_code", "gender", "dob", "student_id"])
+def test_stream_refuses_any_file_that_lacks_a_required_column(spark, tmp_path, column):
+    complete = arrow_table("enrolment", "school_year dob", [(2014, "9999-12-29")])
+    folder = tmp_path / "a source"
+    for rows in (complete, complete.drop_columns("recorded_at")):
+        deliver(folder, "enrolment", rows)
+    assert read_stream(spark, str(folder), "enrolment").isStreaming
+
+    for rows in (arrow_table("enrolment", "school_year", [(2014,)]).drop_columns(column), complete):
+        deliver(folder, "enrolment", rows)
+    with pytest.raises(SchemaMismatch, match=f"delivery-2.* {column} is missing"):
+        read_stream(spark, str(folder), "enrolment")
 
 
 def test_versioned_table_refuses_an_update_from_a_stale_version(spark, tmp_path):
