@@ -22,6 +22,14 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     return greatest_row(changes, STUDENT_YEAR, ["changed_at", "change_id"]).drop("n_rows")
 
 
+def newer_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
+    """The winning changes that beat all applied ones. Repeats and older changes fall away."""
+    turn = "struct(changed_at, change_id)"
+    standing = applied.groupBy(*STUDENT_YEAR).agg(F.expr(f"max({turn}) AS standing"))
+    compared = winning_changes(changes).join(standing, list(STUDENT_YEAR), "left")
+    return compared.where(f"standing IS NULL OR {turn} > standing").select(*changes.columns)
+
+
 def open_register(enrolment: DataFrame) -> DataFrame:
     """The records as a register that can take changes.
 
@@ -31,10 +39,14 @@ def open_register(enrolment: DataFrame) -> DataFrame:
     return enrolment.selectExpr("*", "CAST(NULL AS BIGINT) AS change_id", "false AS is_delete")
 
 
+def applied_changes(register: DataFrame) -> DataFrame:
+    """The changes that a register holds."""
+    return register.where("change_id IS NOT NULL").withColumnRenamed("recorded_at", "changed_at")
+
+
 def apply_changes(register: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge changes into a register. Neither repeats nor the order of merges matter."""
-    applied = register.where("change_id IS NOT NULL").withColumnRenamed("recorded_at", "changed_at")
-    winners = winning_changes(applied.unionByName(changes))
+    winners = winning_changes(applied_changes(register).unionByName(changes))
     changed = changes.select(*STUDENT_YEAR).distinct()
     untouched = splittable_join(register.where("change_id IS NULL"), changed, STUDENT_YEAR, "anti")
     return untouched.unionByName(winners.withColumnRenamed("changed_at", "recorded_at"))
@@ -51,16 +63,25 @@ def open_sector_counts(enrolment: DataFrame) -> DataFrame:
     return counts.selectExpr(*SECTOR_COUNT_KEY, "n AS n_before", "n AS n_after", "0L AS n_change")
 
 
-def refresh_sector_counts(counts: DataFrame, enrolment: DataFrame, winners: DataFrame) -> DataFrame:
-    """Work out ``n_after`` from ``n_before`` and all winning changes so far.
+def refresh_sector_counts(
+    counts: DataFrame, enrolment: DataFrame, counted: DataFrame, newer: DataFrame
+) -> DataFrame:
+    """Move ``n_after`` by changes that are ``newer`` than those already ``counted``.
 
-    Only changed students are counted: their records are taken off and their changes put on.
+    Only their students are looked at. What such a student counted as until now is taken off: their
+    last counted change if they have one, and otherwise their records, which are tallied first.
     """
-    removed = enrolment.join(winners, list(STUDENT_YEAR), "left_semi")
+    keys = list(STUDENT_YEAR)
+    winners, standing = winning_changes(newer), winning_changes(counted)
+    superseded = standing.where("NOT is_delete").join(winners, keys, "semi")
+    removed = tally(by_level_sector_sex(enrolment), "student_id", *SECTOR_COUNT_KEY).join(
+        winners.join(standing, keys, "anti"), keys, "semi"
+    )
     added = winners.where("NOT is_delete")
     return (
-        counts.selectExpr(*SECTOR_COUNT_KEY, "n_before", "0L AS n_change")
-        .union(by_level_sector_sex(removed).selectExpr(*SECTOR_COUNT_KEY, "0L", "-1L"))
+        counts.select(*SECTOR_COUNT_KEY, "n_before", "n_change")
+        .union(removed.selectExpr(*SECTOR_COUNT_KEY, "0L", "-n"))
+        .union(by_level_sector_sex(superseded).selectExpr(*SECTOR_COUNT_KEY, "0L", "-1L"))
         .union(by_level_sector_sex(added).selectExpr(*SECTOR_COUNT_KEY, "0L", "1L"))
         .groupBy(*SECTOR_COUNT_KEY)
         .agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.functions import ages, codes
 from rollbook.functions.levels import STUDENT_LEVELS
@@ -58,6 +59,19 @@ def one_per_student_year(enrolment: DataFrame) -> DataFrame:
     return greatest_row(identified, STUDENT_YEAR, _PRECEDENCE).drop("recorded_at")
 
 
+def final_register(enrolment: DataFrame, changes: DataFrame) -> DataFrame:
+    """One record per student and year after all corrections, from one shuffle and without a join.
+
+    Any change outranks the student's records, so the last change or else the latest record stays.
+    """
+    corrections = changes.withColumn("recorded_at", F.col("changed_at"))
+    versions = enrolment.where(known(*STUDENT_YEAR)).unionByName(
+        corrections, allowMissingColumns=True
+    )
+    latest = greatest_row(versions, STUDENT_YEAR, ["changed_at", "change_id", *_PRECEDENCE])
+    return latest.where("is_delete IS NOT TRUE").select(*STUDENT_YEAR, *_PRECEDENCE)
+
+
 def unidentified(enrolment: DataFrame) -> DataFrame:
     """The records that lack a student or a year."""
     return enrolment.where(f"NOT ({known(*STUDENT_YEAR)})")
