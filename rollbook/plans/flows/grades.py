@@ -122,25 +122,33 @@ def survival(enrolment: DataFrame) -> DataFrame:
 def preschool_experience(enrolment: DataFrame) -> DataFrame:
     """Each year's first-time entrants to primary school by sex, and those who had preschool.
 
-    Preschool counts if it is on record for an earlier year, so the register's first years
-    understate it. A student is male if any of their entry records says so.
+    A student who was in the first class or a higher one in an earlier year is no first-time
+    entrant, whatever their status says. A student is male if any of their entry records says so.
+    Preschool counts if it is on record for an earlier year, so the share is null in the register's
+    first year.
     """
     is_preschool = f"class_code < {FIRST_PRIMARY_CLASS}"
-    entrants = (
-        enrolment.where(f"{known('student_id')} AND (({_ENTERS_PRIMARY}) OR {is_preschool})")
+    histories = (
+        enrolment.where(known("student_id", "school_year", "class_code"))
         .groupBy("student_id")
         .agg(
-            F.expr(f"{_FIRST_ENTRY} AS school_year"),
-            F.expr(f"min(IF({is_preschool}, school_year, NULL)) AS preschool_year"),
-            F.expr(f"bool_or(IF({is_preschool}, NULL, gender = 'M')) AS is_male"),
+            F.expr(f"{_FIRST_ENTRY} AS entry_year"),
+            F.expr(f"min(IF({is_preschool}, NULL, school_year)) AS first_year_at_school"),
+            F.min("school_year").alias("first_year"),
+            F.expr(f"bool_or(IF({_ENTERS_PRIMARY}, gender = 'M', NULL)) AS is_male"),
         )
-        .where(known("school_year", "is_male"))
     )
-    return (
-        entrants.groupBy("school_year", F.expr("IF(is_male, 'M', 'F') AS sex"))
-        .agg(
-            F.expr("count(*) AS n_entrants"),
-            F.expr("count_if(preschool_year < school_year) AS n_with_preschool"),
-        )
-        .selectExpr("*", "n_with_preschool / n_entrants AS preschool_share")
+    # All other students form groups too, which tell the register's first year without another scan.
+    groups = histories.groupBy(
+        F.expr("IF(entry_year = first_year_at_school, entry_year, NULL) AS school_year"),
+        F.expr("CASE is_male WHEN true THEN 'M' WHEN false THEN 'F' END AS sex"),
+    ).agg(
+        F.expr("count(*) AS n_entrants"),
+        F.expr("count_if(first_year < entry_year) AS n_with_preschool"),
+        F.min("first_year").alias("first_year"),
     )
+    has_past = "school_year > min(first_year) OVER ()"
+    return groups.selectExpr(
+        "* EXCEPT (first_year)",
+        f"IF({has_past}, n_with_preschool / n_entrants, NULL) AS preschool_share",
+    ).where(known("school_year", "sex"))
