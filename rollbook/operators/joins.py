@@ -1,4 +1,4 @@
-"""A join whose hot keys Spark is able to split."""
+"""Joins whose hot keys are split over several tasks."""
 
 from __future__ import annotations
 
@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.counting import tally
+from rollbook.operators.groups import BUSIEST_GROUPS, HOT_GROUP_ROWS
+from rollbook.session import shuffle_width
+
 
 def splittable_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -23,3 +27,29 @@ def splittable_join(
         .join(lookup.withColumn("key_hash", key_hash), [*keys, "key_hash"], how)
         .drop("key_hash")
     )
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, hot_group_rows: int = HOT_GROUP_ROWS
+) -> DataFrame:
+    """A left join in which the rows of the busiest keys scatter, in proportion to their number.
+
+    The keys are counted in a pass of their own. At most ``BUSIEST_GROUPS`` of them are broadcast,
+    and only their rows of the lookup are repeated for each salt.
+    """
+    n_salts = f"least(n DIV {hot_group_rows} + 1, {shuffle_width(rows.sparkSession)}) AS n_salts"
+    busiest = F.broadcast(
+        tally(rows, f"{key} AS busy_key")
+        .where(f"n > {hot_group_rows}")
+        .orderBy(F.desc("n"), "busy_key")
+        .limit(BUSIEST_GROUPS)
+        .selectExpr("busy_key", n_salts)
+    )
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(busiest, F.expr(f"{key} <=> busy_key"), "left")
+        return marked.fillna({"n_salts": 1}).selectExpr(*side.columns, f"{salt} AS salt")
+
+    scattered = salted(rows, f"pmod(hash({', '.join(rows.columns)}), n_salts)")
+    repeated = salted(lookup, "explode(sequence(0, n_salts - 1))")
+    return scattered.join(repeated, [key, "salt"], "left").drop("salt")

@@ -47,7 +47,11 @@ def with_qualification(rows: DataFrame, staff: DataFrame) -> DataFrame:
     return splittable_join(rows, qualified, ["staff_id"], "left").fillna({"is_qualified": False})
 
 
-def with_district(rows: DataFrame, schools: DataFrame) -> DataFrame:
-    """Add the school's ``district``: the first by name if it has several. Adds no rows."""
-    districts = schools.groupBy("school_id").agg(F.min("district").alias("district"))
-    return splittable_join(rows, districts, ["school_id"], "left")
+def school_districts(schools: DataFrame) -> DataFrame:
+    """Each school once, with its ``district``: the first by name if it has several."""
+    return schools.groupBy("school_id").agg(F.min("district").alias("district"))
+
+
+def with_district(counts: DataFrame, schools: DataFrame) -> DataFrame:
+    """Add the ``district`` to counts by school. Adds no rows."""
+    return splittable_join(counts, school_districts(schools), ["school_id"], "left")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.plans.indicators import ages, reach, totals
+from rollbook.plans.indicators import ages, rates, reach, suppression, totals
 from rollbook.sources.sinks import publish
 from rollbook.sources.tables import Source, read_table, read_tables
-from rollbook.sources.workspace import output_folder
+from rollbook.sources.workspace import output_folder, stage
 
 
 def enrolment_totals(spark: SparkSession, source: Source) -> DataFrame:
@@ -25,6 +25,23 @@ def district_indicators(spark: SparkSession, source: Source) -> DataFrame:
     return totals.by_district(*read_tables(spark, source, "enrolment", "schools"))
 
 
+def net_enrolment_rates(spark: SparkSession, source: Source) -> DataFrame:
+    """Students of official age, and all students, over the population of that age by district."""
+    return rates.enrolment_rates(*read_tables(spark, source, "enrolment", "schools", "population"))
+
+
+def small_count_suppression(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Publish every school's table by class and sex, with small counts hidden beyond recovery.
+
+    ``public_tables`` holds only what may be shown. The result also has the true counts and marks.
+    """
+    tables = stage(suppression.protected_tables(read_table(spark, source, "enrolment")), "marks")
+    publish(tables.drop("n", "mark"), f"{output_folder(spark, target, 'indicators')}/public_tables")
+    return tables
+
+
 def unknown_age_proration(spark: SparkSession, source: Source) -> DataFrame:
     """Spread students of unknown age over their class's ages, so that age tables add up."""
     return ages.prorate_unknown_ages(read_table(spark, source, "enrolment"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.operators.years import in_years
 from rollbook.plans.defaults import REPORTING_YEAR
 from rollbook.plans.questionnaire import ledger
-from rollbook.plans.returns import agewise
+from rollbook.plans.returns import agewise, imputation
 from rollbook.session import run_together
 from rollbook.sources.sinks import publish
 from rollbook.sources.tables import Source, read_table, read_tables
@@ -18,7 +18,7 @@ def agewise_enrolment(
     spark: SparkSession, source: Source, year: int = REPORTING_YEAR, status: str | None = None
 ) -> DataFrame:
     """Males and females of the register by class and age, in the form of a school's return."""
-    return agewise.from_register(read_table(spark, source, "enrolment"), year, status)
+    return agewise.from_register(read_table(spark, source, "enrolment", year), year, status)
 
 
 def returns_to_long(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -64,6 +64,11 @@ def returns_vs_register(spark: SparkSession, source: Source) -> DataFrame:
     return agewise.compare_with_register(*tables)
 
 
+def nonresponse_imputation(spark: SparkSession, source: Source) -> DataFrame:
+    """Complete the census for schools that entered few or no students, marking each source."""
+    return imputation.complete_census(*read_tables(spark, source, "enrolment", "agewise_returns"))
+
+
 def _quarantine(returns: DataFrame, folder: str, years: list[int] | None = None) -> DataFrame:
     unreadable = agewise.with_unreadable_age(returns)
     return publish(unreadable, f"{folder}/returns_quarantine", years=years, rebalance=True)

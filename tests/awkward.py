@@ -190,4 +190,14 @@ def awkward_tables(seed: int = 0) -> dict[str, pa.Table]:
             [(25 - number, *map(choose, rule)) for number in range(30)]
             + [(LONG_MAX, "open", None, None, "All"), (99, "reversed", 6, 1, "Nobody")],
         ),
+        "population": draw(
+            "population",
+            600,
+            area_id=range(600),
+            school_year=YEARS[1:],
+            age=list(range(25)),
+            gender=GENDERS[1:],
+            district=[None, "B", "a", "B ", "Nowhere"],
+            residents=[None, 0, -3, 1, 40],
+        ),
     }

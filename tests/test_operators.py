@@ -12,6 +12,7 @@ from rollbook.operators import groups
 from rollbook.operators.cells import CELL_KEY, replay_edits
 from rollbook.operators.components import connected_components
 from rollbook.operators.counting import join_tallies, tally
+from rollbook.operators.joins import salted_join
 from rollbook.operators.years import in_years, years_in
 from rollbook.sources.tables import read_tables
 from tests.support import assert_rows, rows_of, settings, table
@@ -115,3 +116,13 @@ def test_components_of_chains_stars_and_random_graphs(spark, edges_in_memory):
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_in_memory}):
         graphs = spark.createDataFrame(edges, "graph INT, a LONG, b LONG")
         assert rows_of(connected_components(graphs, edges_in_memory)) == lowest_reachable(edges)
+
+
+def test_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark):
+    rows = spark.range(8000).selectExpr("id", "IF(id % 2 = 0, 1, nullif(id % 999, 5)) AS key")
+    lookup = spark.range(900).selectExpr("id AS key", "-id AS value")
+
+    with settings(spark, {**NO_COALESCING, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = salted_join(rows, lookup, "key", hot_group_rows=100)
+        assert rows_of(joined) == rows_of(rows.join(lookup, "key", "left"))
+        assert largest_partition_share(joined) < 0.3
