@@ -7,19 +7,20 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.functions.ages import has_census_day
-from rollbook.operators.pairing import with_district
 from rollbook.operators.years import in_years, years_in
 from rollbook.plans.defaults import REPORTING_YEAR
 from rollbook.plans.questionnaire import comparisons, layout, ledger, reports, schools, template
-from rollbook.plans.workbooks.grids import deliver_grids
+from rollbook.plans.register import extracts, records
+from rollbook.plans.workbooks.grids import deliver_national_grids
 from rollbook.session import run_together
 from rollbook.sources.files import Folder
-from rollbook.sources.schemas import PUBLISHED_CELL, SchemaMismatch
+from rollbook.sources.schemas import PUBLISHED_CELL, STUDENT_RECORD, SchemaMismatch
 from rollbook.sources.sinks import BY_YEAR_AND_SHEET, publish, read_published
 from rollbook.sources.tables import Source, read_table, read_tables
-from rollbook.sources.workspace import checkpoint, output_folder
+from rollbook.sources.workspace import checkpoint, output_folder, stage
 
 log = logging.getLogger(__name__)
 
@@ -37,11 +38,49 @@ def questionnaire_export(
     the headings that the template lacks. With ``require_headers`` such a heading stops the job
     before it writes. A rerun replaces that year only.
     """
-    lines = ledger.corrected_ledger(_read_census(spark, source), year)
+    lines = ledger.corrected_ledger(_read_census(spark, source, year), year)
     folder = output_folder(spark, target, "questionnaire")
     return _publish_ledger(lines, folder, [year], require_headers)
 
 
+def census_release(
+    spark: SparkSession, source: Source, year: int = REPORTING_YEAR, target: str | None = None
+) -> DataFrame:
+    """The whole year-end job: merge extracts and corrections, count each student once, deliver.
+
+    Under ``release`` it writes the year's final ``register``, the sheets as CSV ``grids``, and the
+    ``cells``, ``rejects`` and ``unplaced`` of an export. Records without a student go to
+    ``unidentified``. Extract lines that cannot be read, and so have no year, go to
+    ``extract_quarantine`` under the year of the release. A rerun replaces that year only. Returns
+    the cells as the delivered grids hold them.
+    """
+    names = ("enrolment_extract", "enrolment_changes", *ledger.Census._fields)
+    extract, changes, enrolment, *others = read_tables(spark, source, *names, year=year)
+    folder = f"{output_folder(spark, target, 'questionnaire')}/release"
+
+    def write(rows: DataFrame, name: str, is_thin: bool = False) -> DataFrame:
+        return publish(rows, f"{folder}/{name}", years=[year], rebalance=is_thin)
+
+    lines = extracts.parse_lines(extract).withColumn(
+        "raw_line", F.expr("IF(verdict = 'ok', NULL, raw_line)")
+    )
+    lines = stage(lines.where(f"verdict != 'ok' OR school_year = {year}"), "extract_lines")
+    unreadable = lines.where("verdict != 'ok'").drop(*STUDENT_RECORD.names)
+    entered = in_years(enrolment, year).unionByName(
+        lines.where("verdict = 'ok'").select(*STUDENT_RECORD.names), allowMissingColumns=True
+    )
+    register, _, _ = run_together(
+        spark,
+        lambda: write(records.final_register(entered, in_years(changes, year)), "register"),
+        lambda: write(records.unidentified(entered), "unidentified", is_thin=True),
+        lambda: write(
+            unreadable.withColumn("school_year", F.lit(year)), "extract_quarantine", is_thin=True
+        ),
+    )
+    counted = ledger.corrected_ledger(ledger.Census(register, *others), year)
+    return deliver_national_grids(_publish_ledger(counted, folder, [year]), f"{folder}/grids", year)
+
+
 def questionnaire_export_literal(
     spark: SparkSession, source: Source, year: int = REPORTING_YEAR, target: str | None = None
 ) -> DataFrame:
@@ -82,7 +121,7 @@ def questionnaire_rejects(
     spark: SparkSession, source: Source, year: int = REPORTING_YEAR, target: str | None = None
 ) -> DataFrame:
     """Write and return how many records each sheet skips, by reason."""
-    tables = read_tables(spark, source, "enrolment", "assignments", "staff", "schools")
+    tables = read_tables(spark, source, "enrolment", "assignments", "staff", "schools", year=year)
     skipped = ledger.rejects(ledger.corrected_ledger(ledger.Census(*tables), year))
     path = f"{output_folder(spark, target, 'questionnaire')}/rejects"
     return in_years(publish(skipped, path, years=[year]), year)
@@ -92,39 +131,32 @@ def questionnaire_reconciliation(
     spark: SparkSession, source: Source, year: int = REPORTING_YEAR
 ) -> DataFrame:
     """Show cell by cell how the corrected figures differ from literal counting."""
-    census = _read_census(spark, source)
-    return comparisons.reconcile(
-        ledger.corrected_ledger(census, year), ledger.literal_ledger(census, year)
-    )
+    return comparisons.reconcile(*ledger.both_ledgers(_read_census(spark, source), year))
 
 
 def questionnaire_year_changes(
     spark: SparkSession, source: Source, year: int = REPORTING_YEAR
 ) -> DataFrame:
     """Compare every cell with the year before, and flag the changes that need an explanation."""
-    both_years = ledger.corrected_ledger(_read_census(spark, source), [year - 1, year])
+    both_years = ledger.corrected_ledger(_read_census(spark, source, year), [year - 1, year])
     return comparisons.year_on_year(both_years, year)
 
 
 def questionnaire_grid_export(
     spark: SparkSession, source: Source, year: int = REPORTING_YEAR, target: str | None = None
 ) -> DataFrame:
-    """Deliver one year's sheets as CSV grids that open in a spreadsheet, and read them back."""
-    cells = ledger.cells(ledger.corrected_ledger(_read_census(spark, source), year))
+    """Deliver one year's sheets as CSV grids for a spreadsheet, and read their cells back."""
+    cells = ledger.cells(ledger.corrected_ledger(_read_census(spark, source, year), year))
     path = f"{output_folder(spark, target, 'questionnaire')}/questionnaire_grids"
-    return in_years(deliver_grids(cells, path, [year]), year)
+    return deliver_national_grids(checkpoint(cells), path, year)
 
 
 def district_questionnaires(
     spark: SparkSession, source: Source, year: int = REPORTING_YEAR, target: str | None = None
 ) -> DataFrame:
     """Write all eight sheets for every district. They add up to the national questionnaire."""
-    census = _read_census(spark, source)
-    census = census._replace(
-        enrolment=with_district(census.enrolment, census.schools),
-        assignments=with_district(census.assignments, census.schools),
-    )
-    cells = ledger.cells(ledger.corrected_ledger(census, year, ["district"]), ["district"])
+    census = _read_census(spark, source, year)
+    cells = ledger.cells(ledger.district_ledger(census, year), ["district"])
     path = f"{output_folder(spark, target, 'questionnaire')}/district_cells"
     return in_years(publish(cells, path, years=[year]), year)
 
@@ -144,13 +176,13 @@ def students_by_sector(
     spark: SparkSession, source: Source, year: int = REPORTING_YEAR
 ) -> DataFrame:
     """Sheet A2: students by level, sector and sex. Logs how many records were skipped, and why."""
-    tables = read_tables(spark, source, "enrolment", "headers")
+    tables = read_tables(spark, source, "enrolment", "headers", year=year)
     return _counts_after_logging_skips(reports.students_by_sector(*tables, year))
 
 
 def students_by_age(spark: SparkSession, source: Source, year: int = REPORTING_YEAR) -> DataFrame:
     """Sheet A3: students by level, age band and sex. Logs how many were skipped, and why."""
-    tables = read_tables(spark, source, "enrolment", "headers")
+    tables = read_tables(spark, source, "enrolment", "headers", year=year)
     return _counts_after_logging_skips(reports.students_by_age(*tables, year))
 
 
@@ -158,7 +190,7 @@ def primary_by_grade_age(
     spark: SparkSession, source: Source, year: int = REPORTING_YEAR
 ) -> DataFrame:
     """Sheet A5: primary students by grade, age band and sex."""
-    tables = read_tables(spark, source, "enrolment", "headers")
+    tables = read_tables(spark, source, "enrolment", "headers", year=year)
     return reports.primary_by_grade_age(*tables, year).counts()
 
 
@@ -166,7 +198,7 @@ def lower_secondary_by_grade_age(
     spark: SparkSession, source: Source, year: int = REPORTING_YEAR
 ) -> DataFrame:
     """Sheet A6: lower secondary students by grade, age band and sex."""
-    tables = read_tables(spark, source, "enrolment", "headers")
+    tables = read_tables(spark, source, "enrolment", "headers", year=year)
     return reports.lower_secondary_by_grade_age(*tables, year).counts()
 
 
@@ -174,14 +206,14 @@ def repeaters_by_grade(
     spark: SparkSession, source: Source, year: int = REPORTING_YEAR
 ) -> DataFrame:
     """Sheet A7: repeaters by broad level, class and sex."""
-    return reports.repeaters_by_grade(read_table(spark, source, "enrolment"), year).counts()
+    return reports.repeaters_by_grade(read_table(spark, source, "enrolment", year), year).counts()
 
 
 def new_entrants_by_age(
     spark: SparkSession, source: Source, year: int = REPORTING_YEAR
 ) -> DataFrame:
     """Sheet A8: new entrants to primary and lower secondary education by age band and sex."""
-    return reports.new_entrants_by_age(read_table(spark, source, "enrolment"), year).counts()
+    return reports.new_entrants_by_age(read_table(spark, source, "enrolment", year), year).counts()
 
 
 def teachers_by_sector(
@@ -232,8 +264,8 @@ def new_entrants_by_age_literal(
     return reports.new_entrants_by_age_literal(enrolment, year).counts()
 
 
-def _read_census(spark: SparkSession, source: Source) -> ledger.Census:
-    return ledger.Census(*read_tables(spark, source, *ledger.Census._fields))
+def _read_census(spark: SparkSession, source: Source, year: int | None = None) -> ledger.Census:
+    return ledger.Census(*read_tables(spark, source, *ledger.Census._fields, year=year))
 
 
 def _publish_ledger(

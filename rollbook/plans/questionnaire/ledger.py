@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import Sql, quoted
 from rollbook.operators.counting import roll_up
+from rollbook.operators.pairing import with_district
 from rollbook.operators.years import Years, in_years
 from rollbook.plans.questionnaire import layout, literal, records
 from rollbook.plans.questionnaire.layout import Sheet
 from rollbook.plans.questionnaire.template import find_columns
+from rollbook.session import run_together
+from rollbook.sources.workspace import checkpoint
 
 CELL = ("school_year", "sheet", "cell_row", "cell_col")
 _LINE = (*CELL, "reason", "heading")
@@ -36,32 +39,60 @@ class Census(NamedTuple):
     headers: DataFrame | None = None
 
 
-def corrected_ledger(census: Census, years: Years, by: Sequence[str] = ()) -> DataFrame:
-    """All eight sheets for any number of years, from a single scan of each table.
+class Tallies(NamedTuple):
+    """The counts of students and of teaching assignments that all eight sheets start from."""
 
-    Columns in ``by``, which enrolment and assignments must both have, give a questionnaire for
-    each of their values.
+    students: DataFrame
+    teachers: DataFrame
+
+
+def corrected_ledger(census: Census, years: Years) -> DataFrame:
+    """All eight sheets for any number of years, from a single scan of each table."""
+    return add_up(_corrected_entries(_tallies(census, years)), census.headers)
+
+
+def district_ledger(census: Census, years: Years) -> DataFrame:
+    """The same for every ``district``.
+
+    Records are counted by school before their district is looked up, so the largest school brings
+    no more rows to that join than it has combinations of codes.
     """
-    students = records.students(in_years(census.enrolment, years), *layout.STUDENT_SHEETS, by=by)
-    entries = [
-        enter(students, layout.STUDENT_SHEETS, by),
-        _teacher_entries(census, years, layout.TEACHERS_BY_SECTOR, by),
-    ]
-    return add_up(entries, census.headers, by)
+
+    def by_district(counts: DataFrame) -> DataFrame:
+        by_school = counts.drop("school_id").withColumnRenamed("counted_at", "school_id")
+        codes = [name for name in by_school.columns if name not in ("school_id", "n")]
+        return roll_up(with_district(by_school, census.schools), "district", *codes)
+
+    located = census._replace(
+        enrolment=census.enrolment.withColumn("counted_at", F.col("school_id")),
+        assignments=census.assignments.withColumn("counted_at", F.col("school_id")),
+    )
+    tallies = Tallies(*map(by_district, _tallies(located, years, ["counted_at"])))
+    return add_up(_corrected_entries(tallies, ["district"]), census.headers, ["district"])
 
 
 def literal_ledger(census: Census, year: int) -> DataFrame:
     """All eight sheets under literal counting."""
-    enrolment = census.enrolment
-    graded = records.students(in_years(enrolment, year), *layout.GRADE_SHEETS)
-    self_joined = _by_own_rows(layout.STUDENTS_BY_AGE, literal.REPEATERS, literal.NEW_ENTRANTS)
-    entries = [
-        enter(literal.students_by_sector(enrolment, year), [layout.STUDENTS_BY_SECTOR]),
-        enter(literal.all_self_joins(enrolment, year), self_joined),
-        enter(graded, layout.GRADE_SHEETS),
-        _teacher_entries(census, year, literal.TEACHERS_BY_SECTOR),
-    ]
-    return add_up(entries, census.headers)
+    students, teachers = _tallies(census, year)
+    tallies = Tallies(checkpoint(students), teachers)
+    return add_up(_literal_entries(tallies, census.enrolment, year), census.headers)
+
+
+def both_ledgers(census: Census, year: int) -> tuple[DataFrame, DataFrame]:
+    """The corrected and the literal ledger, from one count of the year's students and teachers."""
+    students, teachers = _tallies(census, year)
+    codes = [name for name in teachers.columns if name not in ("school_id", "n")]
+    tallies = Tallies(
+        *run_together(
+            students.sparkSession,
+            lambda: checkpoint(students),
+            lambda: checkpoint(roll_up(teachers, *codes)),
+        )
+    )
+    return (
+        add_up(_corrected_entries(tallies), census.headers),
+        add_up(_literal_entries(tallies, census.enrolment, year), census.headers),
+    )
 
 
 def enter(counts: DataFrame, sheets: Sequence[Sheet], by: Sequence[str] = ()) -> DataFrame:
@@ -119,12 +150,31 @@ def _entry(sheet: Sheet) -> Sql:
     )"""
 
 
-def _teacher_entries(
-    census: Census, years: Years, sector_sheet: Sheet, by: Sequence[str] = ()
-) -> DataFrame:
-    assignments = in_years(census.assignments, years)
-    counts = records.teachers_of_both_sheets(assignments, census.staff, census.schools, by)
-    return enter(counts, _by_own_rows(sector_sheet, layout.QUALIFIED_TEACHERS), by)
+def _tallies(census: Census, years: Years, by: Sequence[str] = ()) -> Tallies:
+    enrolment, assignments = in_years(census.enrolment, years), in_years(census.assignments, years)
+    return Tallies(
+        records.students(enrolment, *layout.STUDENT_SHEETS, by=by),
+        records.teachers_of_both_sheets(assignments, census.staff, census.schools, by),
+    )
+
+
+def _corrected_entries(tallies: Tallies, by: Sequence[str] = ()) -> list[DataFrame]:
+    teacher_sheets = _by_own_rows(layout.TEACHERS_BY_SECTOR, layout.QUALIFIED_TEACHERS)
+    return [
+        enter(tallies.students, layout.STUDENT_SHEETS, by),
+        enter(tallies.teachers, teacher_sheets, by),
+    ]
+
+
+def _literal_entries(tallies: Tallies, enrolment: DataFrame, year: int) -> list[DataFrame]:
+    self_joined = _by_own_rows(layout.STUDENTS_BY_AGE, literal.REPEATERS, literal.NEW_ENTRANTS)
+    teacher_sheets = _by_own_rows(literal.TEACHERS_BY_SECTOR, layout.QUALIFIED_TEACHERS)
+    return [
+        enter(literal.per_class_name(tallies.students, enrolment), [layout.STUDENTS_BY_SECTOR]),
+        enter(literal.all_self_joins(enrolment, year), self_joined),
+        enter(tallies.students, layout.GRADE_SHEETS),
+        enter(tallies.teachers, teacher_sheets),
+    ]
 
 
 def _by_own_rows(*sheets: Sheet) -> list[Sheet]:

@@ -55,9 +55,14 @@ def levels_by_student(enrolment: DataFrame, scheme: LevelScheme) -> DataFrame:
 
 def students_by_sector(enrolment: DataFrame, year: int) -> DataFrame:
     """Each record of the year, once for every name that its class has had in any year."""
-    names = tally(enrolment.select("class_code", "class_name").distinct(), "class_code")
     once = records.students(in_years(enrolment, year), layout.STUDENTS_BY_SECTOR)
-    return join_tallies(once, names, "class_code")
+    return per_class_name(once, enrolment)
+
+
+def per_class_name(counts: DataFrame, enrolment: DataFrame) -> DataFrame:
+    """A tally, multiplied by the number of names that each class has in the register."""
+    names = tally(enrolment.select("class_code", "class_name").distinct(), "class_code")
+    return join_tallies(counts, names, "class_code")
 
 
 def students_by_age(enrolment: DataFrame, year: int) -> DataFrame:

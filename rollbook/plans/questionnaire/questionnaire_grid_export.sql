@@ -1,2 +1 @@
-WITH stored_cells AS (SELECT NULL AS school_id, * FROM ${questionnaire_export})
-SELECT * EXCLUDE (school_id) FROM ${sheet_grid_export}
+FROM ${questionnaire_export}

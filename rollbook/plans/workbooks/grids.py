@@ -7,32 +7,52 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.years import in_years
 from rollbook.sources.sinks import BY_YEAR_AND_SHEET, publish
 
 # The template's columns that hold figures.
 FIGURE_COLUMNS = (17, 20, 23, 26, 29, 32, 44, 47, 68)
 
 
-def to_grid(cells: DataFrame, columns: Sequence[int] = FIGURE_COLUMNS) -> DataFrame:
+def to_grid(
+    cells: DataFrame, columns: Sequence[int] = FIGURE_COLUMNS, sum_others: bool = True
+) -> DataFrame:
     """One row per sheet row, with ``col_N`` for each given column and the rest in ``other_cols``.
 
     Works on any cell table: every column but ``cell_col`` and ``cell_value`` identifies the row.
     """
-    listed = ", ".join(map(str, columns))
-    return cells.groupBy(*_row_key(cells)).agg(
-        *(F.expr(f"sum(IF(cell_col = {col}, cell_value, NULL)) AS col_{col}") for col in columns),
-        F.expr(f"sum(IF(cell_col IN ({listed}), NULL, cell_value)) AS other_cols"),
-    )
+    values = [f"sum(IF(cell_col = {col}, cell_value, NULL)) AS `col_{col}`" for col in columns]
+    if sum_others:
+        listed = ", ".join(map(str, columns))
+        values.append(f"sum(IF(cell_col IN ({listed}), NULL, cell_value)) AS other_cols")
+    return cells.groupBy(*_row_key(cells)).agg(*map(F.expr, values))
 
 
-def deliver_grids(cells: DataFrame, path: str, years: Sequence[int] | None = None) -> DataFrame:
+def deliver_grids(cells: DataFrame, path: str) -> DataFrame:
     """Write the grids as sorted CSV files, a folder per year and sheet, and read them back."""
     order = dict.fromkeys([*BY_YEAR_AND_SHEET, *_row_key(cells)])
     # Ranges give each task a few folders to write, and split a large sheet over several tasks.
     # They serve the grouping too, and no row has more cells than a sheet has columns.
     grid = to_grid(cells.repartitionByRange(*order)).sortWithinPartitions(*order)
     # A folder name cannot hold empty text, so a sheet without a name would come back null.
-    return publish(grid, path, BY_YEAR_AND_SHEET, years, "csv").fillna({"sheet": ""})
+    return publish(grid, path, BY_YEAR_AND_SHEET, file_format="csv").fillna({"sheet": ""})
+
+
+def deliver_national_grids(cells: DataFrame, path: str, year: int) -> DataFrame:
+    """Write a year's questionnaire as one CSV file a sheet, and return the cells that these hold.
+
+    Every figure keeps a cell of its own. The grids have the usual columns and any other in use,
+    which the template and the class codes bound. ``cells`` is read twice, so it should be stored.
+    """
+    in_use = (col for (col,) in cells.select("cell_col").distinct().collect())
+    columns = sorted({*FIGURE_COLUMNS, *in_use})
+    grid = to_grid(cells.repartition(*BY_YEAR_AND_SHEET), columns, sum_others=False)
+    grid = grid.sortWithinPartitions(*BY_YEAR_AND_SHEET, "cell_row")
+    delivered = in_years(publish(grid, path, BY_YEAR_AND_SHEET, [year], "csv"), year)
+    figures = ", ".join(f"{col}, `col_{col}`" for col in columns)
+    return delivered.selectExpr(
+        *_row_key(cells), f"stack({len(columns)}, {figures}) AS (cell_col, cell_value)"
+    ).where("cell_value IS NOT NULL")
 
 
 def _row_key(cells: DataFrame) -> list[str]:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from rollbook.plans.exploration import jobs as exploration
@@ -11,12 +14,21 @@ from rollbook.plans.questionnaire import jobs, ledger, reports, template
 from rollbook.plans.returns import agewise
 from rollbook.sources.schemas import SchemaMismatch
 from rollbook.sources.tables import read_tables
-from tests.support import assert_rows, files_in, rows_of, sample_tables, table, write_source
+from tests.support import (
+    arrow_table,
+    assert_rows,
+    files_in,
+    rows_of,
+    sample_tables,
+    table,
+    write_source,
+)
 from tests.tiny_system import (
     CELL_COLUMNS,
     CORRECTED,
     LITERAL,
     REJECTS,
+    STUDENT_COLUMNS,
     STUDENTS,
     cells_of,
     tiny_tables,
@@ -89,6 +101,83 @@ def test_backfill_keeps_complete_years_and_redoes_the_stopped_one(
     assert_rows(spark.read.parquet(f"{tmp_path}/rejects"), "sheet reason n", REJECTS)
 
 
+@pytest.mark.parametrize("shift", [0, 1, -30])
+def test_grids_hold_every_figure_in_a_cell_of_its_own(spark, tmp_path, shift):
+    between_classes = [(20, 2014, code, "Mixed", "F", None, 2, "R") for code in (1.5, 7.5, 7.5)]
+    tables = tiny_tables(STUDENTS + between_classes)
+    moved = pc.add(tables["headers"]["cell_col"], pa.scalar(shift, pa.int32()))
+    tables["headers"] = tables["headers"].set_column(2, "cell_col", moved)
+    source = write_source(tmp_path / "source", tables)
+
+    cells = jobs.questionnaire_grid_export(spark, source, 2014, str(tmp_path))
+
+    their_cells = {"A7": [(18, 18, 1), (18, 45, 2)], "A2": [(22, 20, 1), (22, 23, 2)]}
+    expected = [
+        (sheet, row, col if sheet in ("A7", "A8") else col + shift, value)
+        for sheet, row, col, value in cells_of(CORRECTED) + cells_of(their_cells)
+    ]
+    assert_rows(cells, CELL_COLUMNS, expected)
+    in_files = [
+        (file.parent.name[6:], int(line["cell_row"]), int(heading[4:]), int(value))
+        for file in tmp_path.glob("questionnaire_grids/school_year=2014/*/*.csv")
+        for line in csv.DictReader(file.read_text().splitlines())
+        for heading, value in line.items()
+        if value and heading != "cell_row"
+    ]
+    assert sorted(in_files) == sorted(expected)
+
+
+def test_districts_get_their_own_cells_and_add_up_to_the_nation(spark, tmp_path):
+    tables = tiny_tables()
+    at_school = pa.array([1] * 6 + [2] * 3 + [None] * 3, pa.int64())
+    tables["enrolment"] = tables["enrolment"].set_column(8, "school_id", at_school)
+    listed = [(1, 1, "North"), (2, 2, "South")]
+    tables["schools"] = arrow_table("schools", "school_id school_type district", listed)
+
+    cells = jobs.district_questionnaires(spark, write_source(tmp_path, tables), 2014)
+
+    assert_rows(
+        cells.where("sheet IN ('A7', 'A12')"),
+        f"district {CELL_COLUMNS}",
+        [("North", "A7", 17, 17, 1), ("South", "A7", 18, 47, 1), (None, "A7", 17, 68, 1)]
+        + [("North", "A12", 17, 20, 2), ("North", "A12", 18, 23, 1), ("North", "A12", 18, 29, 1)]
+        + [("South", "A12", 18, 26, 1), ("South", "A12", 18, 29, 1)],
+    )
+    national = cells.groupBy("sheet", "cell_row", "cell_col").sum("cell_value")
+    assert_rows(national, "*", cells_of(CORRECTED))
+
+
+def test_release_merges_corrects_and_counts_each_student_once(spark, tmp_path):
+    wrong_class = (3, 2014, 9, "Form 3", *STUDENTS[3][4:])
+    left, nameless = (30, *STUDENTS[1][1:]), (None, *STUDENTS[1][1:])
+    tables = tiny_tables([*STUDENTS[1:3], wrong_class, *STUDENTS[4:] * 2, left, nameless])
+    lines = [(1, "a.txt", "1|2014|0.1|K1|M|2013-01-01|1|N"), (2, "a.txt", "1|2014|cut")]
+    tables["enrolment_extract"] = arrow_table(
+        "enrolment_extract", "line_id file_name raw_line", lines
+    )
+    tables["enrolment_changes"] = arrow_table(
+        "enrolment_changes",
+        f"change_id is_delete {STUDENT_COLUMNS}",
+        [(1, False, *STUDENTS[3]), (2, True, *left)],
+        changed_at="2014-05-01",
+    )
+    source, release = write_source(tmp_path / "source", tables), tmp_path / "release"
+    jobs.census_release(spark, source, 2013, str(tmp_path))
+    other_year = files_in(release)
+
+    cells = jobs.census_release(spark, source, 2014, str(tmp_path))
+
+    def written(name):
+        return spark.read.parquet(f"{release}/{name}/school_year=2014")
+
+    assert_rows(cells, CELL_COLUMNS, cells_of(CORRECTED))
+    assert_rows(written("register"), "student_id", zip(range(1, 12)))
+    assert_rows(written("rejects"), "sheet reason n", REJECTS)
+    assert_rows(written("unidentified"), "student_id", [(None,)])
+    assert_rows(written("extract_quarantine"), "raw_line verdict", [("1|2014|cut", "field_count")])
+    assert other_year < files_in(release)
+
+
 def test_export_fails_before_writing_if_a_source_does_not_fit(spark, tmp_path):
     tables = tiny_tables()
     tables["staff"] = tables["staff"].drop_columns("teaching_qual")
