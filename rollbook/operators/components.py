@@ -16,18 +16,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.groups import with_group_totals
+from rollbook.operators.groups import HOT_GROUP_ROWS, with_group_totals
 from rollbook.sources.workspace import stage
 
 EDGES_IN_MEMORY = 2_000_000
 
 
-def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
+def connected_components(
+    edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY, hub_edges: int = HOT_GROUP_ROWS
+) -> DataFrame:
     """Label nodes with the lowest node of their component.
 
     ``edges`` has the non-null whole numbers ``graph``, ``a`` and ``b``; different graphs never
     connect. The result has ``graph``, ``node`` and ``component`` for every node but the lowest of
-    each component. A task works on about ``edges_in_memory`` edges at a time.
+    each component. A task works on about ``edges_in_memory`` edges at a time, and the edges of a
+    node with more than ``hub_edges`` scatter over all tasks.
     """
     edges = edges.where("a != b").selectExpr(
         "CAST(graph AS BIGINT) AS graph",
@@ -38,7 +41,7 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
         edges = stage(_collapse_within_tasks(edges, edges_in_memory), "components")
         if _are_stars(edges):
             return edges.withColumnRenamed("lower", "component")
-        edges = _small_star(_large_star(edges))
+        edges = _small_star(_large_star(edges, hub_edges), hub_edges)
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -52,21 +55,21 @@ def _are_stars(edges: DataFrame) -> bool:
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hub_edges: int) -> DataFrame:
     """Point the higher neighbours of each node at the lowest node that it knows."""
     both_ways = edges.selectExpr("graph", "stack(2, node, lower, lower, node) AS (node, neighbour)")
     return (
-        with_group_totals(both_ways, ["graph", "node"], {"lowest": "min(neighbour)"})
+        with_group_totals(both_ways, ["graph", "node"], {"lowest": "min(neighbour)"}, hub_edges)
         .where("neighbour > node")
         .selectExpr("graph", "neighbour AS node", "least(lowest, node) AS lower")
         .distinct()
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hub_edges: int) -> DataFrame:
     """Point each node and its lower neighbours at the lowest of them."""
     return (
-        with_group_totals(edges, ["graph", "node"], {"lowest": "min(lower)"})
+        with_group_totals(edges, ["graph", "node"], {"lowest": "min(lower)"}, hub_edges)
         .selectExpr("graph", "IF(lower = lowest, node, lower) AS node", "lowest AS lower")
         .distinct()
     )
