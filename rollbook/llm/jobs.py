@@ -1,8 +1,4 @@
-"""The operators applied to whole tables, with results that are compact enough to compare.
-
-A source is a folder that holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages``
-(page_id, url, html) and ``benchmark`` (item_id, text), each as ``NAME.parquet``.
-"""
+"""The operators applied to whole tables, with results that are compact enough to compare."""
 
 from __future__ import annotations
 
@@ -22,6 +18,7 @@ from rollbook.llm.fertility import with_quality
 from rollbook.llm.identifiers import IDENTIFIER_KINDS
 from rollbook.llm.near_duplicates import near_duplicate_classes
 from rollbook.llm.sanitisation import with_sanitised_text
+from rollbook.llm.tables import read_corpus_table
 from rollbook.llm.url_filters import ALLOW, BLOCK, with_url_verdicts
 from rollbook.llm.vocabularies import BYTE_LEVEL_RANKS, tokenizer_file
 
@@ -34,11 +31,6 @@ URL_RULES = (
 )
 
 
-def read_corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One table of a source folder."""
-    return spark.read.parquet(f"{source}/{name}.parquet")
-
-
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """The article of every page, without menus, adverts, comments and markup."""
     pages = with_main_text(read_corpus_table(spark, source, "pages"))
