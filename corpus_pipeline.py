@@ -7,6 +7,8 @@ long texts, repeated rows and empty tables as its operator says, and passes extr
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,10 @@ from rollbook.llm.bpe import with_token_ids
 from rollbook.llm.credentials import redact_secrets
 from rollbook.llm.decontamination import remove_contaminated
 from rollbook.llm.fertility import keep_good_texts
-from rollbook.llm.jobs import read_corpus_table
 from rollbook.llm.near_duplicates import drop_near_duplicates
+from rollbook.llm.tables import read_corpus_table
 from rollbook.llm.vocabularies import BYTE_LEVEL_RANKS, tokenizer_file
+from rollbook.session import build_session
 from rollbook.sources.workspace import stage
 
 
@@ -60,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder that holds the documents and the benchmark")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.source).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
