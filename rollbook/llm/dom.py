@@ -225,15 +225,21 @@ def _add_up(nodes: list[Node]) -> None:
 
 
 def _settle_furniture(nodes: list[Node]) -> None:
-    """Hand the mark down to descendants, unless its element turns out to wrap the article."""
-    page_chars = nodes[0].chars
+    """Hand the mark down to descendants, unless its element turns out to wrap the article.
+
+    It does if it holds ``<main>``, or most of the page together with the headline. So does a form
+    or box with most of a page that has no unmarked text and no ``<article>`` elsewhere.
+    """
+    marked = {nodes[0]: False}
+    for node in nodes[1:]:
+        marked[node] = node.is_furniture or marked[node.parent]
+    has_no_article = all(marked[node] for node in nodes if node.text or node.is_landmark)
     for node in nodes[1:]:
         if node.parent.is_furniture:
             node.is_furniture = True
-        elif node.is_furniture:
-            wraps_article = (
-                node.has_main
-                or (node.has_headline and node.tag != "header" and node.chars > page_chars / 2)
-                or (node.tag == "form" and node.chars == page_chars and node.link_chars > 0)
-            )
-            node.is_furniture = not wraps_article
+        elif node.has_main:
+            node.is_furniture = False
+        elif node.is_furniture and node.tag != "header" and node.chars > nodes[0].chars / 2:
+            is_last_hope = has_no_article and node.tag in ("div", "form") and node.tags > 1
+            node.is_furniture = not (node.has_headline or is_last_hope)
+            has_no_article = False

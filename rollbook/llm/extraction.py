@@ -20,6 +20,7 @@ from rollbook.llm.dom import Node, parse
 # On pages with fewer links than this, the measure would stop favouring longer blocks.
 LEAST_PAGE_LINK_SHARE = 0.2
 MENU_LINK_SHARE = 0.7
+HEADLINE_SHARE = 0.25
 
 # Elements that are a piece of an article rather than a box around one.
 _PROSE = frozenset(
@@ -88,7 +89,7 @@ class _Densities:
         if not self.density_sum[densest]:
             return
         threshold = min(self.density[node] for node in densest.path())
-        main = self._box_around(densest)
+        main = self._box_around(self._under_the_headline(densest) or densest)
         yield main
         if main.is_landmark or main is self.body:
             return
@@ -126,6 +127,23 @@ class _Densities:
                 end = node.end
         return within or self.nodes
 
+    def _under_the_headline(self, densest: Node) -> Node | None:
+        """The box with the headline and its paragraphs, unless it is far from the densest.
+
+        Unmarked comments or notices can outweigh a short article, but they have no headline.
+        """
+        for node in self._eligible():
+            if node.tag == "h1" and self.density[node] and len(node.parent.children) > 1:
+                box = node.parent
+                rivals = densest.children if densest.holds(box) else []
+                if (
+                    not box.holds(densest)
+                    and self.density_sum[box] >= HEADLINE_SHARE * self.density_sum[densest]
+                    and all(r.holds(box) or self._plain_chars(r) < box.chars for r in rivals)
+                ):
+                    return box
+        return None
+
     def _box_around(self, densest: Node) -> Node:
         """Widen a long list, quotation or section to the article that it is a piece of."""
         for node in densest.path():
@@ -141,8 +159,9 @@ class _Densities:
         """Whether a dense box is styled like the main one, or has half as much prose of its own."""
         if node.style and (node.tag, node.style) == (main.tag, main.style):
             return True
-        prose = sum(self._plain_chars(child) for child in node.children if child.tag in _PROSE)
-        return len(node.children) > 1 and 2 * prose >= self._plain_chars(main)
+        paragraphs = (child for child in node.children if child.tag in _PROSE or not child.tags)
+        lengths = list(filter(None, map(self._plain_chars, paragraphs)))
+        return len(lengths) > 1 and 2 * sum(lengths) >= self._plain_chars(main)
 
     def _plain_chars(self, node: Node) -> int:
         return node.chars - self.furniture_chars[node] - self.link_chars[node]

@@ -29,6 +29,11 @@ LAYOUTS = {
         <div class="sidebar"><p>{PROSE * 5}</p></div></div>""",
     "nameless boxes": f"""<div>{LINKS}</div><div>{NOTICE}</div><div><div>{STORY}<div>{LINKS}</div>
         </div><div>{COMMENT * 6}</div></div><div>{NOTICE} <a href="/t">Terms</a></div>""",
+    "many nameless comments": f"<div>{LINKS}</div><div>{STORY}</div><div>{COMMENT * 80}</div>",
+    "a box for each paragraph": f"""<div>{LINKS}</div><div>{HEADLINE}
+        {"".join(f"<div>{block}</div>" for block in BLOCKS[1:])}</div><div>{NOTICE}</div>""",
+    "wrapper named after its sidebar": f"""<nav>{LINKS}</nav><div class="content-sidebar-wrap">
+        <div>{STORY.replace("h1", "h2")}</div><div class="sidebar">{NOTICE}</div></div>""",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{NOTICE}<tr><td>{LINKS}</table>",
     "line breaks": f"<div>{LINKS}</div><div>{'<br><br>'.join(BLOCKS)}</div><div>{NOTICE}</div>",
     "split by an advert": f"""<div>{LINKS}</div><div>{HEADLINE}<div class="part">{PARAGRAPHS[0]}
@@ -69,6 +74,11 @@ def test_a_long_list_does_not_displace_the_article_around_it():
     assert main_text(page).split("\n") == ["Steps", *[PROSE] * 4, "Done."]
 
 
+def test_a_short_article_is_told_from_nameless_notices_by_its_headline():
+    page = f"<div>{NOTICE}</div><div>{HEADLINE}<p>{PROSE[:99]}</div><div>{NOTICE}</div>"
+    assert main_text(page).split("\n") == [BLOCKS[0], PROSE[:99].strip()]
+
+
 def test_density_falls_with_tags_and_links():
     plain = composite_density(300, 0, 1, 0, 0.2)
     assert plain > composite_density(300, 0, 6, 0, 0.2) > composite_density(300, 200, 6, 5, 0.2)
