@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.text import Sql
 from rollbook.operators.counting import tally
 from rollbook.operators.groups import BUSIEST_GROUPS, HOT_GROUP_ROWS
 from rollbook.session import shuffle_width
@@ -29,6 +30,29 @@ def splittable_join(
     )
 
 
+def join_own_totals(
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Sql], having: Sql, scatter_by: Sql
+) -> DataFrame:
+    """The rows of the groups whose ``totals`` pass ``having``, each with those totals.
+
+    Rows are salted by ``scatter_by``. While a group is aggregated it notes its salts in the bits of
+    one number, and its totals are then repeated for just those, so a hot group scatters without
+    being sought first. Spark can split what remains further.
+    """
+    salted = rows.withColumn("salt", F.expr(f"pmod(xxhash64({scatter_by}), 64)").cast("int"))
+    by_salt = (
+        salted.groupBy(*keys)
+        .agg(
+            *(F.expr(total).alias(name) for name, total in totals.items()),
+            F.expr("bit_or(shiftleft(1L, salt)) AS salts"),
+        )
+        .where(having)
+        .selectExpr("*", "explode(sequence(0, 63)) AS salt")
+        .where("getbit(salts, salt) = 1")
+    )
+    return salted.join(by_salt, [*keys, "salt"]).drop("salt", "salts")
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, hot_group_rows: int = HOT_GROUP_ROWS
 ) -> DataFrame:

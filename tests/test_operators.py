@@ -12,7 +12,7 @@ from rollbook.operators import groups
 from rollbook.operators.cells import CELL_KEY, replay_edits
 from rollbook.operators.components import connected_components
 from rollbook.operators.counting import join_tallies, tally
-from rollbook.operators.joins import salted_join
+from rollbook.operators.joins import join_own_totals, salted_join
 from rollbook.operators.years import in_years, years_in
 from rollbook.sources.tables import read_tables
 from tests.support import assert_rows, rows_of, settings, table
@@ -126,3 +126,13 @@ def test_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark):
         joined = salted_join(rows, lookup, "key", hot_group_rows=100)
         assert rows_of(joined) == rows_of(rows.join(lookup, "key", "left"))
         assert largest_partition_share(joined) < 0.3
+
+
+def test_rows_get_their_own_group_s_totals_and_a_hot_group_scatters(spark):
+    rows = spark.range(8000).selectExpr("id", "IF(id < 6000, -1, id % 1500) AS key")
+
+    with settings(spark, {**NO_COALESCING, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = join_own_totals(rows, ["key"], {"n": "count(*)"}, "n > 1", "id")
+        pairs = [(number, 2) for number in (*range(6000, 6500), *range(7500, 8000))]
+        assert_rows(joined, "id n", [(number, 6000) for number in range(6000)] + pairs)
+        assert largest_partition_share(joined) < 0.3
