@@ -25,7 +25,7 @@ from rollbook.llm.archive_files import (
 )
 from rollbook.llm.batches import row_function
 from rollbook.llm.warc import HTTP_RESPONSE, labelled, render, split_http
-from rollbook.operators.joins import splittable_join
+from rollbook.operators.joins import join_own_totals
 from rollbook.sources.workspace import stage
 
 LEAST_REVISIT_BYTES = 1000
@@ -41,10 +41,11 @@ _HEADER_LINES = {
         rb"(?P<offset>\d+|-) (?P<filename>\S+) (?P<length>\d{1,18})\r?\n" % _LEADING_FIELDS
     ),
 }
+_PRINTABLE = string.punctuation + " "
 _INDEX_COLUMNS = (
     "file STRING, offset BIGINT, arc_version INT, record_id STRING, record_type STRING, "
     "target_uri STRING, date STRING, ip_address STRING, content_type STRING, http_headers STRING, "
-    "payload_bytes BIGINT, payload_digest BINARY, problem STRING"
+    "payload_bytes BIGINT, payload_digest BINARY, header_line STRING, problem STRING"
 )
 
 
@@ -73,9 +74,10 @@ def convert_arc(
     and the others become ``revisit`` records. That one has the greatest ``precedence``, a column
     over ``index_arc`` which by default favours the earliest capture; ties go to the greatest id.
 
-    Nothing is dropped: bytes that are no record are kept in a ``metadata`` record, a record shorter
-    than declared is marked truncated, and an impossible date becomes ``UNKNOWN_DATE``. Where
-    compressed data breaks off, a ``metadata`` record says so. No input gives no records.
+    Nothing is dropped. Each record keeps its ``ARC-Header-Line``, bytes that are no record go into
+    a ``metadata`` record, a record shorter than declared is marked truncated, and an impossible
+    date becomes ``UNKNOWN_DATE``. Where compressed data breaks off, a ``metadata`` record says so.
+    Empty and very long payloads are kept as they are, and no input gives no records.
 
     Copies are found on the index alone. Payloads are shuffled at most once, compressed and by
     record id, and not at all while the ids of the revisits are few enough for Spark to broadcast.
@@ -99,15 +101,8 @@ def _revisits(index: DataFrame, least_bytes: int, precedence: Column) -> DataFra
         & F.isnull("problem")
     ).withColumn("precedence", precedence)
     responses = stage(responses.drop("file"), "responses")
-    originals = (
-        responses.groupBy("payload_digest")
-        .agg(
-            F.expr("max(struct(precedence, record_id, target_uri, date)) AS original"),
-            F.expr("count(*) AS n_copies"),
-        )
-        .where("n_copies > 1")
-    )
-    copies = splittable_join(responses, originals, ["payload_digest"])
+    totals = {"original": "max(struct(precedence, record_id, target_uri, date))", "n": "count(*)"}
+    copies = join_own_totals(responses, ["payload_digest"], totals, "n > 1", scatter_by="record_id")
     return copies.where("record_id != original.record_id")
 
 
@@ -138,7 +133,7 @@ def _captures(file: str, stream: BinaryIO) -> Iterator[dict]:
 
 def _capture(file: str, offset: int, version: int, header: re.Match, block: bytes) -> dict:
     uri = quote(header["url"], safe=string.punctuation)
-    content_type = quote(header["type"], safe=string.punctuation + " ")
+    content_type = quote(header["type"], safe=_PRINTABLE)
     http_headers, payload = b"", block
     if uri.startswith("filedesc:"):
         record_type, uri = "warcinfo", None
@@ -158,6 +153,7 @@ def _capture(file: str, offset: int, version: int, header: re.Match, block: byte
         "http_headers": http_headers.decode("latin-1"),
         "payload_bytes": len(payload),
         "payload_digest": None if uri is None else hashlib.sha1(payload).digest(),
+        "header_line": quote(header[0].rstrip(), safe=_PRINTABLE),
         "problem": "truncated" if len(block) < int(header["length"]) else None,
         "block": block,
     }
@@ -199,6 +195,7 @@ def _warc_fields(capture: dict) -> dict:
         "WARC-IP-Address": capture.get("ip_address"),
         "WARC-Payload-Digest": digest and labelled(digest),
         "WARC-Truncated": "unspecified" if capture["problem"] == "truncated" else None,
+        "ARC-Header-Line": capture.get("header_line"),
         "ARC-Problem": capture["problem"],
         "Content-Type": capture["content_type"],
     }

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import quoted
-from rollbook.llm.rows import packed, packed_text, unpacked
+from rollbook.llm.rows import numbered, packed, packed_text, unpacked
 from rollbook.sources.workspace import stage
 
 REACH = 200
@@ -117,7 +117,7 @@ def with_secrets(docs: DataFrame, text_col: str = "text", reach: int = REACH) ->
     Parts are linked if at most ``reach`` code points lie between them.
 
     A null or empty text has no findings, and an empty table stays empty. Texts of any length are
-    scanned whole. Copies of a text are linked once and all get the result.
+    scanned whole. Repeated rows each get their result.
     """
     return unpacked(_scan(docs, text_col, reach).drop("text"))
 
@@ -150,12 +150,12 @@ def _scan(docs: DataFrame, text_col: str, reach: int) -> DataFrame:
     """Each input row as ``row``, with its ``text`` and ``secrets``."""
     rows, text = packed(docs), packed_text(text_col)
     has_sign = F.coalesce(text.rlike(_ANY_SIGN), F.lit(False))
-    suspects = stage(rows.where(has_sign).withColumn("text_key", F.unhex(F.md5(text))), "suspects")
-    texts = suspects.select("text_key", text).dropDuplicates(["text_key"])
+    suspects = numbered(rows.where(has_sign), "suspects")
+    texts = suspects.select("row_id", text)
     findings = stage(_findings(_parts(texts), reach), "findings")
     none = F.array().cast(_SPANS)
     return (
-        suspects.join(findings, "text_key", "left")
+        suspects.join(findings, "row_id", "left")
         .select("row", text, F.coalesce("secrets", none).alias("secrets"))
         .union(rows.where(~has_sign).select("row", text, none))
     )
@@ -193,16 +193,16 @@ def _parts(texts: DataFrame) -> DataFrame:
         return F.array(*values)[F.col("detector")]
 
     matches = F.concat(*(_matches(order, detector) for order, detector in enumerate(DETECTORS)))
-    in_text = "PARTITION BY text_key ORDER BY start, detector"
+    in_text = "PARTITION BY row_id ORDER BY start, detector"
     return (
-        texts.select("text_key", F.inline(matches))
+        texts.select("row_id", F.inline(matches))
         .where("length IS NOT NULL")
         .selectExpr(
-            "*", "sum(gap + length) OVER (PARTITION BY text_key, detector ORDER BY number) AS end"
+            "*", "sum(gap + length) OVER (PARTITION BY row_id, detector ORDER BY number) AS end"
         )
         .where("is_valid")
         .select(
-            "text_key",
+            "row_id",
             "detector",
             F.expr("end - length AS start"),
             "end",
@@ -233,7 +233,7 @@ def _findings(parts: DataFrame, reach: int) -> DataFrame:
     width = reach + 1
     stretches = (
         parts.selectExpr("*", f"explode(sequence(start div {width}, end div {width})) AS bin")
-        .groupBy("text_key", "scope", "bin", F.col("role").alias("needed"))
+        .groupBy("row_id", "scope", "bin", F.col("role").alias("needed"))
         .agg(F.min("start").alias("first_start"), F.max("end").alias("last_end"))
     )
     in_reach = f"sequence((start - {reach}) div {width}, (end + {reach}) div {width})"
@@ -241,9 +241,9 @@ def _findings(parts: DataFrame, reach: int) -> DataFrame:
     return (
         parts.selectExpr("*", "explode_outer(needs) AS needed")
         .selectExpr("*", f"explode_outer(IF(needed IS NULL, NULL, {in_reach})) AS bin")
-        .join(stretches, ["text_key", "scope", "bin", "needed"], "left")
+        .join(stretches, ["row_id", "scope", "bin", "needed"], "left")
         .where(f"needed IS NULL OR (first_start <= end + {reach} AND last_end >= start - {reach})")
-        .groupBy("text_key")
+        .groupBy("row_id")
         .agg(F.expr(f"sort_array(collect_set(struct(start, detector, {span} AS span))) AS found"))
-        .selectExpr("text_key", "found.span AS secrets")
+        .selectExpr("row_id", "found.span AS secrets")
     )

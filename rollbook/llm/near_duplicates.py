@@ -23,7 +23,7 @@ from rollbook.llm.bag_minhash import signatures
 from rollbook.llm.bags import ROUNDING, shingle_bags, similar_groups
 from rollbook.llm.batches import batch_function
 from rollbook.operators.components import connected_components
-from rollbook.operators.joins import splittable_join
+from rollbook.operators.joins import join_own_totals, splittable_join
 from rollbook.sources.workspace import stage
 
 # A list of ids is broadcast up to this length, so that texts need not be shuffled to meet it.
@@ -144,13 +144,10 @@ def _classify(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, Data
 
 
 def _links_of_equal_bags(sketches: DataFrame) -> DataFrame:
-    copied = (
-        sketches.groupBy("fingerprint")
-        .agg(F.min("node").alias("b"), F.max("node").alias("highest"))
-        .where("b < highest")
-    )
-    copies = splittable_join(sketches, copied, ["fingerprint"])
-    return stage(copies.selectExpr("node AS a", "b"), "copies")
+    nodes = sketches.selectExpr("fingerprint", "node AS a")
+    totals = {"b": "min(a)", "highest": "max(a)"}
+    copies = join_own_totals(nodes, ["fingerprint"], totals, "b < highest", scatter_by="a")
+    return stage(copies.select("a", "b"), "copies")
 
 
 def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -165,16 +162,9 @@ def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         .selectExpr("explode(buckets) AS bucket", "node", "size")
     )
     load = F.expr(f"greatest(size / {similarity.block_shingles}, 1D / {similarity.block_texts})")
-    shared = (
-        members.groupBy("bucket")
-        .agg(
-            F.expr("count(*) AS n_members"),
-            F.min("node").alias("lowest"),
-            F.sum("size").alias("n_shingles"),
-        )
-        .where("n_members > 1")
-    )
-    return splittable_join(members, shared, ["bucket"]).withColumn("load", load)
+    totals = {"n_members": "count(*)", "lowest": "min(node)", "n_shingles": "sum(size)"}
+    shared = join_own_totals(members, ["bucket"], totals, "n_members > 1", scatter_by="node")
+    return shared.withColumn("load", load)
 
 
 def _first_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -208,14 +198,9 @@ def _unsettled_crowds(members: DataFrame) -> DataFrame:
 
     A large class leads its buckets in all bands, so each text comes once and not once a band.
     """
-    leaders = (
-        members.groupBy("bucket", "class_id")
-        .count()
-        .groupBy("bucket")
-        .agg(F.expr("min(struct(-count, class_id)).class_id AS leader"), F.expr("count(*) AS n"))
-        .where("n > 1")
-    )
-    crowds = splittable_join(members, leaders, ["bucket"])
+    counted = join_own_totals(members, ["bucket", "class_id"], {"n": "count(*)"}, "true", "node")
+    totals = {"leader": "min(struct(-n, class_id)).class_id", "is_mixed": "min(n) < count(*)"}
+    crowds = join_own_totals(stage(counted, "crowded"), ["bucket"], totals, "is_mixed", "node")
     return crowds.select("leader", "node", "class_id", "size", "load").distinct()
 
 
@@ -259,12 +244,12 @@ def _tiles(crowds: DataFrame) -> DataFrame:
     """
     # Loads add up as exact decimals, so that a retried task deals the same parts.
     load = "CAST(load AS DECIMAL(20, 9))"
-    n_parts = crowds.groupBy("leader").agg(
-        F.expr(f"INT(ceil(sum(IF(class_id = leader, 0, {load})))) AS outer"),
-        F.expr(f"INT(ceil(sum(IF(class_id = leader, {load}, 0)))) AS inner"),
-    )
+    n_parts = {
+        "outer": f"INT(ceil(sum(IF(class_id = leader, 0, {load}))))",
+        "inner": f"INT(ceil(sum(IF(class_id = leader, {load}, 0))))",
+    }
     return (
-        splittable_join(crowds, n_parts.where("outer > 0"), ["leader"])
+        join_own_totals(crowds, ["leader"], n_parts, "outer > 0", scatter_by="node")
         .selectExpr(
             "*",
             """IF(class_id = leader, outer + pmod(hash(node), inner), pmod(hash(node), outer))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.sources.workspace import stage
+
 
 def packed(docs: DataFrame) -> DataFrame:
     """Each row as the single column ``row``."""
@@ -16,6 +18,14 @@ def packed_text(name: str, alias: str = "text") -> Column:
     return F.col("row")[name].cast("string").alias(alias)
 
 
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Store rows with a ``row_id`` each, so that results can be joined back without a hot key.
+
+    Copies of a text and repeated rows get different numbers, and once stored these cannot change.
+    """
+    return stage(rows.withColumn("row_id", F.monotonically_increasing_id()), name)
+
+
 def unpacked(rows: DataFrame) -> DataFrame:
     """The packed columns, followed by those beside ``row``, which replace any of the same name."""
     added = [name for name in rows.columns if name != "row"]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.batches import pieces, row_function
 from rollbook.llm.identifiers import ANY_SIGN, Span, canonical, find_identifiers
-from rollbook.llm.rows import packed, packed_text, unpacked
+from rollbook.llm.rows import numbered, packed, packed_text, unpacked
 from rollbook.sources.workspace import stage
 
 REMOVED = "[REMOVED]"
@@ -98,20 +98,18 @@ def with_sanitised_text(
     """
     rows, text = packed(docs), packed_text(text_col)
     mentions = _mentions_entity(text, policy)
-    mentioning = stage(rows.where(mentions), "mentioning")
-    exposed = rows if policy.everywhere else mentioning
+    mentioning = numbered(rows.where(mentions), "mentioning")
+    exposed = numbered(rows, "exposed") if policy.everywhere else mentioning
     risky = _disclosures(rows.select(text), mentioning.select(text), policy).select("term")
     risky_by_text = (
-        exposed.select(_key(text), F.explode(_read(text, policy).terms).alias("term"))
+        exposed.select("row_id", F.explode(_read(text, policy).terms).alias("term"))
         .join(stage(risky.distinct(), "risky-terms"), "term")
-        .groupBy("text_key")
+        .groupBy("row_id")
         .agg(F.collect_set("term").alias("risky"))
     )
     result = row_function(policy.sanitise, f"spans {_SPANS}, text STRING")(text, "risky")
-    sanitised = (
-        exposed.select("row", _key(text))
-        .join(stage(risky_by_text, "risky-by-text"), "text_key", "left")
-        .select("row", result.spans.alias("personal_spans"), result.text.alias("sanitised"))
+    sanitised = exposed.join(stage(risky_by_text, "risky-by-text"), "row_id", "left").select(
+        "row", result.spans.alias("personal_spans"), result.text.alias("sanitised")
     )
     if not policy.everywhere:
         # Spark's optimizer fails on a union whose one side has the very same column twice.
@@ -128,10 +126,6 @@ def disclosures(docs: DataFrame, policy: Policy = Policy(), text_col: str = "tex
     return _disclosures(rows.select(text), mentioning.select(text), policy)
 
 
-def _key(text: Column) -> Column:
-    return F.unhex(F.md5(text)).alias("text_key")
-
-
 def _read(text: Column, policy: Policy) -> Column:
     return row_function(policy.read, "entities ARRAY<STRING>, terms ARRAY<STRING>")(text)
 
@@ -150,13 +144,11 @@ def _disclosures(texts: DataFrame, mentioning: DataFrame, policy: Policy) -> Dat
     than ``least_texts`` documents. So a term that is mostly found away from entities is safe.
     """
     n_docs = max(texts.count(), 1)
-    text = F.col("text")
     different = mentioning.groupBy("text").agg(F.expr("count(*) AS n_copies"))
-    contents = stage(
-        different.select(_key(text), "n_copies", _read(text, policy).alias("read")), "contents"
-    )
+    read = _read(F.col("text"), policy).alias("read")
+    contents = numbered(different.select("n_copies", read), "contents")
     in_texts = {
-        name: contents.selectExpr("text_key", "n_copies", f"explode(read.{plural}) AS {name}")
+        name: contents.selectExpr("row_id", "n_copies", f"explode(read.{plural}) AS {name}")
         for name, plural in (("entity", "entities"), ("term", "terms"))
     }
 
@@ -174,7 +166,7 @@ def _disclosures(texts: DataFrame, mentioning: DataFrame, policy: Policy) -> Dat
     together = (
         in_texts["entity"]
         .join(stage(entities, "entities"), "entity")
-        .join(in_texts["term"].drop("n_copies").join(stage(terms, "terms"), "term"), "text_key")
+        .join(in_texts["term"].drop("n_copies").join(stage(terms, "terms"), "term"), "row_id")
     )
     return (
         counted(together, ["entity", "term", "n_entity", "n_term"], "n_together")
