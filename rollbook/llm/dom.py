@@ -26,6 +26,7 @@ _INLINE = frozenset(
     "ins kbd link mark math meta mi mn mo mrow nobr param picture q rp rt ruby s samp small source "
     "span strike strong sub sup time track tt u var wbr".split()
 )
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 _BREAKS = frozenset("body br head hr html".split())
 _CONTROLS = frozenset("audio button canvas label object select svg template video".split())
 _ENDED_BY = {
@@ -57,6 +58,12 @@ _LAYOUT_WORDS = frozenset(
     "section site top user wrap wrapper".split()
 )
 _STATE_WORDS = frozenset("category has is no tag with".split())
+# Headings above something that is not the article.
+_FURNITURE_HEADING = re.compile(
+    r"(\d+ |readers?'? )?(comments?|replies)( \(\d+\))?:?|leave a (comment|reply)|advertisement"
+    r"|related (articles|links|posts|stories)",
+    re.IGNORECASE,
+)
 
 
 class Node:
@@ -68,7 +75,7 @@ class Node:
 
     text = style = ""
     chars = link_chars = tags = link_tags = 0
-    is_furniture = is_landmark = has_headline = has_main = False
+    is_furniture = is_header = is_landmark = has_headline = has_main = has_paragraph = False
 
     def __init__(self, tag: str, parent: Node | None, number: int) -> None:
         self.tag, self.parent, self.number = tag, parent, number
@@ -101,6 +108,7 @@ def parse(html: str) -> list[Node]:
             builder.add_text(text)
     builder.end_run()
     _add_up(builder.nodes)
+    _mark_by_heading(builder.nodes)
     _settle_furniture(builder.nodes)
     return builder.nodes
 
@@ -144,7 +152,9 @@ class _TreeBuilder:
         node.has_main = tag == "main" or attributes.get("role") == "main"
         node.is_landmark = node.has_main or tag == "article"
         signs = _furniture_signs(tag, attributes)
-        node.is_furniture = bool(signs - {"header"} if self.open_tags["article"] else signs)
+        node.is_header = signs == {"header"}
+        is_in_landmark = self.open_tags["article"] or self.open_tags["main"]
+        node.is_furniture = bool(signs) and not (node.is_header and is_in_landmark)
         self._push(tag, node, _is_hidden(attributes))
 
     def close(self, tag: str) -> None:
@@ -222,13 +232,22 @@ def _add_up(nodes: list[Node]) -> None:
         parent.link_tags += node.link_tags
         parent.has_headline |= node.has_headline
         parent.has_main |= node.has_main
+        parent.has_paragraph |= node.tag == "p"
+
+
+def _mark_by_heading(nodes: list[Node]) -> None:
+    """A box that opens with a heading such as "3 comments" is furniture too."""
+    for box, heading, run in zip(nodes[1:], nodes[2:], nodes[3:], strict=False):
+        if heading.tag in _SUBHEADINGS and heading.parent is box and run.parent is heading:
+            box.is_furniture |= bool(_FURNITURE_HEADING.fullmatch(run.text))
 
 
 def _settle_furniture(nodes: list[Node]) -> None:
     """Hand the mark down to descendants, unless its element turns out to wrap the article.
 
     It does if it holds ``<main>``, or most of the page together with the headline. So does a form
-    or box with most of a page that has no unmarked text and no ``<article>`` elsewhere.
+    or box with most of a page that has no unmarked text and no ``<article>`` elsewhere. A header
+    with the headline that stands among paragraphs is the article's own.
     """
     marked = {nodes[0]: False}
     for node in nodes[1:]:
@@ -237,9 +256,13 @@ def _settle_furniture(nodes: list[Node]) -> None:
     for node in nodes[1:]:
         if node.parent.is_furniture:
             node.is_furniture = True
-        elif node.has_main:
+        elif node.has_main or (node.is_header and node.has_headline and _is_among_prose(node)):
             node.is_furniture = False
         elif node.is_furniture and node.tag != "header" and node.chars > nodes[0].chars / 2:
             is_last_hope = has_no_article and node.tag in ("div", "form") and node.tags > 1
             node.is_furniture = not (node.has_headline or is_last_hope)
             has_no_article = False
+
+
+def _is_among_prose(node: Node) -> bool:
+    return node.parent.has_paragraph and node.parent.parent is not None

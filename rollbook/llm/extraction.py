@@ -20,7 +20,8 @@ from rollbook.llm.dom import Node, parse
 # On pages with fewer links than this, the measure would stop favouring longer blocks.
 LEAST_PAGE_LINK_SHARE = 0.2
 MENU_LINK_SHARE = 0.7
-HEADLINE_SHARE = 0.25
+# A box that the markup points to is believed if it has this share of the greatest density sum.
+CREDIBLE_SHARE = 0.25
 
 # Elements that are a piece of an article rather than a box around one.
 _PROSE = frozenset(
@@ -85,11 +86,12 @@ class _Densities:
 
     def article_parts(self) -> Iterator[Node]:
         """The subtree of the greatest density sum, its headline and what continues it."""
-        densest = max(self._eligible(), key=self.density_sum.get)
+        eligible = self._eligible()
+        densest = max(eligible, key=self.density_sum.get)
         if not self.density_sum[densest]:
             return
         threshold = min(self.density[node] for node in densest.path())
-        main = self._box_around(self._under_the_headline(densest) or densest)
+        main = self._box_around(self._under_the_headline(eligible, densest) or densest)
         yield main
         if main.is_landmark or main is self.body:
             return
@@ -119,26 +121,29 @@ class _Densities:
             number += 1
 
     def _eligible(self) -> list[Node]:
-        """The nodes within ``<main>`` and ``<article>`` if these hold text, and otherwise all."""
+        """The nodes within ``<main>`` and ``<article>``, or all if those hold only teasers."""
+        least_sum = CREDIBLE_SHARE * max(self.density_sum.values())
         within, end = [], 0
         for node in self.nodes:
             if node.is_landmark and node.number >= end and self.density[node]:
-                within.extend(self.nodes[node.number : node.end])
-                end = node.end
+                subtree, end = self.nodes[node.number : node.end], node.end
+                is_credible = max(map(self.density_sum.get, subtree)) >= least_sum
+                if is_credible or node.has_main or node.has_headline:
+                    within.extend(subtree)
         return within or self.nodes
 
-    def _under_the_headline(self, densest: Node) -> Node | None:
+    def _under_the_headline(self, eligible: list[Node], densest: Node) -> Node | None:
         """The box with the headline and its paragraphs, unless it is far from the densest.
 
         Unmarked comments or notices can outweigh a short article, but they have no headline.
         """
-        for node in self._eligible():
+        for node in eligible:
             if node.tag == "h1" and self.density[node] and len(node.parent.children) > 1:
                 box = node.parent
                 rivals = densest.children if densest.holds(box) else []
                 if (
                     not box.holds(densest)
-                    and self.density_sum[box] >= HEADLINE_SHARE * self.density_sum[densest]
+                    and self.density_sum[box] >= CREDIBLE_SHARE * self.density_sum[densest]
                     and all(r.holds(box) or self._plain_chars(r) < box.chars for r in rivals)
                 ):
                     return box

@@ -34,6 +34,9 @@ LAYOUTS = {
         {"".join(f"<div>{block}</div>" for block in BLOCKS[1:])}</div><div>{NOTICE}</div>""",
     "wrapper named after its sidebar": f"""<nav>{LINKS}</nav><div class="content-sidebar-wrap">
         <div>{STORY.replace("h1", "h2")}</div><div class="sidebar">{NOTICE}</div></div>""",
+    "teaser beside it": f"<div><article><p>{NOTICE}</article></div><div>{STORY}</div>",
+    "comments under a heading": f"""<header><h1>The Daily</h1></header><div>
+        <header>{HEADLINE}</header>{"".join(PARAGRAPHS)}<div><h3>2 Comments</h3>{COMMENT * 2}""",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{NOTICE}<tr><td>{LINKS}</table>",
     "line breaks": f"<div>{LINKS}</div><div>{'<br><br>'.join(BLOCKS)}</div><div>{NOTICE}</div>",
     "split by an advert": f"""<div>{LINKS}</div><div>{HEADLINE}<div class="part">{PARAGRAPHS[0]}
