@@ -30,6 +30,7 @@ from rollbook.sources.workspace import stage
 MOST_BROADCAST_IDS = 2_000_000
 
 _SKETCH = "fingerprint STRUCT<a: BIGINT, b: BIGINT>, size BIGINT, buckets ARRAY<BIGINT>"
+_BLOCKS_WORTH_PRUNING = 4
 _TEXTS_PER_SKETCH = 400
 
 
@@ -170,8 +171,8 @@ def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
 def _first_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Small buckets with the same lowest member share a block, so most pairs meet only once.
 
-    A text in crowded buckets goes to a random block of the two fullest. The blocks then overlap,
-    and what they find joins up.
+    Of its crowded buckets, a text goes to the two fullest that fit a block, and to a random block
+    of the two fullest that do not. The blocks then overlap, and what they find joins up.
     """
     is_crowded = f"n_members > {similarity.crowd}"
     n_blocks = (
@@ -179,10 +180,10 @@ def _first_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
         f"n_members div {similarity.block_texts})"
     )
     random_block = f"struct(bucket, pmod(xxhash64(bucket, node), {n_blocks}))"
+    fullest_first = f"PARTITION BY node, {n_blocks} > 1 ORDER BY n_members DESC, bucket"
     return (
-        members.selectExpr(
-            "*", "row_number() OVER (PARTITION BY node ORDER BY n_members DESC, bucket) AS rank"
-        )
+        members.repartition("node")
+        .selectExpr("*", f"row_number() OVER ({fullest_first}) AS rank")
         .where(f"rank <= 2 OR NOT {is_crowded}")
         .selectExpr(
             f"IF({is_crowded}, xxhash64({random_block}), lowest) AS block",
@@ -212,7 +213,7 @@ def _without_hopeless(crowds: DataFrame, texts: DataFrame, similarity: Similarit
     needs ``threshold`` of the text's own size and t / (1 + t) of both sizes together.
     """
     large = crowds.groupBy("leader").agg(F.sum("load").alias("total"), F.min("size").alias("least"))
-    large = stage(large.where("total > 4").drop("total"), "large-crowds")
+    large = stage(large.where(f"total > {_BLOCKS_WORTH_PRUNING}"), "large-crowds")
     if large.isEmpty():
         return crowds
     shingles_of = batch_function(similarity.shingles, "ARRAY<STRUCT<shingle: LONG, weight: LONG>>")
