@@ -7,8 +7,10 @@ order in which a byte-level tokenizer merges. Nothing is trained.
 
 from __future__ import annotations
 
+import codecs
 import struct
 from collections.abc import Mapping
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -21,11 +23,17 @@ from sentencepiece import SentencePieceProcessor
 
 from rollbook.llm.arrays import offsets_of
 from rollbook.llm.batches import batch_function
-from rollbook.llm.vocabularies import SPLIT_PATTERN, Memo, read_ranks
+from rollbook.llm.vocabularies import SPLIT_PATTERN, read_ranks
+from rollbook.llm.words import WHITE_SPACE, Words, as_bytes, is_among
 
 # Byte b is the letter U+0100 + b, none of which sentencepiece treats specially.
-_BYTE_TO_LETTER = {byte: 0x100 + byte for byte in range(256)}
-_LETTER_TO_BYTE = {letter: byte for byte, letter in _BYTE_TO_LETTER.items()}
+_LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
+_LETTER_TO_BYTE = {ord(letter): byte for byte, letter in enumerate(_LETTERS)}
+
+# The bytes with which a white space character can begin in UTF-8.
+_WHITE_SPACE_LEADS = WHITE_SPACE + b"\xc2\xe1\xe2\xe3"
+_SPLIT = regex.compile(SPLIT_PATTERN)
+_PIECE = 6 << 20
 
 # Field numbers and enum values of sentencepiece's model format.
 _PIECES, _TRAINER_SPEC, _NORMALIZER_SPEC = 1, 2, 3
@@ -35,26 +43,18 @@ _MODEL_TYPE, _BPE = 3, 2
 _NORMALIZER_NAME, _ADD_DUMMY_PREFIX, _REMOVE_EXTRA_WHITESPACES, _ESCAPE_WHITESPACES = 1, 3, 4, 5
 
 
-def with_token_ids(
-    docs: DataFrame, ranks_file: Path | str, text_col: str = "text", pattern: str = SPLIT_PATTERN
-) -> DataFrame:
+def with_token_ids(docs: DataFrame, ranks_file: Path | str, text_col: str = "text") -> DataFrame:
     """Add each text's ``token_ids`` and ``n_tokens``, without a shuffle.
 
-    Each match of ``pattern`` is encoded on its own, and special tokens are ordinary text. A null or
-    empty text has no tokens. Texts of any length are encoded whole, repeated rows each in turn, and
-    input columns named like the added ones are replaced. The broadcast is the size of the file.
+    Each match of ``SPLIT_PATTERN`` is encoded on its own, and special tokens are ordinary text. A
+    null or empty text has no tokens, and of pairs that rank alike the leftmost merges first. Texts
+    of any length are encoded whole, repeated rows each in turn, and input columns named like the
+    added ones are replaced. The broadcast is a few times the size of the rank file.
     """
-    model = docs.sparkSession.sparkContext.broadcast(load_model(ranks_file))
-    split = regex.compile(pattern)
-    memo = Memo(lambda pre_token: _encode_pre_token(model.value, pre_token))
-
-    def encode(texts: pa.Array) -> pa.Array:
-        packed = [
-            b"".join(map(memo.__getitem__, split.findall(text or ""))) for text in texts.to_pylist()
-        ]
-        return unpack_ids(packed)
-
-    ids = batch_function(encode, "ARRAY<INT>")(docs[text_col].cast("string"))
+    ranks = read_ranks(ranks_file)
+    shared = docs.sparkSession.sparkContext.broadcast((load_model(ranks), ranks))
+    encode = batch_function(lambda texts: encode_texts(texts, *shared.value), "ARRAY<INT>", _PIECE)
+    ids = encode(docs[text_col].cast("string"))
     return docs.withColumns({"token_ids": ids, "n_tokens": F.size(ids).cast("long")})
 
 
@@ -66,7 +66,8 @@ def with_decoded_bytes(
     They are bytes because a slice of ids may end within a character. A null or empty list gives no
     bytes, and a list with a null or an id outside the vocabulary gives null.
     """
-    tokens = encoded.sparkSession.sparkContext.broadcast(_token_bytes(load_model(ranks_file)))
+    model = load_model(read_ranks(ranks_file))
+    tokens = encoded.sparkSession.sparkContext.broadcast(_token_bytes(model))
 
     def decode(lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
@@ -78,9 +79,28 @@ def with_decoded_bytes(
     return encoded.withColumn("decoded", decoded)
 
 
-def load_model(ranks_file: Path | str) -> SentencePieceProcessor:
-    """The sentencepiece model of a rank file. A piece's id is its rank."""
-    return SentencePieceProcessor(model_proto=serialise_model(read_ranks(ranks_file)))
+def encode_texts(
+    texts: pa.Array, model: SentencePieceProcessor, ranks: Mapping[bytes, int]
+) -> pa.ListArray:
+    """The ids of each text. Each different word is split, and each pre-token merged, only once."""
+    words = _cut_before_spaces(texts)
+    matches = [_SPLIT.findall(word.decode()) for word in as_bytes(words.vocabulary)]
+    coded = pa.array(chain.from_iterable(matches), pa.large_string()).dictionary_encode()
+    counts = np.fromiter(map(len, matches), np.int64, len(matches))
+    pre_tokens = Words(coded.dictionary, coded.indices.to_numpy(), counts)
+
+    different = as_bytes(pre_tokens.vocabulary)
+    ids = model.encode(list(map(_as_letters, different)), num_threads=1)
+    # A pre-token that is in the vocabulary is taken whole, even if no merges lead to it.
+    for number, rank in enumerate(map(ranks.get, different)):
+        if rank is not None:
+            ids[number] = [rank]
+    return words.spell_out(pre_tokens.spell_out(pa.array(ids, pa.list_(pa.int32()))))
+
+
+def load_model(ranks: Mapping[bytes, int]) -> SentencePieceProcessor:
+    """The sentencepiece model of a vocabulary. A piece's id is its rank."""
+    return SentencePieceProcessor(model_proto=serialise_model(ranks))
 
 
 def serialise_model(ranks: Mapping[bytes, int]) -> bytes:
@@ -107,26 +127,20 @@ def serialise_model(ranks: Mapping[bytes, int]) -> bytes:
     return b"".join(_field(number, value) for number, value in fields)
 
 
-def pack_ids(ids: list[int]) -> bytes:
-    """Ids as little-endian 32-bit integers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-def unpack_ids(packed: list[bytes]) -> pa.ListArray:
-    """Lists of ids from what ``pack_ids`` made of them."""
-    lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-    return pa.ListArray.from_arrays(offsets_of(lengths), np.frombuffer(b"".join(packed), "<i4"))
-
-
-def _encode_pre_token(model: SentencePieceProcessor, pre_token: str) -> bytes:
-    letters = _as_letters(pre_token.encode())
-    # A pre-token that is in the vocabulary is taken whole, even if no merges lead to it.
-    whole = model.piece_to_id(letters)
-    return pack_ids(model.encode(letters) if whole == model.unk_id() else [whole])
+def _cut_before_spaces(texts: pa.Array) -> Words:
+    """Cut texts before each space that no white space follows. A pre-token always starts there."""
+    encoded = as_bytes(texts)
+    joined = b"".join(encoded)
+    text_starts = offsets_of(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+    is_cut = np.zeros(len(joined) + 1, bool)
+    is_cut[:-2] = is_among(joined, b" ")[:-1] & ~is_among(joined, _WHITE_SPACE_LEADS)[1:]
+    is_cut[text_starts] = True
+    cuts = np.flatnonzero(is_cut)
+    return Words.cut(joined, cuts, np.diff(np.searchsorted(cuts, text_starts)))
 
 
 def _as_letters(token: bytes) -> str:
-    return token.decode("latin-1").translate(_BYTE_TO_LETTER)
+    return codecs.charmap_decode(token, "strict", _LETTERS)[0]
 
 
 def _token_bytes(model: SentencePieceProcessor) -> pa.BinaryArray:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable, Hashable
 from pathlib import Path
 
 BYTE_LEVEL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -13,9 +12,6 @@ SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
 # How text is cut into pre-tokens for the byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MEMO_BYTES = 64 << 20
-_ENTRY_BYTES = 150
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A file in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
@@ -29,18 +25,3 @@ def read_ranks(file: Path | str) -> dict[bytes, int]:
     """A rank file, whose lines hold a token in base64 and its rank."""
     lines = map(bytes.split, Path(file).read_bytes().splitlines())
     return {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
-
-
-class Memo(dict):
-    """The encodings of the words that a task has met. It starts afresh when it is full."""
-
-    def __init__(self, encode: Callable[..., bytes], most_bytes: int = MEMO_BYTES) -> None:
-        self._encode, self._most_bytes, self._n_bytes = encode, most_bytes, 0
-
-    def __missing__(self, word: Hashable) -> bytes:
-        if self._n_bytes > self._most_bytes:
-            self.clear()
-            self._n_bytes = 0
-        self[word] = encoded = self._encode(word)
-        self._n_bytes += _ENTRY_BYTES + 2 * len(encoded)
-        return encoded
