@@ -49,6 +49,9 @@ def row_function(compute: Callable[..., object], returns: str) -> Callable[...,
 
 
 def with_fields(rows: DataFrame, struct: Column, schema: str, **derived: Column) -> DataFrame:
-    """Add a struct's fields and columns derived from them. Its Python function runs only once."""
+    """Add a struct's fields and columns derived from them. Its Python function runs only once.
+
+    One that returned the column itself would run again for each Python function that took it.
+    """
     fields = {name: struct[name] for name in StructType.fromDDL(schema).names}
     return rows.withColumns({**fields, **derived})

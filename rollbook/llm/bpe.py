@@ -18,11 +18,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from rollbook.llm.arrays import offsets_of
-from rollbook.llm.batches import batch_function
+from rollbook.llm.batches import batch_function, with_fields
 from rollbook.llm.vocabularies import SPLIT_PATTERN, read_ranks
 from rollbook.llm.words import WHITE_SPACE, Words, as_bytes, is_among
 
@@ -34,6 +33,7 @@ _LETTER_TO_BYTE = {ord(letter): byte for byte, letter in enumerate(_LETTERS)}
 _WHITE_SPACE_LEADS = WHITE_SPACE + b"\xc2\xe1\xe2\xe3"
 _SPLIT = regex.compile(SPLIT_PATTERN)
 _PIECE = 6 << 20
+_ENCODED = "token_ids ARRAY<INT>, n_tokens BIGINT"
 
 # Field numbers and enum values of sentencepiece's model format.
 _PIECES, _TRAINER_SPEC, _NORMALIZER_SPEC = 1, 2, 3
@@ -53,9 +53,14 @@ def with_token_ids(docs: DataFrame, ranks_file: Path | str, text_col: str = "tex
     """
     ranks = read_ranks(ranks_file)
     shared = docs.sparkSession.sparkContext.broadcast((load_model(ranks), ranks))
-    encode = batch_function(lambda texts: encode_texts(texts, *shared.value), "ARRAY<INT>", _PIECE)
-    ids = encode(docs[text_col].cast("string"))
-    return docs.withColumns({"token_ids": ids, "n_tokens": F.size(ids).cast("long")})
+
+    def encode(texts: pa.Array) -> pa.StructArray:
+        ids = encode_texts(texts, *shared.value)
+        fields = [ids, ids.value_lengths().cast(pa.int64())]
+        return pa.StructArray.from_arrays(fields, ["token_ids", "n_tokens"])
+
+    encoded = batch_function(encode, _ENCODED, _PIECE)(docs[text_col].cast("string"))
+    return with_fields(docs, encoded, _ENCODED)
 
 
 def with_decoded_bytes(
