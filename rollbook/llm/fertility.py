@@ -83,7 +83,6 @@ SCATTER = 0.8
 _LETTER = regex.compile(
     "".join(rf"(?P<{script}>\p{{{script}}})|" for script in _NAMED_SCRIPTS) + r"(?P<Other>\pL)"
 )
-_PIECE = 6 << 20
 _MEASURES = (
     "n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, "
     "n_repeat_words BIGINT, script STRING, chars_per_token DOUBLE, fallback_share DOUBLE, "
@@ -114,7 +113,7 @@ def with_quality(
     """
     language = F.lit(None) if language_col is None else docs[language_col]
     vocabularies = docs.sparkSession.sparkContext.broadcast(_load_vocabularies(tokenizer_dir))
-    measure = batch_function(lambda texts: _measure(texts, vocabularies.value), _MEASURES, _PIECE)
+    measure = batch_function(lambda texts: _measure(texts, vocabularies.value), _MEASURES)
     measures = measure(docs[text_col].cast("string"))
     is_short = measures["n_words"] < LEAST_WORDS
     is_repetitive = 100 * measures["n_repeat_words"] > MOST_REPEATED_PERCENT * measures["n_words"]
