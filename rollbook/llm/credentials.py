@@ -8,6 +8,8 @@ within reach and in the same scope. A blank line or a ``[section]`` line begins
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -26,14 +28,14 @@ IDENTIFIER, SECRET, ENDPOINT, SCOPE_BREAK = "identifier", "secret", "endpoint",
 class Detector(NamedTuple):
     """Finds one kind of part, by the leftmost matches of a pattern that do not overlap.
 
-    The value is the given group, which ends where the match does, and it must fit ``value_test``. A
-    detector with ``needs`` is weak: it reports only beside a part of one of those roles.
+    The value is the match or, if that ``has_label``, the group at its end. It must fit
+    ``value_test``. A detector with ``needs`` is weak: it reports only beside a part of such a role.
     """
 
     kind: str
     role: str
     pattern: str
-    value_group: int = 0
+    has_label: bool = False
     value_test: str = ""
     needs: tuple[str, ...] = ()
 
@@ -48,7 +50,7 @@ DETECTORS = (
         "assign",
         SECRET,
         rf"(?i:password|passwd|secret|token|api_?key){_ASSIGNED}([A-Za-z0-9+/_.=-]+)",
-        value_group=1,
+        has_label=True,
         value_test="^.{6}",
     ),
     Detector("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}"),
@@ -58,7 +60,7 @@ DETECTORS = (
         SECRET,
         rf"{_NAME_START}(?i:pass(?:word|wd|phrase|code)?|pwd|pin|key|auth|credentials?)"
         rf"""{_ASSIGNED}([^\s"',;]+)""",
-        value_group=1,
+        has_label=True,
         value_test=r"^(?![$<{*%]|(?i:none|null|true|false)$).{4}",
         needs=(IDENTIFIER, ENDPOINT),
     ),
@@ -66,7 +68,7 @@ DETECTORS = (
         "url_password",
         SECRET,
         rf"(?<=://){_URL_WORD}*+:({_URL_WORD}++)(?=@)",
-        value_group=1,
+        has_label=True,
         needs=(ENDPOINT,),
     ),
     Detector(
@@ -81,7 +83,7 @@ DETECTORS = (
         IDENTIFIER,
         rf"{_NAME_START}(?i:user(?:_?name)?|login|uid|account"
         rf"|(?:client|app|account|user|key|tenant)[ _-]?s?id){_ASSIGNED}([A-Za-z0-9_.@-]{{2,}})",
-        value_group=1,
+        has_label=True,
         needs=(SECRET,),
     ),
     Detector("key_id", IDENTIFIER, r"\bASIA[A-Z0-9]{16}\b", needs=(SECRET,)),
@@ -96,15 +98,16 @@ DETECTORS = (
 )
 STRONG_KINDS = tuple(d.kind for d in DETECTORS if not d.needs and d.role != SCOPE_BREAK)
 
-# Whatever is reported has one of these. Most texts have none, and are never shuffled.
-_ANY_SIGN = "|".join(
-    [
-        r"(?i:pass(?:word|wd|phrase|code)?|secret|token|pwd|pin|key|auth|credentials?"
-        rf"|user(?:_?name)?|login|account|id){_ASSIGNED}",
-        "A[KS]IA[A-Z0-9]{16}",
-        "[0-9a-f]{24}",
-        rf"://{_URL_WORD}*+:{_URL_WORD}++@",
-    ]
+# Whatever is reported has one of these signs. Most texts have none, and are never shuffled. Labels
+# are sought backward from a colon or an equals sign, which is far rarer than their first letters.
+_LABEL_ENDS = (
+    "pass|password|passwd|passphrase|passcode|secret|token|pwd|pin|key|auth|credential|credentials"
+    "|user|username|user_name|login|account|id"
+)
+_SIGNS = (
+    rf"""[:=](?:(?<=(?i:{_LABEL_ENDS})["']? ?.|  .)|//{_URL_WORD}*+:{_URL_WORD}++@)""",
+    "A[KS]IA[A-Z0-9]{16}",
+    "[0-9a-f]{24}",
 )
 _SPANS = "ARRAY<STRUCT<start: LONG, end: LONG, kind: STRING, role: STRING, value_start: LONG>>"
 
@@ -149,10 +152,10 @@ def redact_secrets(
 def _scan(docs: DataFrame, text_col: str, reach: int) -> DataFrame:
     """Each input row as ``row``, with its ``text`` and ``secrets``."""
     rows, text = packed(docs), packed_text(text_col)
-    has_sign = F.coalesce(text.rlike(_ANY_SIGN), F.lit(False))
+    has_sign = F.coalesce(reduce(or_, map(text.rlike, _SIGNS)), F.lit(False))
     suspects = numbered(rows.where(has_sign), "suspects")
     texts = suspects.select("row_id", text)
-    findings = stage(_findings(_parts(texts), reach), "findings")
+    findings = stage(_findings(stage(_parts(texts), "parts"), reach), "findings")
     none = F.array().cast(_SPANS)
     return (
         suspects.join(findings, "row_id", "left")
@@ -164,13 +167,18 @@ def _scan(docs: DataFrame, text_col: str, reach: int) -> DataFrame:
 def _matches(order: int, detector: Detector) -> Column:
     """A text's matches, each with the length of the gap before it."""
     pattern = F.lit(detector.pattern)
-    zipped = F.arrays_zip(
-        F.split("text", pattern).alias("gap"),
-        F.regexp_extract_all("text", pattern, 0).alias("whole"),
-        F.regexp_extract_all("text", pattern, detector.value_group).alias("value"),
-    )
+
+    def with_gaps_and_values(matches: Column) -> Column:
+        values = F.regexp_extract_all("text", pattern, 1) if detector.has_label else matches
+        zipped = F.arrays_zip(
+            F.split("text", pattern).alias("gap"), matches.alias("whole"), values.alias("value")
+        )
+        return F.when(F.size(matches) > 0, zipped).otherwise(F.array())
+
+    # As the only element of an array, the matches are sought once however often they are used.
+    sought_once = F.array(F.regexp_extract_all("text", pattern, 0))
     return F.transform(
-        zipped,
+        F.transform(sought_once, with_gaps_and_values)[0],
         lambda match, number: F.struct(
             F.lit(order).alias("detector"),
             number.alias("number"),
