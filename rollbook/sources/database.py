@@ -7,12 +7,15 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType
 
 # Nearly all students are between these ages on census day.
 YOUNGEST, OLDEST = 3, 19
 YEARS_ON_RECORD = 20
 HIGHEST_CLASS = 13
 
+_LONG_MAX = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class Split:
@@ -38,15 +41,6 @@ def split_by_birth(year: int | None = None) -> Split:
     return Split("dob", f"{first:04d}-01-01", f"{last:04d}-01-01")
 
 
-def _usual_split(name: str, columns: Mapping[str, str], year: int | None) -> Split | None:
-    """How to divide a growing table, if it has the column for it in a fitting type."""
-    if columns.get("dob") in ("date", "timestamp"):
-        return split_by_birth(year)
-    if name != "class_levels" and columns.get("class_code", "").startswith("decimal"):
-        return Split("class_code", 0, HIGHEST_CLASS + 1)
-    return None
-
-
 @dataclass(frozen=True)
 class Database:
     """How to reach the database. Every setting comes from the caller.
@@ -54,7 +48,7 @@ class Database:
     ``options`` are Spark's JDBC options, such as ``user`` and ``password``. ``tables`` gives the
     database's own table or view for each name that differs, and ``splits`` says how to divide the
     large ones over at most ``connections`` parallel reads. Unless it says otherwise, student
-    records are divided by birth date, and assignments and returns by class.
+    records are divided by birth date, assignments and returns by class, and other tables by id.
     """
 
     url: str = field(repr=False)
@@ -68,22 +62,48 @@ class Database:
 
         ``year`` selects nothing. It tells which students the connections should share evenly.
         """
-        options = {
-            "fetchsize": 10_000,
-            "preferTimestampNTZ": "true",
-            **self.options,
-            "url": self.url,
-            "dbtable": self.tables.get(name, name),
-        }
-        whole = spark.read.format("jdbc").options(**options).load()
-        columns = {column.lower(): kind for column, kind in whole.dtypes}
-        split = self.splits.get(name) or _usual_split(name, columns, year)
+        table = self.tables.get(name, name)
+        whole = self._scan(spark, table)
+        split = self.splits.get(name) or self._usual_split(whole, table, year)
         if split is None:
             return whole
-        options.update(
+        return self._scan(
+            spark,
+            table,
             partitionColumn=split.column,
             lowerBound=split.low,
             upperBound=split.high,
             numPartitions=self.connections,
         )
+
+    def _usual_split(self, whole: DataFrame, table: str, year: int | None) -> Split | None:
+        """By birth date, class or id, whichever a table has. Those without ids do not grow."""
+        types = {column.lower(): kind for column, kind in whole.dtypes}
+        ids = [
+            column.name
+            for column in whole.schema
+            if column.name.lower().endswith("_id") and isinstance(column.dataType, NumericType)
+        ]
+        if types.get("dob") in ("date", "timestamp"):
+            return split_by_birth(year)
+        if not ids:
+            return None
+        if types.get("class_code", "").startswith("decimal"):
+            return Split("class_code", 0, HIGHEST_CLASS + 1)
+        spark = whole.sparkSession
+        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        column = dialect.quoteIdentifier(ids[0])
+        bounds = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}) bounds"
+        low, high = self._scan(spark, bounds).first()
+        return None if low is None else Split(ids[0], int(low), min(int(high) + 1, _LONG_MAX))
+
+    def _scan(self, spark: SparkSession, table: str, **division: int | str) -> DataFrame:
+        options = {
+            "fetchsize": 10_000,
+            "preferTimestampNTZ": "true",
+            **self.options,
+            "url": self.url,
+            "dbtable": table,
+            **division,
+        }
         return spark.read.format("jdbc").options(**options).load()
