@@ -1,7 +1,7 @@
 """Resolving student records into children.
 
 Records are first gathered into trails. An id is one child's own trail for as long as its records
-agree, typing errors aside. It is not if it has two birth dates in one year, nor from the year in
+agree, typing errors aside. It is not if two children have it in one year, nor from the year in
 which it passes to somebody else. Other records form a trail with those that have the same id,
 school, birth date and gender. How many records an id has plays no part.
 
@@ -13,9 +13,13 @@ never paired up, so a birth date that half a school shares costs nothing and lin
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.ages import census_day
 from rollbook.functions.text import Sql, known, quoted
 from rollbook.operators.components import connected_components
 from rollbook.session import run_together, shuffle_width
@@ -23,19 +27,16 @@ from rollbook.sources.workspace import stage
 
 RECORD = ("student_id", "school_year", "school_id", "class_code", "gender", "dob")
 
-# The date that is entered for an unknown birth.
-PLACEHOLDER_BIRTH = "DATE'1900-01-01'"
+# What is entered for an unknown birth: a placeholder, or a day of the school year itself.
+_IS_NO_REAL_BIRTH = f"dob = DATE'1900-01-01' OR dob > {census_day()}"
 
 # An id has passed to another child if most of these six things break from one of its years to the
 # next: the three parts of the birth date, the gender, the school, and the progress through classes.
 BREAKS_OF_ANOTHER_CHILD = 4
 
+_BIRTH_PARTS = ("year(birth)", "month(birth)", "day(birth)")
 # What is left of a birth date if one of its parts is mistyped.
-_NEARLY_THE_BIRTH = (
-    "year(birth), month(birth)",
-    "year(birth), day(birth)",
-    "month(birth), day(birth)",
-)
+_NEARLY_THE_BIRTH = [", ".join(parts) for parts in combinations(_BIRTH_PARTS, 2)]
 # What two ends must share besides their gender, by rank. The first is the surest; the others allow
 # for a mistyped date or another school, and need a later record that declares a past.
 MATCH_KEYS = (
@@ -72,7 +73,7 @@ def _with_trails(enrolment: DataFrame) -> DataFrame:
     records = enrolment.groupBy(*RECORD).agg(
         F.expr("count(*) AS n_rows"),
         F.expr("bool_or(status IN ('P', 'R', 'T')) AS declares_past"),
-        F.expr(f"nullif(dob, {PLACEHOLDER_BIRTH}) AS birth"),
+        F.expr(f"IF({_IS_NO_REAL_BIRTH}, NULL, dob) AS birth"),
         F.expr("upper(trim(gender)) AS sex"),
         F.expr(f"{salt} AS salt"),
     )
@@ -105,13 +106,18 @@ def _years_of_own_ids(records: DataFrame) -> DataFrame:
         "school_id != last_school_id",
         "class_code - last_class_code NOT BETWEEN 0 AND 1L + school_year - previous_year",
     ]
-    n_breaks = " + ".join(f"IF({test}, 1, 0)" for test in breaks)
+    n_breaks = _how_many(breaks)
+    # Two entries of a year that differ in one part of the date are a slip, unless that is the rule.
+    varying = (f"min({value}) != max({value})" for value in (*_BIRTH_PARTS, "sex", "class_code"))
+    is_shared = f"""bool_or(has_two_births AND NOT may_be_a_slip) {in_all}
+        OR avg(INT(has_two_births)) {in_all} >= 0.5"""
     return (
         records.where(known("student_id"))
         .groupBy("student_id", "school_year")
         .agg(
             *(F.max(name).alias(name) for name in described),
-            F.expr("coalesce(min(birth) != max(birth), false) AS is_shared"),
+            F.expr("coalesce(min(birth) != max(birth), false) AS has_two_births"),
+            F.expr(f"count(*) = 2 AND {_how_many(varying)} = 1 AS may_be_a_slip"),
             F.collect_set("salt").alias("salts"),
         )
         .selectExpr(
@@ -121,8 +127,7 @@ def _years_of_own_ids(records: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "*",
-            f"""bool_or(is_shared) {in_all} OR max({n_breaks}) {so_far} >= {BREAKS_OF_ANOTHER_CHILD}
-                AS is_borrowed""",
+            f"{is_shared} OR max({n_breaks}) {so_far} >= {BREAKS_OF_ANOTHER_CHILD} AS is_borrowed",
         )
         .where("NOT is_borrowed")
         .selectExpr(
@@ -135,6 +140,10 @@ def _years_of_own_ids(records: DataFrame) -> DataFrame:
     )
 
 
+def _how_many(tests: Iterable[Sql]) -> Sql:
+    return " + ".join(f"IF({test}, 1, 0)" for test in tests)
+
+
 def _open_ends(records: DataFrame) -> DataFrame:
     """Where trails break off (``is_earlier``) and take up, under the year after the break.
 

@@ -326,6 +326,15 @@ def test_linkage_goes_by_what_records_say_and_not_by_how_many_there_are():
     children["entered twice, once mistyped"] = [
         (2001, 2014, 8001, 3, "M", born, "P") for born in ("2005-06-07", "2005-06-17")
     ]
+    children["moved twice, with a slip each time"] = [
+        (2003, year, school, year - 2009, "F", born, "P")
+        for year, school, born in [
+            (2010, 8004, "2003-12-13"),
+            (2011, 8004, "2003-12-13"),
+            (2011, 8005, "2003-12-14"),
+            (2012, 8006, "2012-02-20"),
+        ]
+    ]
     children["had an id"] = [(2002, 2011, 8002, 12, "M", "1993-08-09", "P")]
     children["was given it later"] = [(2002, 2015, 8003, 1, "F", "2009-10-11", "N")]
     child_of = {row[:3]: child for child, rows in children.items() for row in rows}
