@@ -74,6 +74,8 @@ def hidden_cells(lines: list[list[int]], least_published: int) -> list[list[int]
         frozenset(column for column, n in enumerate(line) if 0 < n < least_published)
         for line in lines
     ]
+    if not any(small):
+        return [[] for _ in lines]
     hidden = list(present)
     patterns = Counter(zip(hidden, small, strict=True))
     showable = [
@@ -98,8 +100,11 @@ def _small_cells_are_on_cycles(patterns: Counter[tuple[frozenset[int], frozenset
     """
     for pattern in patterns:
         hidden, small = pattern
+        # Two lines with the same hidden columns protect each other.
+        if not small or (patterns[pattern] > 1 and len(hidden) > 1):
+            continue
+        others = {other[0] for other in patterns if other != pattern and len(other[0]) > 1}
         for column in small:
-            others = [other[0] for other, n in patterns.items() if other != pattern or n > 1]
             reached = {column}
             for _ in range(len(COLUMNS) - 1):
                 reached = reached.union(*(other for other in others if other & reached))
