@@ -59,7 +59,8 @@ def with_benchmark_matches(
 
     Null and empty texts have no words and match nothing, and neither does an empty benchmark. A
     text longer than a shard is a shard of its own. Repeated documents each get their result, and
-    repeated items count once. An item without an id matches under a null id.
+    repeated items count once. An item without an id matches under a null id. An empty table of
+    documents stays empty.
 
     The benchmark is measured and broadcast in blocks of about ``block_bytes``. Each further block
     takes another pass over the documents.

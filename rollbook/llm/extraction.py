@@ -36,7 +36,8 @@ def with_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     Blocks come in page order, one to a line, with character references decoded and white space
     collapsed. Null or empty HTML and pages of furniture alone give an empty text. Pages of any
     length or depth are read whole, repeated rows are each extracted, and of two equally dense
-    subtrees the earlier wins. Input columns named like the added ones are replaced.
+    subtrees the earlier wins. Input columns named like the added ones are replaced, and an empty
+    table stays empty.
     """
     text = row_function(main_text, "STRING")(pages[html_col].cast("string"))
     return pages.withColumns({"text": text, "n_chars": F.length(text).cast("long")})

@@ -109,7 +109,9 @@ def with_quality(
     A null or empty text has counts of 0 and null measures, and is too short. A null or unknown
     language takes its script's band. Of scripts that tie, the first in ``SCRIPTS`` counts. Texts of
     any length are measured whole, repeated rows each in turn, and input columns named like the
-    added ones are replaced. Nothing is shuffled, and only the two vocabularies are broadcast.
+    added ones are replaced. An empty table stays empty.
+
+    Nothing is shuffled, and only the two vocabularies are broadcast.
     """
     language = F.lit(None) if language_col is None else docs[language_col]
     vocabularies = docs.sparkSession.sparkContext.broadcast(_load_vocabularies(tokenizer_dir))

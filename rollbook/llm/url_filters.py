@@ -42,7 +42,8 @@ def with_url_verdicts(
     host without user, port and final dot, so these do not evade a block; or else ``default``.
 
     A null URL, or one without ``://``, has an empty host and path. URLs of any length and repeated
-    rows are each judged, and input columns named like the added ones are replaced.
+    rows are each judged, and input columns named like the added ones are replaced. An empty table
+    stays empty.
 
     Nothing is shuffled. A broadcast trie has about ``nodes_per_trie`` nodes at most, and a longer
     list takes one more pass over the pages for each further trie.
