@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
 ``sf_dir`` is a folder that holds ``documents.parquet`` and ``benchmark.parquet``. The tokenizer
-files are taken from the folder that ``TOKENIZER_DIR`` names. Each stage treats nulls, empty and
-long texts, repeated rows and empty tables as its operator says, and passes extra columns on.
+files are taken from the folder that ``TOKENIZER_DIR`` names. Every stage reads texts of any length
+whole, leaves an empty table empty, and passes nulls in other columns and extra columns on.
 """
 
 from __future__ import annotations
@@ -24,27 +24,43 @@ from rollbook.sources.workspace import stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, too short or repetitive, or that tokenise unlike their language."""
+    """Drop texts that are null, too short or repetitive, or that tokenise unlike their language.
+
+    A null language is judged by the text's script. Repeated rows share their fate.
+    """
     return keep_good_texts(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of copies and near copies."""
+    """Keep the document with the lowest id of each group of copies and near copies.
+
+    Null and empty texts are one group. Of rows with the same id one stays, and of those without an
+    id all do.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with ten words in a row from a benchmark item, or all of a shorter one."""
+    """Drop documents with ten words in a row from a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay. Repeated rows share their fate.
+    """
     return remove_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with placeholders for its secrets and ``n_chars`` counted afresh."""
+    """Keep every document, with placeholders for its secrets and ``n_chars`` counted afresh.
+
+    A null text stays null, as does its length.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document ``token_ids`` and ``n_tokens`` in place of its text."""
+    """Give each document ``token_ids`` and ``n_tokens`` in place of its text.
+
+    Null and empty texts have no tokens. Extra columns of those two names are replaced.
+    """
     return with_token_ids(docs, tokenizer_file(BYTE_LEVEL_RANKS)).drop("text")
 
 
