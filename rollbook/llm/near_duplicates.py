@@ -32,6 +32,8 @@ MOST_BROADCAST_IDS = 2_000_000
 _SKETCH = "fingerprint STRUCT<a: BIGINT, b: BIGINT>, size BIGINT, buckets ARRAY<BIGINT>"
 _BLOCKS_WORTH_PRUNING = 4
 _TEXTS_PER_SKETCH = 400
+# Most classes have two or three members, so one of a hundred already stands out in a task.
+_HUB_EDGES = 100
 
 
 @dataclass(frozen=True)
@@ -281,7 +283,8 @@ def _verify(blocks: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
 
 
 def _components(links: DataFrame) -> DataFrame:
-    return connected_components(links.selectExpr("0 AS graph", "a", "b")).drop("graph")
+    edges = links.selectExpr("0 AS graph", "a", "b")
+    return connected_components(edges, hub_edges=_HUB_EDGES).drop("graph")
 
 
 def _with_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
