@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from rollbook.llm.arrays import offsets_of
@@ -32,7 +32,6 @@ _LETTER_TO_BYTE = {ord(letter): byte for byte, letter in enumerate(_LETTERS)}
 # The bytes with which a white space character can begin in UTF-8.
 _WHITE_SPACE_LEADS = WHITE_SPACE + b"\xc2\xe1\xe2\xe3"
 _SPLIT = regex.compile(SPLIT_PATTERN)
-_PIECE = 6 << 20
 _ENCODED = "token_ids ARRAY<INT>, n_tokens BIGINT"
 
 # Field numbers and enum values of sentencepiece's model format.
@@ -51,15 +50,14 @@ def with_token_ids(docs: DataFrame, ranks_file: Path | str, text_col: str = "tex
     of any length are encoded whole, repeated rows each in turn, and input columns named like the
     added ones are replaced. The broadcast is a few times the size of the rank file.
     """
-    ranks = read_ranks(ranks_file)
-    shared = docs.sparkSession.sparkContext.broadcast((load_model(ranks), ranks))
+    codec = Codec(docs.sparkSession, ranks_file)
 
     def encode(texts: pa.Array) -> pa.StructArray:
-        ids = encode_texts(texts, *shared.value)
+        ids = codec.encode(texts)
         fields = [ids, ids.value_lengths().cast(pa.int64())]
         return pa.StructArray.from_arrays(fields, ["token_ids", "n_tokens"])
 
-    encoded = batch_function(encode, _ENCODED, _PIECE)(docs[text_col].cast("string"))
+    encoded = batch_function(encode, _ENCODED)(docs[text_col].cast("string"))
     return with_fields(docs, encoded, _ENCODED)
 
 
@@ -71,17 +69,29 @@ def with_decoded_bytes(
     They are bytes because a slice of ids may end within a character. A null or empty list gives no
     bytes, and a list with a null or an id outside the vocabulary gives null.
     """
-    model = load_model(read_ranks(ranks_file))
-    tokens = encoded.sparkSession.sparkContext.broadcast(_token_bytes(model))
+    decode = batch_function(Codec(encoded.sparkSession, ranks_file).decode, "BINARY")
+    return encoded.withColumn("decoded", decode(encoded[ids_col]))
 
-    def decode(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        known = pa.array(ids, mask=(ids < 0) | (ids >= len(tokens.value)))
-        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.value.take(known)), b"")
 
-    decoded = batch_function(decode, "BINARY")(encoded[ids_col])
-    return encoded.withColumn("decoded", decoded)
+class Codec:
+    """The model of a rank file, broadcast for use within tasks."""
+
+    def __init__(self, spark: SparkSession, ranks_file: Path | str) -> None:
+        ranks = read_ranks(ranks_file)
+        model = load_model(ranks)
+        self._encoder = spark.sparkContext.broadcast((model, ranks))
+        self._tokens = spark.sparkContext.broadcast(_token_bytes(model))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        return encode_texts(texts, *self._encoder.value)
+
+    def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of each list of ids."""
+        tokens, ids = self._tokens.value, lists.flatten().fill_null(-1).to_numpy()
+        known = pa.array(ids, mask=(ids < 0) | (ids >= len(tokens)))
+        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(known)), b"")
 
 
 def encode_texts(

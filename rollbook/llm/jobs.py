@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import batch_function
-from rollbook.llm.bpe import with_decoded_bytes, with_token_ids
+from rollbook.llm.batches import batch_function, with_fields
+from rollbook.llm.bpe import Codec
 from rollbook.llm.credentials import STRONG_KINDS, with_secrets
 from rollbook.llm.decontamination import with_benchmark_matches
 from rollbook.llm.extraction import with_main_text
@@ -41,14 +41,23 @@ def token_round_trip(
     spark: SparkSession, source: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode every document, with digests to hold against another tokenizer."""
-    ranks_file = tokenizer_file(BYTE_LEVEL_RANKS, tokenizer_dir)
-    encoded = with_token_ids(read_corpus_table(spark, source, "documents"), ranks_file)
-    return with_decoded_bytes(encoded, ranks_file).select(
-        "doc_id",
-        "n_tokens",
-        batch_function(_digests_of_ids, "STRING")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    codec = Codec(spark, tokenizer_file(BYTE_LEVEL_RANKS, tokenizer_dir))
+
+    # The ids are twice the size of the text, so they are digested where they are made.
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = codec.encode(texts)
+        little_endian = (row.values.to_numpy().astype("<u4") for row in ids)
+        report = {
+            "n_tokens": ids.value_lengths().cast(pa.int64()),
+            "ids_sha256": _digests(little_endian),
+            "decoded_sha256": _digests(codec.decode(ids).to_pylist()),
+        }
+        return pa.record_batch(report).to_struct_array()
+
+    columns = "n_tokens BIGINT, ids_sha256 STRING, decoded_sha256 STRING"
+    docs = read_corpus_table(spark, source, "documents").select("doc_id", "text")
+    report = batch_function(there_and_back, columns)(docs.text.cast("string"))
+    return with_fields(docs, report, columns).drop("text")
 
 
 def quality_verdicts(
@@ -122,7 +131,5 @@ def _span_list(spans: Column, start: str = "start") -> Column:
     return F.array_join(written, ",")
 
 
-def _digests_of_ids(lists: pa.Array) -> pa.Array:
-    """The SHA-256 of each list of ids, taken as little-endian 32-bit integers."""
-    packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
+def _digests(contents: Iterable[bytes]) -> pa.Array:
+    return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())
