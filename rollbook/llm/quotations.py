@@ -17,12 +17,13 @@ from rollbook.sources.workspace import stage
 SECONDS_A_DAY = 86_400
 
 # How mail programs mark quotations: the signs before a line, and the line that introduces them.
-_MARKS = r"^[ \t]*+(?:>[> \t]*+)?"
+_MARKS = "> \t"
 _ATTRIBUTION = (
-    r"(?dm)^.*(?:wrote|writes|said|schrieb.{0,80}|a écrit|escribió) ?:[ \t]*+\n(?=[ \t\n]*+>)"
+    r"(?dm)^(?=.*+(?<=[: \t])\n[ \t\n]*+>)"
+    r".*(?:wrote|writes|said|schrieb.{0,80}|a écrit|escribió) ?:[ \t]*+\n"
 )
 _QUOTED_LINE = r"(?dm)^[ \t]*+>.*+\n?"
-_SENTENCE_END = r"(?<=[.!?])\s++|(?<=[。！？])|\n"
+_SENTENCE_END = r"[.!?。！？](?:(?<![.!?])|\s)"
 
 
 def link_quotations(messages: DataFrame, scope_col: str | None = None) -> DataFrame:
@@ -69,28 +70,28 @@ def _own_text(text: Column) -> Column:
 
 def _paragraphs(text: Column) -> Column:
     """Runs of lines at one quote level, each as that level, a tab and its words."""
+
+    def words_of(line: Column) -> Column:
+        return F.ltrim(line, F.lit(_MARKS))
+
+    def level_of(line: Column) -> Column:
+        marks = F.left(line, F.octet_length(line) - F.octet_length(words_of(line)))
+        return F.when(marks != line, F.length(marks) - F.length(F.replace(marks, F.lit(">"))))
+
+    def continued(at: Column) -> Column:
+        new_paragraph = F.concat(F.lit("\n"), at.level.cast("string"), F.lit("\t"))
+        joint = F.when(at.level == at.level_before, " ").otherwise(new_paragraph)
+        return F.concat(joint, words_of(at.line))
+
+    # A blank line has no level, so it drops out here and the next line begins a paragraph.
     lines = F.split(text, "\n")
-    levels = F.transform(
-        lines,
-        lambda line: F.when(
-            line.rlike(r"[^> \t]"), F.regexp_count(F.regexp_extract(line, _MARKS, 0), F.lit(">"))
-        ),
-    )
+    levels = F.transform(lines, level_of)
     neighbours = F.arrays_zip(
         lines.alias("line"),
         levels.alias("level"),
         F.concat(F.array(F.lit(None)), levels).alias("level_before"),
     )
-    joined = F.transform(
-        neighbours,
-        lambda at: F.concat(
-            F.when(at.level == at.level_before, " ").otherwise(
-                F.concat(F.lit("\n"), at.level.cast("string"), F.lit("\t"))
-            ),
-            F.regexp_replace(at.line, _MARKS, ""),
-        ),
-    )
-    return F.array_remove(F.split(F.array_join(joined, ""), "\n"), "")
+    return F.array_remove(F.split(F.array_join(F.transform(neighbours, continued), ""), "\n"), "")
 
 
 def _passages(messages: DataFrame) -> DataFrame:
@@ -105,7 +106,8 @@ def _passages(messages: DataFrame) -> DataFrame:
         .where("first_second < last_second")
     )
     paragraph = F.split("paragraph", "\t", 2)
-    letters = F.lower(F.regexp_replace("sentence", r"[^\p{L}\p{N}]++", ""))
+    unspaced = F.replace(F.col("sentence"), F.lit(" "))
+    letters = F.lower(F.regexp_replace(unspaced, r"[^\p{L}\p{N}]++", ""))
     return (
         messages.withColumn("paragraph", F.explode(_paragraphs(F.col("text"))))
         .withColumn("level", paragraph[0].cast("int"))
@@ -122,7 +124,7 @@ def _passages(messages: DataFrame) -> DataFrame:
     )
 
 
-def _writers(passages: DataFrame) -> DataFrame:
+def _latest_writers(passages: DataFrame) -> DataFrame:
     """For each passage and second in which it is quoted, who wrote it then and who last before.
 
     A greeting may be in a third of all messages, so no window sees a whole passage. One sees its
@@ -168,14 +170,42 @@ def _writers(passages: DataFrame) -> DataFrame:
     )
 
 
+def _origins(passages: DataFrame) -> DataFrame:
+    """Each quoted sentence with the time and id of its ``origin``, or null if it has none.
+
+    Nearly all sentences have one writer and need one join. Only the others are followed in time.
+    """
+    written = passages.where("level = 0")
+    writers = written.groupBy("passage").agg(
+        F.expr("struct(min(second) AS second, min(message_id) AS message_id) AS writer"),
+        F.expr("min(message_id) < max(message_id) AS is_common"),
+    )
+    writers = stage(writers, "writers")
+    quoted = passages.where("level > 0").join(writers, "passage", "left")
+    # Sentences with one writer are added up right away, and only the common ones keep their hash.
+    quoted = stage(
+        quoted.groupBy(
+            *("message_id", "second", "level"),
+            F.expr("IF(is_common, passage, NULL) AS passage"),
+            F.expr("IF(writer < struct(second, message_id), writer, NULL) AS origin"),
+        ).agg(F.sum("weight").alias("weight")),
+        "quoted",
+    )
+    common = quoted.where("passage IS NOT NULL").select(*passages.columns)
+    history = written.join(writers.where("is_common"), "passage", "semi").unionByName(common)
+    latest = "IF(first_id < message_id, struct(second, first_id AS message_id), earlier)"
+    traced = common.join(stage(_latest_writers(history), "latest"), ["passage", "second"])
+    return quoted.where("passage IS NULL").unionByName(
+        traced.selectExpr(*passages.columns, f"{latest} AS origin")
+    )
+
+
 def _parents(passages: DataFrame) -> DataFrame:
     """The ``parent_id`` of every message that has one."""
-    origin = "IF(first_id < message_id, struct(second, first_id AS message_id), earlier) AS origin"
     at_level = "OVER (PARTITION BY message_id, level)"
     return (
-        passages.where("level > 0")
-        .join(stage(_writers(passages), "writers"), ["passage", "second"])
-        .groupBy("message_id", "level", F.expr(origin))
+        _origins(passages)
+        .groupBy("message_id", "level", "origin")
         .agg(F.sum("weight").alias("weight"))
         .repartition("message_id")
         .selectExpr("*", f"sum(IF(origin IS NULL, -weight, weight)) {at_level} >= 0 AS is_traced")
