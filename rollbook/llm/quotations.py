@@ -2,7 +2,7 @@
 
 Mail and forum archives often lack reply headers, but a reply quotes what it answers. Each sentence
 is normalised and hashed, so that it is recognised after rewrapping and trimming, and a quoted one
-is traced to the message that last wrote it. A message answers the one that it quotes most.
+is traced to the messages that wrote it before. A message answers the one that it quotes most.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from rollbook.sources.workspace import stage
 
-SECONDS_A_DAY = 86_400
-
 # How mail programs mark quotations: the signs before a line, and the line that introduces them.
 _MARKS = "> \t"
 _ATTRIBUTION = (
@@ -34,8 +32,9 @@ def link_quotations(messages: DataFrame, scope_col: str | None = None) -> DataFr
     them. Ordered by conversation, turn and time, every reply follows what it answers.
 
     The parent is found at the shallowest quote level of which at least half can be traced, so a
-    lost message is bridged. It is earlier by time in seconds and then by id; the later one wins a
-    tie. With ``scope_col``, such as a mailing list, only messages that agree in it are linked.
+    lost message is bridged. Of all earlier messages, by time in seconds and then by id, it wrote
+    the most letters of that quote, whoever else wrote them too; the later one wins a tie. With
+    ``scope_col``, such as a mailing list, only messages that agree in it are linked.
 
     A null or empty text gives an empty one that opens a conversation, a null time counts as the
     start of 1970, and null scopes agree. A message without an id cannot be answered or placed, and
@@ -124,95 +123,165 @@ def _passages(messages: DataFrame) -> DataFrame:
     )
 
 
-def _latest_writers(passages: DataFrame) -> DataFrame:
-    """For each passage and second in which it is quoted, who wrote it then and who last before.
+def _with_latest_writers(quotes: DataFrame, written: DataFrame) -> DataFrame:
+    """Add to each quote of a ``passage`` who last wrote it before as ``origin``, or null.
 
-    A greeting may be in a third of all messages, so no window sees a whole passage. One sees its
-    seconds of a day, and one its days.
+    A greeting may be in a third of all messages, so no window sees a whole passage. One sees a
+    stretch of its history that fits a partition, and one its stretches.
     """
-    moments = (
-        passages.groupBy("passage", "second")
-        .agg(
-            F.expr("min(message_id) FILTER (WHERE level = 0) AS first_id"),
-            F.expr("max(message_id) FILTER (WHERE level = 0) AS message_id"),
-            F.expr("bool_or(level > 0) AS is_quoted"),
-        )
-        .selectExpr(
-            "*",
-            f"floor(second / {SECONDS_A_DAY}) AS day",
-            "IF(message_id IS NULL, NULL, struct(second, message_id)) AS writer",
-        )
-    )
+    keys = ("passage", "second", "message_id")
+    written = written.selectExpr(*keys, "struct(second, message_id) AS writer")
     before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    in_day = "PARTITION BY passage, day ORDER BY second"
-    moments = stage(
-        moments.selectExpr(
-            "* EXCEPT (message_id)", f"max(writer) OVER ({in_day} {before}) AS earlier_today"
-        ),
-        "moments",
+    in_stretch = "PARTITION BY passage, stretch ORDER BY second, message_id, writer NULLS FIRST"
+    history = stage(
+        quotes.unionByName(written, allowMissingColumns=True)
+        .repartitionByRange(*keys)
+        .withColumn("stretch", F.spark_partition_id())
+        .selectExpr("*", f"max(writer) OVER ({in_stretch} {before}) AS in_stretch"),
+        "history",
     )
-    days = (
-        moments.groupBy("passage", "day")
+    stretches = (
+        history.groupBy("passage", "stretch")
         .agg(F.max("writer").alias("writer"))
         .selectExpr(
             "passage",
-            "day",
-            f"max(writer) OVER (PARTITION BY passage ORDER BY day {before}) AS on_earlier_day",
+            "stretch",
+            f"max(writer) OVER (PARTITION BY passage ORDER BY stretch {before}) AS before_stretch",
         )
-        .where("on_earlier_day IS NOT NULL")
+        .where("before_stretch IS NOT NULL")
     )
     return (
-        moments.where("is_quoted")
-        .join(days, ["passage", "day"], "left")
-        .selectExpr(
-            "passage", "second", "first_id", "coalesce(earlier_today, on_earlier_day) AS earlier"
-        )
+        history.where("writer IS NULL")
+        .join(stage(stretches, "stretches"), ["passage", "stretch"], "left")
+        .selectExpr(*quotes.columns, "coalesce(in_stretch, before_stretch) AS origin")
     )
 
 
-def _origins(passages: DataFrame) -> DataFrame:
-    """Each quoted sentence with the time and id of its ``origin``, or null if it has none.
+def _origins(passages: DataFrame, writers: DataFrame, shared: DataFrame) -> DataFrame:
+    """The traced sentences at each message's deciding level, with their last writer as ``origin``.
 
     Nearly all sentences have one writer and need one join. Only the others are followed in time.
     """
-    written = passages.where("level = 0")
-    writers = written.groupBy("passage").agg(
-        F.expr("struct(min(second) AS second, min(message_id) AS message_id) AS writer"),
-        F.expr("min(message_id) < max(message_id) AS is_common"),
-    )
-    writers = stage(writers, "writers")
     quoted = passages.where("level > 0").join(writers, "passage", "left")
     # Sentences with one writer are added up right away, and only the common ones keep their hash.
     quoted = stage(
         quoted.groupBy(
             *("message_id", "second", "level"),
             F.expr("IF(is_common, passage, NULL) AS passage"),
+            F.expr("IF(is_common, n_written, NULL) AS n_written"),
             F.expr("IF(writer < struct(second, message_id), writer, NULL) AS origin"),
         ).agg(F.sum("weight").alias("weight")),
         "quoted",
     )
-    common = quoted.where("passage IS NOT NULL").select(*passages.columns)
-    history = written.join(writers.where("is_common"), "passage", "semi").unionByName(common)
-    latest = "IF(first_id < message_id, struct(second, first_id AS message_id), earlier)"
-    traced = common.join(stage(_latest_writers(history), "latest"), ["passage", "second"])
-    return quoted.where("passage IS NULL").unionByName(
-        traced.selectExpr(*passages.columns, f"{latest} AS origin")
+    common = _with_latest_writers(quoted.where("passage IS NOT NULL").drop("origin"), shared)
+    at_level = "OVER (PARTITION BY message_id, level)"
+    return (
+        quoted.where("passage IS NULL")
+        .unionByName(common)
+        .repartition("message_id")
+        .selectExpr("*", f"sum(IF(origin IS NULL, -weight, weight)) {at_level} >= 0 AS is_traced")
+        .where("is_traced AND origin IS NOT NULL")
+        .selectExpr("*", "min(level) OVER (PARTITION BY message_id) AS shallowest")
+        .where("level = shallowest")
+        .drop("level", "is_traced", "shallowest")
     )
 
 
 def _parents(passages: DataFrame) -> DataFrame:
     """The ``parent_id`` of every message that has one."""
-    at_level = "OVER (PARTITION BY message_id, level)"
+    written = passages.where("level = 0")
+    writers = written.groupBy("passage").agg(
+        F.expr("struct(min(second) AS second, min(message_id) AS message_id) AS writer"),
+        F.expr("min(message_id) < max(message_id) AS is_common"),
+        F.expr("count(*) AS n_written"),
+    )
+    writers = stage(writers, "writers")
+    shared = written.join(writers.where("is_common"), "passage", "semi")
+    shared = stage(shared.select("passage", "second", "message_id").distinct(), "shared")
+    origins = stage(_origins(passages, writers, shared), "origins")
+    best = stage(_leaders(origins, shared), "leaders")
+    contested = stage(_contested(origins, best), "contested")
+    if not contested.isEmpty():
+        best = _best(best.unionByName(_rivals(contested, shared)))
+    return best.selectExpr("message_id", "origin.message_id AS parent_id")
+
+
+def _best(scores: DataFrame) -> DataFrame:
+    best = scores.groupBy("message_id").agg(F.expr("max(struct(weight, origin)) AS best"))
+    return best.select("message_id", "best.*")
+
+
+def _leaders(origins: DataFrame, shared: DataFrame) -> DataFrame:
+    """The best of each message's origins, when each is credited with all it wrote of the quote."""
+    common = origins.where("passage IS NOT NULL").select("message_id", "passage", "weight")
+    wrote = shared.selectExpr("passage", "struct(second, message_id) AS origin")
+    credits = (
+        origins.select("message_id", "origin")
+        .distinct()
+        .join(common, "message_id")
+        .join(wrote, ["passage", "origin"], "semi")
+    )
+    sole = origins.where("passage IS NULL").select(*credits.columns)
+    return _best(
+        credits.union(sole).groupBy("message_id", "origin").agg(F.sum("weight").alias("weight"))
+    )
+
+
+def _contested(origins: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The common sentences of the quotes whose leader another writer might still beat.
+
+    Such a writer has at most its rarest sentence of the quote and all commoner ones, and is no
+    later than that sentence's origin. A sentence ``is_open`` if that would be enough to win.
+    """
+    commoner = "OVER (PARTITION BY message_id ORDER BY n_written DESC, passage)"
     return (
-        _origins(passages)
-        .groupBy("message_id", "level", "origin")
-        .agg(F.sum("weight").alias("weight"))
-        .repartition("message_id")
-        .selectExpr("*", f"sum(IF(origin IS NULL, -weight, weight)) {at_level} >= 0 AS is_traced")
-        .where("is_traced AND origin IS NOT NULL")
-        .groupBy("message_id")
-        .agg(F.expr("max(struct(-level, weight, origin)).origin.message_id AS parent_id"))
+        origins.where("passage IS NOT NULL")
+        .join(leaders.selectExpr("message_id", "struct(weight, origin) AS leader"), "message_id")
+        .selectExpr(
+            *("message_id", "second", "passage", "weight", "leader.weight AS to_beat"),
+            f"struct(sum(weight) {commoner} AS weight, origin) > leader AS is_open",
+        )
+        .selectExpr("*", "bool_or(is_open) OVER (PARTITION BY message_id) AS is_contested")
+        .where("is_contested")
+        .drop("is_contested")
+    )
+
+
+def _rivals(contested: DataFrame, shared: DataFrame) -> DataFrame:
+    """For each part of a contested quote that could win, its ``weight`` and last writer.
+
+    Equal quotes are compared once, as are writers of the same common sentences. The sentences that
+    the two have in common are then followed in time as if they were one passage.
+    """
+    replies = contested.groupBy("message_id", "second", "to_beat").agg(
+        F.expr("xxhash64(sort_array(collect_list(struct(passage, weight)))) AS quote")
+    )
+    quotes = (
+        contested.join(replies.select("message_id", "quote"), "message_id")
+        .groupBy("quote", "passage", "weight")
+        .agg(F.bool_or("is_open").alias("is_open"))
+    )
+    shared = shared.join(contested.select("passage").distinct(), "passage", "semi")
+    writers = shared.groupBy("message_id", "second").agg(
+        F.expr("xxhash64(sort_array(collect_list(passage))) AS wording")
+    )
+    quotes, writers = stage(quotes, "quotes"), stage(writers, "wordings")
+    wordings = shared.join(writers, "message_id").select("wording", "passage").distinct()
+    pairs = quotes.where("is_open").join(wordings, "passage").select("quote", "wording").distinct()
+    parts = stage(
+        pairs.join(quotes, "quote")
+        .join(wordings, ["wording", "passage"], "semi")
+        .groupBy("quote", "wording")
+        .agg(
+            F.expr("xxhash64(sort_array(collect_list(passage))) AS passage"),
+            F.sum("weight").alias("weight"),
+        ),
+        "parts",
     )
+    quoted = replies.join(parts.drop("wording").distinct(), "quote").where("weight >= to_beat")
+    written = writers.join(parts.select("wording", "passage").distinct(), "wording")
+    rivals = _with_latest_writers(quoted, written).where("origin IS NOT NULL")
+    return rivals.select("message_id", "weight", "origin")
 
 
 def _with_roots(parents: DataFrame) -> DataFrame:

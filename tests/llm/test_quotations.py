@@ -11,7 +11,7 @@ import pytest
 
 from rollbook.llm.quotations import link_quotations
 from tests.llm.support import PROSE, frame, random_words
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 START = datetime(2020, 1, 1)
 
@@ -92,6 +92,45 @@ def test_random_forest_with_a_long_chain_is_recovered():
     assert_rows(result, "message_id parent_id conversation_id turn", places)
 
 
+def test_interleaved_threads_with_a_long_shared_footer_stay_apart():
+    rows = [
+        (1, 0, f"See you at five. {PROSE}"),
+        (2, 1, f"The invoice is late. {PROSE}"),
+        (3, 2, f"> See you at five. {PROSE}\nAgreed."),
+        (4, 3, f"> The invoice is late. {PROSE}\nPaid."),
+        (5, 4, "> Agreed.\nGood."),
+        # Every sentence of the next message is written again before it is answered.
+        (6, 5, f"Thanks. {PROSE}"),
+        (7, 6, "Thanks."),
+        (8, 7, PROSE),
+        (9, 8, f"> Thanks. {PROSE}"),
+    ]
+    replies = link_quotations(messages(rows)).where("parent_id IS NOT NULL")
+    expected = [(3, 1, 1), (4, 2, 2), (5, 3, 1), (9, 6, 6)]
+    assert_rows(replies, "message_id parent_id conversation_id", expected)
+
+
+def test_parents_equal_comparing_all_messages(spark):
+    chance, sentences = random.Random(5), ["s" * (n % 3) + str(n) for n in range(60)]
+    odds = [1 / (n + 1) ** 1.5 for n in range(60)]
+    mail = [
+        (chance.randrange(40), n, *(chance.choices(sentences, odds, k=k) for k in (4, n % 6)))
+        for n in range(300)
+    ]
+    rows, expected = [], []
+    for hour, number, own, quote in mail:
+        earlier = [other for other in mail if other[:2] < (hour, number)]
+        known = {sentence for other in earlier for sentence in other[2]}
+        is_traced = quote and sum(len(s) if s in known else -len(s) for s in quote) >= 0
+        scores = [(sum(len(s) for s in quote if s in wrote), h, n) for h, n, wrote, _ in earlier]
+        expected.append((number, max(scores)[2] if is_traced else None))
+        rows.append((number, hour, ". ".join(own) + "\n> " + ". ".join(quote)))
+
+    # Left unmerged, the partitions cut the history of a common sentence into several stretches.
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_rows(link_quotations(messages(rows)), "message_id parent_id", expected)
+
+
 def test_scopes_repeated_ids_and_missing_ids():
     rows = [
         (1, 0, "Hello there."),
