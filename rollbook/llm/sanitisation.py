@@ -28,6 +28,7 @@ TERMS_IN_MEMORY = 500_000
 _TERM = re.compile(r"\w+")
 _ROUNDING = 1e-9
 _SPANS = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, replacement: STRING>>"
+_RESULT = f"spans {_SPANS}, text STRING"
 
 
 @dataclass(frozen=True)
@@ -39,15 +40,15 @@ class Policy:
     is judged once it shares ``least_texts`` different texts with the entity, since any rare word
     would otherwise seem to reveal its neighbours. ``broader`` gives terms a more general one.
 
-    Risky terms are hidden in the documents that mention an entity, where they would undo its
-    removal. With ``everywhere``, they are also hidden in documents that mention none.
+    Risky terms are hidden in every document, since they reveal an entity where it is not named too.
+    Without ``everywhere``, documents that mention no entity are left as they are.
     """
 
     alpha: float = 1.1
     least_texts: int = 3
     terms: frozenset[str] = frozenset()
     broader: Mapping[str, str] = field(default_factory=dict)
-    everywhere: bool = False
+    everywhere: bool = True
 
     def __post_init__(self) -> None:
         if self.alpha < 1 or self.least_texts < 1:
@@ -69,16 +70,18 @@ class Policy:
         entities = {canonical(span.kind, text[span.start : span.end]) for span in spans}
         return list(entities | (terms & self.terms)), list(terms - self.terms)
 
-    def sanitise(self, text: str | None, risky: list[str] | None) -> tuple[list[Span], str | None]:
+    def sanitise(
+        self, text: str | None, risky: Iterable[str] | None
+    ) -> tuple[list[Span], str | None]:
         """A text's spans, identifiers first, and the text with them replaced."""
         if not text:
             return [], text
         spans = list(find_identifiers(text))
-        if hidden := self.terms.union(risky or ()):
+        if (risky := frozenset(risky or ())) or self.terms:
             for match in _TERM.finditer(_blanked(text, spans)):
                 chain = [match[0].lower(), *self.generalisations(match[0].lower()), REMOVED]
                 # A kind of something hidden gives it away too, so the climb goes past all of them.
-                if unsafe := [step for step, term in enumerate(chain) if term in hidden]:
+                if unsafe := [n for n, t in enumerate(chain) if t in risky or t in self.terms]:
                     spans.append(Span("term", *match.span(), chain[unsafe[-1] + 1]))
         return spans, _replaced(text, spans)
 
@@ -99,17 +102,23 @@ def with_sanitised_text(
     rows, text = packed(docs), packed_text(text_col)
     mentions = _mentions_entity(text, policy)
     mentioning = numbered(rows.where(mentions), "mentioning")
-    exposed = numbered(rows, "exposed") if policy.everywhere else mentioning
     risky = _disclosures(rows.select(text), mentioning.select(text), policy).select("term")
+    risky = stage(risky.distinct(), "risky-terms")
+    # A list that fits in memory goes to the texts. A longer one is joined with their terms.
+    if policy.everywhere and risky.count() <= TERMS_IN_MEMORY:
+        listed = docs.sparkSession.sparkContext.broadcast(frozenset(t for (t,) in risky.collect()))
+        sanitise = row_function(lambda text: policy.sanitise(text, listed.value), _RESULT)
+        return unpacked(_with_result(rows, sanitise(text)))
+    exposed = numbered(rows, "exposed") if policy.everywhere else mentioning
     risky_by_text = (
         exposed.select("row_id", F.explode(_read(text, policy).terms).alias("term"))
-        .join(stage(risky.distinct(), "risky-terms"), "term")
+        .join(risky, "term")
         .groupBy("row_id")
         .agg(F.collect_set("term").alias("risky"))
     )
-    result = row_function(policy.sanitise, f"spans {_SPANS}, text STRING")(text, "risky")
-    sanitised = exposed.join(stage(risky_by_text, "risky-by-text"), "row_id", "left").select(
-        "row", result.spans.alias("personal_spans"), result.text.alias("sanitised")
+    sanitised = _with_result(
+        exposed.join(stage(risky_by_text, "risky-by-text"), "row_id", "left"),
+        row_function(policy.sanitise, _RESULT)(text, "risky"),
     )
     if not policy.everywhere:
         # Spark's optimizer fails on a union whose one side has the very same column twice.
@@ -126,6 +135,10 @@ def disclosures(docs: DataFrame, policy: Policy = Policy(), text_col: str = "tex
     return _disclosures(rows.select(text), mentioning.select(text), policy)
 
 
+def _with_result(rows: DataFrame, result: Column) -> DataFrame:
+    return rows.select("row", result.spans.alias("personal_spans"), result.text.alias("sanitised"))
+
+
 def _read(text: Column, policy: Policy) -> Column:
     return row_function(policy.read, "entities ARRAY<STRING>, terms ARRAY<STRING>")(text)
 

@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 
+from rollbook.llm import sanitisation
 from rollbook.llm.identifiers import find_identifiers
 from rollbook.llm.sanitisation import Policy, disclosures, with_sanitised_text
 from tests.llm.support import PROSE, documents, in_order, random_texts, random_words
@@ -92,6 +93,24 @@ def test_revealing_terms_are_generalised_until_safe_or_removed():
     assert [row.sanitised for row in rows[3:]] == texts[3:9] + ["Zebras graze at [IP]"] * 3
 
 
+@pytest.mark.parametrize(
+    ("policy", "in_memory", "name"),
+    [
+        (Policy(), 1, "[REMOVED]"),
+        (Policy(), 0, "[REMOVED]"),
+        (Policy(everywhere=False), 1, "Quillby"),
+    ],
+)
+def test_revealing_terms_in_texts_without_an_identifier(monkeypatch, policy, in_memory, name):
+    monkeypatch.setattr(sanitisation, "TERMS_IN_MEMORY", in_memory)
+    others = [f"note {number}" for number in range(1000)]
+    texts = [f"Quillby ann@example.org {word}" for word in "abc"] + ["Ask Quillby", "Quillby left"]
+
+    rows = in_order(with_sanitised_text(documents(texts + others), policy))
+    expected = ["[REMOVED] [EMAIL] c", f"Ask {name}", f"{name} left", *others]
+    assert [row.sanitised for row in rows[2:]] == expected
+
+
 def test_a_listed_term_can_be_protected_where_it_is_not_named():
     texts = [f"has gout takes colchicine {word}" for word in "abcd"] + ["takes colchicine"]
     texts += [f"has pain takes rest {number}" for number in range(40)]
