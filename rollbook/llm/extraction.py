@@ -94,9 +94,9 @@ class _Densities:
         threshold = min(self.density[node] for node in densest.path())
         main = self._box_around(self._under_the_headline(eligible, densest) or densest)
         yield main
-        if main.is_landmark or main is self.body:
+        if main is self.body:
             return
-        if not main.has_headline:
+        if not (main.is_landmark or main.has_headline):
             before = self.nodes[main.parent.number : main.number]
             yield from [node for node in before if node.tag == "h1" and not node.is_furniture][-1:]
         waiting = [self.body]

@@ -42,6 +42,13 @@ LAYOUTS = {
     "split by an advert": f"""<div>{LINKS}</div><div>{HEADLINE}<div class="part">{PARAGRAPHS[0]}
         {PARAGRAPHS[1]}</div><div><a href="/buy">Buy now</a></div>
         <div class="part">{PARAGRAPHS[2]}</div></div>""",
+    "continued in a second article": f"""<nav>{LINKS}</nav><article>{HEADLINE}{PARAGRAPHS[0]}
+        </article><div><a href="/buy">Buy now</a></div><article>{"".join(PARAGRAPHS[1:])}</article>
+        <article><p>{NOTICE}</article>""",
+    "continued beside the article": f"""<nav>{LINKS}</nav><article>{HEADLINE}{PARAGRAPHS[0]}
+        </article><div>{"".join(PARAGRAPHS[1:])}</div><div>{COMMENT * 6}</div>""",
+    "continued beside the main box": f"""<nav>{LINKS}</nav><main>{HEADLINE}{PARAGRAPHS[0]}</main>
+        <div>{"".join(PARAGRAPHS[1:])}</div><div>{NOTICE}</div>""",
     "within a form": f"<form><div>{LINKS}</div><div>{STORY}<button>Send</button></div></form>",
     "headline in a header": f"""<article><header>{HEADLINE}</header>{"".join(PARAGRAPHS)}
         <form><label>Your mail</label><p>{NOTICE}</form><footer>{NOTICE}</footer></article>""",
