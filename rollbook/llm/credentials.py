@@ -4,6 +4,7 @@ Some findings speak for themselves. Others, such as ``user = ann`` or ``pwd = hu
 common to report alone, and are a credential only together. Such weak candidates are joined with
 the other parts by their intervals in the text, and reported if a part that completes them lies
 within reach and in the same scope. A blank line or a ``[section]`` line begins a new scope.
+Settings, which are labelled parts that stand where a key does, link across their whole scope.
 """
 
 from __future__ import annotations
@@ -43,6 +44,12 @@ class Detector(NamedTuple):
 _ASSIGNED = r"""["']? *[:=] *["']?"""
 _NAME_START = "(?<![A-Za-z])"
 _URL_WORD = r"[^\s:/@\"'<>]"
+# What precedes a setting: the start of a line with any marks and declaring words, a separator, or
+# the setting before it; and then the first part of its name, as in ``spring.datasource.user``.
+_BEFORE_SETTING = (
+    r"(?:\n[^\w\n]*+(?:\w++ ++){0,4}|[{(,;&?:=][ \t]*+|=[^\s=]*+ )"
+    r"""[\w.$/\[\]"'-]*+\z"""
+)
 
 # The patterns of credential parts. Where spans start together, they are listed in this order.
 DETECTORS = (
@@ -117,7 +124,7 @@ def with_secrets(docs: DataFrame, text_col: str = "text", reach: int = REACH) ->
 
     A finding has a ``kind``, a ``role``, and in code points a ``start``, an exclusive ``end`` and
     the ``value_start`` after its label. They come by start and then in the order of ``DETECTORS``.
-    Parts are linked if at most ``reach`` code points lie between them.
+    Parts of a scope are linked if both are settings, or at most ``reach`` code points apart.
 
     A null or empty text has no findings, and an empty table stays empty. Texts of any length are
     scanned whole. Repeated rows each get their result.
@@ -168,6 +175,12 @@ def _matches(order: int, detector: Detector) -> Column:
     """A text's matches, each with the length of the gap before it."""
     pattern = F.lit(detector.pattern)
 
+    def is_setting(gap: Column, number: Column) -> Column:
+        if not detector.has_label and detector.role != ENDPOINT:
+            return F.lit(False)
+        # The first gap begins a line, and every other follows a value.
+        return F.concat(F.when(number == 0, "\n").otherwise("=value"), gap).rlike(_BEFORE_SETTING)
+
     def with_gaps_and_values(matches: Column) -> Column:
         values = F.regexp_extract_all("text", pattern, 1) if detector.has_label else matches
         zipped = F.arrays_zip(
@@ -186,6 +199,7 @@ def _matches(order: int, detector: Detector) -> Column:
             F.length(match.whole).alias("length"),
             F.length(match.value).alias("value_length"),
             match.value.rlike(detector.value_test).alias("is_valid"),
+            is_setting(match.gap, number).alias("is_setting"),
         ),
     )
 
@@ -215,6 +229,7 @@ def _parts(texts: DataFrame) -> DataFrame:
             F.expr("end - length AS start"),
             "end",
             F.expr("end - value_length AS value_start"),
+            "is_setting",
             of_detector([F.lit(d.kind) for d in DETECTORS]).alias("kind"),
             of_detector([F.lit(d.role) for d in DETECTORS]).alias("role"),
             of_detector([F.lit(list(d.needs)) for d in DETECTORS]).alias("needs"),
@@ -236,7 +251,8 @@ def _findings(parts: DataFrame, reach: int) -> DataFrame:
 
     The interval join goes by bins of the text, in which the parts of a role are first reduced to
     the stretch that they span. A candidate's reach is wider than a bin, so it meets that stretch
-    only if it meets a part, and it has a few join partners however crowded the text is.
+    only if it meets a part, and it has a few join partners however crowded the text is. A setting
+    that another of its scope completes needs no join.
     """
     width = reach + 1
     stretches = (
@@ -246,8 +262,10 @@ def _findings(parts: DataFrame, reach: int) -> DataFrame:
     )
     in_reach = f"sequence((start - {reach}) div {width}, (end + {reach}) div {width})"
     span = "struct(start, end, kind, role, value_start)"
+    roles_set = "collect_set(IF(is_setting, role, NULL)) OVER (PARTITION BY row_id, scope)"
     return (
-        parts.selectExpr("*", "explode_outer(needs) AS needed")
+        parts.selectExpr("*", f"is_setting AND arrays_overlap(needs, {roles_set}) AS is_complete")
+        .selectExpr("*", "explode_outer(IF(is_complete, NULL, needs)) AS needed")
         .selectExpr("*", f"explode_outer(IF(needed IS NULL, NULL, {in_reach})) AS bin")
         .join(stretches, ["row_id", "scope", "bin", "needed"], "left")
         .where(f"needed IS NULL OR (first_start <= end + {reach} AND last_end >= start - {reach})")
