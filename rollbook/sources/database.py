@@ -4,22 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import NumericType
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import DateType, DecimalType, IntegralType, StructType
 
-# Nearly all students are between these ages on census day.
-YOUNGEST, OLDEST = 3, 19
-YEARS_ON_RECORD = 20
-HIGHEST_CLASS = 13
+from rollbook.sources.quantiles import even_conditions
 
-_LONG_MAX = 2**63 - 1
+_MOST_DIVIDING_COLUMNS = 4
 
 
 @dataclass(frozen=True)
 class Split:
-    """Divides a read into equal ranges of a number or date column.
+    """Divides a read into equal ranges of a number or date column, without a look at the data.
 
     The bounds only balance the work. Rows beyond them, and nulls, go to the outer ranges.
     """
@@ -29,26 +25,14 @@ class Split:
     high: int | str
 
 
-def split_by_birth(year: int | None = None) -> Split:
-    """A split for the students of one year, or of recent decades, that needs no look at the data.
-
-    Birth dates are spread evenly over known bounds. Student ids are not: they come in clumps, and
-    one stopgap id can hold a large part of the register.
-    """
-    latest = date.today().year if year is None else year
-    oldest = OLDEST + YEARS_ON_RECORD if year is None else OLDEST
-    first, last = (min(max(latest - age, 1), 9999) for age in (oldest, YOUNGEST))
-    return Split("dob", f"{first:04d}-01-01", f"{last:04d}-01-01")
-
-
 @dataclass(frozen=True)
 class Database:
     """How to reach the database. Every setting comes from the caller.
 
     ``options`` are Spark's JDBC options, such as ``user`` and ``password``. ``tables`` gives the
-    database's own table or view for each name that differs, and ``splits`` says how to divide the
-    large ones over at most ``connections`` parallel reads. Unless it says otherwise, student
-    records are divided by birth date, assignments and returns by class, and other tables by id.
+    database's own table or view for each name that differs. A table with ids is read over at most
+    ``connections`` connections, which share its rows by measured quantiles however the ids clump.
+    That costs the database a few aggregates. A table in ``splits`` is divided as given instead.
     """
 
     url: str = field(repr=False)
@@ -60,50 +44,50 @@ class Database:
     def read(self, spark: SparkSession, name: str, year: int | None = None) -> DataFrame:
         """Scan a table. Later filters and projections are carried out by the database.
 
-        ``year`` selects nothing. It tells which students the connections should share evenly.
+        ``year`` selects nothing. It tells which rows the connections should share evenly.
         """
         table = self.tables.get(name, name)
+        if split := self.splits.get(name):
+            return self._scan(
+                spark,
+                table,
+                partitionColumn=split.column,
+                lowerBound=split.low,
+                upperBound=split.high,
+                numPartitions=self.connections,
+            )
         whole = self._scan(spark, table)
-        split = self.splits.get(name) or self._usual_split(whole, table, year)
-        if split is None:
+        if self.connections == 1 or not (columns := _dividing_columns(whole.schema)):
             return whole
-        return self._scan(
-            spark,
-            table,
-            partitionColumn=split.column,
-            lowerBound=split.low,
-            upperBound=split.high,
-            numPartitions=self.connections,
-        )
-
-    def _usual_split(self, whole: DataFrame, table: str, year: int | None) -> Split | None:
-        """By birth date, class or id, whichever a table has. Those without ids do not grow."""
-        types = {column.lower(): kind for column, kind in whole.dtypes}
-        ids = [
-            column.name
-            for column in whole.schema
-            if column.name.lower().endswith("_id") and isinstance(column.dataType, NumericType)
-        ]
-        if types.get("dob") in ("date", "timestamp"):
-            return split_by_birth(year)
-        if not ids:
-            return None
-        if types.get("class_code", "").startswith("decimal"):
-            return Split("class_code", 0, HIGHEST_CLASS + 1)
-        spark = whole.sparkSession
+
+        def fetch(query: str) -> list[Row]:
+            return self._scan(spark, f"({query}) measured").collect()
+
         dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
-        column = dialect.quoteIdentifier(ids[0])
-        bounds = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}) bounds"
-        low, high = self._scan(spark, bounds).first()
-        return None if low is None else Split(ids[0], int(low), min(int(high) + 1, _LONG_MAX))
-
-    def _scan(self, spark: SparkSession, table: str, **division: int | str) -> DataFrame:
-        options = {
-            "fetchsize": 10_000,
-            "preferTimestampNTZ": "true",
-            **self.options,
-            "url": self.url,
-            "dbtable": table,
-            **division,
-        }
-        return spark.read.format("jdbc").options(**options).load()
+        quoted = {column.lower(): dialect.quoteIdentifier(column) for column in whole.columns}
+        shared = table
+        if year is not None and "school_year" in quoted:
+            shared = f"{table} WHERE {quoted['school_year']} = {int(year)}"
+        conditions = even_conditions(fetch, shared, [quoted[c] for c in columns], self.connections)
+        return self._scan(spark, table, conditions)
+
+    def _scan(
+        self,
+        spark: SparkSession,
+        table: str,
+        conditions: list[str] | None = None,
+        **division: int | str,
+    ) -> DataFrame:
+        options = {"fetchsize": 10_000, "preferTimestampNTZ": "true", **self.options, **division}
+        return spark.read.options(**options).jdbc(self.url, table, predicates=conditions)
+
+
+def _dividing_columns(schema: StructType) -> list[str]:
+    """Ids, then dates, then other exact numbers. A table without ids does not grow."""
+
+    def of_type(*types: type) -> list[str]:
+        return [column.name.lower() for column in schema if isinstance(column.dataType, types)]
+
+    ids = [name for name in of_type(IntegralType, DecimalType) if name.endswith("_id")]
+    ranked = dict.fromkeys(ids + of_type(DateType) + of_type(DecimalType) + of_type(IntegralType))
+    return list(ranked)[:_MOST_DIVIDING_COLUMNS] if ids else []
