@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import Sql
 from rollbook.operators.counting import tally
 from rollbook.session import shuffle_width
+from rollbook.sources.workspace import stage
 
 HOT_GROUP_ROWS = 20_000
 BUSIEST_GROUPS = 10_000
@@ -66,6 +67,28 @@ def with_group_totals(
     )
 
 
+def with_successor(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the ``order`` columns of the next row in each group as ``successor``; null for the last.
+
+    Keys must not be null, and the order must have no ties. The rows are cut into ranges of equal
+    size, so a window sees only one stretch of a hot group. The last row of a stretch is then handed
+    the first of the next, from a broadcast that has at most one row for each range.
+    """
+    turn, group = f"struct({', '.join(order)})", f"PARTITION BY {', '.join(keys)}"
+    ranges = rows.repartitionByRange(*keys, *order).withColumn("stretch", F.spark_partition_id())
+    stretches = stage(ranges, "stretches")
+    handovers = (
+        stretches.groupBy(*keys, "stretch")
+        .agg(F.expr(f"min({turn}) AS head"))
+        .selectExpr(*keys, "stretch", f"lead(head) OVER ({group} ORDER BY stretch) AS next_head")
+        .where("next_head IS NOT NULL")
+    )
+    within = f"lead({turn}) OVER ({group}, stretch ORDER BY {', '.join(order)})"
+    return stretches.join(F.broadcast(handovers), [*keys, "stretch"], "left").selectExpr(
+        *rows.columns, f"coalesce({within}, next_head) AS successor"
+    )
+
+
 def draw_lots(
     members: DataFrame, keys: Sequence[str], member: str, quota: Sql, seed: int
 ) -> DataFrame:

@@ -12,6 +12,10 @@ from rollbook.operators.counting import tally
 from rollbook.operators.groups import BUSIEST_GROUPS, HOT_GROUP_ROWS
 from rollbook.session import shuffle_width
 
+# A Bloom filter of this many 64-bit words passes three in a hundred strangers at 16 million keys.
+FILTER_WORDS = 1 << 21
+_BITS_PER_KEY = 4
+
 
 def splittable_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -54,26 +58,69 @@ def join_own_totals(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, hot_group_rows: int = HOT_GROUP_ROWS
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "left",
+    hot_group_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
-    """A left join in which the rows of the busiest keys scatter, in proportion to their number.
+    """A join in which the rows of the busiest keys scatter, in proportion to their number.
 
     The keys are counted in a pass of their own. At most ``BUSIEST_GROUPS`` of them are broadcast,
-    and only their rows of the lookup are repeated for each salt.
+    and only their rows of the lookup are repeated for each salt. The lookup must therefore not be
+    an outer side.
     """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    busy_keys = [f"busy_{key}" for key in keys]
     n_salts = f"least(n DIV {hot_group_rows} + 1, {shuffle_width(rows.sparkSession)}) AS n_salts"
     busiest = F.broadcast(
-        tally(rows, f"{key} AS busy_key")
+        tally(rows, *(f"{key} AS busy_{key}" for key in keys))
         .where(f"n > {hot_group_rows}")
-        .orderBy(F.desc("n"), "busy_key")
+        .orderBy(F.desc("n"), *busy_keys)
         .limit(BUSIEST_GROUPS)
-        .selectExpr("busy_key", n_salts)
+        .selectExpr(*busy_keys, n_salts)
     )
+    is_busy = F.expr(" AND ".join(f"{key} <=> busy_{key}" for key in keys))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.join(busiest, F.expr(f"{key} <=> busy_key"), "left")
+        marked = side.join(busiest, is_busy, "left")
         return marked.fillna({"n_salts": 1}).selectExpr(*side.columns, f"{salt} AS salt")
 
     scattered = salted(rows, f"pmod(hash({', '.join(rows.columns)}), n_salts)")
     repeated = salted(lookup, "explode(sequence(0, n_salts - 1))")
-    return scattered.join(repeated, [key, "salt"], "left").drop("salt")
+    return scattered.join(repeated, [*keys, "salt"], how).drop("salt")
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot_group_rows: int = HOT_GROUP_ROWS,
+) -> DataFrame:
+    """A ``salted_join``, unless the lookup is known to fit the session's limit for broadcasts."""
+    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how, hot_group_rows)
+
+
+def possibly_among(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], filter_words: int = FILTER_WORDS
+) -> DataFrame:
+    """All rows whose keys are among the wanted ones, and a few others, without shuffling the rows.
+
+    This goes before an exact join. The wanted keys, which must have the types of the rows' own, set
+    bits in one word each of a Bloom filter. At most ``filter_words`` words are broadcast however
+    many keys there are; a fuller filter only lets more of the other rows through.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word = f"pmod(shiftright({key_hash}, {6 * _BITS_PER_KEY}), {filter_words})"
+    bits = " | ".join(
+        f"shiftleft(1L, INT(shiftright({key_hash}, {6 * n}) & 63))" for n in range(_BITS_PER_KEY)
+    )
+    words = wanted.groupBy(F.expr(f"{word} AS filter_word")).agg(
+        F.expr(f"bit_or({bits}) AS filter_bits")
+    )
+    has_all_bits = f"filter_word = {word} AND (({bits}) & ~filter_bits) = 0"
+    return rows.join(F.broadcast(words), F.expr(has_all_bits), "left_semi")

@@ -12,7 +12,7 @@ from rollbook.operators import groups
 from rollbook.operators.cells import CELL_KEY, replay_edits
 from rollbook.operators.components import connected_components
 from rollbook.operators.counting import join_tallies, tally
-from rollbook.operators.joins import join_own_totals, salted_join
+from rollbook.operators.joins import join_own_totals, lookup_join, possibly_among, salted_join
 from rollbook.operators.years import in_years, years_in
 from rollbook.sources.tables import read_tables
 from tests.support import assert_rows, rows_of, settings, table
@@ -94,7 +94,7 @@ def test_replay_equals_applying_the_edits_one_by_one(spark, awkward_source):
             values[cell] = (values.get(cell) or 0) + edit.amount
 
     expected = [(*cell, value) for cell, value in values.items()]
-    assert_rows(replay_edits(stored, edits), "*", expected)
+    assert_rows(replay_edits(stored, edits), " ".join(stored.columns), expected)
 
 
 def lowest_reachable(edges):
@@ -136,3 +136,31 @@ def test_rows_get_their_own_group_s_totals_and_a_hot_group_scatters(spark):
         pairs = [(number, 2) for number in (*range(6000, 6500), *range(7500, 8000))]
         assert_rows(joined, "id n", [(number, 6000) for number in range(6000)] + pairs)
         assert largest_partition_share(joined) < 0.3
+
+
+@pytest.mark.parametrize("broadcast_limit", [-1, 1 << 20])
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_lookup_join_equals_a_plain_one_on_either_side_of_the_limit(spark, how, broadcast_limit):
+    rows = spark.range(3000).selectExpr("id", "IF(id % 2 = 0, 1, nullif(id % 99, 5)) AS a", "0 AS b")
+    lookup = spark.range(90).selectExpr("id DIV 2 AS a", "INT(id % 3 DIV 2) AS b", "-id AS value")
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        joined = lookup_join(rows, lookup, ["a", "b"], how, hot_group_rows=10)
+        assert rows_of(joined) == rows_of(rows.join(lookup, ["a", "b"], how))
+
+
+@pytest.mark.parametrize(("filter_words", "most_strangers"), [(1 << 12, 20), (1, 50_000)])
+def test_bloom_filter_loses_no_wanted_row_however_full(spark, filter_words, most_strangers):
+    wanted = spark.range(0, 50_000, 50)
+    passed = rows_of(possibly_among(spark.range(50_000), wanted, ["id"], filter_words))
+    assert passed >= rows_of(wanted) and passed.total() <= 1000 + most_strangers
+
+
+def test_successors_equal_a_plain_window_and_a_hot_group_is_cut_up(spark):
+    rows = spark.range(6000).selectExpr("IF(id % 3 > 0, 7, id % 500) AS key", "id % 11 AS at", "id")
+    plain = "lead(struct(at, id)) OVER (PARTITION BY key ORDER BY at, id)"
+
+    with settings(spark, NO_COALESCING):
+        chained = groups.with_successor(rows, ["key"], ["at", "id"])
+        assert rows_of(chained) == rows_of(rows.selectExpr("*", plain))
+        assert largest_partition_share(chained.where("successor IS NOT NULL")) < 0.5
