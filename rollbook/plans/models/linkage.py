@@ -3,7 +3,8 @@
 Records are first gathered into trails. An id is one child's own trail for as long as its records
 agree, typing errors aside. It is not if two children have it in one year, nor from the year in
 which it passes to somebody else. Other records form a trail with those that have the same id,
-school, birth date and gender. How many records an id has plays no part.
+school, birth date and gender. Dates are weighed by how close they are and by the years that support
+them. How many records an id has plays no part.
 
 Trails are then joined end to end: one that is absent from the next year with one that was absent
 from the year before. A trail that is left over may still be a second entry of another in the same
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.ages import census_day
 from rollbook.functions.text import Sql, known, quoted
 from rollbook.operators.components import connected_components
+from rollbook.operators.joins import possibly_among
 from rollbook.session import run_together, shuffle_width
 from rollbook.sources.workspace import stage
 
@@ -99,37 +101,32 @@ def _years_of_own_ids(records: DataFrame) -> DataFrame:
     """
     so_far = "OVER (PARTITION BY student_id ORDER BY school_year)"
     in_all = "OVER (PARTITION BY student_id)"
-    described = ("birth", "sex", "school_id", "class_code")
+    traits = {f"trait_{n}": _as_bits(v) for n, v in enumerate((*_BIRTH_PARTS, "sex", "school_id"))}
+    compared = {**traits, "low_class": "min(class_code)", "high_class": "max(class_code)"}
+    # Something breaks only if no record of the year agrees in it with any of the year before.
     breaks = [
-        *(f"{part}(birth) != {part}(last_birth)" for part in ("year", "month", "day")),
-        "sex != last_sex",
-        "school_id != last_school_id",
-        "class_code - last_class_code NOT BETWEEN 0 AND 1L + school_year - previous_year",
+        *(f"{trait} & last_{trait} = 0" for trait in traits),
+        """high_class < last_low_class
+            OR low_class - last_high_class > 1L + school_year - previous_year""",
     ]
-    n_breaks = _how_many(breaks)
-    # Two entries of a year that differ in one part of the date are a slip, unless that is the rule.
-    varying = (f"min({value}) != max({value})" for value in (*_BIRTH_PARTS, "sex", "class_code"))
-    is_shared = f"""bool_or(has_two_births AND NOT may_be_a_slip) {in_all}
-        OR avg(INT(has_two_births)) {in_all} >= 0.5"""
+    identified = records.where(known("student_id"))
+    years = identified.groupBy("student_id", "school_year").agg(
+        *(F.expr(value).alias(name) for name, value in compared.items()),
+        *(F.max(name).alias(name) for name in ("birth", "sex")),
+        F.expr("min(birth) != max(birth) AS has_two_births"),
+        F.collect_set("salt").alias("salts"),
+    )
+    years = stage(years, "years-of-ids")
+    doubtful = possibly_among(identified, years.where("has_two_births"), ["student_id"])
     return (
-        records.where(known("student_id"))
-        .groupBy("student_id", "school_year")
-        .agg(
-            *(F.max(name).alias(name) for name in described),
-            F.expr("coalesce(min(birth) != max(birth), false) AS has_two_births"),
-            F.expr(f"count(*) = 2 AND {_how_many(varying)} = 1 AS may_be_a_slip"),
-            F.collect_set("salt").alias("salts"),
-        )
+        years.join(_shared_ids(doubtful), "student_id", "anti")
         .selectExpr(
             "*",
-            *(f"lag({name}) IGNORE NULLS {so_far} AS last_{name}" for name in described),
+            *(f"lag({name}) IGNORE NULLS {so_far} AS last_{name}" for name in compared),
             f"lag(school_year) {so_far} AS previous_year",
         )
-        .selectExpr(
-            "*",
-            f"{is_shared} OR max({n_breaks}) {so_far} >= {BREAKS_OF_ANOTHER_CHILD} AS is_borrowed",
-        )
-        .where("NOT is_borrowed")
+        .selectExpr("*", f"max({_how_many(breaks)}) {so_far} AS most_breaks")
+        .where(f"most_breaks < {BREAKS_OF_ANOTHER_CHILD}")
         .selectExpr(
             *("student_id AS own_id", "school_year AS own_year", "salts", "previous_year"),
             f"lead(school_year) {so_far} AS next_year",
@@ -140,6 +137,40 @@ def _years_of_own_ids(records: DataFrame) -> DataFrame:
     )
 
 
+def _shared_ids(records: DataFrame) -> DataFrame:
+    """The ids that have a year with birth dates which cannot all be slips of its best one.
+
+    A date's support is the number of years in which the id has it. Dates that differ in one part
+    are slips unless together they outweigh the best. Dates further off are slips only if they are
+    outweighed, never recur, and come from schools that have the best date too.
+    """
+    n_differences = _how_many(f"min({part}) != max({part})" for part in (*_BIRTH_PARTS, "sex"))
+    return (
+        records.where(known("birth"))
+        .groupBy("student_id", "birth")
+        .agg(
+            F.expr("collect_set(struct(school_year)) AS years"),
+            F.expr(f"nvl({_as_bits('school_id')}, 0) AS schools"),
+            F.max("sex").alias("sex"),
+        )
+        .selectExpr("*", "size(years) AS support", "inline(years)")
+        .groupBy("student_id", "school_year")
+        .agg(
+            F.expr(f"{n_differences} <= 1 AS are_close"),
+            F.expr("2 * max(support) - sum(support) AS margin"),
+            F.expr("sum(support - 1) = max(support - 1) AS never_recur"),
+            F.expr("bit_or(schools) = max(struct(support, schools)).schools AS at_its_schools"),
+        )
+        .where("NOT IF(are_close, margin >= 0, margin > 0 AND never_recur AND at_its_schools)")
+        .select("student_id")
+    )
+
+
+def _as_bits(value: Sql) -> Sql:
+    """A group's known values as a set of fixed size, in which one in 64 pairs coincide."""
+    return f"bit_or(nvl2({value}, shiftleft(1L, hash({value})), NULL))"
+
+
 def _how_many(tests: Iterable[Sql]) -> Sql:
     return " + ".join(f"IF({test}, 1, 0)" for test in tests)
 

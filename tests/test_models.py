@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import chain
+from itertools import chain, product
 
 import numpy as np
 import pytest
@@ -344,6 +344,24 @@ def test_linkage_goes_by_what_records_say_and_not_by_how_many_there_are():
     assert len(found) == len({child_id for _, child_id in found}) == len(children)
 
 
+def test_a_further_correct_record_never_splits_a_child_with_a_mistyped_birth():
+    rows, slips = [], ["2004-03-15", "2004-03-04", "1994-07-07"]
+    for student, (n_years, slip, *added) in enumerate(product((3, 6), slips, range(3), range(4))):
+        year, n_added = added
+        births = ["2004-03-05", slip] + ["2004-03-05"] * (n_years - 2)
+        rows += [(student, 2010 + n, student, 1 + n, "F", b, "P") for n, b in enumerate(births)]
+        rows += [
+            (student, 2010 + year, 900 + n, 1 + year + n, "F", births[0], "T")
+            for n in range(n_added)
+        ]
+    two_years = [(2010, "2001-02-03"), (2011, "2001-02-03"), (2011, "2001-02-13")]
+    rows += [(999, year, 1, year - 2009, "M", born, "P") for year, born in two_years]
+    rows += [(998, *row[1:]) for row in rows[-3:]] + [(998, 2011, 2, 2, "M", "2001-02-03", "T")]
+
+    linked = linkage.link_records(table("enrolment", LINKAGE_COLUMNS, rows))
+    assert linked.where("NOT has_own_id OR child_id != student_id").collect() == []
+
+
 def test_linkage_recovers_children_whose_records_were_corrupted():
     # The children are made up, and their ids and birth dates are spoiled on purpose.
     chance = random.Random(3)
