@@ -35,13 +35,23 @@ def set_cells(cells: DataFrame, edits: DataFrame, key: Sequence[str] = CELL_KEY)
     return greatest_row(versions, key, ["last_written_at", "last_write_id"]).drop("n_rows")
 
 
+def newer_overwrites(
+    cells: DataFrame, edits: DataFrame, key: Sequence[str] = CELL_KEY
+) -> DataFrame:
+    """Each cell's last overwriting edit, with the cell's columns, if it beats the one before."""
+    last = greatest_row(edits.where(IS_SET), key, ["written_at", "write_id"]).drop("n_rows")
+    standing = "struct(last_written_at AS written_at, last_write_id AS write_id)"
+    return last.join(cells, list(key), "left").where(f"struct(written_at, write_id) > {standing}")
+
+
 def add_to_cells(cells: DataFrame, edits: DataFrame, key: Sequence[str] = CELL_KEY) -> DataFrame:
-    """Apply the additive edits, each once, and count them in ``n_writes``. Blanks count as 0."""
-    additions = edits.where(IS_ADD).selectExpr(*key, "amount AS cell_value", "write_id").distinct()
+    """Apply the additive edits, each once, and count them on in ``n_writes``. A blank is 0."""
+    additions = edits.where(IS_ADD).select(*key, "amount", "write_id").distinct()
     return (
-        additions.unionByName(cells, allowMissingColumns=True)
+        additions.selectExpr(*key, "amount AS cell_value", "1L AS n_writes")
+        .unionByName(cells, allowMissingColumns=True)
         .groupBy(*key)
-        .agg(F.sum("cell_value").alias("cell_value"), F.count("write_id").alias("n_writes"))
+        .agg(F.expr("sum(cell_value) AS cell_value"), F.expr("nvl(sum(n_writes), 0) AS n_writes"))
     )
 
 
@@ -49,18 +59,30 @@ def replay_edits(cells: DataFrame, edits: DataFrame, key: Sequence[str] = CELL_K
     """Apply overwriting and additive edits in their order.
 
     No cell's edits need to be sorted for that: its value is the sum of its last overwrite and all
-    that follow. The stored value takes part as an entry older than any edit.
+    that follow. The result remembers that overwrite as ``set_cells`` does, and the time of the
+    latest addition as ``last_added_at``. Merged again, a value stands in for its overwrite and the
+    additions in it. Those must be given again only if a newer overwrite slips in before them.
     """
-    entries = (
-        edits.where(IS_EDIT)
-        .selectExpr(*key, "amount AS cell_value", "written_at", "write_id", f"{IS_SET} AS is_set")
-        .distinct()
-        .unionByName(cells, allowMissingColumns=True)
+    new_entries = edits.where(IS_EDIT).selectExpr(
+        *key,
+        "amount AS cell_value",
+        "written_at AS last_written_at",
+        "write_id AS last_write_id",
+        f"IF({IS_SET}, NULL, written_at) AS last_added_at",
+        f"{IS_SET} AS is_set",
+        "false AS is_stored",
     )
-    turn = "struct(written_at, write_id)"
+    stored = cells.selectExpr("*", "true AS is_set", "true AS is_stored")
+    entries = new_entries.distinct().unionByName(stored, allowMissingColumns=True)
+    turn = "struct(last_written_at, last_write_id, is_stored)"
     return (
         with_group_totals(entries, key, {"last_set": f"max(IF(is_set, {turn}, NULL))"})
         .where(f"last_set IS NULL OR {turn} >= last_set")
         .groupBy(*key)
-        .agg(F.sum("cell_value").alias("cell_value"))
+        .agg(
+            F.sum("cell_value").alias("cell_value"),
+            F.max("last_set.last_written_at").alias("last_written_at"),
+            F.max("last_set.last_write_id").alias("last_write_id"),
+            F.max("last_added_at").alias("last_added_at"),
+        )
     )

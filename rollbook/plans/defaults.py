@@ -5,3 +5,6 @@ REPORTING_YEAR = 2014
 
 # The year after it, which analysts look into before it is reported.
 REVIEW_YEAR = 2015
+
+# When the reporting year's figures are taken to have been submitted.
+SUBMITTED_AT = f"{REPORTING_YEAR + 1}-01-01 00:00:00"

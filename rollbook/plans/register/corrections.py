@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.counting import tally
 from rollbook.operators.groups import greatest_row
-from rollbook.operators.joins import splittable_join
+from rollbook.operators.joins import possibly_among, splittable_join
 from rollbook.plans.register.records import STUDENT_YEAR, by_level_sector_sex
 
 SECTOR_COUNT_KEY = ("school_year", "level", "sector", "sex")
@@ -69,13 +69,15 @@ def refresh_sector_counts(
     """Move ``n_after`` by changes that are ``newer`` than those already ``counted``.
 
     Only their students are looked at. What such a student counted as until now is taken off: their
-    last counted change if they have one, and otherwise their records, which are tallied first.
+    last counted change if they have one, and otherwise their records. A Bloom filter picks those
+    out as the register is read, so other students are never shuffled, and a tally tames hot ids.
     """
     keys = list(STUDENT_YEAR)
     winners, standing = winning_changes(newer), winning_changes(counted)
     superseded = standing.where("NOT is_delete").join(winners, keys, "semi")
-    removed = tally(by_level_sector_sex(enrolment), "student_id", *SECTOR_COUNT_KEY).join(
-        winners.join(standing, keys, "anti"), keys, "semi"
+    nearby = by_level_sector_sex(possibly_among(enrolment, newer, keys))
+    removed = tally(nearby, "student_id", *SECTOR_COUNT_KEY).join(
+        newer.join(standing, keys, "anti"), keys, "semi"
     )
     added = winners.where("NOT is_delete")
     return (

@@ -23,7 +23,7 @@ def cells_add(spark: SparkSession, source: Source, target: str | None = None) ->
     stored, edits = read_tables(spark, source, "stored_cells", "cell_writes")
     store = CellStore(f"{output_folder(spark, target, 'workbooks')}/added", stored)
     store.add(edits)
-    return store.read().fillna({"n_writes": 0})
+    return store.read()
 
 
 def sheet_grid_export(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

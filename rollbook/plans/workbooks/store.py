@@ -2,83 +2,97 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollbook.operators import cells
 from rollbook.operators.cells import CELL_KEY
-from rollbook.operators.groups import greatest_row
-from rollbook.session import run_together
-from rollbook.sources.versioned import ShardedTable
+from rollbook.operators.joins import lookup_join, possibly_among
+from rollbook.operators.years import in_years, years_in
+from rollbook.sources.loads import Loads
+from rollbook.sources.schemas import SCHEMAS
+from rollbook.sources.versioned import VersionedTable
+from rollbook.sources.workspace import stage
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
-_WORKBOOK = "school_id, school_year"
-
 
 class CellStore:
-    """Cells in shards by workbook, starting from ``opening``. Feed a store by one of its methods.
+    """One row for each cell, by year, starting from ``opening``. Feed it by one of its methods.
 
-    Edits that the store has not met go into a journal. Each cell that they touch is worked out
-    afresh from its opening value and its edits there, and appended under the journal's version as
-    its ``revision``. A batch thus reads the shards of its own workbooks and writes its own cells,
-    and edits that come again, or again after a stop, write nothing.
+    An update rewrites only the years that it changes, and takes effect whole or not at all.
     """
 
     def __init__(self, folder: str, opening: DataFrame) -> None:
-        self._spark = opening.sparkSession
         self._opening = opening
-        self._cells = ShardedTable(self._spark, f"{folder}/cells", _WORKBOOK)
-        self._journal = ShardedTable(self._spark, f"{folder}/journal", _WORKBOOK)
+        self._cells = VersionedTable(opening.sparkSession, f"{folder}/cells", "school_year")
+        self._applied = Loads(opening.sparkSession, f"{folder}/applied", SCHEMAS["cell_writes"])
 
     def read(self) -> DataFrame:
-        """The current cells: the latest revision of each."""
-        if not self._cells.exists():
-            return self._opening
-        stored = self._cells.read()
-        revised = stored.where("revision > 0")
-        latest = greatest_row(revised, CELL_KEY, ["revision"]).drop("n_rows")
-        unchanged = stored.where("revision = 0").join(revised, list(CELL_KEY), "anti")
-        return latest.unionByName(unchanged).drop("revision")
+        """The current cells."""
+        return self._cells.read() if self._cells.exists() else self._opening
 
     def set(self, edits: DataFrame) -> None:
-        """Apply the overwriting edits."""
-        self._apply(edits.where(cells.IS_SET), cells.set_cells)
+        """Apply the overwriting edits. A cell knows its last one, so older ones write nothing."""
+        if not self._cells.exists():
+            self._cells.replace(cells.set_cells(self._opening, edits))
+            return
+        newer = stage(self._newer_overwrites(edits, years_in(edits)), "newer-overwrites")
+        self._upsert(cells.set_cells, newer, years_in(newer))
 
     def add(self, edits: DataFrame) -> None:
-        """Apply the additive edits."""
-        self._apply(edits.where(cells.IS_ADD), cells.add_to_cells)
-
-    def replay(self, edits: DataFrame) -> None:
-        """Apply edits of both kinds, each in its turn among those applied before."""
-        self._apply(edits.where(cells.IS_EDIT), cells.replay_edits)
-
-    def _apply(self, edits: DataFrame, merge: Merge) -> None:
-        def copy_opening() -> None:
-            added_columns = merge(self._opening, edits).where("false")
-            copy = self._opening.unionByName(added_columns, allowMissingColumns=True)
-            self._cells.create_if_missing(copy.withColumn("revision", F.lit(0)))
-
-        unseen = edits.distinct()
-        if self._journal.exists():
-            # An earlier run may have stopped between the journal and the cells.
-            copy_opening()
-            self._revise_cells(merge)
-            unseen = unseen.join(self._journal.read_around(edits), "write_id", "anti")
-        run_together(self._spark, copy_opening, lambda: self._journal.append(unseen))
-        self._revise_cells(merge)
-
-    def _revise_cells(self, merge: Merge) -> None:
-        """Bring the journal's last addition to the cells, unless they reflect it already."""
-        revision, shards = self._journal.number, self._journal.partitions_of_last_update()
-        if not shards or self._cells.has_batch(revision):
+        """Apply the additive edits whose ids are not yet in the table of applied ones.
+
+        They are entered there first, and the cells note the last load that they took in. After a
+        stop between the two, the next run thus finds what is still to be added.
+        """
+        additions = edits.where(cells.IS_ADD)
+        unseen = additions.distinct()
+        if self._applied.last():
+            applied = in_years(self._applied.read(), years_in(additions))
+            applied = possibly_among(applied, additions, ["write_id"])
+            unseen = unseen.join(applied, "write_id", "anti")
+        taken_in, load = self._cells.batch_id or 0, self._applied.add(unseen)
+        pending, years = self._applied.read(after=taken_in), self._applied.years(after=taken_in)
+        self._upsert(cells.add_to_cells, pending, years, load)
+
+    def replay(self, edits: DataFrame, batch_id: int) -> None:
+        """Apply a numbered batch of both kinds of edits, each in its turn among the earlier ones.
+
+        Overwrites may repeat, but an addition must come in one batch only. A batch that comes
+        again is read, so that a stream can save its state, and changes no cell.
+        """
+        earlier = self._applied.add(edits) - 1
+        if self._cells.has_batch(batch_id):
             return
-        opening = self._cells.read(shards).where("revision = 0").select(*CELL_KEY, "cell_value")
-        touched = self._journal.read_last_update().select(*CELL_KEY).distinct()
-        # Spark narrows the journal to a few touched cells before it merges. For many it merges
-        # first, so the edits of a hot cell never meet in this join.
-        merged = merge(opening, self._journal.read(shards))
-        changed = merged.join(touched, list(CELL_KEY), "semi")
-        self._cells.append(changed.withColumn("revision", F.lit(revision)), batch_id=revision)
+        edits, years = self._applied.read(after=earlier), self._applied.years(after=earlier)
+        if self._cells.exists() and years:
+            edits = edits.unionByName(self._overtaken_additions(edits, years, earlier))
+        self._upsert(cells.replay_edits, edits, years, batch_id)
+
+    def _newer_overwrites(self, edits: DataFrame, years: Sequence[int]) -> DataFrame:
+        nearby = possibly_among(self._cells.read(years), edits.where(cells.IS_SET), CELL_KEY)
+        return cells.newer_overwrites(nearby, edits)
+
+    def _overtaken_additions(self, edits: DataFrame, years: Sequence[int], until: int) -> DataFrame:
+        """Earlier additions that may outlast a late overwrite. Without one, none is looked up."""
+        late = self._newer_overwrites(edits, years).where("written_at <= last_added_at")
+        late = stage(late.select(*CELL_KEY, "written_at"), "late-overwrites")
+        if (since := late.selectExpr("STRING(min(written_at))").first()[0]) is None:
+            return edits.where("false")
+        is_recent = f"{cells.IS_ADD} AND written_at >= TIMESTAMP_NTZ'{since}'"
+        recent = in_years(self._applied.read(until=until), years).where(is_recent)
+        return lookup_join(recent, late.select(*CELL_KEY), CELL_KEY, "semi")
+
+    def _upsert(
+        self, merge: Merge, edits: DataFrame, years: Sequence[int], batch_id: int | None = None
+    ) -> None:
+        """Merge edits into their cells. While they are few, the other cells are not shuffled."""
+        if not self._cells.exists():
+            self._cells.replace(merge(self._opening, edits), batch_id=batch_id)
+        elif years:
+            stored, touched = self._cells.read(years), edits.select(*CELL_KEY).distinct()
+            merged = merge(stored.join(touched, list(CELL_KEY), "semi"), edits)
+            untouched = stored.join(touched, list(CELL_KEY), "anti")
+            self._cells.replace(untouched.unionByName(merged), years, batch_id)

@@ -39,14 +39,15 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def with_shuffle_width(spark: SparkSession, width: int) -> SparkSession:
-    """A second session with the same settings but for the width of its shuffles."""
+def with_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A second session with the same settings but for the given ones."""
     sibling = spark.newSession()
     for key, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
         # Settings of the application as a whole cannot be set, and need not be.
         with suppress(AnalysisException):
             sibling.conf.set(key, value)
-    sibling.conf.set("spark.sql.shuffle.partitions", width)
+    for key, value in settings.items():
+        sibling.conf.set(key, value)
     return sibling
 
 

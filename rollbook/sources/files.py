@@ -8,6 +8,14 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_number(name: str) -> int | None:
+    """The whole number, or null, that a folder such as ``school_year=2014`` stands for."""
+    value = name.rpartition("=")[2]
+    return None if value == _NULL_PARTITION else int(value)
+
 
 class Folder:
     """A folder given by its path or URI. Names in the methods are relative to it."""
@@ -48,10 +56,6 @@ class Folder:
                 return f"{name}/{file_name}"
         return None
 
-    def size_of(self, name: str) -> int:
-        """The bytes in a subfolder."""
-        return self._store.getContentSummary(self._as_path(self / name)).getLength()
-
     def rename(self, name: str, new_name: str) -> None:
         """Give a file another name."""
         if not self._store.rename(self._as_path(self / name), self._as_path(self / new_name)):

@@ -5,7 +5,7 @@ Any column may be null and any key may repeat, unless a job's own documentation
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
@@ -123,23 +123,54 @@ def conform(
     more decimals than declared, or a birth with a time of day, keeps its finer type, because
     shortening it could change a level or an age. Instants become the session's local time.
     """
-    found = {field.name.lower(): field for field in rows.schema}
-    selection, problems = [], []
+    found = _fitting_fields(rows.schema, schema, name, optional, _type_to_keep)
+    selection = (
+        f"CAST(`{source}` AS {kept.simpleString()}) AS {declared}"
+        for source, kept, declared in found
+    )
+    return rows if rows.schema == schema else rows.selectExpr(*selection)
+
+
+def check_stored_types(
+    found: StructType, schema: StructType, name: str, optional: Sequence[str] = ()
+) -> None:
+    """Name everything that keeps a Parquet file from being read under the declared schema itself.
+
+    This is stricter than ``conform``, as no cast follows: a type must be the same or narrower.
+    """
+    _fitting_fields(found, schema, name, optional, _type_to_read)
+
+
+def _fitting_fields(
+    found: StructType,
+    schema: StructType,
+    name: str,
+    optional: Sequence[str],
+    choose_type: Callable[[DataType, DataType], DataType | None],
+) -> list[tuple[str, DataType, str]]:
+    """The found name, chosen type and declared name of each column, if all of them fit."""
+    by_name = {field.name.lower(): field for field in found}
+    fitting, problems = [], []
     for field in schema:
-        source = found.get(field.name)
+        source = by_name.get(field.name)
         if source is None:
             if field.name not in optional:
                 problems.append(f"{field.name} is missing")
-        elif (kept := _type_to_keep(source.dataType, field.dataType)) is None:
+        elif (chosen := choose_type(source.dataType, field.dataType)) is None:
             problems.append(
                 f"{field.name} is {source.dataType.simpleString()}, "
                 f"not {field.dataType.simpleString()}"
             )
         else:
-            selection.append(f"CAST(`{source.name}` AS {kept.simpleString()}) AS {field.name}")
+            fitting.append((source.name, chosen, field.name))
     if problems:
         raise SchemaMismatch(f"{name} does not fit its schema: {'; '.join(problems)}")
-    return rows if rows.schema == schema else rows.selectExpr(*selection)
+    return fitting
+
+
+def _type_to_read(found: DataType, declared: DataType) -> DataType | None:
+    is_same_kind = found in _WHOLE_NUMBERS or type(found) is type(declared)
+    return declared if is_same_kind and _type_to_keep(found, declared) == declared else None
 
 
 def _type_to_keep(found: DataType, declared: DataType) -> DataType | None:

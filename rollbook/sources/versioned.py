@@ -1,29 +1,20 @@
 """Tables that are updated in place and must survive a stop at any moment.
 
-Overwriting a folder with a merge of its own contents can lose it halfway. So every update is
-written to a new folder, and takes effect when a small numbered file lists the folders that now
-make up the table. A stopped update leaves the previous version intact. One job at a time may
-update a table.
+Overwriting a folder with a merge of its own contents can lose it halfway. So the new contents go to
+a new folder, and take effect when a small numbered marker names it. Each partition is always one
+folder of plain Parquet. One job at a time may update a table.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections import defaultdict
 from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rollbook.functions.text import Sql
-from rollbook.session import shuffle_width
-from rollbook.sources.files import Folder
-
-# From this many folders on, the recent small ones of a partition are gathered into one.
-MOST_FOLDERS = 10
-
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+from rollbook.sources.files import Folder, partition_number
 
 
 class VersionedTable:
@@ -32,29 +23,24 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self._spark = spark
         self._data = Folder(spark, path)
-        self._versions = Folder(spark, self._data / "_versions")
+        self._markers = Folder(spark, self._data / "_versions")
         self._partition_by = partition_by
-        names = self._versions.glob("[0-9]*.json")
-        self._version: dict[str, Any] = self._versions.read_json(names[-1]) if names else {}
+        names = self._markers.glob("[0-9]*.json")
+        self._marker: dict[str, Any] = self._markers.read_json(names[-1]) if names else {}
 
     def exists(self) -> bool:
         """Whether any version has been completed."""
-        return bool(self._version)
-
-    @property
-    def number(self) -> int:
-        """The number of the current version, from 1; 0 before there is any."""
-        return self._version.get("number", 0)
+        return bool(self._marker)
 
     @property
     def batch_id(self) -> int | None:
-        """The last batch, or version of another table, that an update said it took in."""
-        return self._version.get("batch_id")
+        """The last batch, or load of another table, that an update said it took in."""
+        return self._marker.get("batch_id")
 
     @property
     def origin(self) -> str | None:
         """What the rows were last said to be made from."""
-        return self._version.get("origin")
+        return self._marker.get("origin")
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a batch is already in the table, so that a replay must skip it."""
@@ -62,27 +48,18 @@ class VersionedTable:
 
     def read(self, partitions: Iterable[int | None] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later updates do not affect them."""
-        return self._read(self._folders_in(partitions))
-
-    def read_last_update(self) -> DataFrame:
-        """The rows that the most recent update wrote."""
-        return self._read(self._current()["written"])
-
-    def partitions_of_last_update(self) -> list[int | None]:
-        """The partitions that the most recent update wrote rows to."""
-        return list(map(self._partition_of, self._current()["written"]))
+        if not self.exists():
+            raise FileNotFoundError(f"{self._data.path} holds no completed version")
+        schema = StructType.fromJson(self._marker["schema"])
+        reader = self._spark.read.schema(schema).option("basePath", self._data.path)
+        folders = (self._data / name for name in self._folders_in(partitions))
+        return reader.parquet(*folders).selectExpr(*schema.names)
 
     def create_if_missing(self, rows: DataFrame) -> None:
         """Write the first version, unless an earlier run has."""
         if not self.exists():
             self.replace(rows)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. Small earlier additions may first be gathered into fewer files."""
-        if small := self._folders_to_gather():
-            self._update(self._read(small), small)
-        self._update(rows, [], batch_id=batch_id)
-
     def replace(
         self,
         rows: DataFrame,
@@ -91,99 +68,31 @@ class VersionedTable:
         origin: str | None = None,
     ) -> None:
         """Put rows in place of the named partitions, or of the whole table."""
-        self._update(rows, self._folders_in(partitions), batch_id=batch_id, origin=origin)
+        number = self._marker.get("number", 0) + 1
+        update = f"update={number:08d}_{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(self._data / update, partitionBy=self._partition_by)
+        kept = set(self._folders_in(None)).difference(self._folders_in(partitions))
+        marker = {
+            "number": number,
+            "batch_id": self.batch_id if batch_id is None else batch_id,
+            "origin": origin or self.origin,
+            "schema": rows.schema.jsonValue(),
+            "folders": sorted(kept.union(self._folders_of(update))),
+        }
+        self._markers.write_json(f"{number:08d}.json", marker)
+        self._marker = marker
 
     def superseded_folders(self) -> list[str]:
         """What a retention policy may expire: the folders that this version does not use."""
         in_use = set(self._folders_in(None))
         return [self._data / name for name in self._folders_of("update=*") if name not in in_use]
 
-    def _update(self, rows: DataFrame, replaced: list[str], **facts: int | str | None) -> None:
-        update = f"update={self.number + 1:08d}_{uuid.uuid4().hex[:8]}"
-        self._laid_out(rows).write.parquet(self._data / update, partitionBy=self._partition_by)
-        written = self._folders_of(update)
-        version = {
-            **self._version,
-            **{name: value for name, value in facts.items() if value is not None},
-            "number": self.number + 1,
-            "schema": rows.schema.jsonValue(),
-            "folders": sorted({*self._folders_in(None), *written}.difference(replaced)),
-            "written": written,
-        }
-        self._versions.write_json(_file(version["number"]), version)
-        self._version = version
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-    def _folders_to_gather(self) -> list[str]:
-        """In crowded partitions, all from the first folder that is no larger than the later ones.
-
-        A row is thus rewritten only when its folder at least doubles, and a small addition never
-        moves a large one.
-        """
-        by_partition = defaultdict(list)
-        for name in self._folders_in(None):
-            by_partition[self._partition_of(name)].append(name)
-        chosen = []
-        for folders in by_partition.values():
-            if len(folders) >= MOST_FOLDERS:
-                sizes = list(map(self._data.size_of, folders))
-                outgrown = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
-                chosen += folders[next(outgrown, len(folders)) :]
-        return chosen
-
     def _folders_in(self, partitions: Iterable[int | None] | None) -> list[str]:
-        folders = self._version.get("folders", [])
+        folders = self._marker.get("folders", [])
         if partitions is None:
             return folders
         wanted = set(partitions)
-        return [name for name in folders if self._partition_of(name) in wanted]
-
-    def _partition_of(self, folder: str) -> int | None:
-        value = folder.rpartition("=")[2]
-        return None if self._partition_by is None or value == _NULL_PARTITION else int(value)
+        return [name for name in folders if partition_number(name) in wanted]
 
     def _folders_of(self, update: str) -> list[str]:
         return self._data.glob(f"{update}/{self._partition_by}=*" if self._partition_by else update)
-
-    def _current(self) -> dict[str, Any]:
-        if not self.exists():
-            raise FileNotFoundError(f"{self._data.path} holds no completed version")
-        return self._version
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._current()["schema"])
-        reader = self._spark.read.schema(schema).option("basePath", self._data.path)
-        return reader.parquet(*(self._data / name for name in folders)).selectExpr(*schema.names)
-
-
-class ShardedTable(VersionedTable):
-    """A table cut into shards by a hash of ``key``, so that a batch reads only those it falls in.
-
-    The number of shards is the session's shuffle width when the table is first written. Choose a
-    key on which the rows of a batch tend to agree. A large shard is written by several tasks.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: Sql) -> None:
-        super().__init__(spark, path, "shard")
-        self._n_shards = self._version.get("n_shards", shuffle_width(spark))
-        self._shard = f"pmod(xxhash64({key}), {self._n_shards}) AS shard"
-
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The shards in which the given rows would lie."""
-        return self.read(self.shards_of(rows))
-
-    def shards_of(self, rows: DataFrame) -> list[int]:
-        """The numbers of those shards."""
-        return [shard for (shard,) in rows.selectExpr(self._shard).distinct().collect()]
-
-    def _update(self, rows: DataFrame, replaced: list[str], **facts: int | str | None) -> None:
-        super()._update(rows, replaced, n_shards=self._n_shards, **facts)
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", self._shard).hint("rebalance", "shard")
-
-
-def _file(version: int) -> str:
-    return f"{version:08d}.json"

@@ -40,11 +40,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, name: str) -> DataFrame:
+def stage(rows: DataFrame, name: str, reader: SparkSession | None = None) -> DataFrame:
     """Compute a large result once and keep it as Parquet in shared storage.
 
     Unlike a checkpoint, the table can be pruned by its readers and tells the planner its size.
+    Another session may be its ``reader``: that of a stream with state has no adaptive execution.
     """
     path = output_folder(rows.sparkSession, None, name)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)

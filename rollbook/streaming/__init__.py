@@ -1,7 +1,7 @@
-"""Counts and workbooks that are kept up to date while records arrive.
+"""Counts, workbooks and histories that are kept up to date while records arrive.
 
-Census records come up to years late and must still count, so no stream here has a watermark. State
-that is small stays in Spark's state store. State that grows with the register is kept in tables,
-of which a batch reads only the years that it touches. Every stream keeps its checkpoint beside its
-tables and resumes after a stop without losing or doubling anything.
+Census records come up to years late and must still count, so no stream here has a watermark. What a
+stream must remember lies in Spark's keyed state, of which a batch touches only its own keys. Every
+file is checked before its batch runs. Every stream keeps its checkpoint beside its tables and
+resumes after a stop without losing or doubling anything.
 """

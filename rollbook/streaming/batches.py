@@ -2,22 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rollbook.sources.versioned import ShardedTable, VersionedTable
+from rollbook.session import with_settings
+from rollbook.sources.feeds import Feed
+from rollbook.sources.versioned import VersionedTable
+
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def with_state_on_disk(spark: SparkSession) -> SparkSession:
+    """A session whose streams keep state off the heap and save only what a batch changed.
+
+    Settings that the caller has made stay as they are.
+    """
+    unset = {key: value for key, value in _STATE_ON_DISK.items() if not spark.conf.get(key, None)}
+    return with_settings(spark, unset)
 
 
 def each_batch(
-    stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]
+    feed: Feed, stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that gives each batch to ``handle``. The caller picks the trigger and starts it."""
+    """A writer that gives each batch to ``handle``. The caller picks the trigger and starts it.
+
+    The feed's files are checked now, and later ones before their batch is computed, so a bad file
+    reaches neither the state nor a table. If the stream has state, ``handle`` must read every
+    batch once and to its end, even one that comes again.
+    """
+
+    def check_then_handle(batch: DataFrame, batch_id: int) -> None:
+        feed.check()
+        handle(batch, batch_id)
+
+    feed.check()
     writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-    return writer.foreachBatch(handle)
+    return writer.foreachBatch(check_then_handle)
 
 
 def catch_up(writer: DataStreamWriter) -> None:
@@ -34,26 +64,31 @@ def counts_table(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, f"{folder}/counts")
 
 
+def keep_counts(feed: Feed, counts: DataFrame, folder: str) -> DataStreamWriter:
+    """Store a streaming aggregate of few groups whole after each batch."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        counts_table(feed.spark, folder).replace(batch, batch_id=batch_id)
+
+    return each_batch(feed, counts, folder, store).outputMode("complete")
+
+
 def add_to_counts(
-    table: VersionedTable, changes: DataFrame, keys: Sequence[str], batch_id: int
+    table: VersionedTable,
+    changes: DataFrame,
+    keys: Sequence[str],
+    batch_id: int,
+    partitions: Sequence[int] | None = None,
 ) -> None:
-    """Add a batch's changes to the stored counts, once. A row whose counts all reach 0 goes."""
+    """Add a batch's changes to the stored counts, once. A row whose counts all reach 0 goes.
+
+    If the changes keep to some ``partitions`` of the table, only those are rewritten.
+    """
     if table.has_batch(batch_id):
         return
-    shards = None
     if table.exists():
-        shards = table.shards_of(changes) if isinstance(table, ShardedTable) else None
-        changes = changes.unionByName(table.read(shards))
+        changes = changes.unionByName(table.read(partitions))
     counts = [name for name in changes.columns if name not in keys]
     totals = changes.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
-    table.replace(totals.where(" OR ".join(f"{name} != 0" for name in counts)), shards, batch_id)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that one batch uses several times, for the length of that batch."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    is_left = " OR ".join(f"{name} != 0" for name in counts)
+    table.replace(totals.where(is_left), partitions, batch_id)

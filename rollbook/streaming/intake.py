@@ -2,38 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.functions.text import known
-from rollbook.sources.versioned import ShardedTable
-from rollbook.streaming.batches import add_to_counts, counts_table, each_batch
+from rollbook.sources.feeds import Feed
+from rollbook.streaming.batches import keep_counts
 
-_HOUR_OF_ENTRY = "CAST(recorded_at AS DATE), hour(recorded_at)"
 
-
-def daily_intake(enrolment: DataFrame, folder: str) -> DataStreamWriter:
+def daily_intake(enrolment: Feed, folder: str) -> DataStreamWriter:
     """Keep the number of new and of incomplete records by day of entry and school year.
 
-    Rows that are equal in all columns are one record, however far apart they are delivered. Copies
-    have the same time, so a batch is compared only with the shards of its own hours of entry.
+    Rows that are equal in all columns are one record, however far apart they are delivered. The
+    state holds each record once, and two counters for each day and year.
     """
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        seen = ShardedTable(batch.sparkSession, f"{folder}/seen", _HOUR_OF_ENTRY)
-        if not seen.has_batch(batch_id):
-            seen.append(_unseen(batch.distinct(), seen), batch_id)
-        changes = seen.read_last_update().selectExpr(
-            "CAST(recorded_at AS DATE) AS entry_day",
-            "school_year",
-            "1L AS n_records",
-            f"IF({known('student_id', 'class_code', 'gender', 'dob')}, 0L, 1L) AS n_incomplete",
-        )
-        counts = counts_table(batch.sparkSession, folder)
-        add_to_counts(counts, changes, ["entry_day", "school_year"], batch_id)
-
-    return each_batch(enrolment.where(known("recorded_at")), folder, update)
-
-
-def _unseen(batch: DataFrame, seen: ShardedTable) -> DataFrame:
-    return batch.subtract(seen.read_around(batch)) if seen.exists() else batch
+    records = enrolment.rows(needs=["recorded_at"]).where(known("recorded_at")).dropDuplicates()
+    is_complete = known("student_id", "class_code", "gender", "dob")
+    counts = records.groupBy(F.expr("CAST(recorded_at AS DATE) AS entry_day"), "school_year").agg(
+        F.expr("count(*) AS n_records"), F.expr(f"count_if(NOT ({is_complete})) AS n_incomplete")
+    )
+    return keep_counts(enrolment, counts, folder)

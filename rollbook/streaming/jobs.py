@@ -8,12 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.plans.defaults import SUBMITTED_AT
+from rollbook.plans.register import history
 from rollbook.plans.workbooks.store import CellStore
-from rollbook.session import with_shuffle_width
-from rollbook.sources.tables import read_stream, read_table, read_tables
+from rollbook.session import with_settings
+from rollbook.sources.feeds import Feed
+from rollbook.sources.tables import read_table, read_tables
 from rollbook.sources.workspace import output_folder
-from rollbook.streaming import intake, rolls, sheets
-from rollbook.streaming.batches import catch_up, counts_table
+from rollbook.streaming import intake, register, rolls, sheets
+from rollbook.streaming.batches import catch_up, counts_table, with_state_on_disk
 
 # Enough state stores for a few hundred counters, whatever the size of the cluster.
 COUNTER_STORES = 4
@@ -25,8 +28,8 @@ def stream_students_by_sector(
     """Keep sheet A2's counts for all years up to date while student records arrive."""
     folder = f"{output_folder(spark, target, 'streams')}/students_by_sector"
     # Spark keeps a state store per shuffle partition. Counting is still done by every input split.
-    session = with_shuffle_width(spark, COUNTER_STORES)
-    enrolment = read_stream(session, source, "enrolment", files_per_batch)
+    session = with_settings(spark, {"spark.sql.shuffle.partitions": COUNTER_STORES})
+    enrolment = Feed(session, source, "enrolment", files_per_batch)
     catch_up(sheets.students_by_sector(enrolment, folder))
     schema = "school_year INT, level STRING, sector STRING, sex STRING, n LONG"
     return _counts(spark, folder, schema)
@@ -37,7 +40,7 @@ def stream_teachers_by_sector(
 ) -> DataFrame:
     """Keep sheet A10's counts for all years up to date while assignments arrive."""
     folder = f"{output_folder(spark, target, 'streams')}/teachers_by_sector"
-    assignments = read_stream(spark, source, "assignments", files_per_batch)
+    assignments = Feed(spark, source, "assignments", files_per_batch)
     staff, schools = read_tables(spark, source, "staff", "schools")
     catch_up(sheets.teachers_by_sector(assignments, staff, schools, folder))
     schema = "school_year INT, level_group STRING, sector STRING, sex STRING, n LONG"
@@ -49,10 +52,10 @@ def stream_cell_store(
 ) -> DataFrame:
     """Apply a stream of edits to the stored cells, despite late and repeated deliveries."""
     folder = f"{output_folder(spark, target, 'streams')}/cell_store"
-    edits = read_stream(spark, source, "cell_writes", files_per_batch)
+    edits = Feed(with_state_on_disk(spark), source, "cell_writes", files_per_batch)
     stored_cells = read_table(spark, source, "stored_cells")
     catch_up(sheets.cell_store(edits, stored_cells, folder))
-    return CellStore(folder, stored_cells).read()
+    return CellStore(folder, stored_cells).read().select(*stored_cells.columns)
 
 
 def stream_school_rolls(
@@ -60,7 +63,8 @@ def stream_school_rolls(
 ) -> DataFrame:
     """Keep every school's roll, counting each student once and moving them with their records."""
     folder = f"{output_folder(spark, target, 'streams')}/school_rolls"
-    catch_up(rolls.school_rolls(read_stream(spark, source, "enrolment", files_per_batch), folder))
+    enrolment = Feed(with_state_on_disk(spark), source, "enrolment", files_per_batch)
+    catch_up(rolls.school_rolls(enrolment, folder))
     return _counts(spark, folder, "school_id LONG, school_year INT, roll LONG")
 
 
@@ -69,11 +73,36 @@ def stream_daily_intake(
 ) -> DataFrame:
     """Track census data entry: new records per day and school year, without repeated deliveries."""
     folder = f"{output_folder(spark, target, 'streams')}/daily_intake"
-    catch_up(intake.daily_intake(read_stream(spark, source, "enrolment", files_per_batch), folder))
+    enrolment = Feed(with_state_on_disk(spark), source, "enrolment", files_per_batch)
+    catch_up(intake.daily_intake(enrolment, folder))
     schema = "entry_day DATE, school_year INT, n_records LONG, n_incomplete LONG"
     return _counts(spark, folder, schema)
 
 
+def stream_register_history(
+    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Keep every version of the student records while corrections arrive, and return them all."""
+    folder = f"{output_folder(spark, target, 'streams')}/register_history"
+    changes = Feed(with_state_on_disk(spark), source, "enrolment_changes", files_per_batch)
+    enrolment = read_table(spark, source, "enrolment")
+    catch_up(register.register_history(changes, enrolment, folder))
+    stored = register.history_table(spark, folder)
+    stored.create_if_missing(history.open_history(enrolment))
+    return history.versions(stored.read())
+
+
+def register_as_of(
+    spark: SparkSession, source: str, target: str | None = None, moment: str = SUBMITTED_AT
+) -> DataFrame:
+    """The register as it stood at a moment, to trace the figures that were submitted then.
+
+    The history in the target is first brought up to date, as a correction can arrive long after it
+    was made.
+    """
+    return history.as_of(stream_register_history(spark, source, target), moment)
+
+
 def _counts(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """A stream's current counts, which are empty until its first file arrives."""
     table = counts_table(spark, folder)

@@ -2,65 +2,68 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.functions.text import known
-from rollbook.operators.groups import greatest_row
-from rollbook.sources.versioned import ShardedTable
-from rollbook.streaming.batches import add_to_counts, cached, each_batch
+from rollbook.operators.years import years_in
+from rollbook.sources.feeds import Feed
+from rollbook.sources.versioned import VersionedTable
+from rollbook.sources.workspace import stage
+from rollbook.streaming.batches import add_to_counts, each_batch
 
 _STUDENT_YEAR = ["student_id", "school_year"]
-_RECENCY = ["recorded_at", "school_id"]
-# Ids are handed out in runs, so the students that a school enters together share a few shards.
-_NEARBY_STUDENTS = "student_id DIV 256, school_year"
+_SCHOOL_YEAR = ["school_id", "school_year"]
 
 
-def rolls_table(spark: SparkSession, folder: str) -> ShardedTable:
-    """The current rolls. They grow with the schools, so a batch rewrites only its own shards."""
-    return ShardedTable(spark, f"{folder}/counts", "school_id, school_year")
-
-
-def school_rolls(enrolment: DataFrame, folder: str) -> DataStreamWriter:
+def school_rolls(enrolment: Feed, folder: str) -> DataStreamWriter:
     """Keep every school's roll, with each student at the school of their latest record.
 
-    A record that is its student's latest so far goes into a log of placements, together with the
-    school that they leave. The rolls change by exactly those placements. A batch reads only the
-    shards of the log that hold its own students.
+    Spark's state places the students, but does not say where one was placed before. For a student
+    who has had one school so far, any earlier record says so. The few with several are listed in
+    the table ``movers``, which is updated after the rolls so that a replay finds it as it was.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        placements = ShardedTable(batch.sparkSession, f"{folder}/placements", _NEARBY_STUDENTS)
-        if not placements.has_batch(batch_id):
-            _log_placements(placements, batch, batch_id)
-        changes = placements.read_last_update().selectExpr(
-            "school_year", "stack(2, school_id, 1L, left_school_id, -1L) AS (school_id, roll)"
+        placed = stage(batch, "placements", enrolment.spark)
+        if not (years := years_in(placed)):
+            return
+        rolls = VersionedTable(enrolment.spark, f"{folder}/counts", "school_year")
+        movers = VersionedTable(enrolment.spark, f"{folder}/movers", "school_year")
+        moving = placed.where("has_several_schools")
+        now = moving.selectExpr(*_STUDENT_YEAR, "school_id AS listed_school_id")
+        before = movers.read(years) if movers.exists() else now.where("false")
+        departures = moving.join(before, _STUDENT_YEAR, "left").selectExpr(
+            "coalesce(listed_school_id, earlier_school_id)", "school_year", "-1L"
         )
-        rolls, keys = rolls_table(batch.sparkSession, folder), ["school_id", "school_year"]
-        add_to_counts(rolls, changes.where(known("school_id")), keys, batch_id)
+        changes = placed.selectExpr(*_SCHOOL_YEAR, "1L AS roll").union(departures)
+        add_to_counts(rolls, changes.where(known("school_id")), _SCHOOL_YEAR, batch_id, years)
+        movers.replace(before.join(now, _STUDENT_YEAR, "anti").unionByName(now), years)
 
-    placed = enrolment.where(known(*_STUDENT_YEAR, "school_id")).select(*_STUDENT_YEAR, *_RECENCY)
-    return each_batch(placed, folder, update)
+    placements = _placements(enrolment.rows(needs=["school_id", "recorded_at"]))
+    return each_batch(enrolment, placements, folder, update).outputMode("update")
 
 
-def _log_placements(placements: ShardedTable, batch: DataFrame, batch_id: int) -> None:
-    latest = greatest_row(batch, _STUDENT_YEAR, _RECENCY).drop("n_rows")
-    if not placements.exists():
-        first = latest.selectExpr("*", "CAST(NULL AS BIGINT) AS left_school_id")
-        placements.append(first, batch_id)
-        return
-    recency = f"struct({', '.join(_RECENCY)})"
-    with cached(latest):
-        standing = (
-            placements.read_around(latest)
-            .join(latest, _STUDENT_YEAR, "left_semi")
-            .groupBy(*_STUDENT_YEAR)
-            .agg(F.expr(f"max({recency}) AS standing"))
-        )
-        newer = latest.join(standing, _STUDENT_YEAR, "left").where(
-            f"standing IS NULL OR {recency} > standing"
-        )
-        placements.append(
-            newer.selectExpr(*latest.columns, "standing.school_id AS left_school_id"), batch_id
+def _placements(enrolment: DataFrame) -> DataFrame:
+    """The school of each student who is new or may have moved, from a state of fixed size.
+
+    ``earlier_school_id`` is from some record of an earlier batch. In a stream the current time is
+    that of the batch, also when it is replayed, so it tells the batches apart.
+    """
+    sighting = "struct(batch_time, school_id)"
+    earlier_school = """CASE WHEN first.batch_time != current_timestamp() THEN first.school_id
+        WHEN last.batch_time != current_timestamp() THEN last.school_id END"""
+    return (
+        enrolment.where(known(*_STUDENT_YEAR, "school_id"))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*_STUDENT_YEAR)
+        .agg(
+            F.expr("max(struct(recorded_at, school_id)).school_id AS school_id"),
+            F.expr("min(school_id) < max(school_id) AS has_several_schools"),
+            F.expr(f"min({sighting}) AS first"),
+            F.expr(f"max({sighting}) AS last"),
         )
+        .selectExpr("* EXCEPT (first, last)", f"{earlier_school} AS earlier_school_id")
+        .where("has_several_schools OR earlier_school_id IS NULL")
+    )

@@ -6,26 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.functions.text import known
+from rollbook.operators.cells import CELL_KEY, IS_ADD, IS_SET
 from rollbook.operators.counting import tally
+from rollbook.operators.groups import greatest_row
 from rollbook.plans.questionnaire import layout, records
 from rollbook.plans.questionnaire.reports import tabulate
 from rollbook.plans.register.records import by_level_sector_sex
 from rollbook.plans.workbooks.store import CellStore
-from rollbook.streaming.batches import add_to_counts, counts_table, each_batch
+from rollbook.sources.feeds import Feed
+from rollbook.streaming.batches import add_to_counts, counts_table, each_batch, keep_counts
 
 
-def students_by_sector(enrolment: DataFrame, folder: str) -> DataStreamWriter:
+def students_by_sector(enrolment: Feed, folder: str) -> DataStreamWriter:
     """Keep sheet A2's counts for all years. The state is 24 counters a year."""
-
-    def store(counts: DataFrame, batch_id: int) -> None:
-        counts_table(counts.sparkSession, folder).replace(counts, batch_id=batch_id)
-
-    counts = tally(by_level_sector_sex(enrolment), "school_year", "level", "sector", "sex")
-    return each_batch(counts, folder, store).outputMode("complete")
+    counts = tally(by_level_sector_sex(enrolment.rows()), "school_year", "level", "sector", "sex")
+    return keep_counts(enrolment, counts, folder)
 
 
 def teachers_by_sector(
-    assignments: DataFrame, staff: DataFrame, schools: DataFrame, folder: str
+    assignments: Feed, staff: DataFrame, schools: DataFrame, folder: str
 ) -> DataStreamWriter:
     """Keep sheet A10's counts for all years, looking up staff and schools in tables at rest.
 
@@ -40,9 +39,23 @@ def teachers_by_sector(
         add_to_counts(table, counts.select(*keys, "n"), keys, batch_id)
 
     columns = ("staff_id", "school_id", "school_year", "class_code")
-    return each_batch(assignments.select(*columns).where(known(*columns)), folder, count)
+    complete = assignments.rows().select(*columns).where(known(*columns))
+    return each_batch(assignments, complete, folder, count)
+
+
+def cell_store(edits: Feed, stored_cells: DataFrame, folder: str) -> DataStreamWriter:
+    """Apply overwriting and additive edits to a copy of the stored cells, each in its turn.
+
+    Spark's state holds the last overwrite of each cell and the id of each addition, so a hot cell
+    has no more state in one place than any other. A batch brings the standing overwrites of the
+    cells that it names, and the additions that were never delivered before.
+    """
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        CellStore(folder, stored_cells).replay(batch, batch_id)
 
-def cell_store(edits: DataFrame, stored_cells: DataFrame, folder: str) -> DataStreamWriter:
-    """Apply overwriting and additive edits to a copy of the stored cells, each in its turn."""
-    return each_batch(edits, folder, lambda batch, _: CellStore(folder, stored_cells).replay(batch))
+    rows = edits.rows()
+    overwrites = greatest_row(rows.where(IS_SET), CELL_KEY, ["written_at", "write_id"])
+    additions = rows.where(IS_ADD).dropDuplicates(["write_id"])
+    effective = overwrites.drop("n_rows").unionByName(additions)
+    return each_batch(edits, effective, folder, apply).outputMode("update")

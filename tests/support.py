@@ -107,6 +107,20 @@ def executed_plan(result) -> str:
     return plan.split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(result: DataFrame) -> list[int]:
+    """How many rows each shuffle wrote while a result was computed."""
+    result.collect()
+    counts, waiting = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while waiting:
+        step = waiting.pop()
+        if step.nodeName().endswith("QueryStage"):
+            waiting.append(step.plan())
+        elif step.nodeName() == "Exchange":
+            counts.append(step.metrics().apply("shuffleRecordsWritten").value())
+        waiting += [step.children().apply(n) for n in range(step.children().size())]
+    return counts
+
+
 def scans_of(plan: str, table: str) -> list[str]:
     """The lines of a plan that scan a table."""
     return re.findall(rf"FileScan .*/{table}\.parquet.*", plan)

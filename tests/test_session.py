@@ -6,7 +6,7 @@ from threading import Barrier
 
 import pytest
 
-from rollbook.session import run_together, shuffle_width, with_shuffle_width
+from rollbook.session import run_together, shuffle_width, with_settings
 from tests.support import settings
 
 
@@ -30,7 +30,7 @@ def test_failure_of_one_action_reaches_the_caller(spark):
 
 def test_narrower_session_keeps_the_settings_and_leaves_the_first_alone(spark):
     with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
-        narrower = with_shuffle_width(spark, 2)
+        narrower = with_settings(spark, {"spark.sql.shuffle.partitions": 2})
 
     assert narrower.conf.get("spark.sql.session.timeZone") == "Pacific/Auckland"
     assert (shuffle_width(narrower), shuffle_width(spark)) == (2, 8)

@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StructType
 
-from rollbook.sources import versioned, workspace
+from rollbook.sources import workspace
+from rollbook.sources.loads import Loads
 from rollbook.sources.schemas import SchemaMismatch, conform
 from rollbook.sources.sinks import append_new, publish
-from rollbook.sources.tables import read_stream
-from rollbook.sources.versioned import ShardedTable, VersionedTable
-from tests.support import arrow_table, assert_rows, deliver, rows_of, settings, table
+from rollbook.sources.versioned import VersionedTable
+from tests.support import assert_rows, table
 
 DECLARED = "id BIGINT, year INT, code DECIMAL(5, 2), dob DATE"
 
@@ -113,11 +113,10 @@ def test_versioned_table_replaces_partitions_without_disturbing_readers(spark, t
     before = stored.read()
 
     stored.replace(statuses((14, "d")), [14, None])
-    stored.append(statuses((2014, "e")), batch_id=3)
+    stored.replace(statuses((2015, "e")), [2015], batch_id=3)
 
     reopened = VersionedTable(spark, str(tmp_path), "school_year")
-    assert_rows(reopened.read(), "*", [(14, "d"), (2014, "b"), (2014, "e")])
-    assert_rows(reopened.read_last_update(), "*", [(2014, "e")])
+    assert_rows(reopened.read(), "*", [(14, "d"), (2014, "b"), (2015, "e")])
     assert_rows(before, "*", [(14, "a"), (2014, "b"), (None, "c")])
     assert reopened.has_batch(3) and not reopened.has_batch(4)
 
@@ -131,42 +130,17 @@ def test_only_what_the_current_version_does_not_use_may_expire(spark, tmp_path):
     assert_rows(stored.read(), "status", [("c",)])
 
 
-def test_small_appends_are_gathered_and_large_ones_left_alone(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MOST_FOLDERS", 2)
-    stored = VersionedTable(spark, str(tmp_path), "school_year")
-    stored.append(spark.range(5000).selectExpr("2014 AS school_year", "md5(string(id)) AS status"))
-    large = set(stored.read().inputFiles())
-    for batch_id, status in enumerate("abc"):
-        stored.append(statuses((2014, status)), batch_id)
-
-    assert_rows(stored.read().where("length(status) = 1"), "status", zip("abc"))
-    assert_rows(stored.read_last_update(), "status", [("c",)])
-    small = set(stored.read().inputFiles()) ^ large
-    assert len({file.rpartition("/")[0] for file in small}) == 2
-
-
-def test_sharded_table_keeps_its_number_of_shards_in_another_session(spark, tmp_path):
-    ShardedTable(spark, str(tmp_path), "id").append(spark.range(800))
-
-    with settings(spark, {"spark.sql.shuffle.partitions": 3}):
-        reopened = ShardedTable(spark, str(tmp_path), "id")
-        reopened.append(spark.range(7, 8))
-        around = rows_of(reopened.read_around(spark.range(7, 8)))
-    assert around[7,] == 2 and len(around) < 200
-
-
-@pytest.mark.parametrize("column", ["school_type", "class_code", "gender", "dob", "student_id"])
-def test_stream_refuses_any_file_that_lacks_a_required_column(spark, tmp_path, column):
-    complete = arrow_table("enrolment", "school_year dob", [(2014, "9999-12-29")])
-    folder = tmp_path / "a source"
-    for rows in (complete, complete.drop_columns("recorded_at")):
-        deliver(folder, "enrolment", rows)
-    assert read_stream(spark, str(folder), "enrolment").isStreaming
-
-    for rows in (arrow_table("enrolment", "school_year", [(2014,)]).drop_columns(column), complete):
-        deliver(folder, "enrolment", rows)
-    with pytest.raises(SchemaMismatch, match=f"delivery-2.* {column} is missing"):
-        read_stream(spark, str(folder), "enrolment")
+def test_loads_are_one_plain_table_and_skip_the_number_of_a_killed_run(spark, tmp_path):
+    loads = Loads(spark, str(tmp_path), statuses().schema)
+    assert_rows(loads.read(), "*", [])
+    assert loads.add(statuses((2014, "a"), (None, "b"))) == 1
+    statuses((2013, "lost")).write.parquet(f"{tmp_path}/load=2/_temporary/0/task_0_0000_m_000000")
+    assert loads.add(statuses((2015, "c"))) == 3
+
+    assert_rows(loads.read(after=1), "*", [(2015, "c")])
+    assert_rows(loads.read(until=2), "*", [(2014, "a"), (None, "b")])
+    assert set(loads.years()) == {2014, 2015, None} and loads.years(after=1) == [2015]
+    assert_rows(spark.read.parquet(str(tmp_path)), "load status", [(1, "a"), (1, "b"), (3, "c")])
 
 
 def test_versioned_table_refuses_an_update_from_a_stale_version(spark, tmp_path):
