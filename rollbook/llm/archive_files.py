@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rollbook.llm.batches import BATCH_BYTES, in_batches
 from rollbook.sources.files import Folder
 
-BATCH_BYTES = 4 << 20
 COMPRESSION_LEVEL = 3
 _GZIP_MAGIC = b"\x1f\x8b"
 
@@ -41,19 +41,6 @@ def read_archives(
     return files.select("path", "content").mapInArrow(parse_files, schema)
 
 
-def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Gather rows into batches of bounded size. Values that the schema lacks are left out."""
-    held, n_bytes = [], 0
-    for row in rows:
-        held.append(row)
-        n_bytes += sum(len(value) for value in row.values() if isinstance(value, bytes | str))
-        if n_bytes >= BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(held, schema)
-            held, n_bytes = [], 0
-    if held:
-        yield pa.RecordBatch.from_pylist(held, schema)
-
-
 def read_up_to(stream: BinaryIO, length: int) -> bytes:
     """Read a declared length, without reserving memory for one that the file does not hold."""
     chunks = []

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -10,10 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 PIECE_SIZE = 2 << 20
+BATCH_BYTES = 4 << 20
+_BYTES_PER_VALUE = 16
 
 
 def pieces(columns: Sequence[pa.Array], size: int = PIECE_SIZE) -> Iterator[list[pa.Array]]:
@@ -26,6 +28,33 @@ def pieces(columns: Sequence[pa.Array], size: int = PIECE_SIZE) -> Iterator[list
         yield [column[start:end] for column in columns]
 
 
+def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Gather rows into batches of bounded size. Values that the schema lacks are left out."""
+    held, n_bytes = [], 0
+    for row in rows:
+        held.append(row)
+        n_bytes += sum(len(value) for value in row.values() if isinstance(value, (bytes, str)))
+        n_bytes += _BYTES_PER_VALUE * len(row)
+        if n_bytes >= BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema)
+
+
+def map_rows(
+    rows: DataFrame, compute: Callable[[Iterator[dict]], Iterable[dict]], schema: str
+) -> DataFrame:
+    """Stream each partition's rows, in their order, through a function that makes other rows."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def each_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (row for batch in batches for row in batch.to_pylist())
+        return in_batches(compute(given), arrow_schema)
+
+    return rows.mapInArrow(each_partition, schema)
+
+
 def batch_function(
     compute: Callable[..., pa.Array], returns: str, piece_size: int = PIECE_SIZE
 ) -> Callable[..., Column]:

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.joins import lookup_join
 from rollbook.sources.workspace import stage
 
+# Rows of text are large, so a key with this many is already worth scattering.
+HOT_KEY_ROWS = 500
+
 
 def packed(docs: DataFrame) -> DataFrame:
     """Each row as the single column ``row``."""
@@ -31,3 +37,10 @@ def unpacked(rows: DataFrame) -> DataFrame:
     added = [name for name in rows.columns if name != "row"]
     own = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
     return rows.select(*(F.col("row")[name].alias(name) for name in own), *added)
+
+
+def look_up(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join by a broadcast if the lookup is known to be small, and otherwise salt the hot keys."""
+    return lookup_join(rows, lookup, keys, how, HOT_KEY_ROWS)

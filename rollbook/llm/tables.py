@@ -1,7 +1,8 @@
 """The tables of a corpus.
 
 A source is a folder that holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages``
-(page_id, url, html) and ``benchmark`` (item_id, text), each as ``NAME.parquet``.
+(page_id, url, html), ``benchmark`` (item_id, text), ``labels`` (doc_id, quality) and
+``conversations`` (conv_id, turn, role, text), each as ``NAME.parquet``.
 """
 
 from __future__ import annotations

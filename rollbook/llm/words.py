@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 from rollbook.llm.arrays import offsets_of
 
@@ -49,14 +50,29 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
 
 
+def hashes_of(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(texts)), np.uint64, len(texts))
+
+
 def split_words(texts: pa.Array, separators: bytes) -> Words:
     """Split at ``separators``, which are ASCII and include the space. A null has no words."""
     encoded = as_bytes(texts)
-    joined = b" ".join([b"", *encoded, b""])
+    text_starts = offsets_of(np.array([len(text) + 1 for text in encoded], np.int64))
+    return _words_between(b" ".join([b"", *encoded, b""]), separators, text_starts)
+
+
+def split_clauses(texts: pa.Array, stops: bytes, spaces: bytes) -> Words:
+    """The words of texts that are first cut at ASCII ``stops``. Each clause counts as a text."""
+    joined = stops[:1].join([b"", *as_bytes(texts), b""])
+    return _words_between(joined, stops + spaces, np.flatnonzero(is_among(joined, stops)))
+
+
+def _words_between(joined: bytes, separators: bytes, bounds: np.ndarray) -> Words:
+    """The words of the stretches between ``bounds``, which are places of separators."""
     edges = np.flatnonzero(np.diff(is_among(joined, separators)))
     starts, ends = edges[::2], edges[1::2]
-    text_starts = offsets_of(np.array([len(text) + 1 for text in encoded], np.int64))
-    counts = np.diff(np.searchsorted(starts, text_starts))
+    counts = np.diff(np.searchsorted(starts, bounds))
     return Words.cut(joined.translate(None, separators), offsets_of(ends - starts), counts)
 
 

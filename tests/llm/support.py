@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterable
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -40,6 +41,13 @@ def sample(name: str) -> DataFrame:
     return SparkSession.active().read.parquet(f"{sample_tables('sf0.001')}/{name}.parquet")
 
 
+def source_of(folder: Path, **tables: DataFrame) -> str:
+    """A source folder with the given tables."""
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def random_words(chance: random.Random, count: int, different: int = 10**9) -> list[str]:
     """Words that are all different, unless there are few to choose from."""
     return [f"w{chance.randrange(different)}" for _ in range(count)]
