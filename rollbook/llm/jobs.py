@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.batches import batch_function, with_fields
 from rollbook.llm.bpe import Codec
+from rollbook.llm.classifier import fit_classifier, with_scores
+from rollbook.llm.collocations import mine_collocations
+from rollbook.llm.conversations import repair_report
 from rollbook.llm.credentials import STRONG_KINDS, with_secrets
 from rollbook.llm.decontamination import with_benchmark_matches
 from rollbook.llm.extraction import with_main_text
+from rollbook.llm.features import Features
 from rollbook.llm.fertility import with_quality
 from rollbook.llm.identifiers import IDENTIFIER_KINDS
 from rollbook.llm.near_duplicates import near_duplicate_classes
@@ -29,6 +33,9 @@ URL_RULES = (
     (ALLOW, "com/fr/"),
     (BLOCK, "com/de/"),
 )
+GOOD_FROM_SCORE = 0.7
+
+_IS_HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 4 <=> 2"
 
 
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
@@ -115,6 +122,38 @@ def personal_data_findings(spark: SparkSession, source: str) -> DataFrame:
     return docs.select("doc_id", *_span_report(docs.personal_spans, IDENTIFIER_KINDS))
 
 
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """How likely each document is to be labelled good, with a quarter held out to measure that by.
+
+    The metadata is what a file would say of a text, its size and its encoding. Language and source
+    are left out, so that a document is never judged by where it comes from.
+    """
+    docs, labels = (read_corpus_table(spark, source, name) for name in ("documents", "labels"))
+    docs = docs.selectExpr("doc_id", "nvl(text, '') AS text").selectExpr(
+        "*",
+        "floor(log2(octet_length(text) + 1)) AS size_class",
+        "octet_length(text) = length(text) AS is_ascii",
+    )
+    features = Features(metadata=("size_class", "is_ascii"))
+    classifier = fit_classifier(docs, labels.where(f"NOT {_IS_HELD_OUT}"), features)
+    return with_scores(docs, classifier).selectExpr(
+        "doc_id",
+        f"{_IS_HELD_OUT} AS held_out",
+        "score",
+        f"INT(score >= {GOOD_FROM_SCORE}D) AS predicted",
+    )
+
+
+def conversation_faults(spark: SparkSession, source: str) -> DataFrame:
+    """What is wrong with each conversation, and the cheapest edits that put it in order."""
+    return repair_report(read_corpus_table(spark, source, "conversations"))
+
+
+def strongest_phrases(spark: SparkSession, source: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations of two or three words."""
+    return mine_collocations(read_corpus_table(spark, source, "documents"))
+
+
 def _span_report(spans: Column, base_kinds: Sequence[str]) -> list[Column]:
     def of_kinds(*kinds: str) -> Column:
         return F.filter(spans, lambda span: span.kind.isin(*kinds))

@@ -14,10 +14,10 @@ from rollbook.llm import jobs
 from rollbook.llm.bpe import with_decoded_bytes
 from rollbook.llm.vocabularies import BYTE_LEVEL_RANKS, tokenizer_file
 from rollbook.session import run_together
-from tests.llm.support import PROSE, documents, frame, sample
+from tests.llm.support import PROSE, documents, frame, sample, source_of
 from tests.support import assert_rows, sample_tables
 
-TABLES = ("documents", "pages", "benchmark")
+TABLES = ("documents", "pages", "benchmark", "labels", "conversations")
 JOBS = [
     jobs.page_texts,
     jobs.token_round_trip,
@@ -27,22 +27,23 @@ JOBS = [
     jobs.benchmark_overlap,
     jobs.url_verdicts,
     jobs.personal_data_findings,
+    jobs.quality_scores,
+    jobs.conversation_faults,
+    jobs.strongest_phrases,
 ]
 
 
-def source_of(folder, **tables):
-    for name, rows in tables.items():
-        rows.write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
-
-
 def sha256(content):
     return hashlib.sha256(content).hexdigest()
 
 
 @pytest.mark.parametrize(
     ("job", "name"),
-    [(jobs.url_verdicts, "url_verdicts"), (jobs.benchmark_overlap, "benchmark_hits")],
+    [
+        (jobs.url_verdicts, "url_verdicts"),
+        (jobs.benchmark_overlap, "benchmark_hits"),
+        (jobs.strongest_phrases, "strongest_phrases"),
+    ],
 )
 def test_job_matches_its_definition(spark, job, name):
     source = sample_tables("sf0.001")
