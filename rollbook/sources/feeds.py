@@ -7,7 +7,6 @@ files that have landed since the last one are checked, by tasks that read little
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
 
@@ -16,7 +15,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
-from rollbook.sources.files import Folder
+from rollbook.sources.files import Folder, literal_path
 from rollbook.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, SchemaMismatch, check_stored_types
 
 # For each type, a value above all that real data is likely to hold.
@@ -75,7 +74,7 @@ class Feed:
         """Check the files' merged schema, and halve them for as long as there is a conflict."""
         described = f"{self._name} in {unquote(files[0])}"
         try:
-            merged = self._reader().option("mergeSchema", True).parquet(*map(_literal, files))
+            merged = self._reader().option("mergeSchema", True).parquet(*map(literal_path, files))
             check_stored_types(merged.schema, self._schema, described, self._optional)
             return
         except SchemaMismatch:
@@ -98,14 +97,9 @@ class Feed:
                 value = _FAR_FETCHED[field.dataType.typeName()]
                 schema.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": value})
                 tests.append(f"{field.name} <=> {value}")
-        rows = self._reader().schema(schema).parquet(*map(_literal, files))
+        rows = self._reader().schema(schema).parquet(*map(literal_path, files))
         suspects = rows.where(" OR ".join(tests)).select("_metadata.file_path").distinct()
         return (file for (file,) in suspects.collect())
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.option("basePath", self._base_path)
-
-
-def _literal(uri: str) -> str:
-    """A file's address as a path in which nothing is taken for a pattern."""
-    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri))

@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def literal_path(uri: str) -> str:
+    """The address of a listed file as a path in which nothing is taken for a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri))
+
+
 def partition_number(name: str) -> int | None:
     """The whole number, or null, that a folder such as ``school_year=2014`` stands for."""
     value = name.rpartition("=")[2]

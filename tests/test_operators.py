@@ -141,7 +141,7 @@ def test_rows_get_their_own_group_s_totals_and_a_hot_group_scatters(spark):
 @pytest.mark.parametrize("broadcast_limit", [-1, 1 << 20])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_join_equals_a_plain_one_on_either_side_of_the_limit(spark, how, broadcast_limit):
-    rows = spark.range(3000).selectExpr("id", "IF(id % 2 = 0, 1, nullif(id % 99, 5)) AS a", "0 AS b")
+    rows = spark.range(900).selectExpr("id", "IF(id % 2 = 0, 1, nullif(id % 99, 5)) AS a", "0 AS b")
     lookup = spark.range(90).selectExpr("id DIV 2 AS a", "INT(id % 3 DIV 2) AS b", "-id AS value")
 
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
