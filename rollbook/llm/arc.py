@@ -2,28 +2,25 @@
 
 from __future__ import annotations
 
-import gzip
 import hashlib
 import re
 import string
 import uuid
-import zlib
 from collections.abc import Iterator
 from datetime import datetime
-from typing import BinaryIO
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.archive_files import (
-    BATCH_BYTES,
+    Stretches,
     gzip_member,
     read_archives,
     read_up_to,
     write_archives,
 )
-from rollbook.llm.batches import row_function
+from rollbook.llm.batches import BATCH_BYTES, row_function
 from rollbook.llm.warc import HTTP_RESPONSE, labelled, render, split_http
 from rollbook.operators.joins import join_own_totals
 from rollbook.sources.workspace import stage
@@ -76,8 +73,9 @@ def convert_arc(
 
     Nothing is dropped. Each record keeps its ``ARC-Header-Line``, bytes that are no record go into
     a ``metadata`` record, a record shorter than declared is marked truncated, and an impossible
-    date becomes ``UNKNOWN_DATE``. Where compressed data breaks off, a ``metadata`` record says so.
-    Empty and very long payloads are kept as they are, and no input gives no records.
+    date becomes ``UNKNOWN_DATE``. A gzip member that will not unpack goes into a ``metadata``
+    record as it is, and reading resumes at the next. Empty and very long payloads are kept as they
+    are, and no input gives no records.
 
     Copies are found on the index alone. Payloads are shuffled at most once, compressed and by
     record id, and not at all while the ids of the revisits are few enough for Spark to broadcast.
@@ -106,31 +104,38 @@ def _revisits(index: DataFrame, least_bytes: int, precedence: Column) -> DataFra
     return copies.where("record_id != original.record_id")
 
 
-def _captures(file: str, stream: BinaryIO) -> Iterator[dict]:
+def _captures(file: str, stretches: Stretches) -> Iterator[dict]:
     """Follow the declared lengths through a file, and find the next header line after damage."""
-    version, offset, stray = 1, 0, bytearray()
-    try:
-        while line := stream.readline(BATCH_BYTES):
-            if line.startswith(b"filedesc:"):
-                version = 2 if _HEADER_LINES[2].fullmatch(line) else 1
-            header = _HEADER_LINES[version].fullmatch(line)
+    version, offset = None, 0
+    for stretch in stretches:
+        if isinstance(stretch, bytes):
+            yield _damage(file, offset, stretch, "broken compression")
+            offset += len(stretch)
+            continue
+        stray = bytearray()
+        while line := stretch.readline(BATCH_BYTES):
+            if version is None or line.startswith(b"filedesc:"):
+                version = _version_of(line)
+            header = version and _HEADER_LINES[version].fullmatch(line)
             if stray and (header or len(stray) >= BATCH_BYTES):
                 yield _damage(file, offset - len(stray), bytes(stray), "not a record")
                 stray.clear()
             if header:
-                block = read_up_to(stream, int(header["length"]))
+                block = read_up_to(stretch, int(header["length"]))
                 yield _capture(file, offset, version, header, block)
                 offset += len(block)
             elif stray or not line.isspace():
                 stray += line
             offset += len(line)
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield _damage(file, offset - len(stray), bytes(stray), "broken compression")
-    else:
         if stray:
             yield _damage(file, offset - len(stray), bytes(stray), "not a record")
 
 
+def _version_of(line: bytes) -> int | None:
+    """A file's version shows in its first header line, even if its version block is lost."""
+    return next((version for version in (2, 1) if _HEADER_LINES[version].fullmatch(line)), None)
+
+
 def _capture(file: str, offset: int, version: int, header: re.Match, block: bytes) -> dict:
     uri = quote(header["url"], safe=string.punctuation)
     content_type = quote(header["type"], safe=_PRINTABLE)
@@ -201,8 +206,8 @@ def _warc_fields(capture: dict) -> dict:
     }
 
 
-def _converted(file: str, stream: BinaryIO) -> Iterator[dict]:
-    for capture in _captures(file, stream):
+def _converted(file: str, stretches: Stretches) -> Iterator[dict]:
+    for capture in _captures(file, stretches):
         record = render(_warc_fields(capture), capture["block"])
         yield {"record_id": capture["record_id"], "member": gzip_member(record)}
 

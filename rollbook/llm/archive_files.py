@@ -4,41 +4,169 @@ from __future__ import annotations
 
 import gzip
 import io
+import re
+import zlib
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
+from posixpath import splitext
 from typing import BinaryIO
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rollbook.llm.batches import BATCH_BYTES, in_batches
-from rollbook.sources.files import Folder
+from rollbook.sources.files import Folder, literal_path
 
 COMPRESSION_LEVEL = 3
-_GZIP_MAGIC = b"\x1f\x8b"
+
+# A file as it unpacks: streams of sound content, and between them bytes that would not unpack.
+Stretches = Iterator[BinaryIO | bytes]
+
+# The start of a gzip member: its signature, method, flags, time and kind of compression.
+_MEMBER_START = re.compile(rb"\x1f\x8b\x08[\x00-\x1f].{4}[\x00\x02\x04]", re.DOTALL)
+_MEMBER_START_BYTES = 9
+# A member is held back until its checksum is known, unless it is larger than this.
+_HELD_BYTES = 32 << 20
+_STEP_BYTES = 16 << 10
+_RENAMING_THREADS = 16
+# The names of one setting in plain builds of Hadoop and in the shaded one that comes with Spark.
+_PASSED_EXTENSION = (
+    "io.compress.passthrough.extension",
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension",
+)
 
 
 def read_archives(
-    spark: SparkSession, path: str, parse: Callable[[str, BinaryIO], Iterable[dict]], schema: str
+    spark: SparkSession, path: str, parse: Callable[[str, Stretches], Iterable[dict]], schema: str
 ) -> DataFrame:
-    """The rows that ``parse(name, stream)`` makes of each plain or gzipped file under a path.
+    """The rows that ``parse(name, stretches)`` makes of each plain or gzipped file under a path.
 
-    A task holds one file as it is stored, which Spark limits to 2 GB, and unpacks it record by
-    record. ARC files are customarily cut at 100 MB and WARC files at 1 GB.
+    Declared lengths can only be followed from the start, so a file is read by one task. It comes in
+    ranges of a few megabytes, and memory goes by the largest record and not by the size of the
+    file. Only a file whose name has no extension is held whole.
     """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(*batch.columns, strict=True):
-                stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-                if stream.peek().startswith(_GZIP_MAGIC):
-                    stream = gzip.GzipFile(fileobj=stream)
-                yield from in_batches(parse(name.as_py(), stream), arrow_schema)
+        for name, ranges in groupby(_ranges(batches), itemgetter(0)):
+            yield from in_batches(parse(name, _stretches(name, _stream_of(ranges))), arrow_schema)
+
+    def extension(file: str) -> str:
+        return splitext(file)[1]
+
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    by_extension = groupby(sorted(listing.inputFiles(), key=extension), extension)
+    scans = [_raw_lines(spark, list(files), ending) for ending, files in by_extension]
+    lines = reduce(DataFrame.union, scans or [_raw_lines(spark, [], "")])
+    return lines.mapInArrow(parse_files, schema)
 
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select("path", "content").mapInArrow(parse_files, schema)
+
+def _raw_lines(spark: SparkSession, files: list[str], extension: str) -> DataFrame:
+    """The stored bytes of files, cut at every line feed, which even compressed data is full of.
+
+    The codec that passes bytes through keeps Spark from unpacking the files, and from dividing one.
+    """
+    as_stored = {
+        "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+        **dict.fromkeys(_PASSED_EXTENSION, extension or ".gz"),
+    }
+    paths = list(map(literal_path, files))
+    lines = spark.read.options(**as_stored).text(paths, wholetext=not extension, lineSep="\n")
+    return lines.selectExpr("_metadata.file_path", "_metadata.file_size", "BINARY(value) AS line")
+
+
+def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Put the lines of each batch together again. A file's size tells whether its last one ends."""
+    name, n_left = None, 0
+    for names, sizes, lines in (batch.columns for batch in batches):
+        bounds = [0, *pc.run_end_encode(names).run_ends.to_pylist()]
+        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, lines), b"\n")
+        for start, data in zip(bounds, joined.to_pylist(), strict=False):
+            if names[start].as_py() != name:
+                name, n_left = names[start].as_py(), sizes[start].as_py()
+            n_left -= len(data) + 1
+            yield name, data + b"\n" * (n_left >= 0)
+
+
+def _stretches(name: str, stored: io.BufferedReader) -> Stretches:
+    first_member = _MEMBER_START.search(stored.peek())
+    if not first_member or (first_member.start() and not name.endswith(".gz")):
+        yield stored
+        return
+    for is_sound, parts in groupby(_members(stored), itemgetter(0)):
+        stream = _stream_of(parts)
+        if is_sound:
+            yield stream
+        else:
+            yield from iter(partial(stream.read, BATCH_BYTES), b"")
+
+
+def _members(stored: BinaryIO) -> Iterator[tuple[bool, bytes]]:
+    """Whether each gzip member is sound, and its content, or else its bytes up to the next one.
+
+    A broken member may run on into its neighbours before it fails, so the search for the next one
+    begins just after its start. Of a member that the file's end cuts off, what unpacks is kept.
+    """
+    packed = bytearray()
+
+    def holds(n_bytes: int) -> bool:
+        if len(packed) < n_bytes:
+            packed.extend(stored.read(n_bytes - len(packed) + _STEP_BYTES))
+        return len(packed) >= n_bytes
+
+    while holds(1):
+        member, content, n_used = zlib.decompressobj(zlib.MAX_WBITS | 16), bytearray(), 0
+        try:
+            while not member.eof and holds(n_used + 1):
+                if len(content) >= _HELD_BYTES:
+                    yield True, content
+                    del packed[:n_used]
+                    content, n_used = bytearray(), 0
+                step = packed[n_used : n_used + _STEP_BYTES]
+                content += member.decompress(step)
+                n_used += len(step) - len(member.unused_data)
+        except zlib.error:
+            content.clear()
+        if member.eof:
+            yield True, content
+        else:
+            goes_on = holds(n_used + _STEP_BYTES)
+            if next_member := _MEMBER_START.search(packed, 1):
+                n_used = next_member.start()
+            else:
+                n_used = len(packed) - goes_on * _MEMBER_START_BYTES
+                if content:
+                    yield True, content
+            # Some writers pad a file with zeros.
+            if any(broken := packed[:n_used]):
+                yield False, broken
+        del packed[:n_used]
+
+
+class _Joined(io.RawIOBase):
+    """Pieces of data as one stream."""
+
+    def __init__(self, parts: Iterator[bytes]) -> None:
+        self._parts, self._left = filter(None, parts), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        left = self._left or memoryview(next(self._parts, b""))
+        taken, self._left = left[: len(buffer)], left[len(buffer) :]
+        buffer[: len(taken)] = taken
+        return len(taken)
+
+
+def _stream_of(keyed_parts: Iterator[tuple[object, bytes]]) -> io.BufferedReader:
+    return io.BufferedReader(_Joined(part for _, part in keyed_parts), 4 * _STEP_BYTES)
 
 
 def read_up_to(stream: BinaryIO, length: int) -> bytes:
@@ -69,5 +197,6 @@ def write_archives(members: DataFrame, target: str, suffix: str) -> None:
     lines = members.selectExpr("CAST(substring(member, 1, length(member) - 1) AS STRING)")
     lines.write.text(target, compression="none", lineSep="\0")
     folder = Folder(members.sparkSession, target)
-    for name in folder.glob("part-*.txt"):
-        folder.rename(name, name.removesuffix(".txt") + suffix)
+    names = folder.glob("part-*.txt")
+    with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+        list(pool.map(folder.rename, names, (name.removesuffix(".txt") + suffix for name in names)))

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import re
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.llm.archive_files import read_archives, read_up_to
+from rollbook.llm.archive_files import Stretches, read_archives, read_up_to
+from rollbook.llm.batches import BATCH_BYTES
 
 HTTP_RESPONSE = "application/http; msgtype=response"
 
@@ -30,6 +32,9 @@ _COLUMNS = (
     "payload_bytes BIGINT, payload_digest STRING, is_intact BOOLEAN"
 )
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
+_VERSION_LINE = re.compile(rb"WARC/[0-9.]+\s*")
+_LENGTH = re.compile("[0-9]{1,18}")
+_BASE32_SHA1 = re.compile("[A-Za-z2-7]{32}")
 
 
 def read_warc(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
@@ -37,7 +42,9 @@ def read_warc(spark: SparkSession, path: str, with_payload: bool = True) -> Data
 
     ``payload_digest`` is the SHA-1 of the payload in hex. A revisit has no payload, and gives the
     digest that it declares. ``is_intact`` says whether the block has its declared length and SHA-1.
-    Fields that a record lacks are null. A file that is not WARC raises an error that names it.
+    Fields that a record lacks are null. One without a usable length is not intact, and runs up to
+    the line that opens the next. Bytes that are no record or will not unpack are the payload of a
+    row without fields. A file that does not begin as WARC raises an error that names it.
     """
     return read_archives(spark, path, _records, _COLUMNS + ", payload BINARY" * with_payload)
 
@@ -65,32 +72,60 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return block[:end], block[end:]
 
 
-def _records(file: str, stream: BinaryIO) -> Iterator[dict]:
-    while line := stream.readline():
-        if line.isspace():
+def _records(file: str, stretches: Stretches) -> Iterator[dict]:
+    for number, stretch in enumerate(stretches):
+        if isinstance(stretch, bytes):
+            yield _record(file, {}, stretch)
             continue
-        if not line.startswith(b"WARC/"):
-            raise ValueError(f"{file}: no WARC record starts at byte {stream.tell() - len(line)}")
-        fields = _named_fields(stream)
-        length = int(fields["content-length"])
-        block = read_up_to(stream, length)
-        is_http = fields.get("content-type", "").startswith("application/http")
-        headers, payload = split_http(block) if is_http else (b"", block)
-        if fields.get("warc-type") == "revisit":
-            payload_digest = _declared_sha1(fields, "warc-payload-digest")
-        else:
-            payload_digest = hashlib.sha1(payload).hexdigest()
-        block_digest = _declared_sha1(fields, "warc-block-digest")
-        yield {
-            "file": file,
-            **{column: fields.get(name) for column, name in _FIELDS.items()},
-            "http_headers": headers.decode("latin-1"),
-            "payload_bytes": len(payload),
-            "payload_digest": payload_digest,
-            "is_intact": len(block) == length
-            and block_digest in (None, hashlib.sha1(block).hexdigest()),
-            "payload": payload,
-        }
+        stray, is_at_record = _up_to_a_record(stretch, BATCH_BYTES)
+        if number == 0 and stray.strip():
+            raise ValueError(f"{file}: no WARC record starts at byte 0")
+        while stray or is_at_record:
+            if stray.strip():
+                yield _record(file, {}, stray)
+            fields = _named_fields(stretch) if is_at_record else {}
+            if is_at_record and _declared_length(fields) is None:
+                stray, (block, is_at_record) = b"", _up_to_a_record(stretch, math.inf)
+                yield _record(file, fields, block.removesuffix(b"\r\n\r\n"))
+                continue
+            if is_at_record:
+                yield _record(file, fields, read_up_to(stretch, _declared_length(fields)))
+            stray, is_at_record = _up_to_a_record(stretch, BATCH_BYTES)
+
+
+def _up_to_a_record(stream: BinaryIO, most_bytes: float) -> tuple[bytes, bool]:
+    """What comes before the next line that opens a record, and whether that line was reached."""
+    passed = bytearray()
+    while len(passed) < most_bytes and (line := stream.readline(BATCH_BYTES)):
+        if _VERSION_LINE.fullmatch(line):
+            return bytes(passed), True
+        passed += line
+    return bytes(passed), False
+
+
+def _record(file: str, fields: Mapping[str, str], block: bytes) -> dict:
+    is_http = fields.get("content-type", "").startswith("application/http")
+    headers, payload = split_http(block) if is_http else (b"", block)
+    if fields.get("warc-type") == "revisit":
+        payload_digest = _declared_sha1(fields, "warc-payload-digest")
+    else:
+        payload_digest = hashlib.sha1(payload).hexdigest()
+    block_digest = _declared_sha1(fields, "warc-block-digest")
+    return {
+        "file": file,
+        **{column: fields.get(name) for column, name in _FIELDS.items()},
+        "http_headers": headers.decode("latin-1"),
+        "payload_bytes": len(payload),
+        "payload_digest": payload_digest,
+        "is_intact": len(block) == _declared_length(fields)
+        and block_digest in (None, hashlib.sha1(block).hexdigest()),
+        "payload": payload,
+    }
+
+
+def _declared_length(fields: Mapping[str, str]) -> int | None:
+    written = fields.get("content-length", "")
+    return int(written) if _LENGTH.fullmatch(written) else None
 
 
 def _named_fields(stream: BinaryIO) -> dict[str, str]:
@@ -109,4 +144,5 @@ def _declared_sha1(fields: Mapping[str, str], name: str) -> str | None:
     algorithm, _, value = fields.get(name, "").partition(":")
     if algorithm.lower() != "sha1":
         return None
-    return value.lower() if len(value) == 40 else base64.b32decode(value, casefold=True).hex()
+    is_base32 = _BASE32_SHA1.fullmatch(value)
+    return base64.b32decode(value, casefold=True).hex() if is_base32 else value.lower()

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
+import io
+import random
+import tracemalloc
 import zlib
+from collections import Counter
+from itertools import repeat
 
 import pytest
 
-from rollbook.llm.arc import UNKNOWN_DATE, convert_arc, index_arc
-from rollbook.llm.warc import read_warc
-from tests.support import assert_rows, rows_of
+from rollbook.llm.arc import UNKNOWN_DATE, _captures, convert_arc, index_arc
+from rollbook.llm.archive_files import _stream_of, _stretches
+from rollbook.llm.warc import read_warc, render
+from tests.support import assert_rows, rows_of, settings
 
 HTTP = b"HTTP/1.0 200 OK\r\nServer: caf\xe9\r\n\r\n"
 
@@ -25,6 +32,26 @@ def version_block(version):
     return record("filedesc://crawl.arc", about, kind="text/plain", version=version, ip="0.0.0.0")
 
 
+def plain_warc(data):
+    """The fields and block of each record, by nothing but the grammar of the format."""
+    while data:
+        head, _, data = data.partition(b"\r\n\r\n")
+        version, *lines = head.decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        length = int(fields["Content-Length"])
+        assert version == "WARC/1.1" and data[length : length + 4] == b"\r\n\r\n"
+        yield fields, data[:length]
+        data = data[length + 4 :]
+
+
+def sha1(content):
+    return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
+
+
+def captures_of(stored):
+    return _captures("crawl.arc.gz", _stretches("crawl.arc.gz", stored))
+
+
 @pytest.fixture
 def convert(spark, tmp_path):
     def run(*files):
@@ -83,14 +110,13 @@ def test_only_the_earliest_of_equal_large_payloads_is_stored(convert):
 def test_damage_is_kept_and_reading_goes_on(convert):
     good = record("http://a.example/", b"good")
     cut = b"http://cut/ - 19990102030405 text/html 99999999999\nabc"
-    records = convert(
-        good + b"stray\nbytes\n" + good + cut, gzip.compress(good) + gzip.compress(good)[:15]
-    )
+    packed = gzip.compress(good)
+    records = convert(good + b"stray\nbytes\n" + good + cut, packed + packed[:10])
     assert_rows(
         records,
         "record_type truncated payload",
         [("resource", None, b"good")] * 3
-        + [("metadata", None, b"stray\nbytes\n"), ("metadata", None, b"")]
+        + [("metadata", None, b"stray\nbytes\n"), ("metadata", None, packed[:10])]
         + [("resource", "unspecified", b"abc")],
     )
 
@@ -119,3 +145,78 @@ def test_a_file_that_is_not_warc_is_named(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("hello")
     with pytest.raises(Exception, match="notes.txt: no WARC record starts at byte 0"):
         read_warc(spark, str(tmp_path)).collect()
+
+
+def test_a_plain_parser_finds_every_capture_however_the_files_are_stored(spark, tmp_path):
+    chance, captured = random.Random(2), {}
+    payloads = [b"", b"\n", b"\r\n\r\nWARC/1.1\r\n", *(chance.randbytes(3000) for _ in range(5))]
+    ways = {
+        "plain [1].arc": b"".join,
+        "members.arc.gz": lambda records: b"".join(map(gzip.compress, records)) + bytes(99),
+        "whole.gz": lambda records: gzip.compress(b"".join(records)),
+        "no extension": lambda records: b"".join(records)[:-1],
+    }
+    (tmp_path / "arc").mkdir()
+    for number, (name, store) in enumerate(ways.items()):
+        pages = {f"http://a.example/{number}/{n}": chance.choice(payloads) for n in range(30)}
+        records = [record(url, HTTP + page, version=1 + number % 2) for url, page in pages.items()]
+        (tmp_path / "arc" / name).write_bytes(store(records))
+        captured |= pages
+
+    tiny_ranges = {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    with settings(spark, {**tiny_ranges, "spark.sql.files.maxPartitionBytes": 999}):
+        convert_arc(spark, str(tmp_path / "arc"), str(tmp_path / "warc"))
+    stored = b"".join(file.read_bytes() for file in (tmp_path / "warc").glob("*.warc.gz"))
+    found = list(plain_warc(gzip.decompress(stored)))
+    blocks = {fields["WARC-Record-ID"]: block for fields, block in found}
+    for fields, block in found:
+        payload = captured.pop(fields["WARC-Target-URI"])
+        assert blocks[fields.get("WARC-Refers-To", fields["WARC-Record-ID"])] == HTTP + payload
+        assert fields["WARC-Payload-Digest"] == sha1(payload)
+        assert fields["WARC-Block-Digest"] == sha1(block)
+    assert not captured and sum(len(block) > 3000 for block in blocks.values()) == 5
+
+
+@pytest.mark.parametrize("spoiled", [0, 3])
+def test_any_flipped_byte_costs_at_most_the_record_of_its_member(spoiled):
+    blocks = [f"page {n} ".encode() * 9 for n in range(100)]
+    members = [gzip.compress(record("http://a/", block, version=2)) for block in blocks]
+    start = sum(map(len, members[:spoiled]))
+    for position in range(start, start + len(members[spoiled])):
+        stored = bytearray(b"".join(members))
+        stored[position] ^= 0x14
+        found = list(captures_of(io.BufferedReader(io.BytesIO(stored))))
+        kept = stored[start : start + len(members[spoiled])] if found[spoiled]["problem"] else None
+        expected = [*blocks[:spoiled], kept or blocks[spoiled], *blocks[spoiled + 1 :]]
+        assert [capture["block"] for capture in found] == expected
+        assert found[-1]["arc_version"] == 2
+
+
+def test_a_file_that_was_packed_whole_and_cut_off_keeps_its_beginning():
+    chance = random.Random(3)
+    stored = gzip.compress(b"".join(record("http://a/", chance.randbytes(900)) for _ in range(20)))
+    found = captures_of(io.BufferedReader(io.BytesIO(stored[:-500])))
+    problems = Counter(capture["problem"] for capture in found)
+    assert problems == {None: 19, "truncated": 1, "broken compression": 1}
+
+
+def test_memory_does_not_grow_with_the_file():
+    stored_range = gzip.compress(record("http://a/", random.Random(4).randbytes(100_000))) * 10
+    tracemalloc.start()
+    n_captures = sum(1 for _ in captures_of(_stream_of(repeat(("crawl", stored_range), 200))))
+    most_bytes = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_captures == 2000 and most_bytes < 2_000_000
+
+
+def test_damaged_warc_records_are_marked_and_the_next_is_found(spark, tmp_path):
+    good = render({"WARC-Type": "resource"}, b"good")
+    unmeasured = good.replace(b"Content-Length: 4\r\n", b"")
+    misspelt = good.replace(b"sha1:", b"sha1:?")
+    members = [gzip.compress(data) for data in (unmeasured, good + b"stray\n", misspelt, good)]
+    broken = members[-1][:-8] + bytes(8)
+    (tmp_path / "a.warc.gz").write_bytes(b"".join([*members[:3], broken, members[3]]))
+
+    expected = [("resource", is_intact, b"good") for is_intact in (False, True, False, True)]
+    expected += [(None, False, b"\r\n\r\nstray\n"), (None, False, broken)]
+    assert_rows(read_warc(spark, str(tmp_path)), "record_type is_intact payload", expected)
