@@ -8,15 +8,18 @@ order in which a byte-level tokenizer merges. Nothing is trained.
 from __future__ import annotations
 
 import codecs
+import re
 import struct
+import sys
 from collections.abc import Mapping
+from functools import cache
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
@@ -31,7 +34,7 @@ _LETTER_TO_BYTE = {ord(letter): byte for byte, letter in enumerate(_LETTERS)}
 
 # The bytes with which a white space character can begin in UTF-8.
 _WHITE_SPACE_LEADS = WHITE_SPACE + b"\xc2\xe1\xe2\xe3"
-_SPLIT = regex.compile(SPLIT_PATTERN)
+_SURROGATES = slice(0xD800, 0xE000)
 _ENCODED = "token_ids ARRAY<INT>, n_tokens BIGINT"
 
 # Field numbers and enum values of sentencepiece's model format.
@@ -79,7 +82,7 @@ class Codec:
     def __init__(self, spark: SparkSession, ranks_file: Path | str) -> None:
         ranks = read_ranks(ranks_file)
         model = load_model(ranks)
-        self._encoder = spark.sparkContext.broadcast((model, ranks))
+        self._encoder = spark.sparkContext.broadcast((model, ranks, splitter()))
         self._tokens = spark.sparkContext.broadcast(_token_bytes(model))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -95,11 +98,11 @@ class Codec:
 
 
 def encode_texts(
-    texts: pa.Array, model: SentencePieceProcessor, ranks: Mapping[bytes, int]
+    texts: pa.Array, model: SentencePieceProcessor, ranks: Mapping[bytes, int], split: re.Pattern
 ) -> pa.ListArray:
     """The ids of each text. Each different word is split, and each pre-token merged, only once."""
     words = _cut_before_spaces(texts)
-    matches = [_SPLIT.findall(word.decode()) for word in as_bytes(words.vocabulary)]
+    matches = [split.findall(word.decode()) for word in as_bytes(words.vocabulary)]
     coded = pa.array(chain.from_iterable(matches), pa.large_string()).dictionary_encode()
     counts = np.fromiter(map(len, matches), np.int64, len(matches))
     pre_tokens = Words(coded.dictionary, coded.indices.to_numpy(), counts)
@@ -113,6 +116,36 @@ def encode_texts(
     return words.spell_out(pre_tokens.spell_out(pa.array(ids, pa.list_(pa.int32()))))
 
 
+@cache
+def splitter() -> re.Pattern:
+    """``SPLIT_PATTERN`` with its letters, numbers and white space spelled out as tiktoken has them.
+
+    Pattern libraries follow different versions of Unicode, and so disagree on thousands of recent
+    characters. Each class is therefore measured once, by letting tiktoken sift all code points.
+    """
+    code_points = np.delete(np.arange(sys.maxunicode + 1, dtype="<u4"), _SURROGATES)
+    everything = code_points.tobytes().decode("utf-32-le")
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+
+    def ranges_of(name: str) -> str:
+        sieve = tiktoken.Encoding("", pat_str=name, mergeable_ranks=single_bytes, special_tokens={})
+        passed = bytes(sieve.encode_ordinary(everything)).decode()
+        members = np.frombuffer(passed.encode("utf-32-le"), "<u4")
+        runs = np.split(members, np.flatnonzero(np.diff(members) > 1) + 1)
+        return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
+
+    letter, number, space = map(ranges_of, (r"\p{L}", r"\p{N}", r"\s"))
+    spelled = {
+        r"[^\s\p{L}\p{N}]": f"[^{space}{letter}{number}]",
+        r"\p{L}": f"[{letter}]",
+        r"\p{N}": f"[{number}]",
+        r"\s": f"[{space}]",
+        r"\S": f"[^{space}]",
+    }
+    any_class = "|".join(map(re.escape, spelled))
+    return re.compile(re.sub(any_class, lambda name: spelled[name[0]], SPLIT_PATTERN))
+
+
 def load_model(ranks: Mapping[bytes, int]) -> SentencePieceProcessor:
     """The sentencepiece model of a vocabulary. A piece's id is its rank."""
     return SentencePieceProcessor(model_proto=serialise_model(ranks))

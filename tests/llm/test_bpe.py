@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import unicodedata
+import sys
 
 import pyarrow as pa
 import pytest
 import tiktoken
 
-from rollbook.llm.bpe import encode_texts, load_model, with_decoded_bytes, with_token_ids
+from rollbook.llm.bpe import encode_texts, load_model, splitter, with_decoded_bytes, with_token_ids
 from rollbook.llm.vocabularies import BYTE_LEVEL_RANKS, SPLIT_PATTERN, read_ranks, tokenizer_file
 from tests.llm.support import PROSE, documents, frame, in_order, random_texts
 
@@ -23,7 +23,7 @@ def expected_ids(ranks, texts):
 
 
 def encoded(ranks, texts):
-    return encode_texts(pa.array(texts), load_model(ranks), ranks).to_pylist()
+    return encode_texts(pa.array(texts), load_model(ranks), ranks, splitter()).to_pylist()
 
 
 @pytest.mark.parametrize("name", [BYTE_LEVEL_RANKS, "byte_bpe_50k.tiktoken"])
@@ -32,9 +32,9 @@ def test_awkward_texts_get_the_ids_of_tiktoken(name):
     assert encoded(ranks, texts) == expected_ids(ranks, texts)
 
 
-def test_every_kind_of_character_is_split_as_tiktoken_does():
-    assigned = [chr(n) for n in range(0x20000) if unicodedata.category(chr(n)) not in ("Cs", "Cn")]
-    texts = [f"a{c}'s  {c}1" for c in assigned[:0x3100] + assigned[0x3100::17]]
+def test_every_code_point_is_split_as_tiktoken_does():
+    characters = [chr(n) for n in range(sys.maxunicode + 1) if not 0xD800 <= n < 0xE000]
+    texts = [" ".join(f"a{c}'s  {c}1" for c in characters[n::1000]) for n in range(1000)]
     ranks = read_ranks(tokenizer_file(BYTE_LEVEL_RANKS))
     assert encoded(ranks, texts) == expected_ids(ranks, texts)
 
