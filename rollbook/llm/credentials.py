@@ -5,6 +5,7 @@ common to report alone, and are a credential only together. Such weak candidates
 the other parts by their intervals in the text, and reported if a part that completes them lies
 within reach and in the same scope. A blank line or a ``[section]`` line begins a new scope.
 Settings, which are labelled parts that stand where a key does, link across their whole scope.
+So does an access key id, whose form leaves no doubt, with any part at all.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ class Detector(NamedTuple):
 
     The value is the match or, if that ``has_label``, the group at its end. It must fit
     ``value_test``. A detector with ``needs`` is weak: it reports only beside a part of such a role.
+    What ``is_unmistakable`` is beside every part of its scope.
     """
 
     kind: str
@@ -39,11 +41,21 @@ class Detector(NamedTuple):
     has_label: bool = False
     value_test: str = ""
     needs: tuple[str, ...] = ()
+    is_unmistakable: bool = False
 
 
 _ASSIGNED = r"""["']? *[:=] *["']?"""
-_NAME_START = "(?<![A-Za-z])"
-_URL_WORD = r"[^\s:/@\"'<>]"
+_STRONG_LABEL = rf"(?i:password|passwd|secret|token|api_?key){_ASSIGNED}"
+_TOKEN_CHARACTERS = "A-Za-z0-9+/_.=-"
+# A quoted value runs to its closing quote. Another runs to white space, or to a separator after
+# which the list ends or the next setting begins.
+_WHOLE_VALUE = (
+    r"""((?<=")(?:[^"\\\n]|\\.)++(?=")|(?<=')(?:[^'\\\n]|\\.)++(?=')"""
+    r"""|(?:[^\s"',;]++|["',;](?![\s"',;)\]}]|\z|[\w.-]{1,40}+["']? ?[:=]))++)"""
+)
+# A name starts after anything but a letter, at a hump of camel case, or after a database's prefix.
+_NAME_START = "(?:(?<![A-Za-z])|(?=[A-Z][a-z])|(?<=[a-z])(?=[A-Z])|(?<=(?i:db|pg)))"
+_URL_USER = r"[^\s:/\"'<>]*+:"
 # What precedes a setting: the start of a line with any marks and declaring words, a separator, or
 # the setting before it; and then the first part of its name, as in ``spring.datasource.user``.
 _BEFORE_SETTING = (
@@ -56,17 +68,24 @@ DETECTORS = (
     Detector(
         "assign",
         SECRET,
-        rf"(?i:password|passwd|secret|token|api_?key){_ASSIGNED}([A-Za-z0-9+/_.=-]+)",
+        f"{_STRONG_LABEL}([{_TOKEN_CHARACTERS}]+)",
         has_label=True,
         value_test="^.{6}",
     ),
-    Detector("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}"),
+    Detector("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}", is_unmistakable=True),
     Detector("hex", SECRET, "[0-9a-f]{24,}"),
+    Detector(
+        "whole_value",
+        SECRET,
+        f"{_STRONG_LABEL}(?=[{_TOKEN_CHARACTERS}]{{6}}){_WHOLE_VALUE}",
+        has_label=True,
+        value_test=f"[^{_TOKEN_CHARACTERS}]",
+    ),
     Detector(
         "linked_secret",
         SECRET,
-        rf"{_NAME_START}(?i:pass(?:word|wd|phrase|code)?|pwd|pin|key|auth|credentials?)"
-        rf"""{_ASSIGNED}([^\s"',;]+)""",
+        f"(?!{_STRONG_LABEL}[{_TOKEN_CHARACTERS}]{{6}})(?:(?i:pass(?:word|wd|phrase|code)|pwd)"
+        f"|{_NAME_START}(?i:pass|pin|key|secret|token|auth|credentials?)){_ASSIGNED}{_WHOLE_VALUE}",
         has_label=True,
         value_test=r"^(?![$<{*%]|(?i:none|null|true|false)$).{4}",
         needs=(IDENTIFIER, ENDPOINT),
@@ -74,7 +93,7 @@ DETECTORS = (
     Detector(
         "url_password",
         SECRET,
-        rf"(?<=://){_URL_WORD}*+:({_URL_WORD}++)(?=@)",
+        rf"(?<=://){_URL_USER}([^\s/\"<>]+)(?=@)",
         has_label=True,
         needs=(ENDPOINT,),
     ),
@@ -93,17 +112,18 @@ DETECTORS = (
         has_label=True,
         needs=(SECRET,),
     ),
-    Detector("key_id", IDENTIFIER, r"\bASIA[A-Z0-9]{16}\b", needs=(SECRET,)),
+    Detector("key_id", IDENTIFIER, r"\bASIA[A-Z0-9]{16}\b", needs=(SECRET,), is_unmistakable=True),
     Detector(
         "endpoint",
         ENDPOINT,
-        r"(?<![a-z0-9+])[a-z][a-z0-9+]*+://(?:[^\s/@]*+@)?[A-Za-z0-9.-]++(?::[0-9]++)?"
+        r"(?<![a-z0-9+])[a-z][a-z0-9+]*+://(?:[^\s/\"<>]*@)?[A-Za-z0-9.-]++(?::[0-9]++)?"
         rf"|{_NAME_START}(?i:host(?:name)?|server|endpoint){_ASSIGNED}[A-Za-z0-9.-]++(?!://)",
         needs=(SECRET,),
     ),
     Detector("scope", SCOPE_BREAK, r"\n[ \t\r]*+(?=\n|\[[^\]\n]++\][ \t\r]*+\n)"),
 )
-STRONG_KINDS = tuple(d.kind for d in DETECTORS if not d.needs and d.role != SCOPE_BREAK)
+# The findings that need no other. A ``whole_value`` only carries an ``assign`` on to its end.
+STRONG_KINDS = ("assign", "access", "hex")
 
 # Whatever is reported has one of these signs. Most texts have none, and are never shuffled. Labels
 # are sought backward from a colon or an equals sign, which is far rarer than their first letters.
@@ -112,10 +132,16 @@ _LABEL_ENDS = (
     "|user|username|user_name|login|account|id"
 )
 _SIGNS = (
-    rf"""[:=](?:(?<=(?i:{_LABEL_ENDS})["']? ?.|  .)|//{_URL_WORD}*+:{_URL_WORD}++@)""",
+    rf"""[:=](?:(?<=(?i:{_LABEL_ENDS})["']? ?.|  .)|//{_URL_USER}[^\s/@]*+@)""",
     "A[KS]IA[A-Z0-9]{16}",
     "[0-9a-f]{24}",
 )
+# What must hold of a part and of its partner for distance not to matter.
+_LINKED_ACROSS_A_SCOPE = (
+    ("is_setting", "is_setting"),
+    ("is_unmistakable", "true"),
+    ("true", "is_unmistakable"),
+)
 _SPANS = "ARRAY<STRUCT<start: LONG, end: LONG, kind: STRING, role: STRING, value_start: LONG>>"
 
 
@@ -124,7 +150,8 @@ def with_secrets(docs: DataFrame, text_col: str = "text", reach: int = REACH) ->
 
     A finding has a ``kind``, a ``role``, and in code points a ``start``, an exclusive ``end`` and
     the ``value_start`` after its label. They come by start and then in the order of ``DETECTORS``.
-    Parts of a scope are linked if both are settings, or at most ``reach`` code points apart.
+    Parts of a scope are linked if both are settings, if one is an access key id, or if they are at
+    most ``reach`` code points apart.
 
     A null or empty text has no findings, and an empty table stays empty. Texts of any length are
     scanned whole. Repeated rows each get their result.
@@ -233,6 +260,7 @@ def _parts(texts: DataFrame) -> DataFrame:
             of_detector([F.lit(d.kind) for d in DETECTORS]).alias("kind"),
             of_detector([F.lit(d.role) for d in DETECTORS]).alias("role"),
             of_detector([F.lit(list(d.needs)) for d in DETECTORS]).alias("needs"),
+            of_detector([F.lit(d.is_unmistakable) for d in DETECTORS]).alias("is_unmistakable"),
         )
         .selectExpr(
             "*",
@@ -251,8 +279,8 @@ def _findings(parts: DataFrame, reach: int) -> DataFrame:
 
     The interval join goes by bins of the text, in which the parts of a role are first reduced to
     the stretch that they span. A candidate's reach is wider than a bin, so it meets that stretch
-    only if it meets a part, and it has a few join partners however crowded the text is. A setting
-    that another of its scope completes needs no join.
+    only if it meets a part, and it has a few join partners however crowded the text is. A part that
+    is completed from anywhere in its scope needs no join.
     """
     width = reach + 1
     stretches = (
@@ -262,9 +290,13 @@ def _findings(parts: DataFrame, reach: int) -> DataFrame:
     )
     in_reach = f"sequence((start - {reach}) div {width}, (end + {reach}) div {width})"
     span = "struct(start, end, kind, role, value_start)"
-    roles_set = "collect_set(IF(is_setting, role, NULL)) OVER (PARTITION BY row_id, scope)"
+    is_complete = " OR ".join(
+        f"""{own} AND arrays_overlap(
+            needs, collect_set(IF({other}, role, NULL)) OVER (PARTITION BY row_id, scope))"""
+        for own, other in _LINKED_ACROSS_A_SCOPE
+    )
     return (
-        parts.selectExpr("*", f"is_setting AND arrays_overlap(needs, {roles_set}) AS is_complete")
+        parts.selectExpr("*", f"{is_complete} AS is_complete")
         .selectExpr("*", "explode_outer(IF(is_complete, NULL, needs)) AS needed")
         .selectExpr("*", f"explode_outer(IF(needed IS NULL, NULL, {in_reach})) AS bin")
         .join(stretches, ["row_id", "scope", "bin", "needed"], "left")
