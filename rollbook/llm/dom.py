@@ -18,6 +18,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_SENTENCE_END = re.compile(r"[.!?。！？][\"'”’)]*\Z")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Kinds of HTML elements. Any other element is a block.
@@ -52,12 +53,15 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     "pagination popup related replies reply share sharing side sidebar signup social subscribe "
     "toolbar topbar".split()
 )
-# Words that only say where a box is, and first words of class names that describe a page's state.
+# Words that only say where or what shape a box is, and first words of names for a page's state.
 _LAYOUT_WORDS = frozenset(
-    "area bar block bottom box container left links list main page posts primary reader right "
-    "section site top user wrap wrapper".split()
+    "area article articles bar block bottom box button buttons container entry form icons inline "
+    "item items leaderboard left links list main page panel post posts primary reader right "
+    "section site slot stories story thread top unit user widget wrap wrapper".split()
 )
 _STATE_WORDS = frozenset("category has is no tag with".split())
+# Words that cast doubt on a box wherever they stand in its name.
+_DOUBTFUL_WORDS = _FURNITURE_WORDS - {"header"} | {"teaser", "widget"}
 # Headings above something that is not the article.
 _FURNITURE_HEADING = re.compile(
     r"(\d+ |readers?'? )?(comments?|replies)( \(\d+\))?:?|leave a (comment|reply)|advertisement"
@@ -70,12 +74,14 @@ class Node:
     """A block element, or with the tag ``#text`` one run of text between block boundaries.
 
     ``chars``, ``link_chars``, ``tags`` and ``link_tags`` count the whole subtree. Formatting such
-    as ``<b>`` is not counted: it says nothing about what a block is for.
+    as ``<b>`` is not counted: it says nothing about what a block is for. ``cited_chars`` is the
+    link text within sentences. ``is_doubtful`` says that only part of a name suggests furniture.
     """
 
     text = style = ""
-    chars = link_chars = tags = link_tags = 0
-    is_furniture = is_header = is_landmark = has_headline = has_main = has_paragraph = False
+    chars = link_chars = cited_chars = tags = link_tags = 0
+    is_furniture = is_doubtful = is_header = is_landmark = is_main = False
+    has_headline = has_heading = has_main = has_paragraph = False
 
     def __init__(self, tag: str, parent: Node | None, number: int) -> None:
         self.tag, self.parent, self.number = tag, parent, number
@@ -134,7 +140,7 @@ class _TreeBuilder:
             if tag == "a":
                 self.close("a")
             if (tag == "span" and not is_empty) or (tag == "a" and "href" in attributes):
-                is_advert = not _ADVERT_WORDS.isdisjoint(_class_words(attributes))
+                is_advert = not _ADVERT_WORDS.isdisjoint(_furniture_names(_names(attributes)))
                 self._push(tag, self.block, is_advert or _is_hidden(attributes))
         elif tag in _BREAKS or is_empty:
             self.end_run()
@@ -149,9 +155,13 @@ class _TreeBuilder:
         node = self._add_node(tag)
         node.style = attributes.get("class", "")
         node.has_headline = tag == "h1"
-        node.has_main = tag == "main" or attributes.get("role") == "main"
+        node.has_heading = node.has_headline or tag in _SUBHEADINGS
+        node.is_main = node.has_main = tag == "main" or attributes.get("role") == "main"
         node.is_landmark = node.has_main or tag == "article"
-        signs = _furniture_signs(tag, attributes)
+        names = _names(attributes)
+        node.is_doubtful = not node.is_landmark and any(_DOUBTFUL_WORDS & name for name in names)
+        signs = _FURNITURE_TAGS & {tag} | _FURNITURE_ROLES & {attributes.get("role")}
+        signs |= _furniture_names(names)
         node.is_header = signs == {"header"}
         is_in_landmark = self.open_tags["article"] or self.open_tags["main"]
         node.is_furniture = bool(signs) and not (node.is_header and is_in_landmark)
@@ -184,6 +194,8 @@ class _TreeBuilder:
             node.text, node.chars = text, len(text)
             node.link_chars = sum(map(len, self.run_links))
             node.tags = node.link_tags = len(self.run_links)
+            if self.run_links and _is_sentence(text, self.run_links):
+                node.cited_chars = node.link_chars
         self.run, self.run_links = [], []
 
     def _push(self, tag: str, block: Node, mutes: bool) -> None:
@@ -202,23 +214,26 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
 
 
-def _class_words(attributes: dict[str, str]) -> Iterator[str]:
-    for name in attributes.get("class", "").split():
-        words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if _STATE_WORDS.isdisjoint(words[:1]):
-            yield from words
+def _is_sentence(text: str, links: list[str]) -> bool:
+    """Whether a run of text ends like a sentence and has letters outside its links."""
+    if not _SENTENCE_END.search(text[-4:]):
+        return False
+    return sum(map(str.isalpha, text)) > sum(map(str.isalpha, "".join(links)))
 
 
-def _furniture_signs(tag: str, attributes: dict[str, str]) -> frozenset[str]:
-    signs = _FURNITURE_TAGS & {tag}
-    if attributes:
-        signs |= _FURNITURE_ROLES & {attributes.get("role")}
-        signs |= _FURNITURE_WORDS.intersection(_class_words(attributes))
-        # An id such as "related-work" is made from a heading, so all of its words have to fit.
-        id_words = {word.lower() for word in _NAME_WORD.findall(attributes.get("id", ""))}
-        if id_words - _LAYOUT_WORDS <= _FURNITURE_WORDS:
-            signs |= id_words - _LAYOUT_WORDS
-    return signs
+def _names(attributes: dict[str, str]) -> list[set[str]]:
+    """The words of each class name and of the id."""
+    if not attributes:
+        return []
+    written = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+    names = ([word.lower() for word in _NAME_WORD.findall(name)] for name in written)
+    return [set(words) for words in names if _STATE_WORDS.isdisjoint(words[:1])]
+
+
+def _furniture_names(names: list[set[str]]) -> set[str]:
+    """A name counts only as a whole: "share-bar" is furniture, but "share-price" is not."""
+    meanings = (name - _LAYOUT_WORDS for name in names)
+    return {word for meaning in meanings if meaning <= _FURNITURE_WORDS for word in meaning}
 
 
 def _add_up(nodes: list[Node]) -> None:
@@ -227,10 +242,12 @@ def _add_up(nodes: list[Node]) -> None:
         parent.end = max(parent.end, node.end)
         parent.chars += node.chars
         parent.link_chars += node.link_chars
+        parent.cited_chars += node.cited_chars
         # A run of text beside other blocks is a paragraph in all but name.
         parent.tags += node.tags + (not node.text or len(parent.children) > 1)
         parent.link_tags += node.link_tags
         parent.has_headline |= node.has_headline
+        parent.has_heading |= node.has_heading
         parent.has_main |= node.has_main
         parent.has_paragraph |= node.tag == "p"
 
@@ -245,9 +262,9 @@ def _mark_by_heading(nodes: list[Node]) -> None:
 def _settle_furniture(nodes: list[Node]) -> None:
     """Hand the mark down to descendants, unless its element turns out to wrap the article.
 
-    It does if it holds ``<main>``, or most of the page together with the headline. So does a form
-    or box with most of a page that has no unmarked text and no ``<article>`` elsewhere. A header
-    with the headline that stands among paragraphs is the article's own.
+    It does if it holds ``<main>``, or holds the headline and is most of the page or an
+    ``<article>``. So does a form or box with most of a page that has no unmarked text and no
+    ``<article>`` elsewhere. A header with the headline among paragraphs is the article's own.
     """
     marked = {nodes[0]: False}
     for node in nodes[1:]:
@@ -256,7 +273,7 @@ def _settle_furniture(nodes: list[Node]) -> None:
     for node in nodes[1:]:
         if node.parent.is_furniture:
             node.is_furniture = True
-        elif node.has_main or (node.is_header and node.has_headline and _is_among_prose(node)):
+        elif node.has_main or (node.has_headline and (node.is_landmark or _heads_prose(node))):
             node.is_furniture = False
         elif node.is_furniture and node.tag != "header" and node.chars > nodes[0].chars / 2:
             is_last_hope = has_no_article and node.tag in ("div", "form") and node.tags > 1
@@ -264,5 +281,5 @@ def _settle_furniture(nodes: list[Node]) -> None:
             has_no_article = False
 
 
-def _is_among_prose(node: Node) -> bool:
-    return node.parent.has_paragraph and node.parent.parent is not None
+def _heads_prose(node: Node) -> bool:
+    return node.is_header and node.parent.has_paragraph and node.parent.parent is not None

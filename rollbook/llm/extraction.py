@@ -4,6 +4,9 @@ The measure is that of Sun, Song and Liao, "DOM Based Content Extraction via Tex
 characters per tag, weighted by how little of the text is links. The article is the subtree whose
 children's densities have the greatest sum. The lowest density on the path from there to the body
 is the threshold that any further part of the article must reach.
+
+The markup never picks the subtree. It only weighs the characters that go into the densities:
+declared furniture counts as link text, and text that the page's hints point away from counts less.
 """
 
 from __future__ import annotations
@@ -20,8 +23,16 @@ from rollbook.llm.dom import Node, parse
 # On pages with fewer links than this, the measure would stop favouring longer blocks.
 LEAST_PAGE_LINK_SHARE = 0.2
 MENU_LINK_SHARE = 0.7
-# A box that the markup points to is believed if it has this share of the greatest density sum.
-CREDIBLE_SHARE = 0.25
+
+# What a character counts in a box with a doubtful name, and outside what the page has of: the box
+# of its headline, any <article> or <main>, the <main>, and an <article> with the headline.
+IN_DOUBTFUL_BOX = 0.5
+OUTSIDE_HEADLINE_BOX = 0.2
+OUTSIDE_LANDMARKS = 0.25
+OUTSIDE_MAIN = 0.1
+OUTSIDE_HEADED_ARTICLE = 0.05
+# A box that is styled otherwise than the article needs this share of its density to continue it.
+LIKE_DENSITY = 0.75
 
 # Elements that are a piece of an article rather than a box around one.
 _PROSE = frozenset(
@@ -45,13 +56,13 @@ def with_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
 def main_text(html: str | None) -> str:
     """The article of one page."""
-    page = _Densities(parse(html or ""))
+    page = Densities(parse(html or ""))
     runs = {run.number: run.text for part in page.article_parts() for run in page.runs(part)}
     return "\n".join(runs[number] for number in sorted(runs))
 
 
 def composite_density(
-    chars: int, link_chars: int, tags: int, link_tags: int, page_link_share: float
+    chars: float, link_chars: float, tags: int, link_tags: int, page_link_share: float
 ) -> float:
     """Characters per tag, times a logarithm that falls to zero as the text turns into links."""
     if link_chars >= chars:
@@ -62,47 +73,79 @@ def composite_density(
     return chars / tags * math.log(plainness, math.log(link_weight + math.e))
 
 
-class _Densities:
-    """The density of every node of a page. Declared furniture weighs like link text."""
+def character_weights(nodes: list[Node]) -> list[float]:
+    """What a character counts within each node, by the hints of the markup."""
+    shown = [node for node in nodes if not node.is_furniture and node.chars > node.link_chars]
+    landmarks = [node for node in shown if node.is_landmark]
+    hints = (
+        (OUTSIDE_HEADLINE_BOX, [n.parent for n in shown if n.tag == "h1" and _has_siblings(n)]),
+        (OUTSIDE_LANDMARKS, landmarks),
+        (OUTSIDE_MAIN, [n for n in landmarks if n.is_main]),
+        (OUTSIDE_HEADED_ARTICLE, [n for n in landmarks if n.tag == "article" and n.has_headline]),
+    )
+    is_doubted = _is_within(nodes, [node for node in nodes if node.is_doubtful])
+    weights = [IN_DOUBTFUL_BOX if doubted else 1.0 for doubted in is_doubted]
+    for weight, boxes in hints:
+        if boxes:
+            pairs = zip(weights, _is_within(nodes, boxes), strict=True)
+            weights = [so_far if is_within else so_far * weight for so_far, is_within in pairs]
+    return weights
+
+
+def _has_siblings(node: Node) -> bool:
+    return len(node.parent.children) > 1
+
+
+def _is_within(nodes: list[Node], boxes: list[Node]) -> list[bool]:
+    marks = [False] * len(nodes)
+    for box in boxes:
+        if not marks[box.number]:
+            marks[box.number : box.end] = [True] * (box.end - box.number)
+    return marks
+
+
+class Densities:
+    """The ``density`` and ``density_sum`` of every node of a page, and the ``densest`` subtree."""
 
     def __init__(self, nodes: list[Node]) -> None:
         self.nodes, self.body = nodes, nodes[0]
-        self.density = dict.fromkeys(nodes, 0.0)
-        self.density_sum = dict.fromkeys(nodes, 0.0)
-        self.furniture_chars = dict.fromkeys(nodes, 0)
-        self.link_chars = dict.fromkeys(nodes, 0)
-        link_share = max(self.body.link_chars / max(self.body.chars, 1), LEAST_PAGE_LINK_SHARE)
-        for node in reversed(nodes):
+        self.link_share = max(self.body.link_chars / max(self.body.chars, 1), LEAST_PAGE_LINK_SHARE)
+        self.density, self.density_sum, weighed = (dict.fromkeys(nodes, 0.0) for _ in range(3))
+        self.furniture_chars, self.link_chars = (dict.fromkeys(nodes, 0) for _ in range(2))
+        for node, weight in zip(reversed(nodes), reversed(character_weights(nodes)), strict=True):
             if node.text and node.is_furniture:
                 self.furniture_chars[node] = node.chars
             elif node.text:
                 self.link_chars[node] = node.link_chars
-            noise = self.furniture_chars[node] + self.link_chars[node]
-            density = composite_density(node.chars, noise, node.tags, node.link_tags, link_share)
-            self.density[node] = density
+                weighed[node] = weight * (node.chars - node.link_chars)
+            self.density[node] = self._density_with(node, weighed[node])
             if node.parent is not None:
-                self.density_sum[node.parent] += density
-                self.furniture_chars[node.parent] += self.furniture_chars[node]
-                self.link_chars[node.parent] += self.link_chars[node]
+                self.density_sum[node.parent] += self.density[node]
+                for counts in (self.furniture_chars, self.link_chars, weighed):
+                    counts[node.parent] += counts[node]
+        self.densest = max(nodes, key=self.density_sum.get)
 
     def article_parts(self) -> Iterator[Node]:
-        """The subtree of the greatest density sum, its headline and what continues it."""
-        eligible = self._eligible()
-        densest = max(eligible, key=self.density_sum.get)
-        if not self.density_sum[densest]:
+        """The box of the densest subtree, its headline, and what continues it within ``<main>``.
+
+        The hints point away from any continuation, so the threshold goes by unweighed densities.
+        """
+        if not self.density_sum[self.densest]:
             return
-        threshold = min(self.density[node] for node in densest.path())
-        main = self._box_around(self._under_the_headline(eligible, densest) or densest)
+        threshold = min(map(self._unweighed_density, self.densest.path()))
+        main = self._box_around(self.densest)
         yield main
         if main is self.body:
             return
         if not (main.is_landmark or main.has_headline):
             before = self.nodes[main.parent.number : main.number]
             yield from [node for node in before if node.tag == "h1" and not node.is_furniture][-1:]
-        waiting = [self.body]
+        waiting = [next((node for node in main.path() if node.is_main), self.body)]
         while waiting:
             node = waiting.pop()
-            if node is main or self.density[node] < threshold:
+            if node is main or self._unweighed_density(node) < threshold:
+                continue
+            if not node.holds(main) and self._stands_apart(node, main):
                 continue
             if not node.holds(main) and self._continues(node, main):
                 yield node
@@ -121,38 +164,21 @@ class _Densities:
                 yield node
             number += 1
 
-    def _eligible(self) -> list[Node]:
-        """The nodes within ``<main>`` and ``<article>``, or all if those hold only teasers."""
-        least_sum = CREDIBLE_SHARE * max(self.density_sum.values())
-        within, end = [], 0
-        for node in self.nodes:
-            if node.is_landmark and node.number >= end and self.density[node]:
-                subtree, end = self.nodes[node.number : node.end], node.end
-                is_credible = max(map(self.density_sum.get, subtree)) >= least_sum
-                if is_credible or node.has_main or node.has_headline:
-                    within.extend(subtree)
-        return within or self.nodes
-
-    def _under_the_headline(self, eligible: list[Node], densest: Node) -> Node | None:
-        """The box with the headline and its paragraphs, unless it is far from the densest.
-
-        Unmarked comments or notices can outweigh a short article, but they have no headline.
-        """
-        for node in eligible:
-            if node.tag == "h1" and self.density[node] and len(node.parent.children) > 1:
-                box = node.parent
-                rivals = densest.children if densest.holds(box) else []
-                if (
-                    not box.holds(densest)
-                    and self.density_sum[box] >= CREDIBLE_SHARE * self.density_sum[densest]
-                    and all(r.holds(box) or self._plain_chars(r) < box.chars for r in rivals)
-                ):
-                    return box
-        return None
+    def _density_with(self, node: Node, plain_chars: float) -> float:
+        noise = self.furniture_chars[node] + self.link_chars[node]
+        return composite_density(
+            plain_chars + noise, noise, node.tags, node.link_tags, self.link_share
+        )
+
+    def _unweighed_density(self, node: Node) -> float:
+        return self._density_with(node, self._plain_chars(node))
 
     def _box_around(self, densest: Node) -> Node:
-        """Widen a long list, quotation or section to the article that it is a piece of."""
-        for node in densest.path():
+        """Widen a long list, quotation or section to the article that it is a piece of.
+
+        A wrapper that owes at least half of its sum to one article stands for that.
+        """
+        for node in (*densest.path(), *self._dominant_line(densest)):
             if node.tag == "article":
                 return node
         return next(
@@ -161,19 +187,47 @@ class _Densities:
             if node.tag not in _PROSE and (node.tag != "section" or node.parent is self.body)
         )
 
+    def _dominant_line(self, node: Node) -> Iterator[Node]:
+        while node.children:
+            node = max(node.children, key=self.density.get)
+            if 2 * self.density[node] < self.density_sum[node.parent]:
+                return
+            yield node
+
+    def _stands_apart(self, node: Node, main: Node) -> bool:
+        """Whether a box has a doubtful name, or a heading other than the next section's."""
+        is_next_section = (
+            node.parent is main.parent
+            and (node.tag, node.style) == (main.tag, main.style)
+            and not (main.has_headline or main.is_landmark)
+            and main.parent.has_headline
+        )
+        return node.is_doubtful or (node.has_heading and not is_next_section)
+
     def _continues(self, node: Node, main: Node) -> bool:
-        """Whether a dense box is styled like the main one, or has half as much prose of its own."""
+        """Whether a box is styled like the main one, or has half as much prose of like density.
+
+        A page that marks both its ``<main>`` and its ``<article>`` is believed on where that ends.
+        """
         if node.style and (node.tag, node.style) == (main.tag, main.style):
             return True
+        if self.body.has_main and main.tag == "article" != node.tag:
+            return False
         paragraphs = (child for child in node.children if child.tag in _PROSE or not child.tags)
         lengths = list(filter(None, map(self._plain_chars, paragraphs)))
-        return len(lengths) > 1 and 2 * sum(lengths) >= self._plain_chars(main)
+        return (
+            len(lengths) > 1
+            and 2 * sum(lengths) >= self._plain_chars(main)
+            and self._unweighed_density(node) >= LIKE_DENSITY * self._unweighed_density(main)
+        )
 
     def _plain_chars(self, node: Node) -> int:
         return node.chars - self.furniture_chars[node] - self.link_chars[node]
 
     def _is_menu(self, node: Node) -> bool:
-        if self.link_chars[node] <= MENU_LINK_SHARE * (node.chars - self.furniture_chars[node]):
+        listed = self.link_chars[node] - node.cited_chars
+        share = MENU_LINK_SHARE * (IN_DOUBTFUL_BOX if node.is_doubtful else 1)
+        if listed <= share * (node.chars - self.furniture_chars[node]):
             return False
         # A heading, an item or a cell may well be a link. A box or a row of links is a menu.
         return node.link_tags > 2 or (node.tag not in _PROSE and node.tag not in ("td", "th"))

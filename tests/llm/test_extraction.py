@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import html
+import math
 import re
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from rollbook.llm.extraction import composite_density, main_text, with_main_text
+from rollbook.llm import extraction
+from rollbook.llm.dom import parse
+from rollbook.llm.extraction import Densities, composite_density, main_text, with_main_text
 from tests.llm.support import PROSE, frame, in_order, sample
 
 BLOCKS = ["A railway to the sea", PROSE, "So it was.", PROSE[::-1].strip()]
@@ -47,8 +50,10 @@ LAYOUTS = {
         <article><p>{NOTICE}</article>""",
     "continued beside the article": f"""<nav>{LINKS}</nav><article>{HEADLINE}{PARAGRAPHS[0]}
         </article><div>{"".join(PARAGRAPHS[1:])}</div><div>{COMMENT * 6}</div>""",
-    "continued beside the main box": f"""<nav>{LINKS}</nav><main>{HEADLINE}{PARAGRAPHS[0]}</main>
-        <div>{"".join(PARAGRAPHS[1:])}</div><div>{NOTICE}</div>""",
+    "continued within the main box": f"""<nav>{LINKS}</nav><main><div>{HEADLINE}{PARAGRAPHS[0]}
+        </div><div>{"".join(PARAGRAPHS[1:])}</div></main><div>{NOTICE}</div>""",
+    "article named after its comments": f"""<article class="post comments-open">{STORY}</article>
+        <section class="comments">{COMMENT * 30}</section>""",
     "within a form": f"<form><div>{LINKS}</div><div>{STORY}<button>Send</button></div></form>",
     "headline in a header": f"""<article><header>{HEADLINE}</header>{"".join(PARAGRAPHS)}
         <form><label>Your mail</label><p>{NOTICE}</form><footer>{NOTICE}</footer></article>""",
@@ -89,6 +94,77 @@ def test_a_short_article_is_told_from_nameless_notices_by_its_headline():
     assert main_text(page).split("\n") == [BLOCKS[0], PROSE[:99].strip()]
 
 
+@pytest.mark.parametrize("name", ["side-effects", "share-price", "social-policy", "adHoc"])
+def test_one_word_of_a_name_does_not_delete_a_block(name):
+    page = f'<article>{STORY}<div class="{name}"><p>It <span class="{name}">rose</span>.</div>'
+    assert main_text(page).split("\n") == [*BLOCKS, "It rose."]
+
+
+def test_a_sentence_that_cites_links_is_no_menu():
+    links = [f'<a href="/{n}">the long report number {n}</a>' for n in range(3)]
+    page = f"<article>{STORY}<div><p>See {', '.join(links)}.</div><p>{' | '.join(links)}</article>"
+    cited = "See " + ", ".join(f"the long report number {n}" for n in range(3)) + "."
+    assert main_text(page).split("\n") == [*BLOCKS, cited]
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<main>{article}</main><div class="widget">{prose}</div>',
+        '{article}<div class="widget">{prose}</div>',
+        "<main>{article}</main><div>{prose}</div>",
+        "<main>{article}<div>{prose}</div></main>",
+        "{article}<section><h2>What readers say</h2><div>{prose}</div></section>",
+        '<main>{article}<article class="post"><h2>Read next</h2>{prose}</article></main>',
+        "{article}<div><p>Well said!<p>I doubt that.<p>Thanks a lot.<p>Me too.<p>Any news?</div>",
+    ],
+)
+def test_what_stands_beside_a_short_article_is_left_out(layout):
+    article = f'<article class="post">{HEADLINE}<p>{NOTICE}</p></article>'
+    page = layout.format(article=article, prose=f"<p>{PROSE}</p>" * 3)
+    assert main_text(page).split("\n") == [BLOCKS[0], NOTICE]
+
+
+def test_sections_under_one_headline_stay_together():
+    sections = (f'<div class="part"><h2>{n}</h2>{f"<p>{PROSE}" * n}</div>' for n in (1, 6, 2))
+    expected = [BLOCKS[0], *(block for n in (1, 6, 2) for block in (str(n), *[PROSE] * n))]
+    assert main_text(f"{LINKS}<div>{HEADLINE}{''.join(sections)}</div>").split("\n") == expected
+
+
+def plain_density(node, weights, page_link_share):
+    def characters(node):
+        if not node.text:
+            below = list(map(characters, node.children))
+            return sum(plain for plain, _ in below), sum(noise for _, noise in below)
+        noise = node.chars if node.is_furniture else node.link_chars
+        return (node.chars - noise) * weights[node.number], noise
+
+    plain, noise = characters(node)
+    if not plain:
+        return 0
+    chars, tags = plain + noise, max(node.tags, 1)
+    base = math.log(chars / plain * noise + page_link_share * chars + math.e)
+    ratio = (chars + 1) / (noise + 1) * (tags + 1) / (node.link_tags + 1)
+    return chars / tags * math.log(ratio) / math.log(base)
+
+
+def test_densities_and_the_chosen_subtree_equal_those_of_plain_recursion():
+    for markup in [*LAYOUTS.values(), *(page.html for page in sample("pages").collect())]:
+        page = Densities(nodes := parse(markup))
+        weights = extraction.character_weights(nodes)
+        density = {node: plain_density(node, weights, page.link_share) for node in nodes}
+        densest = max(nodes, key=lambda node, of=density: sum(map(of.get, node.children)))
+
+        assert page.density == pytest.approx(density) and page.densest is densest
+        box = next(page.article_parts())
+        assert box.holds(densest) or 2 * density[box] >= page.density_sum[densest]
+
+
+def test_a_landmark_does_not_outweigh_a_far_denser_subtree():
+    page = f"<main><p>Skip to content</main><div>{f'<p>{PROSE}' * 9}</div>"
+    assert main_text(page).split("\n") == [PROSE] * 9
+
+
 def test_density_falls_with_tags_and_links():
     plain = composite_density(300, 0, 1, 0, 0.2)
     assert plain > composite_density(300, 0, 6, 0, 0.2) > composite_density(300, 200, 6, 5, 0.2)
