@@ -42,6 +42,12 @@ def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_pylist(held, schema)
 
 
+def totals_by(key: str, tallies: Sequence[pa.Table]) -> pa.Table:
+    """Add up the column ``n`` of some tables for each value of their other column."""
+    totals = pa.concat_tables(tallies).group_by(key, use_threads=False).aggregate([("n", "sum")])
+    return pa.table({key: totals[key], "n": totals["n_sum"]})
+
+
 def map_rows(
     rows: DataFrame, compute: Callable[[Iterator[dict]], Iterable[dict]], schema: str
 ) -> DataFrame:

@@ -14,7 +14,7 @@ whose false alarms only propose a little more and cannot change a result.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,8 +26,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import GOLDEN_GAMMA, mix, offsets_of
-from rollbook.llm.batches import pieces
+from rollbook.llm.arrays import GOLDEN_GAMMA, mix, offsets_of, starts_run
+from rollbook.llm.batches import pieces, totals_by
 from rollbook.llm.words import hashes_of, split_clauses
 from rollbook.sources.workspace import stage
 
@@ -35,8 +35,13 @@ UNKNOWN_LANGUAGE = "und"
 # No phrase runs across a stop.
 STOPS, SPACES = b".,;:!?\n\v\f\r", b" \t"
 
+_PARCELS = "lang STRING, bucket BIGINT, phrases STRING, counts ARRAY<BIGINT>"
 _COUNTS = "lang STRING, phrase STRING, n BIGINT"
-_PIECE_BYTES = 4 << 20
+# Phrases are dealt by their hash into this many buckets, and each of those again, until there is
+# one bucket for so many bytes of text.
+_FAN_OUT = 256
+_BYTES_PER_BUCKET = 4 << 20
+_UNMERGED_COUNTS = 1_000_000
 _PHRASES_PER_FILTER_WORD = 8
 _BITS_PER_PHRASE = 4
 
@@ -64,7 +69,7 @@ class Mining:
 def frequent_phrases(
     docs: DataFrame, mining: Mining = Mining(), text_col: str = "text", lang_col: str = "lang"
 ) -> DataFrame:
-    """Each language's frequent words and phrases: ``lang``, ``phrase``, ``n_words`` and count ``n``.
+    """Each language's frequent words and phrases: ``lang``, ``phrase``, ``n_words`` and ``n``.
 
     A to Z count in lower case, a phrase has single spaces, and occurrences may overlap. The empty
     phrase counts all words. A null language is ``UNKNOWN_LANGUAGE`` and a null text is empty. Texts
@@ -77,14 +82,15 @@ def frequent_phrases(
     )
     sample = texts.where(F.pmod(F.xxhash64("text"), 1 << 20) < mining.sample_share * (1 << 20))
     lowered = math.ceil(mining.lowered_to * mining.sample_share * mining.least_count)
+    n_buckets = (texts.selectExpr("sum(octet_length(text))").first()[0] or 0) // _BYTES_PER_BUCKET
     # The longest phrases are counted whenever their parts are proposed, so they need no proposal.
-    proposed = _counted(sample, [], mining.most_words - 1, lowered)
+    proposed = _counted(sample, [], mining.most_words - 1, lowered, n_buckets)
     is_part = F.col("n_words").between(1, mining.most_words - 1)
 
     filters, found = [], []
     while True:
         filters.append(_filter_of(proposed.where(is_part), mining))
-        found.append(_counted(texts, filters, mining.most_words, mining.least_count))
+        found.append(_counted(texts, filters, mining.most_words, mining.least_count, n_buckets))
         failures = found[-1].where(is_part).join(proposed, ["lang", "phrase"], "anti")
         proposed = reduce(DataFrame.union, found)
         if failures.isEmpty():
@@ -97,7 +103,7 @@ class _Clauses:
     def __init__(self, lang: str, texts: pa.Array) -> None:
         self.lang, self.words = lang, split_clauses(pc.ascii_lower(texts), STOPS, SPACES)
         language = np.uint64(xxhash.xxh3_64_intdigest(lang.encode()))
-        self._hashes = (hashes_of(self.words.vocabulary) ^ language)[self.words.codes]
+        self._hashes = hashes_of(self.words.vocabulary) ^ language
         opens_clause = np.zeros(len(self) + 1, bool)
         opens_clause[offsets_of(self.words.counts)] = True
         self._goes_on = ~opens_clause[1:]
@@ -105,8 +111,12 @@ class _Clauses:
     def __len__(self) -> int:
         return len(self.words.codes)
 
-    def hashes(self, places: np.ndarray, n_words: int) -> np.ndarray:
-        hashes = (self._hashes[places + shift] for shift in range(n_words))
+    def codes(self, places: np.ndarray, n_words: int) -> list[np.ndarray]:
+        """The codes of the first words of some phrases, of their second words, and so on."""
+        return [self.words.codes[places + shift] for shift in range(n_words)]
+
+    def hashes(self, codes: Iterable[np.ndarray]) -> np.ndarray:
+        hashes = (self._hashes[of_word] for of_word in codes)
         return mix(reduce(lambda first, rest: first * GOLDEN_GAMMA + rest, hashes))
 
     def extended(self, places: np.ndarray) -> np.ndarray:
@@ -119,24 +129,54 @@ class _Clauses:
         yield places
         for n_words in range(1, most_words):
             if proposals is not None:
-                word, bits = _filter_bits(self.hashes(places, n_words), len(proposals))
+                word, bits = _filter_bits(self.hashes(self.codes(places, n_words)), len(proposals))
                 places = places[proposals[word] & bits == bits]
             places = self.extended(places)
             yield places
 
-    def tally(self, places: np.ndarray, n_words: int) -> pa.RecordBatch:
+    def parcels(self, places: np.ndarray, n_words: int) -> pa.RecordBatch:
         """The different phrases at some places, spelled out and counted."""
-        codes = pa.table({str(n): self.words.codes[places + n] for n in range(n_words)})
-        grouped = codes.group_by(codes.column_names, use_threads=False)
+        names = list(map(str, range(n_words)))
+        grouped = pa.table(self.codes(places, n_words), names).group_by(names, use_threads=False)
         counts = grouped.aggregate([([], "count_all")])
+        codes = [counts[name].to_numpy() for name in names]
         vocabulary = self.words.vocabulary.view(pa.large_string()).cast(pa.string())
-        spelled = (vocabulary.take(counts[name].combine_chunks()) for name in codes.column_names)
-        phrases = pc.binary_join_element_wise(*spelled, " ")
-        return self.as_batch(phrases, counts["count_all"].combine_chunks())
+        phrases = pc.binary_join_element_wise(*map(vocabulary.take, codes), " ")
+        tally = pa.table({"phrase": phrases, "n": counts["count_all"]})
+        return _dealt(tally, self.hashes(codes), self.lang)
+
+    def word_total(self) -> pa.RecordBatch:
+        """The parcel of the empty phrase."""
+        tally = pa.table({"phrase": [""], "n": [len(self)]})
+        return _dealt(tally, np.zeros(1, np.uint64), self.lang)
+
+
+def _dealt(tally: pa.Table, hashes: np.ndarray, lang: str, bucket: int = 1) -> pa.RecordBatch:
+    """A parcel for each bucket within the given one: phrases, one to a line, and their counts."""
+    within = (hashes % np.uint64(_FAN_OUT)).astype(np.uint16)
+    order = np.argsort(within, kind="stable")
+    offsets = np.append(np.flatnonzero(starts_run(within[order])), len(order))
+    phrases, counts = (
+        pa.ListArray.from_arrays(offsets, column.combine_chunks()) for column in tally.take(order)
+    )
+    return pa.record_batch(
+        {
+            "lang": pa.repeat(lang, len(counts)),
+            "bucket": bucket * _FAN_OUT + within[order[offsets[:-1]]].astype(np.int64),
+            "phrases": pc.binary_join(phrases, "\n"),
+            "counts": counts,
+        }
+    )
 
-    def as_batch(self, phrases: pa.Array, counts: pa.Array) -> pa.RecordBatch:
-        languages = pa.repeat(self.lang, len(phrases))
-        return pa.record_batch({"lang": languages, "phrase": phrases, "n": counts})
+
+def _added_up(parcels: Iterator[pa.RecordBatch]) -> pa.Table:
+    tallies = []
+    for batch in parcels:
+        phrases = pc.split_pattern(batch["phrases"], "\n").flatten()
+        tallies.append(pa.table({"phrase": phrases, "n": batch["counts"].flatten()}))
+        if sum(map(len, tallies[1:])) >= _UNMERGED_COUNTS:
+            tallies = [totals_by("phrase", tallies)]
+    return totals_by("phrase", tallies)
 
 
 def _clauses_in(batches: Iterator[pa.RecordBatch]) -> Iterator[_Clauses]:
@@ -144,34 +184,49 @@ def _clauses_in(batches: Iterator[pa.RecordBatch]) -> Iterator[_Clauses]:
         texts, languages = batch.sort_by("lang").columns
         start = 0
         for lang, count in zip(*pc.value_counts(languages).flatten(), strict=True):
-            for (piece,) in pieces([texts.slice(start, count.as_py())], _PIECE_BYTES):
+            for (piece,) in pieces([texts.slice(start, count.as_py())]):
                 yield _Clauses(lang.as_py(), piece)
             start += count.as_py()
 
 
 def _counted(
-    texts: DataFrame, filters: Sequence[Broadcast], most_words: int, least_count: int
+    texts: DataFrame, filters: Sequence[Broadcast], most_words: int, least: int, n_buckets: int
 ) -> DataFrame:
     """One pass: the frequent phrases within the last filter's border, but within no earlier one's.
 
-    Tasks count each piece of text before anything is shuffled, so no phrase is a hot key.
+    Tasks count each piece of text before anything is shuffled, so no phrase is a hot key. Most
+    phrases on the border are rare, and a row for each would cost more than the phrase itself. They
+    therefore travel in parcels, and a task adds up one bucket of bounded size at a time.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         proposals = [shared.value for shared in filters] or [None]
         for clauses in _clauses_in(batches):
             if len(proposals) == 1:
-                yield clauses.as_batch(pa.array([""]), pa.array([len(clauses)]))
+                yield clauses.word_total()
             by_length = zip(*(clauses.within_border(p, most_words) for p in proposals), strict=True)
             for n_words, (*earlier, places) in enumerate(by_length, 1):
                 is_new = np.ones(len(clauses), bool)
                 for counted in earlier:
                     is_new[counted] = False
-                yield clauses.tally(places[is_new[places]], n_words)
-
-    counts = texts.mapInArrow(count, _COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+                yield clauses.parcels(places[is_new[places]], n_words)
+
+    def deal_again(key: tuple, parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally, lang, bucket = _added_up(parcels), key[0].as_py(), key[1].as_py()
+        yield _dealt(tally, mix(hashes_of(tally["phrase"]) + np.uint64(bucket)), lang, bucket)
+
+    def add_up(key: tuple, parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = _added_up(parcels)
+        frequent = tally.filter(pc.greater_equal(tally["n"], least))
+        yield from frequent.add_column(0, "lang", pa.repeat(key[0], len(frequent))).to_batches()
+
+    parcels = texts.mapInArrow(count, _PARCELS)
+    while (n_buckets := math.ceil(n_buckets / _FAN_OUT)) > 1:
+        shares = parcels.groupBy("lang", "bucket", F.pmod(F.hash("phrases"), n_buckets))
+        parcels = shares.applyInArrow(deal_again, _PARCELS)
+    buckets = parcels.groupBy("lang", "bucket")
     n_words = "IF(phrase = '', 0, size(split(phrase, ' '))) AS n_words"
-    frequent = counts.where(F.col("n") >= least_count).selectExpr("lang", "phrase", n_words, "n")
+    frequent = buckets.applyInArrow(add_up, _COUNTS).selectExpr("lang", "phrase", n_words, "n")
     return stage(frequent, "phrases")
 
 
@@ -182,7 +237,7 @@ def _filter_of(phrases: DataFrame, mining: Mining) -> Broadcast:
     def bits_to_set(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for clauses in _clauses_in(batches):
             for n_words, places in enumerate(clauses.within_border(None, mining.most_words - 1), 1):
-                word, bits = _filter_bits(clauses.hashes(places, n_words), size)
+                word, bits = _filter_bits(clauses.hashes(clauses.codes(places, n_words)), size)
                 yield pa.record_batch({"word": word.astype(np.int32), "bits": bits})
 
     to_set = phrases.select("phrase", "lang").mapInArrow(bits_to_set, "word INT, bits BIGINT")

@@ -41,7 +41,8 @@ def plain_ranking(lang, per_language):
         longer = [n for o, n in f.items() if len(o) == 3 and words in (o[:2], o[1:])]
         if len(words) > 1 and all(2 * n < a for n in longer):
             sides = [(f[words[:k]], f[words[k:]]) for k in range(1, len(words))]
-            score, _, parts = min((10**6 * a * a // (s[0] * s[1]), k, s) for k, s in enumerate(sides))
+            cuts = ((10**6 * a * a // (s[0] * s[1]), k, s) for k, s in enumerate(sides))
+            score, _, parts = min(cuts)
             rows.append((" ".join(words), a, *parts, f[()], score))
     rows.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
     return [(lang, rank, *row) for rank, row in enumerate(rows[:per_language], 1)]
@@ -79,10 +80,12 @@ def test_nothing_beyond_the_border_is_counted():
     texts = frame(text=[" ".join(["a b", *rare])], lang=["en"])
     proposals = phrases._filter_of(frame(phrase=["a", "b"], lang=["en"] * 2), Mining())
     expected = ["", "a", "b", "a b", *rare]
-    assert_rows(phrases._counted(texts, [proposals], 3, 1), "phrase", zip(expected))
+    assert_rows(phrases._counted(texts, [proposals], 3, 1, 4), "phrase", zip(expected))
 
 
-def test_ranking_equals_the_plain_one_with_odd_rows_and_clashing_columns(spark):
+def test_ranking_is_the_plain_one_with_odd_rows_and_buckets_dealt_again(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "_FAN_OUT", 3)
+    monkeypatch.setattr(phrases, "_BYTES_PER_BUCKET", 50_000)
     docs = documents(TEXTS, lang=LANGUAGES).selectExpr("*", "1 AS phrase", "2 AS n", "3 AS rank")
     expected = [row for lang in ("en", "de", "und") for row in plain_ranking(lang, 12)]
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
