@@ -8,8 +8,10 @@ from typing import NamedTuple
 
 IDENTIFIER_KINDS = ("email", "ip", "card", "phone")
 
-# Every identifier has one of these characters.
-ANY_SIGN = "[0-9@]"
+# Every identifier has an at sign before a domain, or a digit and six more characters of a number.
+ANY_SIGN = "[0-9@](?:(?<=@)[A-Za-z0-9-]|[ ().0-9-]{6})"
+# The leading digits that name a card's issuer, and roughly a phone's country and area.
+_GROUP_DIGITS = {"card": 6, "phone": 4}
 
 # The first two also match their beginning alone, which is then dropped. A long run of letters or
 # digits is so passed once, and not again from each of its characters.
@@ -42,9 +44,18 @@ def find_identifiers(text: str) -> Iterator[Span]:
                     yield Span(kind, *match.span(), f"[{kind.upper()}]")
 
 
-def canonical(kind: str, written: str) -> str:
-    """One spelling for all ways to write an identifier."""
-    return f"{kind}:{_digits(written) if kind in ('card', 'phone') else written.lower()}"
+def lineage(kind: str, written: str) -> tuple[str, str, str]:
+    """An identifier's kind, its domain, subnet, issuer or area, and one spelling of itself."""
+    if kind == "email":
+        spelled = written.lower()
+        group = "*@" + spelled.partition("@")[2]
+    elif kind == "ip":
+        spelled = ".".join(part.lstrip("0") or "0" for part in written.split("."))
+        group = spelled.rpartition(".")[0] + ".*"
+    else:
+        spelled = _digits(written)
+        group = spelled[: _GROUP_DIGITS[kind]] + "*"
+    return f"{kind}:*", f"{kind}:{group}", f"{kind}:{spelled}"
 
 
 def _is_valid(kind: str, written: str) -> bool:

@@ -89,7 +89,7 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
 
 
 def duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's class of copies and near copies, and whether it is the one to keep."""
+    """Each document's class of near copies, its closest link, and whether it is kept."""
     classes = near_duplicate_classes(read_corpus_table(spark, source, "documents"))
     return classes.selectExpr("*", "doc_id = class_id AS kept")
 
@@ -116,10 +116,10 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def personal_data_findings(spark: SparkSession, source: str) -> DataFrame:
-    """Where each document has identifiers and terms that reveal them, with counts of the former."""
+    """Each document without identifiers and the terms that reveal them, and where these were."""
     docs = read_corpus_table(spark, source, "documents").select("doc_id", "text")
     docs = with_sanitised_text(docs)
-    return docs.select("doc_id", *_span_report(docs.personal_spans, IDENTIFIER_KINDS))
+    return docs.select("doc_id", *_span_report(docs.personal_spans, IDENTIFIER_KINDS), "sanitised")
 
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:

@@ -1,89 +1,72 @@
 """Remove personal data, and the terms that would give it away all the same.
 
-The model is that of Sánchez and Batet, "C-sanitized: a privacy model for document redaction and
-sanitization" (2016). A protected entity c carries IC(c) = -log p(c) bits, and a term t discloses
-PMI(c; t) = log p(c, t) / (p(c) p(t)) of them. The term is risky if that is at least IC(c) / alpha.
-All probabilities are shares of the documents in the whole corpus.
+``disclosure`` has the measure by which a term is risky, and ``terms`` what may take its place.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from rollbook.llm.batches import pieces, row_function
-from rollbook.llm.identifiers import ANY_SIGN, Span, canonical, find_identifiers
-from rollbook.llm.rows import numbered, packed, packed_text, unpacked
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
+
+from rollbook.llm.batches import batch_function, pieces, row_function, totals_by
+from rollbook.llm.disclosure import Estimate, score_disclosures
+from rollbook.llm.identifiers import ANY_SIGN, Span, find_identifiers, lineage
+from rollbook.llm.rows import look_up, numbered, packed, packed_text, unpacked
+from rollbook.llm.terms import COMMON_GENERALISATIONS, TERM, generalisations, term_table, terms_of
 from rollbook.sources.workspace import stage
 
 REMOVED = "[REMOVED]"
 TERMS_IN_MEMORY = 500_000
 
-_TERM = re.compile(r"\w+")
-_ROUNDING = 1e-9
 _SPANS = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, replacement: STRING>>"
+_CONTENTS = f"identifiers {_SPANS}, entities ARRAY<ARRAY<STRING>>, terms ARRAY<STRING>"
 _RESULT = f"spans {_SPANS}, text STRING"
 
 
 @dataclass(frozen=True)
 class Policy:
-    """What to protect and how strictly. Terms are runs of letters and digits, in lower case.
-
-    Every identifier that ``find_identifiers`` sees is a protected entity, and so are ``terms``.
-    With an ``alpha`` of 1, only terms that pin an entity down are risky; more protects more. A term
-    is judged once it shares ``least_texts`` different texts with the entity, since any rare word
-    would otherwise seem to reveal its neighbours. ``broader`` gives terms a more general one.
+    """What to protect and how strictly.
 
-    Risky terms are hidden in every document, since they reveal an entity where it is not named too.
-    Without ``everywhere``, documents that mention no entity are left as they are.
+    Every identifier that ``find_identifiers`` sees is a protected entity, with all its ``lineage``,
+    and so is each of ``terms``. ``broader`` gives terms a more general one; short numbers have one
+    by rule. Risky terms are hidden in every document, since they reveal an entity where it is not
+    named too. Without ``everywhere``, documents that mention no entity are left as they are.
     """
 
-    alpha: float = 1.1
-    least_texts: int = 3
+    estimate: Estimate = Estimate()
     terms: frozenset[str] = frozenset()
-    broader: Mapping[str, str] = field(default_factory=dict)
+    broader: Mapping[str, str] = field(default_factory=COMMON_GENERALISATIONS.copy)
     everywhere: bool = True
 
-    def __post_init__(self) -> None:
-        if self.alpha < 1 or self.least_texts < 1:
-            raise ValueError("alpha and least_texts must be at least 1")
-
-    def generalisations(self, term: str) -> list[str]:
-        """Ever broader terms for a term."""
-        chain = [term]
-        while (term := self.broader.get(term)) and term not in chain:
-            chain.append(term)
-        return chain[1:]
-
-    def read(self, text: str | None) -> tuple[list[str], list[str]]:
-        """A text's different entities, and its other terms with all that they are a kind of."""
-        spans = list(find_identifiers(text or ""))
-        terms = set(map(str.lower, _TERM.findall(_blanked(text or "", spans))))
-        for term in terms & self.broader.keys() if self.broader else ():
-            terms.update(self.generalisations(term))
-        entities = {canonical(span.kind, text[span.start : span.end]) for span in spans}
-        return list(entities | (terms & self.terms)), list(terms - self.terms)
+    def read(self, text: str) -> tuple[list[Span], list[tuple[str, ...]], list[str]]:
+        """A text's identifiers, its different entities as lineages, and its other terms."""
+        spans = list(find_identifiers(text))
+        terms = terms_of(_blanked(text, spans), self.broader)
+        lines = [lineage(span.kind, text[span.start : span.end]) for span in spans]
+        lines += [(term,) for term in terms & self.terms]
+        entities = {line[: depth + 1] for line in lines for depth in range(len(line))}
+        return spans, list(entities), list(terms - self.terms)
 
     def sanitise(
-        self, text: str | None, risky: Iterable[str] | None
-    ) -> tuple[list[Span], str | None]:
-        """A text's spans, identifiers first, and the text with them replaced."""
-        if not text:
-            return [], text
-        spans = list(find_identifiers(text))
-        if (risky := frozenset(risky or ())) or self.terms:
-            for match in _TERM.finditer(_blanked(text, spans)):
-                chain = [match[0].lower(), *self.generalisations(match[0].lower()), REMOVED]
+        self, text: str | None, identifiers: list[dict] | None, risky: Collection[str]
+    ) -> tuple[list[Span], str] | None:
+        """A text's spans, identifiers first, and the text with them replaced; or nothing."""
+        spans = [Span(**span) for span in identifiers or ()]
+        rest = _blanked(text or "", spans)
+        if hidden := {t for t in terms_of(rest, self.broader) if t in risky or t in self.terms}:
+            for match in TERM.finditer(rest):
+                chain = [*generalisations(match[0].lower(), self.broader), REMOVED]
                 # A kind of something hidden gives it away too, so the climb goes past all of them.
-                if unsafe := [n for n, t in enumerate(chain) if t in risky or t in self.terms]:
+                if unsafe := [n for n, term in enumerate(chain) if term in hidden]:
                     spans.append(Span("term", *match.span(), chain[unsafe[-1] + 1]))
-        return spans, _replaced(text, spans)
+        return (spans, _replaced(text, spans)) if spans else None
 
 
 def with_sanitised_text(
@@ -96,124 +79,105 @@ def with_sanitised_text(
     start; where they overlap, the first in the text names the replacement of them all.
 
     Null and empty texts have no spans and stay as they are, as does an empty table. Texts of any
-    length are read whole. Repeated rows count again in the probabilities and all get the result. A
-    term exactly at the threshold is risky. Input columns named like the added ones are replaced.
+    length are read whole. Repeated rows count as ``Estimate`` says and all get the result. A term
+    exactly at the threshold is risky. Input columns named like the added ones are replaced.
     """
-    rows, text = packed(docs), packed_text(text_col)
-    mentions = _mentions_entity(text, policy)
-    mentioning = numbered(rows.where(mentions), "mentioning")
-    risky = _disclosures(rows.select(text), mentioning.select(text), policy).select("term")
-    risky = stage(risky.distinct(), "risky-terms")
+    text = packed_text(text_col)
+    read, plain = _read(packed(docs), text, policy)
+    risky = _scored(read, plain, text, docs.count(), policy).where("is_risky")
+    risky = stage(risky.select("term").distinct(), "risky-terms")
+    is_exposed = F.lit(policy.everywhere) | F.expr("size(entities) > 0").eqNullSafe(True)
+    rows = read.unionByName(plain, allowMissingColumns=True)
+    rows = rows.select("row", "identifiers", is_exposed.alias("is_exposed"))
     # A list that fits in memory goes to the texts. A longer one is joined with their terms.
-    if policy.everywhere and risky.count() <= TERMS_IN_MEMORY:
-        listed = docs.sparkSession.sparkContext.broadcast(frozenset(t for (t,) in risky.collect()))
-        sanitise = row_function(lambda text: policy.sanitise(text, listed.value), _RESULT)
-        return unpacked(_with_result(rows, sanitise(text)))
-    exposed = numbered(rows, "exposed") if policy.everywhere else mentioning
-    risky_by_text = (
-        exposed.select("row_id", F.explode(_read(text, policy).terms).alias("term"))
-        .join(risky, "term")
-        .groupBy("row_id")
-        .agg(F.collect_set("term").alias("risky"))
+    apply = _with_broadcast_terms if risky.count() <= TERMS_IN_MEMORY else _with_joined_terms
+    sanitised = apply(rows, text, risky, policy).select(
+        "row",
+        F.coalesce("result.spans", F.array()).alias("personal_spans"),
+        F.coalesce("result.text", text).alias("sanitised"),
     )
-    sanitised = _with_result(
-        exposed.join(stage(risky_by_text, "risky-by-text"), "row_id", "left"),
-        row_function(policy.sanitise, _RESULT)(text, "risky"),
-    )
-    if not policy.everywhere:
-        # Spark's optimizer fails on a union whose one side has the very same column twice.
-        copy = F.concat(text, F.lit(""))
-        untouched = rows.where(~mentions).select("row", F.array().cast(_SPANS), copy)
-        sanitised = sanitised.union(untouched)
     return unpacked(sanitised)
 
 
 def disclosures(docs: DataFrame, policy: Policy = Policy(), text_col: str = "text") -> DataFrame:
-    """Each risky ``term`` with an ``entity`` that it reveals, their counts and their bits."""
-    rows, text = packed(docs), packed_text(text_col)
-    mentioning = rows.where(_mentions_entity(text, policy))
-    return _disclosures(rows.select(text), mentioning.select(text), policy)
+    """The ``score_disclosures`` of a corpus: which term reveals how much of which entity."""
+    text = packed_text(text_col)
+    return _scored(*_read(packed(docs), text, policy), text, docs.count(), policy)
 
 
-def _with_result(rows: DataFrame, result: Column) -> DataFrame:
-    return rows.select("row", result.spans.alias("personal_spans"), result.text.alias("sanitised"))
+def _read(rows: DataFrame, text: Column, policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """The rows that may mention an entity, searched once and stored, and the others."""
+    may_mention = text.rlike("" if policy.terms else ANY_SIGN).eqNullSafe(True)
+    contents = row_function(policy.read, _CONTENTS)(text).alias("contents")
+    read = rows.where(may_mention).select("row", contents).select("row", "contents.*")
+    return stage(read, "contents"), rows.where(~may_mention)
 
 
-def _read(text: Column, policy: Policy) -> Column:
-    return row_function(policy.read, "entities ARRAY<STRING>, terms ARRAY<STRING>")(text)
+def _scored(
+    read: DataFrame, plain: DataFrame, text: Column, n_docs: int, policy: Policy
+) -> DataFrame:
+    mentioning = read.where("size(entities) > 0").withColumn("text_id", F.xxhash64(text))
+    elsewhere = read.where("size(entities) = 0").selectExpr("explode(terms) AS term", "1L AS n")
+    elsewhere = elsewhere.union(_partial_frequencies(plain.select(text), policy))
+    return score_disclosures(mentioning, elsewhere, max(n_docs, 1), policy.estimate)
 
 
-def _mentions_entity(text: Column, policy: Policy) -> Column:
-    if policy.terms:
-        return row_function(lambda text: bool(policy.read(text)[0]), "BOOLEAN")(text)
-    has_identifier = row_function(lambda text: any(find_identifiers(text or "")), "BOOLEAN")
-    return has_identifier(F.when(text.rlike(ANY_SIGN), text))
+def _partial_frequencies(texts: DataFrame, policy: Policy) -> DataFrame:
+    """The number of documents with each term, as far as a task can add it up in memory."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies = []
+        for (piece,) in (piece for batch in batches for piece in pieces(batch.columns)):
+            found = term_table(piece, policy.broader)
+            tallies.append(pa.table({"term": found.terms, "n": np.bincount(found.codes)}))
+            if sum(map(len, tallies)) >= 2 * TERMS_IN_MEMORY:
+                yield from totals_by("term", tallies).to_batches()
+                tallies = []
+        if tallies:
+            yield from totals_by("term", tallies).to_batches()
 
-def _disclosures(texts: DataFrame, mentioning: DataFrame, policy: Policy) -> DataFrame:
-    """Count entities and terms together, after leaving out those that cannot reach the threshold.
+    return texts.mapInArrow(count, "term STRING, n BIGINT")
 
-    A risky term has p(c | t) >= p(c) ^ (1 - 1 / alpha), and no entity that is judged is in fewer
-    than ``least_texts`` documents. So a term that is mostly found away from entities is safe.
-    """
-    n_docs = max(texts.count(), 1)
-    different = mentioning.groupBy("text").agg(F.expr("count(*) AS n_copies"))
-    read = _read(F.col("text"), policy).alias("read")
-    contents = numbered(different.select("n_copies", read), "contents")
-    in_texts = {
-        name: contents.selectExpr("row_id", "n_copies", f"explode(read.{plural}) AS {name}")
-        for name, plural in (("entity", "entities"), ("term", "terms"))
-    }
-
-    def counted(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-        counts = rows.groupBy(*keys).agg(F.sum("n_copies").alias(name), F.expr("count(*) AS texts"))
-        return counts.where(F.col("texts") >= policy.least_texts).drop("texts")
-
-    least_share = (policy.least_texts / n_docs) ** (1 - 1 / policy.alpha) - _ROUNDING
-    terms = (
-        counted(in_texts["term"], ["term"], "n_near_entity")
-        .join(_document_frequencies(texts, policy), "term")
-        .where(F.col("n_near_entity") >= least_share * F.col("n_term"))
-    )
-    entities = counted(in_texts["entity"], ["entity"], "n_entity")
-    together = (
-        in_texts["entity"]
-        .join(stage(entities, "entities"), "entity")
-        .join(in_texts["term"].drop("n_copies").join(stage(terms, "terms"), "term"), "row_id")
-    )
-    return (
-        counted(together, ["entity", "term", "n_entity", "n_term"], "n_together")
-        .selectExpr(
-            "*",
-            f"log2({n_docs} / n_entity) AS entity_bits",
-            f"log2(n_together / n_term * {n_docs} / n_entity) AS disclosed_bits",
-        )
-        .where(f"disclosed_bits >= entity_bits / {policy.alpha} - {_ROUNDING}")
-        # An entity that is in every document carries no information, and nothing reveals it.
-        .where("entity_bits > 0")
-    )
 
+def _with_broadcast_terms(
+    rows: DataFrame, text: Column, risky: DataFrame, policy: Policy
+) -> DataFrame:
+    """Add the ``result``. Only texts that have something to hide are gone through one by one."""
+    listed = rows.sparkSession.sparkContext.broadcast(frozenset(t for (t,) in risky.collect()))
+    result_type = to_arrow_type(DataType.fromDDL(_RESULT))
+
+    def sanitise(texts: pa.Array, identifiers: pa.Array) -> pa.Array:
+        found = term_table(texts, policy.broader)
+        terms = found.terms.to_numpy(zero_copy_only=False)
+        is_risky = np.fromiter(map(listed.value.__contains__, terms), bool, len(terms))
+        is_concerned = identifiers.is_valid().to_numpy(zero_copy_only=False)
+        is_concerned[found.text_numbers[is_risky[found.codes]]] = True
+        results = [None] * len(texts)
+        for n in np.flatnonzero(is_concerned):
+            results[n] = policy.sanitise(texts[n].as_py(), identifiers[n].as_py(), listed.value)
+        return pa.array(results, result_type)
+
+    exposed = F.when(F.col("is_exposed"), text)
+    return rows.withColumn("result", batch_function(sanitise, _RESULT)(exposed, "identifiers"))
+
+
+def _with_joined_terms(
+    rows: DataFrame, text: Column, risky: DataFrame, policy: Policy
+) -> DataFrame:
+    """Add the same ``result``, with each text given only its own risky terms."""
 
-def _document_frequencies(texts: DataFrame, policy: Policy) -> DataFrame:
-    """The number of documents with each term. Tasks count before anything is shuffled."""
+    def terms(text: str | None) -> list[str]:
+        return policy.read(text or "")[2]
 
-    def as_batch(counts: Counter[str]) -> pa.RecordBatch:
-        columns = pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())
-        return pa.record_batch(list(columns), ["term", "n"])
+    def sanitise(text: str | None, identifiers: list[dict] | None, own: list[str] | None) -> object:
+        return policy.sanitise(text, identifiers, set(own or ()))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
-        for batch in batches:
-            for (piece,) in pieces(batch.columns):
-                for text in piece.to_pylist():
-                    counts.update(policy.read(text)[1])
-                if len(counts) >= TERMS_IN_MEMORY:
-                    yield as_batch(counts)
-                    counts.clear()
-        yield as_batch(counts)
-
-    partial = texts.mapInArrow(count, "term STRING, n BIGINT")
-    return partial.groupBy("term").agg(F.sum("n").alias("n_term"))
+    rows, exposed = numbered(rows, "exposed"), F.when(F.col("is_exposed"), text)
+    term = F.explode(row_function(terms, "ARRAY<STRING>")(exposed)).alias("term")
+    by_text = look_up(rows.select("row_id", term), risky, ["term"]).groupBy("row_id")
+    own = stage(by_text.agg(F.collect_list("term").alias("own")), "risky-by-text")
+    result = row_function(sanitise, _RESULT)(exposed, "identifiers", "own")
+    return rows.join(own, "row_id", "left").withColumn("result", result)
 
 
 def _blanked(text: str, spans: Iterable[Span]) -> str:

@@ -7,12 +7,15 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from rollbook.llm import sanitisation
+from rollbook.llm import disclosure, jobs, sanitisation
+from rollbook.llm.disclosure import Estimate
 from rollbook.llm.identifiers import find_identifiers
 from rollbook.llm.sanitisation import Policy, disclosures, with_sanitised_text
-from tests.llm.support import PROSE, documents, in_order, random_texts, random_words
+from rollbook.llm.terms import COMMON_GENERALISATIONS, term_table, terms_of
+from tests.llm.support import PROSE, documents, in_order, random_texts, random_words, source_of
 from tests.support import assert_rows
 
 
@@ -55,28 +58,75 @@ def test_long_runs_are_passed_in_linear_time():
     assert [span.kind for span in find_identifiers(text)] == ["email"]
 
 
-@pytest.mark.parametrize("alpha", [1, 1.5])
-def test_disclosures_equal_counting_every_pair(alpha):
+def test_terms_of_many_texts_equal_those_of_each():
+    texts = random_texts(["a", "É", "İ", "_", " ", "—", "19", "٣", "Harpist", ".", "😀"], 500, 9)
+    table, found = term_table(pa.array([*texts, None]), COMMON_GENERALISATIONS), Counter()
+    found.update(zip(table.text_numbers, table.terms.take(table.codes).to_pylist(), strict=True))
+    each = (terms_of(text, COMMON_GENERALISATIONS) for text in texts)
+    assert found == Counter((n, term) for n, terms in enumerate(each) for term in terms)
+
+
+def plain_risks(texts, alpha):
+    """For each risky term, the most bits that it discloses of an entity that it is risky for."""
+    sets, bits = [set(text.split()) for text in texts], {}
+    addresses = {word for words in sets for word in words if "@" in word}
+    for term in set.union(*sets) - addresses:
+        with_term = [text for text, words in zip(texts, sets, strict=True) if term in words]
+        for address in addresses:
+            parent_share = estimate = 1
+            for entity in ("@", address[address.index("@") :], address):
+                share = sum(entity in text for text in texts) / len(texts)
+                if not (both := Counter(text for text in with_term if entity in text)):
+                    break
+                discount, prior = max(both.values()) - 0.25, estimate * share / parent_share
+                estimate = (both.total() - discount + 2 * prior) / (len(with_term) - discount + 2)
+                disclosed, parent_share = math.log2(estimate / share), share
+                if disclosed >= -math.log2(share) / alpha:
+                    bits[term] = max(bits.get(term, 0), disclosed)
+    return bits
+
+
+@pytest.mark.parametrize("alpha", [1.1, 2])
+def test_disclosures_equal_scoring_every_pair(alpha):
     chance, texts = random.Random(10), []
     for _ in range(300):
-        person = chance.randrange(12)
-        words = random_words(chance, 6, different=40)
-        words += [f"p{person}@example.org"] * (is_named := chance.random() < 0.5)
-        words += [f"job{person}"] * (chance.random() < (0.7 if is_named else person / 30))
+        person = int(chance.expovariate(0.1))
+        words = random_words(chance, 6, different=150)
+        words += [f"p{person}@d{person % 5}.example"] * (is_named := chance.random() < 0.5)
+        words += [f"job{person}"] * (chance.random() < (0.7 if is_named else person / 90))
         texts += [" ".join(words)] * chance.choice([1, 1, 3])
 
-    sets = {text: set(text.split()) for text in texts}
-    n = Counter(word for text in texts for word in sets[text])
-    expected = []
-    for entity in (word for word in n if "@" in word):
-        for term in (word for word in n if "@" not in word):
-            both = [text for text in texts if {entity, term} <= sets[text]]
-            if len(set(both)) >= 3:
-                disclosed = math.log2(len(both) * len(texts) / (n[entity] * n[term]))
-                if disclosed >= math.log2(len(texts) / n[entity]) / alpha - 1e-9:
-                    expected.append((f"email:{entity}", term, len(both)))
-    assert expected
-    assert_rows(disclosures(documents(texts), Policy(alpha)), "entity term n_together", expected)
+    risky = disclosures(documents(texts), Policy(Estimate(alpha))).where("is_risky")
+    found = dict(risky.groupBy("term").max("disclosed_bits").collect())
+    assert found and found == pytest.approx(plain_risks(texts, alpha))
+
+
+def test_addresses_that_each_occur_once_are_protected_through_their_domain(spark, tmp_path):
+    staff = [f"An oncologist at Quillby since 1987, p{n}@clinic.example" for n in range(9)]
+    clean = [f"An able nurse at work since {1980 + n % 7}, note n{n}" for n in range(200)]
+    by_chance = ["An aardvark at 192.0.2.7", "An aardvark at home"]
+    source = source_of(tmp_path, documents=documents(staff + clean + by_chance))
+
+    rows = in_order(jobs.personal_data_findings(spark, source))
+    hidden = ["An clinician at [REMOVED] since 198x, [EMAIL]"] * 9
+    assert [row.sanitised for row in rows] == [*hidden, *clean, "An aardvark at [IP]", by_chance[1]]
+    assert rows[0].spans == "email:37:54,term:3:13,term:17:24,term:31:35"
+
+
+def test_near_copies_of_a_long_address_list_cost_linear_work(monkeypatch):
+    listing = " ".join(f"name{n} p{n}@d{n}.example" for n in range(1500))
+    docs = documents([f"{listing} {word}" for word in "abc"] + ["a b c"] * 100)
+    stage, sizes = disclosure.stage, []
+
+    def measuring(rows, name):
+        staged = stage(rows, name)
+        sizes.append(staged.count())
+        return staged
+
+    monkeypatch.setattr(disclosure, "stage", measuring)
+    scored = disclosures(docs).collect()
+    assert len({row.term for row in scored if row.is_risky}) == 1500
+    assert max(len(scored), *sizes) < 10_000
 
 
 def test_revealing_terms_are_generalised_until_safe_or_removed():
@@ -104,17 +154,18 @@ def test_revealing_terms_are_generalised_until_safe_or_removed():
 def test_revealing_terms_in_texts_without_an_identifier(monkeypatch, policy, in_memory, name):
     monkeypatch.setattr(sanitisation, "TERMS_IN_MEMORY", in_memory)
     others = [f"note {number}" for number in range(1000)]
-    texts = [f"Quillby ann@example.org {word}" for word in "abc"] + ["Ask Quillby", "Quillby left"]
+    texts = [f"Quillby ann@example.org {word}" for word in "abcde"]
+    texts += ["Ask Quillby", "Quillby left"]
 
     rows = in_order(with_sanitised_text(documents(texts + others), policy))
-    expected = ["[REMOVED] [EMAIL] c", f"Ask {name}", f"{name} left", *others]
-    assert [row.sanitised for row in rows[2:]] == expected
+    expected = ["[REMOVED] [EMAIL] e", f"Ask {name}", f"{name} left", *others]
+    assert [row.sanitised for row in rows[4:]] == expected
 
 
 def test_a_listed_term_can_be_protected_where_it_is_not_named():
     texts = [f"has gout takes colchicine {word}" for word in "abcd"] + ["takes colchicine"]
     texts += [f"has pain takes rest {number}" for number in range(40)]
-    policy = Policy(alpha=1.3, terms=frozenset({"gout"}), broader={"gout": "pain"}, everywhere=True)
+    policy = Policy(Estimate(1.4), terms=frozenset({"gout"}), broader={"gout": "pain"})
 
     sanitised = [row.sanitised for row in in_order(with_sanitised_text(documents(texts), policy))]
     assert sanitised[3:] == ["has pain takes [REMOVED] d", "takes [REMOVED]", *texts[5:]]
