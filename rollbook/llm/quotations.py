@@ -1,27 +1,30 @@
 """Conversations from messages that quote each other, in Spark's own functions throughout.
 
 Mail and forum archives often lack reply headers, but a reply quotes what it answers. Each sentence
-is normalised and hashed, so that it is recognised after rewrapping and trimming, and a quoted one
-is traced to the messages that wrote it before. A message answers the one that it quotes most.
+is normalised and hashed, and a quoted one is traced to the messages that wrote it before. One that
+nobody wrote whole, because the quote was trimmed, is traced by the hashes of its word windows. A
+message answers the one that it quotes most.
+
+Within this module a ``message`` is a number, and a lower number is an earlier message.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.llm import mail_text
+from rollbook.llm.rows import look_up, numbered
+from rollbook.operators.joins import join_own_totals, possibly_among
 from rollbook.sources.workspace import stage
 
-# How mail programs mark quotations: the signs before a line, and the line that introduces them.
-_MARKS = "> \t"
-_ATTRIBUTION = (
-    r"(?dm)^(?=.*+(?<=[: \t])\n[ \t\n]*+>)"
-    r".*(?:wrote|writes|said|schrieb.{0,80}|a écrit|escribió) ?:[ \t]*+\n"
-)
-_QUOTED_LINE = r"(?dm)^[ \t]*+>.*+\n?"
-_SENTENCE_END = r"[.!?。！？](?:(?<![.!?])|\s)"
+_SENTENCE = ["row_id", "block", "place"]
+_LEFTOVERS = "row_id BIGINT, own_blocks ARRAY<INT>, untraced ARRAY<STRING>"
+# A message without an id has no number, and may have quoted anybody.
+_IS_TRACED = "nvl(first_writer < message, first_writer IS NOT NULL)"
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def link_quotations(messages: DataFrame, scope_col: str | None = None) -> DataFrame:
@@ -31,6 +34,10 @@ def link_quotations(messages: DataFrame, scope_col: str | None = None) -> DataFr
     between them), ``parent_id`` and its own ``text``, without quotations and the lines introducing
     them. Ordered by conversation, turn and time, every reply follows what it answers.
 
+    No words are lost. A block of marked lines that nothing introduces and of which nothing can be
+    traced, such as ``>>> import os``, is no quotation and stays in the text. Other quoted sentences
+    that no earlier message has are listed in ``untraced``.
+
     The parent is found at the shallowest quote level of which at least half can be traced, so a
     lost message is bridged. Of all earlier messages, by time in seconds and then by id, it wrote
     the most letters of that quote, whoever else wrote them too; the later one wins a tie. With
@@ -41,85 +48,148 @@ def link_quotations(messages: DataFrame, scope_col: str | None = None) -> DataFr
     has a null conversation. Rows with the same id are all returned, at one place. Texts of any
     length are read whole, other columns are ignored, and no messages give no rows.
     """
-    messages = messages.select(
-        "message_id",
-        "sent_at",
-        "author",
-        _without_attributions(F.col("text")).alias("text"),
+    mail = messages.select(
+        *("message_id", "sent_at", "author"),
+        mail_text.normalised(F.col("text")).alias("text"),
         (F.lit(0) if scope_col is None else messages[scope_col]).alias("scope"),
     )
-    replies = _with_roots(_parents(stage(_passages(messages), "passages")))
-    unquoted = messages.withColumn("text", _own_text(F.col("text")))
-    return unquoted.join(replies, "message_id", "left").selectExpr(
-        "coalesce(ancestor_id, message_id) AS conversation_id",
-        "coalesce(turn, 0) AS turn",
-        *("message_id", "parent_id", "sent_at", "author", "text"),
+    mail = numbered(mail, "mail")
+    ids = _in_order_of_time(mail)
+    numbers = look_up(mail.select("row_id", "message_id"), ids, ["message_id"], "left")
+    numbers = stage(numbers.drop("message_id"), "numbers")
+    passages, leftovers = _passages(mail, numbers)
+    places = look_up(numbers, _with_roots(_parents(passages), ids), ["message"])
+    placed = mail.join(places, "row_id", "left").join(leftovers, "row_id", "left")
+    return placed.select(
+        F.coalesce("ancestor_id", "message_id").alias("conversation_id"),
+        F.expr("nvl(turn, 0) AS turn"),
+        *("message_id", "parent_id", "sent_at", "author"),
+        mail_text.own_text(F.col("text"), F.col("own_blocks")).alias("text"),
+        F.expr("nvl(untraced, array()) AS untraced"),
     )
 
 
-def _without_attributions(text: Column) -> Column:
-    lines = F.regexp_replace(F.coalesce(text, F.lit("")), r"\r\n?", "\n")
-    return F.regexp_replace(lines, _ATTRIBUTION, "")
-
+def _in_order_of_time(mail: DataFrame) -> DataFrame:
+    """The ``message`` of each id. Its rows get one time, so that it cannot come before itself."""
+    second = F.expr("min(nvl(unix_seconds(CAST(sent_at AS TIMESTAMP)), 0L)) AS second")
+    timed = mail.where("message_id IS NOT NULL").groupBy("message_id").agg(second)
+    order = ("second", "message_id")
+    in_order = timed.repartitionByRange(*order).sortWithinPartitions(*order).select("message_id")
+    return stage(in_order.withColumn("message", F.monotonically_increasing_id()), "ids")
 
-def _own_text(text: Column) -> Column:
-    unquoted = F.regexp_replace(text, _QUOTED_LINE, "")
-    return F.btrim(F.regexp_replace(unquoted, r"\n{3,}+", "\n\n"), F.lit(" \t\n"))
 
+def _passages(mail: DataFrame, numbers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The passages by which to find parents, ``_with_writers``, and the ``_leftovers``.
 
-def _paragraphs(text: Column) -> Column:
-    """Runs of lines at one quote level, each as that level, a tab and its words."""
-
-    def words_of(line: Column) -> Column:
-        return F.ltrim(line, F.lit(_MARKS))
+    A sentence that cannot be traced whole gives way to its traced windows and the weight they lack.
+    """
+    hashed = mail_text.sentences(mail).select("row_id", "level", "passage", "weight")
+    whole = _with_writers(stage(hashed.join(numbers, "row_id"), "sentences"))
+    is_unknown = F.expr(f"level > 0 AND NOT {_IS_TRACED}")
+    if whole.where(is_unknown).isEmpty():
+        return whole, mail.sparkSession.createDataFrame([], _LEFTOVERS).where("false")
+
+    quoted = _sentences_around(mail, whole.where(is_unknown))
+    windows = _windows(quoted.where("is_unknown"), mail, numbers)
+    windows = windows.where(f"level = 0 OR {_IS_TRACED}")
+    traced = windows.where("level > 0").groupBy(*_SENTENCE).agg(F.sum("weight").alias("traced"))
+    quoted = quoted.join(traced, _SENTENCE, "left").fillna({"traced": 0})
+    lacking = quoted.where("is_unknown").selectExpr("message", "level", "weight - traced AS weight")
+    parts = whole.where(~is_unknown), windows, lacking
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return reduce(union, parts), _leftovers(quoted)
+
+
+def _with_writers(passages: DataFrame) -> DataFrame:
+    """The quoted passages, and those of them that several wrote, with totals of their writers."""
+    writer = "IF(level = 0, message, NULL)"
+    totals = {
+        "first_writer": f"min({writer})",
+        "is_common": f"min({writer}) < max({writer})",
+        "n_written": f"count({writer})",
+        "is_quoted": "max(level) > 0",
+    }
+    known = join_own_totals(passages, ["passage"], totals, "is_quoted", scatter_by="row_id")
+    return stage(known.where("level > 0 OR is_common").drop("is_quoted"), "passages")
+
+
+def _sentences_around(mail: DataFrame, unknown: DataFrame) -> DataFrame:
+    """All quoted sentences, by ``block``, of the rows that have one which ``is_unknown``."""
+    unknown = unknown.selectExpr("row_id", "message", "passage", "true AS is_unknown").distinct()
+    each_block = F.posexplode(mail_text.quoted_blocks(F.col("text"))).alias("block", "text")
+    blocks = mail.join(unknown, "row_id", "semi").select("row_id", "scope", each_block)
+    blocks = blocks.withColumn("is_introduced", mail_text.is_introduced(F.col("text")))
+    quoted = mail_text.sentences(blocks).drop("text").join(unknown, ["row_id", "passage"], "left")
+    return stage(quoted.drop("passage").fillna({"is_unknown": False}), "quoted-sentences")
+
+
+def _windows(pieces: DataFrame, mail: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The word windows of some quoted sentences, ``_with_writers``.
+
+    A Bloom filter picks out their like as all texts are read, so other windows are never shuffled.
+    """
+    even_share = "(start + 1L) * weight DIV n_windows - (start + 0L) * weight DIV n_windows"
+    quoted = mail_text.word_windows(pieces, F.col("sentence"))
+    quoted = quoted.selectExpr(*_SENTENCE, "message", "level", "passage", f"{even_share} AS weight")
+    written = mail_text.word_windows(mail, mail_text.own_text(F.col("text")))
+    written = possibly_among(written.select("row_id", "passage"), quoted, ["passage"])
+    written = written.join(numbers, "row_id").withColumn("level", F.lit(0))
+    return _with_writers(stage(quoted.unionByName(written, allowMissingColumns=True), "windows"))
+
+
+def _leftovers(quoted: DataFrame) -> DataFrame:
+    """For each row, the blocks that are no quotations, and the untraced sentences of the others."""
+    is_quotation = "bool_or(is_introduced OR is_traced) OVER (PARTITION BY row_id, block)"
+    untraced = "IF(is_quotation AND NOT is_traced, struct(block, place, sentence), NULL)"
+    return (
+        quoted.repartition("row_id")
+        .selectExpr("*", "NOT is_unknown OR 2 * traced >= weight AS is_traced")
+        .selectExpr("*", f"{is_quotation} AS is_quotation")
+        .groupBy("row_id")
+        .agg(
+            F.expr("collect_set(IF(is_quotation, NULL, block)) AS own_blocks"),
+            F.expr(f"sort_array(collect_list({untraced})).sentence AS untraced"),
+        )
+    )
 
-    def level_of(line: Column) -> Column:
-        marks = F.left(line, F.octet_length(line) - F.octet_length(words_of(line)))
-        return F.when(marks != line, F.length(marks) - F.length(F.replace(marks, F.lit(">"))))
 
-    def continued(at: Column) -> Column:
-        new_paragraph = F.concat(F.lit("\n"), at.level.cast("string"), F.lit("\t"))
-        joint = F.when(at.level == at.level_before, " ").otherwise(new_paragraph)
-        return F.concat(joint, words_of(at.line))
+def _parents(passages: DataFrame) -> DataFrame:
+    """The ``origin`` of every message that has a parent."""
+    passages = passages.where("message IS NOT NULL")
+    shared = stage(passages.where("level = 0").select("passage", "message").distinct(), "shared")
+    origins = stage(_origins(passages.where("level > 0"), shared), "origins")
+    best = stage(_leaders(origins, shared), "leaders")
+    contested = stage(_contested(origins, best), "contested")
+    if not contested.isEmpty():
+        best = stage(_best(best.unionByName(_rivals(contested, shared))), "parents")
+    return best.select("message", "origin")
 
-    # A blank line has no level, so it drops out here and the next line begins a paragraph.
-    lines = F.split(text, "\n")
-    levels = F.transform(lines, level_of)
-    neighbours = F.arrays_zip(
-        lines.alias("line"),
-        levels.alias("level"),
-        F.concat(F.array(F.lit(None)), levels).alias("level_before"),
-    )
-    return F.array_remove(F.split(F.array_join(F.transform(neighbours, continued), ""), "\n"), "")
 
+def _origins(quoted: DataFrame, shared: DataFrame) -> DataFrame:
+    """The traced passages at each message's deciding level, with their last writer as ``origin``.
 
-def _passages(messages: DataFrame) -> DataFrame:
-    """Each sentence as a hash, with its quote ``level`` and its number of letters and digits."""
-    messages = messages.where("message_id IS NOT NULL").withColumn(
-        "second", F.expr("coalesce(unix_seconds(CAST(sent_at AS TIMESTAMP)), 0L)")
-    )
-    # Rows with one id get one time, so that no message can come before itself.
-    retimed = (
-        messages.groupBy("message_id")
-        .agg(F.min("second").alias("first_second"), F.max("second").alias("last_second"))
-        .where("first_second < last_second")
+    Nearly all passages have one writer and are added up at once. Only others are followed in time.
+    """
+    quoted = stage(
+        quoted.groupBy(
+            *("message", "level"),
+            F.expr("IF(is_common, passage, NULL) AS passage"),
+            F.expr("IF(is_common, n_written, NULL) AS n_written"),
+            F.expr("IF(first_writer < message, first_writer, NULL) AS origin"),
+        ).agg(F.sum("weight").alias("weight")),
+        "quoted",
     )
-    paragraph = F.split("paragraph", "\t", 2)
-    unspaced = F.replace(F.col("sentence"), F.lit(" "))
-    letters = F.lower(F.regexp_replace(unspaced, r"[^\p{L}\p{N}]++", ""))
+    common = _with_latest_writers(quoted.where("passage IS NOT NULL").drop("origin"), shared)
+    at_level = "OVER (PARTITION BY message, level)"
     return (
-        messages.withColumn("paragraph", F.explode(_paragraphs(F.col("text"))))
-        .withColumn("level", paragraph[0].cast("int"))
-        .withColumn("sentence", F.explode(F.split(paragraph[1], _SENTENCE_END)))
-        .withColumn("letters", F.explode(F.array_remove(F.array(letters), "")))
-        .selectExpr(
-            *("message_id", "second", "level"),
-            "xxhash64(scope, letters) AS passage",
-            "length(letters) AS weight",
-        )
-        .join(stage(retimed, "retimed"), "message_id", "left")
-        .withColumn("second", F.coalesce("first_second", "second"))
-        .drop("first_second", "last_second")
+        quoted.where("passage IS NULL")
+        .unionByName(common)
+        .repartition("message")
+        .selectExpr("*", f"sum(IF(origin IS NULL, -weight, weight)) {at_level} >= 0 AS is_traced")
+        .where("is_traced AND origin IS NOT NULL")
+        .selectExpr("*", "min(level) OVER (PARTITION BY message) AS shallowest")
+        .where("level = shallowest")
+        .drop("level", "is_traced", "shallowest")
     )
 
 
@@ -127,121 +197,63 @@ def _with_latest_writers(quotes: DataFrame, written: DataFrame) -> DataFrame:
     """Add to each quote of a ``passage`` who last wrote it before as ``origin``, or null.
 
     A greeting may be in a third of all messages, so no window sees a whole passage. One sees a
-    stretch of its history that fits a partition, and one its stretches.
+    stretch of its history that fits a partition, and one its stretches. What a stretch takes over
+    from those before it is broadcast, at most one row for each partition.
     """
-    keys = ("passage", "second", "message_id")
-    written = written.selectExpr(*keys, "struct(second, message_id) AS writer")
-    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    in_stretch = "PARTITION BY passage, stretch ORDER BY second, message_id, writer NULLS FIRST"
+    written = written.selectExpr("passage", "message", "message AS writer")
+    in_stretch = "PARTITION BY passage, stretch ORDER BY message, writer NULLS FIRST"
     history = stage(
         quotes.unionByName(written, allowMissingColumns=True)
-        .repartitionByRange(*keys)
+        .repartitionByRange("passage", "message")
         .withColumn("stretch", F.spark_partition_id())
-        .selectExpr("*", f"max(writer) OVER ({in_stretch} {before}) AS in_stretch"),
+        .selectExpr("*", f"max(writer) OVER ({in_stretch} {_BEFORE}) AS in_stretch"),
         "history",
     )
+    before_stretch = f"max(writer) OVER (PARTITION BY passage ORDER BY stretch {_BEFORE})"
     stretches = (
         history.groupBy("passage", "stretch")
         .agg(F.max("writer").alias("writer"))
-        .selectExpr(
-            "passage",
-            "stretch",
-            f"max(writer) OVER (PARTITION BY passage ORDER BY stretch {before}) AS before_stretch",
-        )
+        .selectExpr("passage", "stretch", f"{before_stretch} AS before_stretch")
         .where("before_stretch IS NOT NULL")
     )
     return (
         history.where("writer IS NULL")
-        .join(stage(stretches, "stretches"), ["passage", "stretch"], "left")
+        .join(F.broadcast(stretches), ["passage", "stretch"], "left")
         .selectExpr(*quotes.columns, "coalesce(in_stretch, before_stretch) AS origin")
     )
 
 
-def _origins(passages: DataFrame, writers: DataFrame, shared: DataFrame) -> DataFrame:
-    """The traced sentences at each message's deciding level, with their last writer as ``origin``.
-
-    Nearly all sentences have one writer and need one join. Only the others are followed in time.
-    """
-    quoted = passages.where("level > 0").join(writers, "passage", "left")
-    # Sentences with one writer are added up right away, and only the common ones keep their hash.
-    quoted = stage(
-        quoted.groupBy(
-            *("message_id", "second", "level"),
-            F.expr("IF(is_common, passage, NULL) AS passage"),
-            F.expr("IF(is_common, n_written, NULL) AS n_written"),
-            F.expr("IF(writer < struct(second, message_id), writer, NULL) AS origin"),
-        ).agg(F.sum("weight").alias("weight")),
-        "quoted",
-    )
-    common = _with_latest_writers(quoted.where("passage IS NOT NULL").drop("origin"), shared)
-    at_level = "OVER (PARTITION BY message_id, level)"
-    return (
-        quoted.where("passage IS NULL")
-        .unionByName(common)
-        .repartition("message_id")
-        .selectExpr("*", f"sum(IF(origin IS NULL, -weight, weight)) {at_level} >= 0 AS is_traced")
-        .where("is_traced AND origin IS NOT NULL")
-        .selectExpr("*", "min(level) OVER (PARTITION BY message_id) AS shallowest")
-        .where("level = shallowest")
-        .drop("level", "is_traced", "shallowest")
-    )
-
-
-def _parents(passages: DataFrame) -> DataFrame:
-    """The ``parent_id`` of every message that has one."""
-    written = passages.where("level = 0")
-    writers = written.groupBy("passage").agg(
-        F.expr("struct(min(second) AS second, min(message_id) AS message_id) AS writer"),
-        F.expr("min(message_id) < max(message_id) AS is_common"),
-        F.expr("count(*) AS n_written"),
-    )
-    writers = stage(writers, "writers")
-    shared = written.join(writers.where("is_common"), "passage", "semi")
-    shared = stage(shared.select("passage", "second", "message_id").distinct(), "shared")
-    origins = stage(_origins(passages, writers, shared), "origins")
-    best = stage(_leaders(origins, shared), "leaders")
-    contested = stage(_contested(origins, best), "contested")
-    if not contested.isEmpty():
-        best = _best(best.unionByName(_rivals(contested, shared)))
-    return best.selectExpr("message_id", "origin.message_id AS parent_id")
-
-
 def _best(scores: DataFrame) -> DataFrame:
-    best = scores.groupBy("message_id").agg(F.expr("max(struct(weight, origin)) AS best"))
-    return best.select("message_id", "best.*")
+    best = scores.groupBy("message").agg(F.expr("max(struct(weight, origin)) AS best"))
+    return best.select("message", "best.*")
 
 
 def _leaders(origins: DataFrame, shared: DataFrame) -> DataFrame:
     """The best of each message's origins, when each is credited with all it wrote of the quote."""
-    common = origins.where("passage IS NOT NULL").select("message_id", "passage", "weight")
-    wrote = shared.selectExpr("passage", "struct(second, message_id) AS origin")
-    credits = (
-        origins.select("message_id", "origin")
-        .distinct()
-        .join(common, "message_id")
-        .join(wrote, ["passage", "origin"], "semi")
-    )
+    common = origins.where("passage IS NOT NULL").select("message", "passage", "weight")
+    claims = origins.select("message", "origin").distinct().join(common, "message")
+    wrote = shared.withColumnRenamed("message", "origin")
+    credits = look_up(claims, wrote, ["passage", "origin"], "semi")
     sole = origins.where("passage IS NULL").select(*credits.columns)
-    return _best(
-        credits.union(sole).groupBy("message_id", "origin").agg(F.sum("weight").alias("weight"))
-    )
+    by_origin = credits.union(sole).repartition("message").groupBy("message", "origin")
+    return _best(by_origin.agg(F.sum("weight").alias("weight")))
 
 
 def _contested(origins: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The common sentences of the quotes whose leader another writer might still beat.
+    """The common passages of the quotes whose leader another writer might still beat.
 
-    Such a writer has at most its rarest sentence of the quote and all commoner ones, and is no
-    later than that sentence's origin. A sentence ``is_open`` if that would be enough to win.
+    Such a writer has at most its rarest passage of the quote and all commoner ones, and is no
+    later than that passage's origin. A passage ``is_open`` if that would be enough to win.
     """
-    commoner = "OVER (PARTITION BY message_id ORDER BY n_written DESC, passage)"
+    commoner = "OVER (PARTITION BY message ORDER BY n_written DESC, passage)"
     return (
         origins.where("passage IS NOT NULL")
-        .join(leaders.selectExpr("message_id", "struct(weight, origin) AS leader"), "message_id")
+        .join(leaders.selectExpr("message", "struct(weight, origin) AS leader"), "message")
         .selectExpr(
-            *("message_id", "second", "passage", "weight", "leader.weight AS to_beat"),
+            *("message", "passage", "weight", "leader.weight AS to_beat"),
             f"struct(sum(weight) {commoner} AS weight, origin) > leader AS is_open",
         )
-        .selectExpr("*", "bool_or(is_open) OVER (PARTITION BY message_id) AS is_contested")
+        .selectExpr("*", "bool_or(is_open) OVER (PARTITION BY message) AS is_contested")
         .where("is_contested")
         .drop("is_contested")
     )
@@ -250,57 +262,58 @@ def _contested(origins: DataFrame, leaders: DataFrame) -> DataFrame:
 def _rivals(contested: DataFrame, shared: DataFrame) -> DataFrame:
     """For each part of a contested quote that could win, its ``weight`` and last writer.
 
-    Equal quotes are compared once, as are writers of the same common sentences. The sentences that
-    the two have in common are then followed in time as if they were one passage.
+    Equal quotes are compared once, as are writers of the same common passages. The passages that
+    the two have in common are then followed in time as if they were one.
     """
-    replies = contested.groupBy("message_id", "second", "to_beat").agg(
-        F.expr("xxhash64(sort_array(collect_list(struct(passage, weight)))) AS quote")
+    replies = contested.groupBy("message", "to_beat").agg(
+        F.expr("bit_xor(xxhash64(passage, weight)) AS quote")
     )
     quotes = (
-        contested.join(replies.select("message_id", "quote"), "message_id")
+        contested.join(replies.select("message", "quote"), "message")
         .groupBy("quote", "passage", "weight")
         .agg(F.bool_or("is_open").alias("is_open"))
     )
-    shared = shared.join(contested.select("passage").distinct(), "passage", "semi")
-    writers = shared.groupBy("message_id", "second").agg(
-        F.expr("xxhash64(sort_array(collect_list(passage))) AS wording")
-    )
-    quotes, writers = stage(quotes, "quotes"), stage(writers, "wordings")
-    wordings = shared.join(writers, "message_id").select("wording", "passage").distinct()
-    pairs = quotes.where("is_open").join(wordings, "passage").select("quote", "wording").distinct()
+    quotes = stage(quotes, "quotes")
+    shared = look_up(shared, quotes.select("passage").distinct(), ["passage"], "semi")
+    wording = "bit_xor(xxhash64(passage)) OVER (PARTITION BY message) AS wording"
+    shared = stage(shared.selectExpr("*", wording), "wordings")
+    wordings = shared.select("wording", "passage").distinct()
+    pairs = look_up(quotes.where("is_open"), wordings, ["passage"]).select("quote", "wording")
     parts = stage(
-        pairs.join(quotes, "quote")
+        pairs.distinct()
+        .join(quotes, "quote")
         .join(wordings, ["wording", "passage"], "semi")
         .groupBy("quote", "wording")
-        .agg(
-            F.expr("xxhash64(sort_array(collect_list(passage))) AS passage"),
-            F.sum("weight").alias("weight"),
-        ),
+        .agg(F.expr("bit_xor(xxhash64(passage)) AS passage"), F.sum("weight").alias("weight")),
         "parts",
     )
-    quoted = replies.join(parts.drop("wording").distinct(), "quote").where("weight >= to_beat")
-    written = writers.join(parts.select("wording", "passage").distinct(), "wording")
-    rivals = _with_latest_writers(quoted, written).where("origin IS NOT NULL")
-    return rivals.select("message_id", "weight", "origin")
+    quoted = look_up(replies, parts.drop("wording").distinct(), ["quote"])
+    writers = shared.select("message", "wording").distinct()
+    written = look_up(writers, parts.select("wording", "passage").distinct(), ["wording"])
+    rivals = _with_latest_writers(quoted.where("weight >= to_beat"), written)
+    return rivals.where("origin IS NOT NULL").select("message", "weight", "origin")
 
 
-def _with_roots(parents: DataFrame) -> DataFrame:
-    """Add the opening message as ``ancestor_id`` and the distance to it as ``turn``.
+def _with_roots(parents: DataFrame, ids: DataFrame) -> DataFrame:
+    """Each reply's ``parent_id``, opening message as ``ancestor_id``, and distance as ``turn``.
 
     Each pass doubles how far a reply has looked back, and only those still looking are rewritten.
     """
-    looking = stage(parents.selectExpr("*", "parent_id AS ancestor_id", "1L AS turn"), "replies")
-    arrived = []
+    named = look_up(parents, ids.selectExpr("message AS origin", "message_id AS id"), ["origin"])
+    looking = named.selectExpr(
+        "message", "id AS parent_id", "origin AS ancestor", "id AS ancestor_id", "1L AS turn"
+    )
+    looking, arrived = stage(looking, "replies"), []
     while not looking.isEmpty():
         further = reduce(DataFrame.union, arrived, looking).selectExpr(
-            "message_id AS ancestor_id", "ancestor_id AS further_id", "turn AS further_turns"
+            "message AS ancestor", "struct(ancestor, ancestor_id, turn) AS further"
         )
-        moved = looking.join(further, "ancestor_id", "left").selectExpr(
-            "message_id",
-            "parent_id",
-            "coalesce(further_id, ancestor_id) AS ancestor_id",
-            "turn + coalesce(further_turns, 0) AS turn",
-            "further_id IS NULL AS has_arrived",
+        moved = look_up(looking, further, ["ancestor"], "left").selectExpr(
+            *("message", "parent_id"),
+            "nvl(further.ancestor, ancestor) AS ancestor",
+            "nvl(further.ancestor_id, ancestor_id) AS ancestor_id",
+            "turn + nvl(further.turn, 0) AS turn",
+            "further IS NULL AS has_arrived",
         )
         moved = stage(moved, "replies")
         arrived.append(moved.where("has_arrived").drop("has_arrived"))

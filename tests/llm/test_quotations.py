@@ -41,6 +41,11 @@ MAIL = [
     (32, 0, ">\n> ...\n", None),
     (40, 0, f"{PROSE}\n" * 3000 + "The very end.", None),
     (41, 1, "> The very end.\n" + ">" * 5000 + " deep", 40),
+    # Quotes that are trimmed within a sentence, even within a word, and marks that quote nobody.
+    (50, 0, "Since the ferry stops running in November, we should take the long road.", None),
+    (51, 1, "> [...] the ferry stops\n> running in Nov\nOnly on Sundays, as far as I know.", 50),
+    (52, 2, "Try this:\n\n>>> import os\n>>> os.sep\n\n> on Sundays, as far as\nIt works.", 51),
+    (53, 3, "Cy wrote:\n\n> Words from a lost mail. And more!\nTrue.", None),
 ]
 
 
@@ -77,6 +82,27 @@ def test_conversations_are_in_reply_order_without_quotations(linked):
     assert [(linked[n].conversation_id, linked[n].text) for n in (30, 31)] == [(30, ""), (31, "")]
 
 
+def test_what_cannot_be_traced_is_kept_or_listed(linked):
+    assert {n: (linked[n].text, linked[n].untraced) for n in (5, 51, 52, 53)} == {
+        5: ("Too damp.", ["A text that the archive lacks"]),
+        51: ("Only on Sundays, as far as I know.", []),
+        52: ("Try this:\n\n>>> import os\n>>> os.sep\n\nIt works.", []),
+        53: ("True.", ["Words from a lost mail", "And more!"]),
+    }
+
+
+def test_any_stretch_of_four_words_leads_to_its_message(spark):
+    chance, written, rows = random.Random(7), [], []
+    for number in range(80):
+        parent, start = chance.choice([None, *range(number)]), chance.randrange(16)
+        quote = [] if parent is None else written[parent][start : start + chance.randint(4, 9)]
+        written.append(random_words(chance, 20))
+        rows.append((number, number, f"> {' '.join(quote)}\n{' '.join(written[-1])}.", parent))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        result = link_quotations(messages(rows))
+        assert_rows(result, "message_id parent_id", [(row[0], row[3]) for row in rows])
+
+
 def test_random_forest_with_a_long_chain_is_recovered():
     chance = random.Random(1)
     rows, places = [], []
