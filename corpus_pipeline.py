@@ -34,8 +34,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the lowest id of each group of copies and near copies.
 
-    Null and empty texts are one group. Of rows with the same id one stays, and of those without an
-    id all do.
+    Null and empty texts are one group. Of rows with the same id the one with the least text stays,
+    and of those without an id all do.
     """
     return drop_near_duplicates(docs)
 

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 from rollbook.llm.arrays import expand, offsets_of, starts_run, window_hashes
-from rollbook.llm.words import WHITE_SPACE, as_bytes, split_words
+from rollbook.llm.words import WHITE_SPACE, hashes_of, split_words
 
 ROUNDING = 1e-9
 _MATRIX_CELLS = 4 << 20
@@ -28,6 +28,22 @@ class Bags(NamedTuple):
         """For each bag, the sum of values that are given for each element. No bag is empty."""
         return np.add.reduceat(values, self.offsets[:-1])
 
+    def as_sets(self) -> pa.BinaryArray:
+        """Each bag as a set of 64-bit items, in which an element's n-th occurrence is its own item.
+
+        Two sets then share as many items as the bags' lesser weights add up to.
+        """
+        position, occurrence = expand(np.zeros_like(self.weights), self.weights)
+        items = self.elements[position] + occurrence.astype(np.uint64)
+        offsets = offsets_of(self.totals(self.weights)) * items.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(items)]
+        return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def items_of(stored: bytes) -> np.ndarray:
+    """The items of one of ``Bags.as_sets``."""
+    return np.frombuffer(stored, np.int64)
+
 
 def shingle_bags(texts: pa.Array, width: int) -> Bags:
     """How often each text has each run of ``width`` words, in lower case, as a 64-bit hash.
@@ -35,8 +51,7 @@ def shingle_bags(texts: pa.Array, width: int) -> Bags:
     A text of fewer words, or of none, is one shingle.
     """
     words = split_words(texts, WHITE_SPACE)
-    folded = as_bytes(pc.utf8_lower(words.vocabulary.view(pa.large_string())))
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, folded), np.uint64, len(folded))
+    word_hashes = hashes_of(pc.utf8_lower(words.vocabulary.view(pa.large_string())))
     padding = np.maximum(width - words.counts, 0)
     text_ends = offsets_of(words.counts)[1:]
     padded = np.insert(word_hashes[words.codes], np.repeat(text_ends, padding), 0)
@@ -53,40 +68,46 @@ def shingle_bags(texts: pa.Array, width: int) -> Bags:
     return Bags(shingles[firsts], weights, np.searchsorted(firsts, text_starts))
 
 
-def similar_groups(bags: Bags, classes: np.ndarray, threshold: float) -> np.ndarray:
-    """For each bag, the lowest class that a chain of similar bags connects it with.
+def spanning_links(
+    sets: Sequence[np.ndarray], classes: np.ndarray, threshold: float
+) -> Iterator[tuple[int, int, float, int]]:
+    """Just enough similar pairs to connect all that any pairs would.
 
-    Bags of one class are connected already. Two others are if the sum of their lesser weights is at
-    least ``threshold`` times the sum of their greater ones.
+    Each comes as the set that joins, its partner, their similarity, and the lowest class that they
+    are connected with. Sets of one class are connected already. Two others are similar if they
+    share at least ``threshold`` of all their items.
     """
-    sizes = bags.totals(bags.weights)
-    bag, item = _shared_items(bags, classes)
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    bag, item = _shared_items(np.concatenate(sets), sizes, classes)
     could_match = np.bincount(bag, minlength=len(sizes)) >= threshold * sizes - ROUNDING
-    rivals = np.flatnonzero(could_match)
+    if len(rivals := np.flatnonzero(could_match)) < 2:
+        return
     row, item = (np.cumsum(could_match) - 1)[bag[could_match[bag]]], item[could_match[bag]]
-    half_needed = sizes[rivals] * (threshold / (1 + threshold)) - ROUNDING
-    is_linked = _overlaps(row, item, len(rivals)) >= np.add.outer(half_needed, half_needed)
-    is_linked |= np.equal.outer(classes[rivals], classes[rivals])
-
-    groups, is_open = classes.copy(), np.ones(len(rivals), bool)
-    for first in np.argsort(classes[rivals]):
-        reached = [first] if is_open[first] else []
-        while len(reached):
-            is_open[reached] = False
-            groups[rivals[reached]] = classes[rivals[first]]
-            reached = np.flatnonzero(is_linked[reached].any(axis=0) & is_open)
-    return groups
-
-
-def _shared_items(bags: Bags, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which bag has which item, by item, for the items that more than one class has.
-
-    The n-th occurrence of a shingle is an item of its own, which turns the bags into sets.
-    """
-    position, occurrence = expand(np.zeros_like(bags.weights), bags.weights)
-    items = bags.elements[position] + occurrence.astype(np.uint64)
+    overlaps = _overlaps(row, item, len(rivals))
+    closeness = overlaps / (np.add.outer(sizes[rivals], sizes[rivals]) - overlaps)
+    closeness[np.equal.outer(classes[rivals], classes[rivals])] = np.inf
+
+    # Prim's algorithm, which also gives each set a link to its closest partner.
+    is_open, best = np.ones(len(rivals), bool), np.zeros(len(rivals))
+    partner = np.zeros(len(rivals), np.int64)
+    lowest_first = iter(np.argsort(classes[rivals], kind="stable"))
+    for _ in rivals:
+        if best[taken := best.argmax()] < threshold - ROUNDING:
+            taken = next(first for first in lowest_first if is_open[first])
+            lowest = int(classes[rivals[taken]])
+        elif best[taken] < np.inf:
+            yield rivals[taken], rivals[partner[taken]], float(best[taken]), lowest
+        is_open[taken], best[taken] = False, -1
+        is_closer = is_open & (closeness[taken] > best)
+        best[is_closer], partner[is_closer] = closeness[taken, is_closer], taken
+
+
+def _shared_items(
+    items: np.ndarray, sizes: np.ndarray, classes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which set has which item, by item, for the items that more than one class has."""
     order = np.argsort(items)
-    bag = np.repeat(np.arange(len(classes)), np.diff(bags.offsets))[position[order]]
+    bag = np.repeat(np.arange(len(sizes)), sizes)[order]
     is_first = starts_run(items[order])
     item = np.cumsum(is_first) - 1
     is_shared = np.zeros(item[-1] + 1, bool)

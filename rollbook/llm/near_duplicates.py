@@ -2,8 +2,8 @@
 
 1. Each text gets a BagMinHash signature. Texts with equal bags are represented by one of them.
 2. Texts that agree in a band of the signature share a bucket.
-3. Buckets are verified in blocks of bounded size, by the exact overlap of the bags. A block returns
-   one link for each text that it joins to a class, so pairs never become rows.
+3. The bags of these candidates are stored once, and buckets are verified on them exactly, in blocks
+   of bounded size. A block returns one link for each text that it joins, and never all pairs.
 4. A crowded bucket does not fit one block. Its texts first meet in random blocks, which gathers
    true copies into a class at linear cost. Then whoever is left outside is compared with everyone,
    unless too few of their shingles occur in any other class for a match to be possible.
@@ -11,7 +11,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +24,20 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import mix, window_hashes
 from rollbook.llm.bag_minhash import signatures
-from rollbook.llm.bags import ROUNDING, shingle_bags, similar_groups
-from rollbook.llm.batches import batch_function
+from rollbook.llm.bags import ROUNDING, items_of, shingle_bags, spanning_links
+from rollbook.llm.batches import batch_function, map_rows, row_function
+from rollbook.llm.rows import look_up
 from rollbook.operators.components import connected_components
-from rollbook.operators.joins import join_own_totals, splittable_join
+from rollbook.operators.joins import join_own_totals
+from rollbook.session import run_together
 from rollbook.sources.workspace import stage
 
 # A list of ids is broadcast up to this length, so that texts need not be shuffled to meet it.
 MOST_BROADCAST_IDS = 2_000_000
 
 _SKETCH = "fingerprint STRUCT<a: BIGINT, b: BIGINT>, size BIGINT, buckets ARRAY<BIGINT>"
-_BLOCKS_WORTH_PRUNING = 4
+_LINK = "a BIGINT, b BIGINT, similarity DOUBLE, joined BIGINT, lowest BIGINT"
+_BLOCKS_WORTH_PRUNING = 16
 _TEXTS_PER_SKETCH = 400
 # Most classes have two or three members, so one of a hundred already stands out in a task.
 _HUB_EDGES = 100
@@ -40,19 +47,31 @@ _HUB_EDGES = 100
 class Similarity:
     """What counts as a near duplicate, and how the search is divided.
 
-    With the default bands, a pair right at the threshold shares no bucket three times in a million,
-    and closer pairs far less often. The last three fields only divide the work. A bucket of more
-    than ``crowd`` texts is crowded, and a block holds about ``block_shingles`` shingles or
-    ``block_texts`` texts.
+    The signature is cut into the widest bands with which a pair right at the threshold shares no
+    bucket with at most ``miss_chance``; closer pairs do so far less often. The last three fields
+    only divide the work. A bucket of more than ``crowd`` texts is crowded, and a block holds about
+    ``block_shingles`` shingles or ``block_texts`` texts.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    bands: int = 32
-    band_width: int = 5
+    signature_size: int = 160
+    miss_chance: float = 1e-5
     crowd: int = 8
     block_shingles: int = 500_000
-    block_texts: int = 1_000
+    block_texts: int = 250
+
+    @property
+    def band_width(self) -> int:
+        """The components in a band: 5 by default."""
+        widths = range(self.signature_size, 1, -1)
+        misses = ((w, (1 - self.threshold**w) ** (self.signature_size // w)) for w in widths)
+        return next((width for width, chance in misses if chance <= self.miss_chance), 1)
+
+    @property
+    def bands(self) -> int:
+        """The number of bands: 32 by default."""
+        return self.signature_size // self.band_width
 
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """Each text's 128-bit bag fingerprint, number of shingles, and bucket in every band."""
@@ -73,13 +92,17 @@ class Similarity:
         ]
         return pa.StructArray.from_arrays(fields, ["fingerprint", "size", "buckets"])
 
-    def shingles(self, texts: pa.Array) -> pa.ListArray:
-        """Each text's different shingles with their weights."""
-        bags = shingle_bags(texts, self.shingle_words)
-        entries = [bags.elements.view(np.int64), bags.weights]
-        return pa.ListArray.from_arrays(
-            bags.offsets, pa.StructArray.from_arrays(entries, ["shingle", "weight"])
-        )
+    def bags(self, texts: pa.Array) -> pa.BinaryArray:
+        """Each text's bag, in the form in which it is stored and verified."""
+        return shingle_bags(texts, self.shingle_words).as_sets()
+
+
+class _Search(NamedTuple):
+    """Each row's sketch, the links, and the ``component`` of each ``node`` that has a lower one."""
+
+    sketches: DataFrame
+    links: DataFrame
+    classes: DataFrame
 
 
 def near_duplicate_classes(
@@ -90,14 +113,37 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """For each row its whole-number id and ``class_id``, the lowest id that a chain links it to.
 
+    ``partner_id`` and ``similarity`` are those of its closest link, the lowest id in a tie, and
+    null for a document that stands alone.
+
     Words lie between ASCII white space and are compared in lower case. A similarity exactly at the
     threshold is a link. Texts shorter than a shingle match only their equals, and null and empty
     texts form one class. Texts of any length are compared whole. Rows with the same id are one
     document, with the links of all its texts, and a row without an id has a null class. Other
     columns are ignored, and an empty table gives no rows.
     """
-    sketches, classes = _classify(_texts(docs, id_col, text_col), similarity)
-    return _with_classes(sketches, classes).select(F.col("node").alias(id_col), "class_id")
+    sketches, links, classes = _search(_texts(docs, id_col, text_col), similarity)
+    closest = (
+        links.selectExpr("stack(2, a, b, b, a) AS (node, partner_id)", "-similarity AS distance")
+        .groupBy("node")
+        .agg(F.expr("min(struct(distance, partner_id)) AS link"))
+    )
+    members = _with_classes(sketches.select("node"), classes).join(closest, "node", "left")
+    linked = F.col("link.partner_id"), F.expr("-link.distance AS similarity")
+    return members.select(F.col("node").alias(id_col), "class_id", *linked)
+
+
+def near_duplicate_links(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """The verified links that hold the ``near_duplicate_classes`` together, a few for each member.
+
+    A link has the ids ``a`` and ``b``, the higher first, and their exact ``similarity``.
+    """
+    return _search(_texts(docs, id_col, text_col), similarity).links.distinct()
 
 
 def drop_near_duplicates(
@@ -108,15 +154,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, unchanged and with the lowest id, of each of the ``near_duplicate_classes``.
 
-    Rows without an id all stay.
+    Of rows with that id, the one with the least text stays, and then the least as JSON. Rows
+    without an id all stay.
     """
-    sketches, classes = _classify(_texts(docs, id_col, text_col), similarity)
+    sketches, _, classes = _search(_texts(docs, id_col, text_col), similarity)
     copies = _broadcast_if_few(classes.select("node"))
     kept = docs.join(copies, docs[id_col] == copies.node, "left_anti")
     if sketches.groupBy("node").count().where("node IS NOT NULL AND count > 1").isEmpty():
         return kept
     has_id = docs[id_col].isNotNull()
-    return kept.where(has_id).dropDuplicates([id_col]).union(kept.where(~has_id))
+    rows = kept.where(has_id).select(F.struct("*").alias("row"))
+    least = F.min_by("row", F.struct(F.col("row")[text_col], F.to_json("row"))).alias("least")
+    single = rows.groupBy(F.col("row")[id_col]).agg(least).select("least.*")
+    return single.union(kept.where(~has_id))
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -125,32 +175,39 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
-def _classify(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """The sketch of every row, and the ``component`` of every ``node`` that has a lower one."""
+def _search(texts: DataFrame, similarity: Similarity) -> _Search:
     sketch = batch_function(similarity.sketch, _SKETCH)("text").alias("sketch")
     sketches = stage(texts.select("node", sketch).select("node", "sketch.*"), "sketches")
     identified = sketches.where("node IS NOT NULL")
-    members = stage(_shared_buckets(identified, similarity), "buckets")
-    candidates = _broadcast_if_few(stage(members.select("node").distinct(), "candidates"))
-    texts = stage(texts.join(candidates, "node", "left_semi").distinct(), "candidate-texts")
+    members, copies = run_together(
+        texts.sparkSession,
+        lambda: stage(_shared_buckets(identified, similarity), "buckets"),
+        lambda: _links_of_equal_bags(identified),
+    )
+    candidates = _broadcast_if_few(members.select("node").distinct())
+    bag = batch_function(similarity.bags, "BINARY")("text").alias("bag")
+    bags = stage(texts.join(candidates, "node", "semi").select("node", bag).distinct(), "bags")
 
-    links = _verify(_first_blocks(members, similarity), texts, similarity)
-    classes = _components(links.union(_links_of_equal_bags(identified)))
+    links = _verify(_first_blocks(members, similarity), bags, similarity)
+    links = links.union(copies.selectExpr("a", "b", "1D", "a AS joined", "b AS lowest"))
+    classes = _components(links)
 
     crowded = members.where(F.col("n_members") > similarity.crowd)
     crowds = stage(_unsettled_crowds(_with_classes(crowded, classes)), "crowds")
     if not crowds.isEmpty():
-        links = _verify(_tiles(_without_hopeless(crowds, texts, similarity)), texts, similarity)
-        if not links.isEmpty():
-            classes = _components(links.union(classes.select("node", "component")))
-    return sketches, classes
+        further = _verify(_tiles(_without_hopeless(crowds, bags, similarity)), bags, similarity)
+        if not further.isEmpty():
+            links = links.union(further)
+            stars = classes.select("node", "component")
+            classes = _components(further.select("joined", "lowest").union(stars))
+    return _Search(sketches, links.select("a", "b", "similarity"), classes)
 
 
 def _links_of_equal_bags(sketches: DataFrame) -> DataFrame:
     nodes = sketches.selectExpr("fingerprint", "node AS a")
     totals = {"b": "min(a)", "highest": "max(a)"}
     copies = join_own_totals(nodes, ["fingerprint"], totals, "b < highest", scatter_by="a")
-    return stage(copies.select("a", "b"), "copies")
+    return stage(copies.where("a != b").select("a", "b"), "copies")
 
 
 def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -207,7 +264,7 @@ def _unsettled_crowds(members: DataFrame) -> DataFrame:
     return crowds.select("leader", "node", "class_id", "size", "load").distinct()
 
 
-def _without_hopeless(crowds: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _without_hopeless(crowds: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
     """Leave out outsiders who provably match nobody in a crowd of several blocks.
 
     Texts that share a long passage but differ elsewhere would otherwise all be compared with each
@@ -218,20 +275,17 @@ def _without_hopeless(crowds: DataFrame, texts: DataFrame, similarity: Similarit
     large = stage(large.where(f"total > {_BLOCKS_WORTH_PRUNING}"), "large-crowds")
     if large.isEmpty():
         return crowds
-    shingles_of = batch_function(similarity.shingles, "ARRAY<STRUCT<shingle: LONG, weight: LONG>>")
-    members = crowds.join(large, "leader").join(texts, "node")
-    shingles = members.select(*crowds.columns, "least", F.inline(shingles_of("text")))
-    shared = (
-        shingles.groupBy("leader", "shingle")
-        .agg(F.expr("min(class_id) < max(class_id) AS is_shared"))
-        .where("is_shared")
-    )
+    item = F.explode(row_function(items_of, "ARRAY<BIGINT>")("bag")).alias("item")
+    members = look_up(crowds, large, ["leader"]).join(bags, "node")
+    items = members.select(*crowds.columns, "least", item)
+    is_shared = {"is_shared": "min(class_id) < max(class_id)"}
     threshold = similarity.threshold
     needed = f"greatest({threshold}D * size, {threshold / (1 + threshold)}D * (size + least))"
     hopeful = (
-        splittable_join(shingles.where("class_id != leader"), shared, ["leader", "shingle"], "semi")
+        join_own_totals(items, ["leader", "item"], is_shared, "is_shared", scatter_by="node")
+        .where("class_id != leader")
         .groupBy(*crowds.columns, "least")
-        .agg(F.sum("weight").alias("most_overlap"))
+        .agg(F.expr("count(*) AS most_overlap"))
         .where(f"most_overlap >= {needed} - {ROUNDING}D")
     )
     tested = large.selectExpr("leader AS tested_leader")
@@ -268,22 +322,29 @@ def _tiles(crowds: DataFrame) -> DataFrame:
     )
 
 
-def _verify(blocks: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links ``a``, ``b`` between the classes that are found to be connected within a block."""
+def _verify(blocks: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links between classes within each block. Small blocks share an Arrow batch.
+
+    A link also says that the class ``joined`` now belongs with the class ``lowest``. Those pairs
+    form stars and not chains, so they settle into components in fewer passes.
+    """
+    threshold = similarity.threshold
 
-    def links_in(block: pa.Table) -> pa.Table:
-        bags = shingle_bags(block["text"].combine_chunks(), similarity.shingle_words)
-        classes = block["class_id"].to_numpy()
-        groups = similar_groups(bags, classes, similarity.threshold)
-        joined, at = np.unique(classes[groups != classes], return_index=True)
-        return pa.table({"a": joined, "b": groups[groups != classes][at]})
+    def links_in(rows: Iterator[dict]) -> Iterator[dict]:
+        for _, members in groupby(rows, itemgetter("block")):
+            block = sorted(map(itemgetter("node", "class_id", "bag"), members))
+            nodes, classes, stored = zip(*block, strict=True)
+            sets = list(map(items_of, stored))
+            for *ends, found, lowest in spanning_links(sets, np.array(classes), threshold):
+                pair = {"a": nodes[max(ends)], "b": nodes[min(ends)], "similarity": found}
+                yield {**pair, "joined": classes[ends[0]], "lowest": lowest}
 
-    filled = splittable_join(blocks, texts, ["node"]).select("block", "class_id", "text")
-    return stage(filled.groupBy("block").applyInArrow(links_in, "a BIGINT, b BIGINT"), "links")
+    filled = blocks.join(bags, "node").repartition("block").sortWithinPartitions("block")
+    return stage(map_rows(filled, links_in, _LINK), "links")
 
 
 def _components(links: DataFrame) -> DataFrame:
-    edges = links.selectExpr("0 AS graph", "a", "b")
+    edges = links.selectExpr("0 AS graph", "joined AS a", "lowest AS b")
     return connected_components(edges, hub_edges=_HUB_EDGES).drop("graph")
 
 
@@ -293,5 +354,5 @@ def _with_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _broadcast_if_few(ids: DataFrame) -> DataFrame:
-    """Mark a stored list of ids for broadcast if it is short. A longer one joins by a shuffle."""
+    """Mark a list of ids for broadcast if it is short. A longer one joins by a shuffle."""
     return F.broadcast(ids) if ids.count() <= MOST_BROADCAST_IDS else ids

@@ -14,23 +14,32 @@ from rollbook.llm import near_duplicates
 from rollbook.llm.arrays import mix
 from rollbook.llm.bag_minhash import signatures
 from rollbook.llm.bags import Bags, shingle_bags
-from rollbook.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
-from tests.llm.support import PROSE, documents, random_words
+from rollbook.llm.near_duplicates import (
+    Similarity,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    near_duplicate_links,
+)
+from tests.llm.support import PROSE, documents, in_order, random_words
 from tests.support import assert_rows
 
 
-def plain_classes(texts):
+def plain_similarities(texts, width):
     bags = []
     for text in texts:
         words = (text or "").lower().split()
-        bags.append(Counter(tuple(words[n : n + 5]) for n in range(max(len(words) - 4, 1))))
-    classes = list(range(len(texts)))
-    for a, b in combinations(range(len(texts)), 2):
-        shared = (bags[a] & bags[b]).total()
-        if 5 * shared >= 4 * (bags[a].total() + bags[b].total() - shared):
-            low, high = sorted((classes[a], classes[b]))
-            classes = [low if label == high else label for label in classes]
-    return list(enumerate(classes))
+        starts = range(max(len(words) - width + 1, 1))
+        bags.append(Counter(tuple(words[n : n + width]) for n in starts))
+    pairs = combinations(range(len(texts)), 2)
+    return {(a, b): (bags[a] & bags[b]).total() / (bags[a] | bags[b]).total() for b, a in pairs}
+
+
+def plain_classes(links, n_texts):
+    classes = list(range(n_texts))
+    for a, b in links:
+        low, high = sorted((classes[a], classes[b]))
+        classes = [low if label == high else label for label in classes]
+    return classes
 
 
 def hard_corpus():
@@ -86,11 +95,31 @@ def test_a_signature_does_not_depend_on_the_other_texts_of_its_batch():
 
 
 @pytest.mark.parametrize(
-    "similarity", [Similarity(), Similarity(crowd=2, block_texts=6)], ids=["default", "tiny blocks"]
+    "similarity",
+    [Similarity(), Similarity(crowd=2, block_texts=6), Similarity(threshold=0.5, shingle_words=3)],
+    ids=["default", "tiny blocks", "loose"],
 )
-def test_classes_equal_those_of_comparing_all_pairs(similarity):
+def test_classes_and_partners_equal_those_of_comparing_all_pairs(similarity):
+    texts = hard_corpus()
+    exact = plain_similarities(texts, similarity.shingle_words)
+    similar = {pair: found for pair, found in exact.items() if found >= similarity.threshold}
+    classes = plain_classes(similar, len(texts))
+
+    rows = in_order(near_duplicate_classes(documents(texts), similarity))
+    assert [row.class_id for row in rows] == classes
+    for doc_id, class_id, partner_id, found in rows:
+        if classes.count(class_id) == 1:
+            assert partner_id is found is None
+        else:
+            assert found == similar[max(doc_id, partner_id), min(doc_id, partner_id)]
+
+
+def test_a_few_exact_links_for_each_member_hold_the_classes_together():
     texts = hard_corpus()
-    assert_rows(near_duplicate_classes(documents(texts), similarity), "*", plain_classes(texts))
+    similar = {pair: found for pair, found in plain_similarities(texts, 5).items() if found >= 0.8}
+    links = {(a, b): found for a, b, found in near_duplicate_links(documents(texts)).collect()}
+    assert links.items() <= similar.items() and len(links) < 2 * len(texts)
+    assert plain_classes(links, len(texts)) == plain_classes(similar, len(texts))
 
 
 def test_work_stays_linear_in_a_crowd_of_copies_and_in_one_that_shares_a_passage(monkeypatch):
@@ -107,7 +136,7 @@ def test_work_stays_linear_in_a_crowd_of_copies_and_in_one_that_shares_a_passage
 
     monkeypatch.setattr(near_duplicates, "_verify", counting)
     classes = near_duplicate_classes(documents(texts), Similarity(block_texts=20))
-    assert_rows(classes, "*", [(n, 0 if n < 1000 else n) for n in range(2000)])
+    assert_rows(classes, "doc_id class_id", [(n, 0 if n < 1000 else n) for n in range(2000)])
     assert sum(n_verified) < 3 * len(texts)
 
 
@@ -116,9 +145,9 @@ def test_one_row_of_each_class_stays_with_odd_ids_long_texts_and_clashing_column
     words = random_words(random.Random(6), 150_000)
     long, same_start = " ".join(words[:100_000]), " ".join(words[:50_000] + words[100_000:])
     rows = [(5, long), (-4, f"{long} end"), (6, same_start), (7, "x"), (7, "x"), (8, "x")]
-    rows += [(None, PROSE), (None, PROSE), (9, "y"), (9, "z"), (10, "z")]
+    rows += [(None, PROSE), (None, PROSE), (9, "z"), (9, "y"), (10, "z")]
     docs = documents((text for _, text in rows), doc_id=[number for number, _ in rows])
 
     kept = drop_near_duplicates(docs.selectExpr("*", "'n' AS node", "'c' AS class_id"))
-    expected = [(number, "n", "c") for number in (-4, 6, 7, 9, None, None)]
-    assert_rows(kept, "doc_id node class_id", expected)
+    staying = [rows[1], rows[2], (7, "x"), (9, "y"), (None, PROSE), (None, PROSE)]
+    assert_rows(kept, "doc_id text node class_id", [(*row, "n", "c") for row in staying])
