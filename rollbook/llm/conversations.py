@@ -77,7 +77,7 @@ def repair_report(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     ``gaps`` counts the missing turn numbers between its least and greatest, and ``illegal`` the
     neighbours whose roles may not follow each other. ``audit`` has the letters of the edits, and
     ``repaired_sha256`` digests the repaired turns as lines of ``role:text``. A digest cannot be
-    made in parts, so here a conversation streams through one task, which keeps a byte for each edit.
+    made in parts, so here a conversation streams through one task, which keeps one byte an edit.
     """
     whole, *in_parts = _edits(turns, part_turns)
     regrouped = (_in_order(edits, ["conv_id"], "step") for edits in in_parts)

@@ -109,3 +109,26 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     kept = {0: PROSE, 7: texts[7].replace("madeup123", "[SECRET]")}
     expected = [(number, text.encode(), len(text), "r", 0) for number, text in kept.items()]
     assert_rows(decoded, "doc_id decoded n_chars row kept", expected)
+
+
+@pytest.mark.parametrize(
+    ("name", "staying"),
+    [
+        ("quality_rules", [2, 2, 2, None]),
+        ("near_duplicates", [0, 2, 3, None]),
+        ("decontamination", [0, 1, 2, 2, 2, None]),
+        ("secret_scan", [0, 1, 2, 2, 2, 3, None]),
+        ("byte_bpe", [0, 1, 2, 2, 2, 3, None]),
+    ],
+)
+def test_each_stage_alone_takes_odd_rows(spark, tmp_path, name, staying):
+    # The token is made up.
+    texts = [None, "", PROSE, PROSE, f"{PROSE} So.", "buy now " * 50_000 + "token=madeup", PROSE]
+    docs = documents(texts, doc_id=[0, 1, 2, 2, 2, 3, None]).selectExpr(
+        *("*", "STRING(NULL) AS lang", "STRING(NULL) AS source", "BIGINT(NULL) AS n_chars"),
+        *("'r' AS row", "'n' AS node"),
+    )
+    source = source_of(tmp_path, benchmark=frame(item_id=[0, 1], text=["now token", None]))
+
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, source)
+    assert_rows(result, "doc_id row node", [(number, "r", "n") for number in staying])
