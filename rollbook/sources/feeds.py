@@ -60,7 +60,7 @@ class Feed:
         """Raise ``SchemaMismatch``, naming the file, if any that is new since the last call is bad.
 
         A file is bad if it is no Parquet, holds a column in another type, or has rows but lacks a
-        required column. Replace or remove it, and the stream can be started again.
+        required column. Replace it, and the stream can be started again.
         """
         listed = self._reader().schema(self._schema).parquet(self._path).inputFiles()
         if new_files := sorted(set(listed) - self._checked):
