@@ -25,6 +25,8 @@ from rollbook.operators.joins import join_own_totals
 from rollbook.session import run_together
 from rollbook.sources.workspace import stage
 
+LINEAGE_DEPTH = 3
+
 _ROUNDING = 1e-9
 # One number for the set of texts in which something occurs.
 _TEXT_SET = "bit_xor(xxhash64(text_id))"
@@ -66,9 +68,8 @@ def score_disclosures(
         lambda: _uses(contents, _doubtful_terms(contents, counts_elsewhere, n_docs, estimate)),
     )
     together = stage(
-        mentions.select("text_id", "texts", "n")
-        .distinct()
-        .join(uses.select("text_id", "term_texts").distinct(), "text_id")
+        _by_text(mentions, "texts", "n")
+        .join(_by_text(uses, "term_texts"), "text_id")
         .groupBy("texts", "term_texts")
         .agg(F.sum("n").alias("n_together"), F.max("n").alias("most_copies")),
         "together",
@@ -137,18 +138,27 @@ def _entities(contents: DataFrame) -> tuple[DataFrame, DataFrame]:
     in_texts = tally(contents.selectExpr("text_id", "explode(entities) AS line"), "text_id", "line")
     totals = {"n_entity": "sum(n)", "texts": _TEXT_SET}
     mentions = stage(join_own_totals(in_texts, ["line"], totals, "true", "text_id"), "mentions")
-    entities = mentions.selectExpr("element_at(line, -1) AS entity", "line", *totals).distinct()
-    ancestors = entities.selectExpr("entity", "posexplode(line) AS (depth, ancestor)")
+    # A text that has an entity has its ancestors too, so they are found without a join.
+    ancestors = (
+        f"""max(IF(size(line) = {depth + 1}, struct({depth} AS depth, texts, n_entity), NULL))
+            OVER (PARTITION BY text_id, slice(line, 1, {depth + 1}))"""
+        for depth in range(LINEAGE_DEPTH)
+    )
     classes = (
-        look_up(ancestors, entities.selectExpr("entity AS ancestor", *totals), ["ancestor"])
-        .groupBy("entity")
-        .agg(_in_order("depth, texts, n_entity").alias("ancestry"))
-        .groupBy("ancestry")
-        .agg(F.min("entity").alias("entity"), F.expr("count(*) AS n_entities"))
-        .selectExpr("*", "element_at(ancestry, -1).texts AS texts")
+        mentions.repartition("text_id")
+        .selectExpr("*", f"array({', '.join(ancestors)}) AS ancestors")
+        .groupBy(F.expr("slice(ancestors, 1, size(line)) AS ancestry"), "texts")
+        .agg(
+            F.expr("min(element_at(line, -1)) AS entity"),
+            F.expr("sum(n) DIV max(n_entity) AS n_entities"),
+        )
     )
     return mentions, stage(classes, "entity-classes")
 
 
+def _by_text(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.select("text_id", *columns).repartition("text_id").distinct()
+
+
 def _in_order(columns: str) -> Column:
     return F.expr(f"sort_array(collect_list(struct({columns})))")
