@@ -5,6 +5,9 @@ a star around its lowest node. The rewiring is the large-star and small-star ste
 al., "Connected Components in MapReduce and Beyond" (2014), which shortens long chains by about
 half in each pass. Between passes every task also collapses the edges that it happens to hold;
 components are mostly local, so this usually leaves little or nothing to do.
+
+Groups of copies are not local: their members lie anywhere and point to a few representatives.
+``components_by_peeling`` sets such members aside first, so that no later pass shuffles them.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.groups import HOT_GROUP_ROWS, with_group_totals
+from rollbook.operators.joins import lookup_join
 from rollbook.sources.workspace import stage
 
 EDGES_IN_MEMORY = 2_000_000
@@ -32,18 +36,68 @@ def connected_components(
     each component. A task works on about ``edges_in_memory`` edges at a time, and the edges of a
     node with more than ``hub_edges`` scatter over all tasks.
     """
-    edges = edges.where("a != b").selectExpr(
+    stars = _rewire_into_stars(_pointing_down(edges), edges_in_memory, hub_edges)
+    return stars.withColumnRenamed("lower", "component")
+
+
+def components_by_peeling(
+    edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY, hub_edges: int = HOT_GROUP_ROWS
+) -> DataFrame:
+    """The ``connected_components``, faster where most nodes are higher than all their neighbours.
+
+    Such a leaf links its neighbours to the lowest of them, drops out, and takes that one's label at
+    the end. The core that remains is counted. Up to ``edges_in_memory`` edges it is settled in one
+    step, and beyond that it is rewired like any graph.
+    """
+    hooked = stage(_hook(_pointing_down(edges), hub_edges), "hooks")
+    leaves, core = (hooked.where(part).drop("is_leaf") for part in ("is_leaf", "NOT is_leaf"))
+    if core.count() <= edges_in_memory:
+        stars = stage(_collapse_within_tasks(core.repartition(1), edges_in_memory), "core")
+    else:
+        stars = _rewire_into_stars(core, edges_in_memory, hub_edges)
+    labels = stars.selectExpr("graph", "node AS lower", "lower AS component")
+    leaves = lookup_join(leaves, labels, ["graph", "lower"], "left", hub_edges)
+    labelled = leaves.selectExpr("graph", "node", "nvl(component, lower) AS component")
+    return stage(labelled.union(stars), "components")
+
+
+def _pointing_down(edges: DataFrame) -> DataFrame:
+    return edges.where("a != b").selectExpr(
         "CAST(graph AS BIGINT) AS graph",
         "CAST(greatest(a, b) AS BIGINT) AS node",
         "CAST(least(a, b) AS BIGINT) AS lower",
     )
+
+
+def _rewire_into_stars(edges: DataFrame, edges_in_memory: int, hub_edges: int) -> DataFrame:
     while True:
-        edges = stage(_collapse_within_tasks(edges, edges_in_memory), "components")
+        nearby = edges.repartitionByRange("graph", "lower", "node")
+        edges = stage(_collapse_within_tasks(nearby, edges_in_memory), "components")
         if _are_stars(edges):
-            return edges.withColumnRenamed("lower", "component")
+            return edges
         edges = _small_star(_large_star(edges, hub_edges), hub_edges)
 
 
+def _hook(edges: DataFrame, hub_edges: int) -> DataFrame:
+    """A small-star step that marks the one edge left to each node without higher neighbours."""
+    totals = {"lowest": "min(neighbour)", "highest": "max(neighbour)"}
+    return (
+        with_group_totals(_both_ways(edges), ["graph", "node"], totals, hub_edges)
+        .where("neighbour < node")
+        .selectExpr(
+            "graph",
+            "IF(neighbour = lowest, node, neighbour) AS node",
+            "lowest AS lower",
+            "neighbour = lowest AND highest < node AS is_leaf",
+        )
+        .distinct()
+    )
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("graph", "stack(2, node, lower, lower, node) AS (node, neighbour)")
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that points to a lower one has no other edge."""
     ends = edges.selectExpr("graph", "stack(2, node, true, lower, false) AS (node, points_down)")
@@ -57,9 +111,9 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame, hub_edges: int) -> DataFrame:
     """Point the higher neighbours of each node at the lowest node that it knows."""
-    both_ways = edges.selectExpr("graph", "stack(2, node, lower, lower, node) AS (node, neighbour)")
+    totals = {"lowest": "min(neighbour)"}
     return (
-        with_group_totals(both_ways, ["graph", "node"], {"lowest": "min(neighbour)"}, hub_edges)
+        with_group_totals(_both_ways(edges), ["graph", "node"], totals, hub_edges)
         .where("neighbour > node")
         .selectExpr("graph", "neighbour AS node", "least(lowest, node) AS lower")
         .distinct()
@@ -76,7 +130,7 @@ def _small_star(edges: DataFrame, hub_edges: int) -> DataFrame:
 
 
 def _collapse_within_tasks(edges: DataFrame, edges_in_memory: int) -> DataFrame:
-    """Bring nearby edges together and replace each task's edges by equivalent stars."""
+    """Replace each task's edges by equivalent stars."""
 
     # Nested functions are shipped by value, so executors do not need this package installed.
     def stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -110,5 +164,4 @@ def _collapse_within_tasks(edges: DataFrame, edges_in_memory: int) -> DataFrame:
         if n_held:
             yield stars(held)
 
-    nearby = edges.repartitionByRange("graph", "lower", "node")
-    return nearby.mapInArrow(collapse, "graph BIGINT, node BIGINT, lower BIGINT")
+    return edges.mapInArrow(collapse, "graph BIGINT, node BIGINT, lower BIGINT")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators import groups
 from rollbook.operators.cells import CELL_KEY, replay_edits
-from rollbook.operators.components import connected_components
+from rollbook.operators.components import components_by_peeling, connected_components
 from rollbook.operators.counting import join_tallies, tally
 from rollbook.operators.joins import join_own_totals, lookup_join, possibly_among, salted_join
 from rollbook.operators.years import in_years, years_in
@@ -118,6 +118,20 @@ def test_components_of_chains_stars_and_random_graphs(spark, edges_in_memory):
         assert rows_of(connected_components(graphs, edges_in_memory)) == lowest_reachable(edges)
 
 
+@pytest.mark.parametrize("edges_in_memory", [100, 10_000], ids=["core rewired", "core settled"])
+def test_peeling_finds_the_same_components_whatever_the_size_of_the_core(spark, edges_in_memory):
+    chance = random.Random(3)
+    chain = chance.sample(range(-(2**62), 2**62, 2**50), 120)
+    edges = [(1, a, b) for a, b in zip(chain, chain[1:], strict=False)]
+    edges += [(2, 500, spoke) for spoke in range(450, 550)] * 2
+    edges += [(3, 900, spoke) for spoke in range(450, 550)]
+    edges += [(4, member, chance.randrange(300)) for member in [*range(300, 400)] * 2]
+
+    graphs = spark.createDataFrame(edges, "graph INT, a LONG, b LONG")
+    found = components_by_peeling(graphs, edges_in_memory, hub_edges=20)
+    assert rows_of(found) == lowest_reachable(edges)
+
+
 def test_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark):
     rows = spark.range(8000).selectExpr("id", "IF(id % 2 = 0, 1, nullif(id % 999, 5)) AS key")
     lookup = spark.range(900).selectExpr("id AS key", "-id AS value")
