@@ -27,7 +27,7 @@ from rollbook.llm.bag_minhash import signatures
 from rollbook.llm.bags import ROUNDING, items_of, shingle_bags, spanning_links
 from rollbook.llm.batches import batch_function, map_rows, row_function
 from rollbook.llm.rows import look_up
-from rollbook.operators.components import connected_components
+from rollbook.operators.components import components_by_peeling
 from rollbook.operators.joins import join_own_totals
 from rollbook.session import run_together
 from rollbook.sources.workspace import stage
@@ -345,7 +345,7 @@ def _verify(blocks: DataFrame, bags: DataFrame, similarity: Similarity) -> DataF
 
 def _components(links: DataFrame) -> DataFrame:
     edges = links.selectExpr("0 AS graph", "joined AS a", "lowest AS b")
-    return connected_components(edges, hub_edges=_HUB_EDGES).drop("graph")
+    return components_by_peeling(edges, hub_edges=_HUB_EDGES).drop("graph")
 
 
 def _with_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
