@@ -59,7 +59,7 @@ class Similarity:
     miss_chance: float = 1e-5
     crowd: int = 8
     block_shingles: int = 500_000
-    block_texts: int = 1_000
+    block_texts: int = 200
 
     @property
     def band_width(self) -> int:
@@ -245,7 +245,7 @@ def _first_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
         .selectExpr("*", f"row_number() OVER ({fullest_first}) AS rank")
         .where(f"rank <= 2 OR NOT {is_crowded}")
         .selectExpr(
-            f"IF({is_crowded}, xxhash64({random_block}), lowest) AS block",
+            f"IF({is_crowded}, xxhash64({random_block}), xxhash64(lowest)) AS block",
             "node",
             "node AS class_id",
         )
@@ -339,7 +339,8 @@ def _verify(blocks: DataFrame, bags: DataFrame, similarity: Similarity) -> DataF
                 pair = {"a": nodes[max(ends)], "b": nodes[min(ends)], "similarity": found}
                 yield {**pair, "joined": classes[ends[0]], "lowest": lowest}
 
-    filled = blocks.join(bags, "node").repartition("block").sortWithinPartitions("block")
+    # Ranges are cut by numbers of rows, so full blocks do not pile up in a task as hashed ones do.
+    filled = blocks.join(bags, "node").repartitionByRange("block").sortWithinPartitions("block")
     return stage(map_rows(filled, links_in, _LINK), "links")
 
 
