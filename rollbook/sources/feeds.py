@@ -1,34 +1,22 @@
 """Tables that are followed as files land in them, with every file checked against the schema.
 
-A stream reads under a declared schema, and Spark fills a column that a file lacks with nulls. A
-file without ``school_type`` would thus make all its students private. So before each batch, the
-files that have landed since the last one are checked, by tasks that read little but their footers.
+A stream reads under a declared schema, whatever its files hold. So before each batch, the
+``footers`` of the files that have landed since the last one are checked.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StructType
 
 from rollbook.sources.files import Folder, literal_path
+from rollbook.sources.footers import held_in_files, may_lack_a_column
 from rollbook.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, SchemaMismatch, check_stored_types
 
-# For each type, a value above all that real data is likely to hold.
-_FAR_FETCHED = {
-    "boolean": "NULL",
-    "integer": "2147483601",
-    "long": "9223372036854775801L",
-    "decimal": "999.97",
-    "string": "'\U0010fffd'",
-    "date": "DATE'9999-12-29'",
-    "timestamp_ntz": "TIMESTAMP_NTZ'9999-12-29 00:00:00'",
-}
-
 
 class Feed:
     """The table ``name`` of a source folder as a stream of at most ``files_per_batch`` files."""
@@ -86,20 +74,10 @@ class Feed:
         self._check_together(files[: len(files) // 2])
         self._check_together(files[len(files) // 2 :])
 
-    def _may_lack_a_column(self, files: Sequence[str]) -> Iterator[str]:
-        """Give missing columns a far-fetched default and search for it.
-
-        The statistics in a complete file's footer rule the value out, so nothing else is read.
-        """
-        schema, tests = StructType(), []
-        for field in self._schema:
-            if field.name not in self._optional:
-                value = _FAR_FETCHED[field.dataType.typeName()]
-                schema.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": value})
-                tests.append(f"{field.name} <=> {value}")
-        rows = self._reader().schema(schema).parquet(*map(literal_path, files))
-        suspects = rows.where(" OR ".join(tests)).select("_metadata.file_path").distinct()
-        return (file for (file,) in suspects.collect())
+    def _may_lack_a_column(self, files: Sequence[str]) -> list[str]:
+        required = (field for field in self._schema if field.name not in self._optional)
+        fields = held_in_files(required, self._name, files[0])
+        return may_lack_a_column(self._reader(), map(literal_path, files), fields)
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.option("basePath", self._base_path)

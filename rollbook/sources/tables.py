@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rollbook.session import run_together
 from rollbook.sources.database import Database
-from rollbook.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, conform
+from rollbook.sources.files import literal_path
+from rollbook.sources.footers import held_in_files, may_lack_a_column
+from rollbook.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, SchemaMismatch, conform
+
+_TYPE_CONFLICT = re.compile(r"PARQUET_COLUMN_DATA_TYPE_MISMATCH\] (.*)")
 
 
 @dataclass(frozen=True)
@@ -34,14 +42,15 @@ def read_table(
 ) -> DataFrame:
     """Read a table, raising ``SchemaMismatch`` before any work if it does not fit.
 
-    A job that will select one ``year`` says so, and a database read is then balanced for it.
+    In a folder, every file must fit. A job that will select one ``year`` says so, and a database
+    read is then balanced for it.
     """
     if isinstance(source, Database):
         rows = source.read(spark, name, year)
     elif isinstance(source, Catalog):
         rows = source.read(spark, name)
     else:
-        rows = spark.read.parquet(f"{source}/{name}.parquet")
+        rows = _read_files(spark, f"{source}/{name}.parquet", name)
     return conform(rows, SCHEMAS[name], name, OPTIONAL_COLUMNS.get(name, ()))
 
 
@@ -61,3 +70,24 @@ def fingerprint(table: DataFrame) -> str:
         return uuid.uuid4().hex
     listing = table.sparkSession.read.format("binaryFile").load(list(map(unquote, files)))
     return str(listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
+
+def _read_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Spark takes the schema from one file, so the others are checked for its required columns."""
+    rows = spark.read.parquet(path)
+    # The list stays in the JVM, since each name would take a call of its own to fetch.
+    files = rows._jdf.inputFiles()
+    if len(files) <= 1:
+        return rows
+    required = set(SCHEMAS[name].names).difference(OPTIONAL_COLUMNS.get(name, ()))
+    fields = held_in_files((f for f in rows.schema if f.name.lower() in required), name, files[0])
+    try:
+        suspects = may_lack_a_column(spark.read, [path], fields)
+    except (Py4JJavaError, PySparkException) as failure:
+        if not (conflict := _TYPE_CONFLICT.search(str(failure))):
+            raise
+        raise SchemaMismatch(f"the files of {name} differ in a type: {conflict[1]}") from failure
+    declared = StructType([SCHEMAS[name][field.name.lower()] for field in fields])
+    for file in suspects:
+        conform(spark.read.parquet(literal_path(file)), declared, f"{name} in {unquote(file)}")
+    return rows
