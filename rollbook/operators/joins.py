@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import Sql
@@ -99,21 +100,50 @@ def lookup_join(
     hot_group_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """A ``salted_join``, unless the lookup is known to fit the session's limit for broadcasts."""
-    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit:
+    if _fits_a_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how, hot_group_rows)
 
 
+def sparse_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: Literal["inner", "left", "semi", "anti"] = "inner",
+    hot_group_rows: int = HOT_GROUP_ROWS,
+) -> DataFrame:
+    """A ``lookup_join`` for a lookup that matches few of the rows, such as a batch of changes.
+
+    Even if it is too large to broadcast, only the rows that are ``possibly_among`` its keys are
+    shuffled. A left or anti join reads the others once more, and passes them on where they lie.
+    """
+    if _fits_a_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    joined = salted_join(possibly_among(rows, lookup, keys), lookup, keys, how, hot_group_rows)
+    if how in ("inner", "semi"):
+        return joined
+    strangers = rows.join(*_bloom_filter(rows, lookup, keys, FILTER_WORDS), "anti")
+    return joined.unionByName(strangers, allowMissingColumns=True)
+
+
 def possibly_among(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], filter_words: int = FILTER_WORDS
 ) -> DataFrame:
     """All rows whose keys are among the wanted ones, and a few others, without shuffling the rows.
 
-    This goes before an exact join. The wanted keys, which must have the types of the rows' own, set
-    bits in one word each of a Bloom filter. At most ``filter_words`` words are broadcast however
-    many keys there are; a fuller filter only lets more of the other rows through.
+    This goes before an exact join. The wanted keys set bits in one word each of a Bloom filter. At
+    most ``filter_words`` words are broadcast however many keys there are; a fuller filter only lets
+    more of the other rows through.
     """
+    return rows.join(*_bloom_filter(rows, wanted, keys, filter_words), "semi")
+
+
+def _bloom_filter(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], filter_words: int
+) -> tuple[DataFrame, Column]:
+    """The words of the filter, and the condition on which one of the rows passes it."""
+    # Equal numbers of different types have different hashes.
+    wanted = wanted.select(*(wanted[k].try_cast(rows.schema[k].dataType).alias(k) for k in keys))
     key_hash = f"xxhash64({', '.join(keys)})"
     word = f"pmod(shiftright({key_hash}, {6 * _BITS_PER_KEY}), {filter_words})"
     bits = " | ".join(
@@ -123,4 +153,9 @@ def possibly_among(
         F.expr(f"bit_or({bits}) AS filter_bits")
     )
     has_all_bits = f"filter_word = {word} AND (({bits}) & ~filter_bits) = 0"
-    return rows.join(F.broadcast(words), F.expr(has_all_bits), "left_semi")
+    return F.broadcast(words), F.expr(has_all_bits)
+
+
+def _fits_a_broadcast(rows: DataFrame) -> bool:
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.counting import tally
 from rollbook.operators.groups import greatest_row
-from rollbook.operators.joins import possibly_among, splittable_join
+from rollbook.operators.joins import possibly_among, sparse_join
 from rollbook.plans.register.records import STUDENT_YEAR, by_level_sector_sex
 
 SECTOR_COUNT_KEY = ("school_year", "level", "sector", "sex")
@@ -45,10 +45,13 @@ def applied_changes(register: DataFrame) -> DataFrame:
 
 
 def apply_changes(register: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge changes into a register. Neither repeats nor the order of merges matter."""
+    """Merge changes into a register. Neither repeats nor the order of merges matter.
+
+    The records of students without a change are passed on without a shuffle.
+    """
     winners = winning_changes(applied_changes(register).unionByName(changes))
     changed = changes.select(*STUDENT_YEAR).distinct()
-    untouched = splittable_join(register.where("change_id IS NULL"), changed, STUDENT_YEAR, "anti")
+    untouched = sparse_join(register.where("change_id IS NULL"), changed, STUDENT_YEAR, "anti")
     return untouched.unionByName(winners.withColumnRenamed("changed_at", "recorded_at"))
 
 

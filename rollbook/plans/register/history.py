@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.groups import with_successor
-from rollbook.operators.joins import lookup_join
+from rollbook.operators.joins import sparse_join
 from rollbook.plans.register.records import STUDENT_YEAR
 from rollbook.sources.schemas import STUDENT_RECORD
 
@@ -38,23 +38,24 @@ def record_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
     """Slot changes into a history. Neither repeats nor the order of merges matter.
 
     Only the changes of the students concerned are chained anew. Their entered records need no
-    sorting, as they end with the earliest change.
+    sorting, as they end with the earliest change, and other students are not shuffled at all.
     """
     keys = list(STUDENT_YEAR)
     arriving = changes.selectExpr(*_VALUES, "change_id", "changed_at AS valid_from", "is_delete")
     earliest = arriving.groupBy(*keys).agg(F.min(F.struct(*_TURN)).alias("earliest"))
 
     end_so_far = "nvl2(ended_by, struct(valid_to AS valid_from, ended_by AS change_id), NULL)"
-    entered = lookup_join(history.where("change_id IS NULL"), earliest, keys, "left")
+    entered = sparse_join(history.where("change_id IS NULL"), earliest, keys, "left")
     entered = entered.withColumn("successor", F.expr(f"least(earliest, {end_so_far})"))
 
     known = history.where("change_id IS NOT NULL")
-    concerned = known.join(earliest, keys, "semi").select(*arriving.columns).union(arriving)
+    concerned, others = (sparse_join(known, earliest, keys, how) for how in ("semi", "anti"))
+    concerned = concerned.select(*arriving.columns).union(arriving)
     chained = with_successor(concerned.distinct(), keys, _TURN)
 
     ends = {"ended_by": F.col("successor.change_id"), "valid_to": F.col("successor.valid_from")}
     ended = entered.unionByName(chained, allowMissingColumns=True).withColumns(ends)
-    return ended.select(*history.columns).unionByName(known.join(earliest, keys, "anti"))
+    return ended.select(*history.columns).unionByName(others)
 
 
 def versions(history: DataFrame) -> DataFrame:

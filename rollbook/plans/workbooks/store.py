@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from rollbook.operators import cells
 from rollbook.operators.cells import CELL_KEY
-from rollbook.operators.joins import lookup_join, possibly_among
+from rollbook.operators.joins import possibly_among, sparse_join
 from rollbook.operators.years import in_years, years_in
 from rollbook.sources.loads import Loads
 from rollbook.sources.schemas import SCHEMAS
@@ -83,16 +83,16 @@ class CellStore:
             return edits.where("false")
         is_recent = f"{cells.IS_ADD} AND written_at >= TIMESTAMP_NTZ'{since}'"
         recent = in_years(self._applied.read(until=until), years).where(is_recent)
-        return lookup_join(recent, late.select(*CELL_KEY), CELL_KEY, "semi")
+        return sparse_join(recent, late.select(*CELL_KEY), CELL_KEY, "semi")
 
     def _upsert(
         self, merge: Merge, edits: DataFrame, years: Sequence[int], batch_id: int | None = None
     ) -> None:
-        """Merge edits into their cells. While they are few, the other cells are not shuffled."""
+        """Merge edits into their cells. The other cells are copied without a shuffle."""
         if not self._cells.exists():
             self._cells.replace(merge(self._opening, edits), batch_id=batch_id)
         elif years:
             stored, touched = self._cells.read(years), edits.select(*CELL_KEY).distinct()
-            merged = merge(stored.join(touched, list(CELL_KEY), "semi"), edits)
-            untouched = stored.join(touched, list(CELL_KEY), "anti")
+            merged = merge(sparse_join(stored, touched, CELL_KEY, "semi"), edits)
+            untouched = sparse_join(stored, touched, CELL_KEY, "anti")
             self._cells.replace(untouched.unionByName(merged), years, batch_id)

@@ -12,7 +12,13 @@ from rollbook.operators import groups
 from rollbook.operators.cells import CELL_KEY, replay_edits
 from rollbook.operators.components import components_by_peeling, connected_components
 from rollbook.operators.counting import join_tallies, tally
-from rollbook.operators.joins import join_own_totals, lookup_join, possibly_among, salted_join
+from rollbook.operators.joins import (
+    join_own_totals,
+    lookup_join,
+    possibly_among,
+    salted_join,
+    sparse_join,
+)
 from rollbook.operators.years import in_years, years_in
 from rollbook.sources.tables import read_tables
 from tests.support import assert_rows, rows_of, settings, table
@@ -163,6 +169,25 @@ def test_lookup_join_equals_a_plain_one_on_either_side_of_the_limit(spark, how,
         assert rows_of(joined) == rows_of(rows.join(lookup, ["a", "b"], how))
 
 
+@pytest.mark.parametrize("broadcast_limit", [-1, 1 << 20])
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_sparse_join_equals_a_plain_one_with_nulls_and_a_narrower_key(spark, how, broadcast_limit):
+    rows = spark.range(900).selectExpr("id", "IF(id % 2 = 0, 1, nullif(id % 99, 5)) AS a", "0 AS b")
+    lookup = spark.range(90).selectExpr("nullif(INT(id DIV 2), 7) AS a", "id % 3 AS b", "-id AS v")
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        joined = sparse_join(rows, lookup, ["a", "b"], how, hot_group_rows=10)
+        assert rows_of(joined) == rows_of(rows.join(lookup, ["a", "b"], how))
+
+
+def test_sparse_join_scatters_a_hot_key_that_the_lookup_has(spark):
+    rows = spark.range(0, 8000, numPartitions=8).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
+    lookup = spark.range(0, 8000, 101).selectExpr("id AS key", "-id AS value")
+
+    with settings(spark, {**NO_COALESCING, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert largest_partition_share(sparse_join(rows, lookup, ["key"], "left", 100)) < 0.3
+
+
 @pytest.mark.parametrize(("filter_words", "most_strangers"), [(1 << 12, 20), (1, 50_000)])
 def test_bloom_filter_loses_no_wanted_row_however_full(spark, filter_words, most_strangers):
     wanted = spark.range(0, 50_000, 50)
