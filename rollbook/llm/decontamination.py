@@ -7,7 +7,9 @@ binary-searches every suffix of every benchmark item in it. Documents are never
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ from rollbook.sources.workspace import stage
 LEAST_WORDS = 10
 SHARD_BYTES = 4 << 20
 BLOCK_BYTES = 16 << 20
+BLOCKS_PER_PASS = 8
 
 _MATCH_FIELDS = ("start", "length", "item_id", "item_start")
 _FOUND = (
@@ -47,6 +50,7 @@ def with_benchmark_matches(
     least_words: int = LEAST_WORDS,
     shard_bytes: int = SHARD_BYTES,
     block_bytes: int = BLOCK_BYTES,
+    blocks_per_pass: int = BLOCKS_PER_PASS,
 ) -> DataFrame:
     """Add to each document its verbatim ``matches`` with the ``item_id`` and ``text`` of items.
 
@@ -62,15 +66,16 @@ def with_benchmark_matches(
     repeated items count once. An item without an id matches under a null id. An empty table of
     documents stays empty.
 
-    The benchmark is measured and broadcast in blocks of about ``block_bytes``. Each further block
-    takes another pass over the documents.
+    The benchmark is measured and broadcast in blocks of about ``block_bytes``. A task holds up to
+    ``blocks_per_pass`` of them and searches all in each array that it builds. Any further blocks
+    take further passes over the documents, with the same result.
     """
-    blocks = _blocks(benchmark, least_words, block_bytes)
-    found = _search(docs[text_col], next(blocks), shard_bytes)
+    passes = _passes(_blocks(benchmark, block_bytes), blocks_per_pass)
+    found = _search(docs[text_col], next(passes), least_words, shard_bytes)
     docs = docs.withColumns({"n_words": found["n_words"], "matches": found["matches"]})
-    for block in blocks:
+    for blocks in passes:
         docs = stage(docs, "benchmark-matches")
-        found = _search(docs[text_col], block, shard_bytes)
+        found = _search(docs[text_col], blocks, least_words, shard_bytes)
         docs = docs.withColumn("matches", F.concat("matches", found["matches"]))
     return docs.withColumn("matches", F.sort_array("matches")).withColumns(
         {
@@ -89,62 +94,83 @@ def remove_contaminated(
     return unpacked(matched.where("size(matches) = 0").select("row"))
 
 
-def _blocks(benchmark: DataFrame, least_words: int, block_bytes: int) -> Iterator[Broadcast]:
+@dataclass(frozen=True)
+class _Block:
+    """Some items as one sequence of codes, with -1 after each. Item i has ``counts[i]`` words."""
+
+    ids: pa.Array
+    vocabulary: pa.Array
+    codes: np.ndarray
+    counts: np.ndarray
+
+    @staticmethod
+    def of(ids: pa.Array, texts: pa.Array) -> _Block:
+        words = _words(texts)
+        codes = np.insert(words.codes, offsets_of(words.counts)[1:], -1)
+        return _Block(ids, words.vocabulary, codes, words.counts)
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast[_Block]]:
+    """At least one block, each fetched and broadcast only when it is asked for."""
     items = benchmark.selectExpr("CAST(item_id AS STRING)", "CAST(text AS STRING)").distinct()
     n_bytes = items.selectExpr("sum(16 + octet_length(concat_ws('', item_id, text)))").first()[0]
     n_blocks = math.ceil((n_bytes or 1) / block_bytes)
+    items = items.selectExpr("*", f"pmod(xxhash64(item_id, text), {n_blocks}) AS block")
+    if n_blocks > 1:
+        items = stage(items.repartition("block").sortWithinPartitions("block"), "benchmark")
     for number in range(n_blocks):
-        block = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {number}").toArrow()
+        block = items.where(f"block = {number}").drop("block").toArrow()
         ids, texts = (column.combine_chunks() for column in block.columns)
-        yield benchmark.sparkSession.sparkContext.broadcast(_test_suffixes(ids, texts, least_words))
+        yield benchmark.sparkSession.sparkContext.broadcast(_Block.of(ids, texts))
+
+
+def _passes(blocks: Iterator[Broadcast[_Block]], size: int) -> Iterator[list[Broadcast[_Block]]]:
+    while some := list(islice(blocks, size)):
+        yield some
 
 
 def _words(texts: pa.Array) -> Words:
     return split_words(pc.ascii_lower(texts), ASCII_NON_ALPHANUMERIC)
 
 
-def _test_suffixes(ids: pa.Array, texts: pa.Array, least_words: int) -> dict:
-    """The items as one sequence with -1 after each, and the suffixes long enough to match."""
-    words = _words(texts)
-    item_starts = offsets_of(words.counts + 1)[:-1]
-    widths = np.clip(words.counts, 1, least_words)
-    item, starts = expand(item_starts, item_starts + words.counts - widths + 1)
-    return {
-        "ids": ids,
-        "vocabulary": words.vocabulary,
-        "codes": np.insert(words.codes, offsets_of(words.counts)[1:], -1),
-        "item_starts": item_starts,
-        "starts": starts,
-        "widths": widths[item],
-    }
-
+def _search(
+    text: Column, blocks: Sequence[Broadcast[_Block]], least_words: int, shard_bytes: int
+) -> Column:
+    def each_shard(texts: pa.Array) -> pa.StructArray:
+        return _search_shard(texts, [block.value for block in blocks], least_words)
 
-def _search(text: Column, block: Broadcast, shard_bytes: int) -> Column:
-    search = batch_function(lambda texts: _search_shard(texts, block.value), _FOUND, shard_bytes)
-    return search(text.cast("string"))
+    return batch_function(each_shard, _FOUND, shard_bytes)(text.cast("string"))
 
 
-def _search_shard(texts: pa.Array, tests: dict) -> pa.StructArray:
+def _search_shard(texts: pa.Array, blocks: Sequence[_Block], least_words: int) -> pa.StructArray:
     words = _words(texts)
     # Each document ends in a code of its own, so no comparison runs on into the next one.
     stops = len(words.vocabulary) + np.arange(len(texts))
     shard = SuffixArray(np.insert(words.codes, offsets_of(words.counts)[1:], stops))
-    in_shard = pc.index_in(tests["vocabulary"], words.vocabulary).fill_null(-1).to_numpy()
-    query = np.append(in_shard, -1)[tests["codes"]]
-    query_start, start, length = shard.maximal_matches(query, tests["starts"], tests["widths"])
+    by_block = (_matches(shard, words.vocabulary, block, least_words) for block in blocks)
+    found = pa.concat_tables(by_block).sort_by("start")
+    start, *others = (found[name].combine_chunks() for name in _MATCH_FIELDS)
 
-    item = np.searchsorted(tests["item_starts"], query_start, side="right") - 1
+    start, doc_starts = start.to_numpy(), offsets_of(words.counts + 1)
+    doc = np.searchsorted(doc_starts, start, side="right") - 1
+    matches = pa.StructArray.from_arrays([start - doc_starts[doc], *others], _MATCH_FIELDS)
+    by_doc = pa.ListArray.from_arrays(np.searchsorted(start, doc_starts), matches)
+    return pa.StructArray.from_arrays([words.counts, by_doc], ["n_words", "matches"])
+
+
+def _matches(shard: SuffixArray, vocabulary: pa.Array, block: _Block, least_words: int) -> pa.Table:
+    """The matches of a block's items, with their ``start`` counted from that of the shard."""
+    in_shard = pc.index_in(block.vocabulary, vocabulary).fill_null(-1).to_numpy()
+    query = np.append(in_shard, np.int32(-1))[block.codes]
+    item_starts = offsets_of(block.counts + 1)[:-1]
+    widths = np.clip(block.counts, 1, least_words)
+    item, starts = expand(item_starts, item_starts + block.counts - widths + 1)
+    query_start, start, length = shard.maximal_matches(query, starts, widths[item])
+
+    item = np.searchsorted(item_starts, query_start, side="right") - 1
     order = np.lexsort([query_start, -length, start, item])
     reach = np.maximum.accumulate((item * len(shard.text) + start + length)[order])
     longest = order[starts_run(reach)]
-    longest = longest[np.argsort(start[longest])]
     item, query_start, start, length = (a[longest] for a in (item, query_start, start, length))
-
-    doc_starts = offsets_of(words.counts + 1)
-    doc = np.searchsorted(doc_starts, start, side="right") - 1
-    item_start = query_start - tests["item_starts"][item]
-    matches = pa.StructArray.from_arrays(
-        [start - doc_starts[doc], length, tests["ids"].take(item), item_start], _MATCH_FIELDS
-    )
-    by_doc = pa.ListArray.from_arrays(np.searchsorted(start, doc_starts), matches)
-    return pa.StructArray.from_arrays([words.counts, by_doc], ["n_words", "matches"])
+    item_start = query_start - item_starts[item]
+    return pa.table([start, length, block.ids.take(item), item_start], _MATCH_FIELDS)

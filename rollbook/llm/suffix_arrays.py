@@ -8,11 +8,20 @@ from rollbook.llm.arrays import expand, starts_run
 
 
 class SuffixArray:
-    """The suffixes of a text of non-negative codes in order. Its last code must occur only once."""
+    """The suffixes of a text of non-negative codes in order.
+
+    Its last code must occur only once, and in no query. The first few codes of a suffix are packed
+    into one number, its head, so that sorting and searching compare them all at once.
+    """
 
     def __init__(self, text: np.ndarray) -> None:
         self.text = text
-        self.suffixes = _sort_suffixes(text)
+        self._unused_code = int(text.max(initial=0)) + 1
+        self._code_bits = self._unused_code.bit_length()
+        self._head_codes = 63 // self._code_bits
+        heads = self._heads(text)
+        self.suffixes = _sort_suffixes(heads, self._head_codes)
+        self._sorted_heads = heads[self.suffixes]
 
     def maximal_matches(
         self, query: np.ndarray, starts: np.ndarray, widths: np.ndarray
@@ -32,16 +41,37 @@ class SuffixArray:
         self, query: np.ndarray, starts: np.ndarray, widths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """For each query suffix, the range of suffixes that share its first ``widths`` codes."""
-        low = np.zeros(len(starts), np.int64)
-        high = np.full(len(starts), len(self.text))
-        live = np.arange(len(starts))
-        for depth in range(widths.max(initial=0)):
+        low, high = self._search_heads(query, starts, widths)
+        live = np.flatnonzero(low < high)
+        for depth in range(self._head_codes, widths.max(initial=0)):
             live = live[(low[live] < high[live]) & (depth < widths[live])]
             wanted = query[starts[live] + depth]
             low[live] = self._bisect(low[live], high[live], depth, wanted)
             high[live] = self._bisect(low[live], high[live], depth, wanted + 1)
         return low, high
 
+    def _heads(self, codes: np.ndarray) -> np.ndarray:
+        """The head of every suffix. Those near the end are filled up with zeros."""
+        heads = np.zeros(len(codes), np.int64)
+        for shift in range(self._head_codes):
+            following = codes[shift:]
+            heads <<= self._code_bits
+            heads[: len(following)] |= following
+        return heads
+
+    def _search_heads(
+        self, query: np.ndarray, starts: np.ndarray, widths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ranges of ``search``, as far as heads can tell. Nearly all come out empty."""
+        ignored = (1 << self._code_bits * np.maximum(self._head_codes - widths, 0)) - 1
+        wanted = self._heads(np.where(query < 0, self._unused_code, query))[starts]
+        least, most = wanted & ~ignored, wanted | ignored
+        low = np.searchsorted(self._sorted_heads, least)
+        high = low.copy()
+        found = np.flatnonzero(self._sorted_heads.take(low, mode="clip") <= most)
+        high[found] = np.searchsorted(self._sorted_heads, most[found], side="right")
+        return low, high
+
     def _bisect(
         self, low: np.ndarray, high: np.ndarray, depth: int, wanted: np.ndarray
     ) -> np.ndarray:
@@ -84,16 +114,9 @@ class SuffixArray:
         return suffix[order], positions[order]
 
 
-def _sort_suffixes(text: np.ndarray) -> np.ndarray:
-    """Prefix doubling, which after the first pass sorts only the suffixes that are still tied."""
-    size = len(text)
-    bits = max(int(text.max(initial=0)).bit_length(), 1)
-    depth = min(63 // bits, size)
-    keys = np.zeros(size, np.int64)
-    for shift in range(depth):
-        keys <<= bits
-        keys[: size - shift] |= text[shift:]
-
+def _sort_suffixes(keys: np.ndarray, depth: int) -> np.ndarray:
+    """Prefix doubling from keys for the first ``depth`` codes. Later passes sort only the ties."""
+    size = len(keys)
     suffixes, tied = np.arange(size), np.arange(size)
     rank = np.empty(size, np.int64)
     while len(tied):

@@ -40,8 +40,26 @@ def test_suffixes_are_in_order(codes, stop):
     assert SuffixArray(np.array(text, np.int32)).suffixes.tolist() == expected
 
 
+@given(
+    st.lists(st.integers(0, 2), max_size=80),
+    st.lists(st.lists(st.integers(-1, 2), min_size=1, max_size=7), max_size=10),
+    st.sampled_from([3, 2**15 - 1, 2**20, 2**31 - 2]),
+)
+def test_search_finds_every_occurrence_whatever_a_head_holds(codes, items, stop):
+    text = [*codes, stop]
+    array = SuffixArray(np.array(text, np.int32))
+    query = np.array([code for item in items for code in (*item, -1)], np.int32)
+    widths = np.array(list(map(len, items)), np.int64)
+    ranges = array.search(query, np.cumsum(widths + 1) - widths - 1, widths)
+    for item, low, high in zip(items, *ranges, strict=True):
+        expected = [start for start in range(len(text)) if text[start : start + len(item)] == item]
+        assert sorted(array.suffixes[low:high]) == expected
+
+
 @pytest.mark.parametrize(
-    "division", [{}, {"shard_bytes": 200, "block_bytes": 300}], ids=["whole", "shards and blocks"]
+    "division",
+    [{}, {"shard_bytes": 200, "block_bytes": 300}, {"block_bytes": 60, "blocks_per_pass": 5}],
+    ids=["whole", "shards and blocks", "several passes"],
 )
 def test_matches_equal_direct_comparison(division):
     chance = random.Random(7)
@@ -60,6 +78,14 @@ def test_matches_equal_direct_comparison(division):
         assert row.longest_match == max((m[1] for m in expected), default=0)
 
 
+def test_blocks_of_one_pass_share_their_arrays_and_copy_no_document():
+    benchmark = frame(item_id=range(6), text=[f"{PROSE} {number}" for number in range(6)])
+    found = with_benchmark_matches(documents([PROSE]), benchmark, block_bytes=2 * len(PROSE))
+    assert found.inputFiles() == []
+    assert found._jdf.queryExecution().executedPlan().toString().count("in_pieces(") == 1
+    assert [match.item_id for match in found.first().matches] == list("012345")
+
+
 def test_ten_words_match_whatever_their_case_and_punctuation():
     words = PROSE.split()
     texts = ["x " + "_\n".join(words[3:13]).upper(), " ".join(words[3:12]), "CAFÉ", "(Café)"]
