@@ -7,7 +7,7 @@ instead of their rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +26,17 @@ def roll_up(counts: DataFrame, *keys: Sql) -> DataFrame:
 
 
 def join_tallies(
-    left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    join: Callable[..., DataFrame] = DataFrame.join,
 ) -> DataFrame:
-    """The tally that an inner or left join of the underlying rows would have."""
-    joined = left.join(right.withColumnRenamed("n", "matches"), on, how)
+    """The tally that an inner or left join of the underlying rows would have.
+
+    Where a key can be hot even in a tally, pass a ``join`` that scatters it.
+    """
+    joined = join(left, right.withColumnRenamed("n", "matches"), on, how)
     return joined.withColumn("n", F.expr("n * coalesce(matches, 1)")).drop("matches")
 
 

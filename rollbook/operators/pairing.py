@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from rollbook.functions.codes import IS_QUALIFIED
 from rollbook.functions.levels import LevelScheme
 from rollbook.operators.counting import join_tallies, roll_up, tally
-from rollbook.operators.joins import splittable_join
+from rollbook.operators.groups import HOT_GROUP_ROWS
+from rollbook.operators.joins import lookup_join, splittable_join
 
 
 def pair_with_staff(
@@ -20,18 +22,25 @@ def pair_with_staff(
     by: Sequence[str] = (),
     staff_columns: Sequence[str] = ("gender",),
     how: str = "inner",
+    hot_group_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Tally assignments by year, ``level``, their columns in ``by`` and the staff columns.
 
     An assignment counts once for every staff row that matches it. Both tables are counted before
     they are joined, so an id that repeats in both gives a product of counts and not of rows. The
-    staff table grows with the system; Spark broadcasts it only when it measures it to be small.
+    staff table grows with the system and is broadcast only while it is small. Beyond that, ids that
+    stay hot after counting, such as a stopgap or null id at every school, are salted.
     """
+    if how == "inner":
+        assignments = assignments.where("staff_id IS NOT NULL")
+    posts = tally(assignments, "staff_id", "school_year", f"{scheme.level()} AS level", *by)
     return join_tallies(
-        tally(assignments, "staff_id", "school_year", f"{scheme.level()} AS level", *by),
+        # With the same filters and a need for ``n``, the search for hot ids shares the join's scan.
+        posts.where("n > 0"),
         tally(staff, "staff_id", *staff_columns),
-        "staff_id",
+        ["staff_id"],
         how,
+        partial(lookup_join, hot_group_rows=hot_group_rows),
     ).drop("staff_id")
 
 

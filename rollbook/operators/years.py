@@ -12,6 +12,9 @@ from rollbook.functions.text import Sql
 # One school year or several. ``None`` among several stands for the rows without a year.
 Years = int | Iterable[int | None]
 
+# Room for every slip in four digits. Any more different years mean that the column holds no years.
+MOST_YEARS = 20_000
+
 
 def is_in_years(years: Years) -> Sql:
     """A test for the given years that prunes partitions and reaches a database."""
@@ -27,9 +30,15 @@ def in_years(rows: DataFrame, years: Years) -> DataFrame:
 
 
 def years_in(*tables: DataFrame) -> list[int | None]:
-    """The different school years of the tables in ascending order, ``None`` last."""
+    """The different school years of the tables in ascending order, ``None`` last.
+
+    Jobs put this list into filters and write a folder for each year. More than ``MOST_YEARS``, as
+    when ids were loaded into the column, therefore raise ``ValueError`` before all are fetched.
+    """
     years = reduce(DataFrame.union, (table.select("school_year") for table in tables))
-    found = [year for (year,) in years.distinct().collect()]
+    found = [year for (year,) in years.distinct().orderBy("school_year").take(MOST_YEARS + 1)]
+    if len(found) > MOST_YEARS:
+        raise ValueError(f"school_year has over {MOST_YEARS} different values, such as {found[-1]}")
     return sorted(found, key=lambda year: (year is None, year))
 
 

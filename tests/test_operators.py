@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.functions.levels import TEACHER_LEVELS
 from rollbook.operators import groups
 from rollbook.operators.cells import CELL_KEY, replay_edits
 from rollbook.operators.components import components_by_peeling, connected_components
@@ -19,7 +20,8 @@ from rollbook.operators.joins import (
     salted_join,
     sparse_join,
 )
-from rollbook.operators.years import in_years, years_in
+from rollbook.operators.pairing import pair_with_staff
+from rollbook.operators.years import MOST_YEARS, in_years, years_in
 from rollbook.sources.tables import read_tables
 from tests.support import assert_rows, rows_of, settings, table
 
@@ -148,6 +150,37 @@ def test_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark):
         assert largest_partition_share(joined) < 0.3
 
 
+@pytest.mark.parametrize(("how", "hot_id"), [("inner", "0"), ("left", "0"), ("left", "NULL")])
+def test_teacher_at_every_school_scatters_and_counts_as_in_a_plain_join(spark, how, hot_id):
+    assignments = spark.range(8000).selectExpr(
+        f"IF(id % 4 > 0, {hot_id}, id % 997) AS staff_id",
+        "id DIV 2 AS school_id",
+        "2014 AS school_year",
+        "id % 15 AS class_code",
+    )
+    staff = spark.range(1200).selectExpr(
+        "id % 900 AS staff_id", "IF(id % 7 > 2, 'F', 'M') AS gender"
+    )
+    keys = ("school_year", f"{TEACHER_LEVELS.level()} AS level", "school_id", "gender")
+    expected = tally(assignments.join(staff, "staff_id", how), "staff_id", *keys).drop("staff_id")
+
+    with settings(spark, {**NO_COALESCING, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        paired = pair_with_staff(
+            assignments, staff, TEACHER_LEVELS, ["school_id"], how=how, hot_group_rows=100
+        )
+        assert rows_of(paired.select(expected.columns)) == rows_of(expected)
+        assert largest_partition_share(paired) < 0.4
+
+
+def test_ids_in_the_column_of_years_are_refused(spark):
+    def first(count):
+        return spark.range(count).selectExpr("INT(id) AS school_year")
+
+    assert years_in(first(MOST_YEARS)) == list(range(MOST_YEARS))
+    with pytest.raises(ValueError, match="school_year has over"):
+        years_in(first(5), first(MOST_YEARS + 1))
+
+
 def test_rows_get_their_own_group_s_totals_and_a_hot_group_scatters(spark):
     rows = spark.range(8000).selectExpr("id", "IF(id < 6000, -1, id % 1500) AS key")
 
