@@ -23,11 +23,14 @@ from pyspark.sql import functions as F
 from rollbook.functions.ages import census_day
 from rollbook.functions.text import Sql, known, quoted
 from rollbook.operators.components import connected_components
-from rollbook.operators.joins import possibly_among
-from rollbook.session import run_together, shuffle_width
+from rollbook.operators.counting import tally
+from rollbook.operators.groups import BUSIEST_GROUPS, HOT_GROUP_ROWS
+from rollbook.operators.joins import possibly_among, sparse_join
+from rollbook.session import run_together, shuffle_width, tasks_for
 from rollbook.sources.workspace import stage
 
 RECORD = ("student_id", "school_year", "school_id", "class_code", "gender", "dob")
+_COUNTED_RECORD = (*RECORD, "n_rows", "declares_past")
 
 # What is entered for an unknown birth: a placeholder, or a day of the school year itself.
 _IS_NO_REAL_BIRTH = f"dob = DATE'1900-01-01' OR dob > {census_day()}"
@@ -49,13 +52,14 @@ MATCH_KEYS = (
 )
 
 
-def link_records(enrolment: DataFrame) -> DataFrame:
+def link_records(enrolment: DataFrame, hot_id_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Every different record with its ``n_rows``, ``has_own_id`` and ``child_id``.
 
     A child's id is the lowest of their own student ids. A child who has none gets a number above
-    2^62 that is derived from a record. No child has two own ids in the same year.
+    2^62 that is derived from a record. No child has two own ids in the same year. The records of
+    an id with more than ``hot_id_rows`` rows scatter over all tasks, with the same result.
     """
-    records = stage(_with_trails(enrolment), "trails")
+    records = _with_trails(enrolment, hot_id_rows)
     successions, second_entries = run_together(
         records.sparkSession,
         lambda: stage(_mutual_best(_sole_candidates(_open_ends(records))), "successions"),
@@ -64,43 +68,103 @@ def link_records(enrolment: DataFrame) -> DataFrame:
     joined = successions.selectExpr("explode(array(earlier, later)) AS later")
     links = successions.unionByName(second_entries.join(joined, "later", "anti"))
     children = connected_components(links.selectExpr("0 AS graph", "earlier AS a", "later AS b"))
-    return records.join(_without_clashes(children, records), "trail", "left").selectExpr(
+    linked = stage(_without_clashes(children, records), "linked")
+    return sparse_join(records, linked, ["trail"], "left").selectExpr(
         *RECORD, "n_rows", "has_own_id", "coalesce(component, trail) AS child_id"
     )
 
 
-def _with_trails(enrolment: DataFrame) -> DataFrame:
-    """Each different record with its ``trail``, that one's ``birth`` and ``sex``, and its ends."""
-    salt = f"pmod(hash({', '.join(RECORD)}), {shuffle_width(enrolment.sparkSession)})"
-    records = enrolment.groupBy(*RECORD).agg(
+def _with_trails(enrolment: DataFrame, hot_id_rows: int) -> DataFrame:
+    """Each different record with its ``trail``, that one's ``birth`` and ``sex``, and its ends.
+
+    The rows of an ordinary id are shuffled once, and settled by the task that gets them. Hot and
+    missing ids, and those that have two birth dates in a year, are settled by joins.
+    """
+    hot_ids = (
+        tally(enrolment.where(known("student_id")), "student_id")
+        .where(f"n > {hot_id_rows}")
+        .orderBy(F.desc("n"), "student_id")
+        .limit(BUSIEST_GROUPS)
+    )
+    hot_ids, n_tasks = run_together(
+        enrolment.sparkSession, lambda: stage(hot_ids, "hot-ids"), lambda: tasks_for(enrolment)
+    )
+    marked = enrolment.join(F.broadcast(hot_ids), "student_id", "left")
+    is_ordinary = F.expr("student_id IS NOT NULL AND n IS NULL")
+    ordinary = _different_records(marked.where(is_ordinary).repartition(n_tasks, "student_id"))
+    ordinary = stage(_settled_in_place(ordinary), "trails")
+    others = _different_records(marked.where(~is_ordinary))
+    others = stage(others.union(ordinary.where("is_doubtful").select(others.columns)), "records")
+
+    alike = ("student_id", "school_id", "birth", "sex")
+    number = f"IF({known(*alike)}, xxhash64({', '.join(alike)}), xxhash64({', '.join(RECORD)}))"
+    trail = f"IF(has_own_id, student_id, shiftrightunsigned({number}, 2) + shiftleft(1L, 62))"
+    return (
+        ordinary.where("NOT is_doubtful")
+        .drop("is_doubtful")
+        .unionByName(stage(_settled_by_joins(others), "other-trails"))
+        .withColumn("trail", F.expr(trail))
+    )
+
+
+def _different_records(enrolment: DataFrame) -> DataFrame:
+    return enrolment.groupBy(*RECORD).agg(
         F.expr("count(*) AS n_rows"),
         F.expr("bool_or(status IN ('P', 'R', 'T')) AS declares_past"),
         F.expr(f"IF({_IS_NO_REAL_BIRTH}, NULL, dob) AS birth"),
         F.expr("upper(trim(gender)) AS sex"),
-        F.expr(f"{salt} AS salt"),
     )
-    records = stage(records, "records")
-    same_year = "student_id = own_id AND school_year <=> own_year AND salt = own_salt"
-    alike = ("student_id", "school_id", "birth", "sex")
-    number = f"IF({known(*alike)}, xxhash64({', '.join(alike)}), xxhash64({', '.join(RECORD)}))"
-    return records.join(_years_of_own_ids(records), F.expr(same_year), "left").selectExpr(
-        *RECORD,
-        *("n_rows", "declares_past", "previous_year", "next_year"),
-        "own_id IS NOT NULL AS has_own_id",
-        f"coalesce(own_id, shiftrightunsigned({number}, 2) + shiftleft(1L, 62)) AS trail",
-        "coalesce(usual_birth, birth) AS birth",
-        "coalesce(usual_sex, sex) AS sex",
+
+
+def _settled_in_place(records: DataFrame) -> DataFrame:
+    """Records that travel inside the years of their id, unchanged if that ``is_doubtful``."""
+    carried = [name for name in records.columns if name not in ("student_id", "school_year")]
+    return (
+        _years_of_ids(records, f"collect_list(struct({', '.join(carried)})) AS records")
+        .selectExpr("*", "inline(records)")
+        .selectExpr(*_settled_if("is_own AND NOT is_doubtful"), "is_doubtful")
+    )
+
+
+def _settled_by_joins(records: DataFrame) -> DataFrame:
+    """Records that look up the year of their id, however many of them it has.
+
+    Such a year comes once for each salt of its records, so that the records of a stopgap id can
+    scatter over all tasks to look for it.
+    """
+    salt = f"pmod(hash({', '.join(RECORD)}), {shuffle_width(records.sparkSession)})"
+    records = records.withColumn("salt", F.expr(salt))
+    identified = records.where(known("student_id"))
+    years = _years_of_ids(identified, "collect_set(salt) AS salts")
+    own_years = (
+        years.where("is_own")
+        .join(_shared_ids(identified), "student_id", "anti")
+        .withColumnsRenamed({"student_id": "own_id", "school_year": "own_year"})
+        .withColumn("own_salt", F.explode("salts"))
     )
+    same_year = F.expr("student_id = own_id AND school_year <=> own_year AND salt = own_salt")
+    return records.join(own_years, same_year, "left").selectExpr(*_settled_if("own_id IS NOT NULL"))
+
+
+def _settled_if(has_own_id: Sql) -> list[Sql]:
+    """A record's columns. Under an own id, it takes that child's neighbouring years and traits."""
+    return [
+        *_COUNTED_RECORD,
+        f"{has_own_id} AS has_own_id",
+        *(f"IF({has_own_id}, {name}, NULL) AS {name}" for name in ("previous_year", "next_year")),
+        *(f"IF({has_own_id}, usual_{name}, {name}) AS {name}" for name in ("birth", "sex")),
+    ]
 
 
-def _years_of_own_ids(records: DataFrame) -> DataFrame:
-    """The years in which an id is one child's, with that child's commonest birth date and gender.
+def _years_of_ids(records: DataFrame, gathered: Sql) -> DataFrame:
+    """One row for each year of an id, with one more aggregate ``gathered`` from its records.
 
-    The windows see one row for each year of an id. Such a row comes once for each salt of its
-    records, so that the records of a stopgap id can scatter over all tasks to look for it.
+    A year ``is_own`` until the id passes to another child. The commonest birth date and gender are
+    those of the own years. An id ``is_doubtful`` if any of its years has two birth dates.
     """
     so_far = "OVER (PARTITION BY student_id ORDER BY school_year)"
-    in_all = "OVER (PARTITION BY student_id)"
+    in_all = """OVER (PARTITION BY student_id ORDER BY school_year
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
     traits = {f"trait_{n}": _as_bits(v) for n, v in enumerate((*_BIRTH_PARTS, "sex", "school_id"))}
     compared = {**traits, "low_class": "min(class_code)", "high_class": "max(class_code)"}
     # Something breaks only if no record of the year agrees in it with any of the year before.
@@ -109,31 +173,26 @@ def _years_of_own_ids(records: DataFrame) -> DataFrame:
         """high_class < last_low_class
             OR low_class - last_high_class > 1L + school_year - previous_year""",
     ]
-    identified = records.where(known("student_id"))
-    years = identified.groupBy("student_id", "school_year").agg(
+    years = records.groupBy("student_id", "school_year").agg(
         *(F.expr(value).alias(name) for name, value in compared.items()),
         *(F.max(name).alias(name) for name in ("birth", "sex")),
-        F.expr("min(birth) != max(birth) AS has_two_births"),
-        F.collect_set("salt").alias("salts"),
+        F.expr("(min(birth) != max(birth)) IS TRUE AS has_two_births"),
+        F.expr(gathered),
     )
-    years = stage(years, "years-of-ids")
-    doubtful = possibly_among(identified, years.where("has_two_births"), ["student_id"])
     return (
-        years.join(_shared_ids(doubtful), "student_id", "anti")
-        .selectExpr(
+        years.selectExpr(
             "*",
             *(f"lag({name}) IGNORE NULLS {so_far} AS last_{name}" for name in compared),
             f"lag(school_year) {so_far} AS previous_year",
         )
-        .selectExpr("*", f"max({_how_many(breaks)}) {so_far} AS most_breaks")
-        .where(f"most_breaks < {BREAKS_OF_ANOTHER_CHILD}")
+        .selectExpr("*", f"max({_how_many(breaks)}) {so_far} < {BREAKS_OF_ANOTHER_CHILD} AS is_own")
         .selectExpr(
-            *("student_id AS own_id", "school_year AS own_year", "salts", "previous_year"),
-            f"lead(school_year) {so_far} AS next_year",
-            f"mode(birth, true) {in_all} AS usual_birth",
-            f"mode(sex, true) {in_all} AS usual_sex",
+            "* EXCEPT (birth, sex)",
+            f"lead(IF(is_own, school_year, NULL)) {so_far} AS next_year",
+            f"mode(IF(is_own, birth, NULL), true) {in_all} AS usual_birth",
+            f"mode(IF(is_own, sex, NULL), true) {in_all} AS usual_sex",
+            f"max(has_two_births) {in_all} AS is_doubtful",
         )
-        .withColumn("own_salt", F.explode("salts"))
     )
 
 
@@ -178,16 +237,20 @@ def _how_many(tests: Iterable[Sql]) -> Sql:
 def _open_ends(records: DataFrame) -> DataFrame:
     """Where trails break off (``is_earlier``) and take up, under the year after the break.
 
-    A record without an own id is open at both ends.
+    A record without an own id is open at both ends. An end that faces a year without any records,
+    as all do at the start and the close of the register, has nothing to meet.
     """
     both_ends = """stack(2,
         true, school_year + 1L, next_year, next_year = school_year + 1L,
         false, school_year + 0L, previous_year, previous_year = school_year - 1L
     ) AS (is_earlier, year_after, neighbour, goes_on)"""
+    years = records.selectExpr("school_year + 0L AS faced_year").distinct()
     return (
         records.where(known("school_year"))
         .selectExpr("*", both_ends)
         .where("goes_on IS NOT TRUE")
+        .withColumn("faced_year", F.expr("IF(is_earlier, year_after, year_after - 1)"))
+        .transform(possibly_among, years, ["faced_year"])
         .withColumns({"school_year": F.col("year_after"), "is_outer_end": F.isnull("neighbour")})
     )
 
@@ -211,8 +274,12 @@ def _second_entries(records: DataFrame) -> DataFrame:
             for birth in _NEARLY_THE_BIRTH
         ),
     ]
+    keyed = records.withColumn("exact_key", F.expr(keys[0]))
+    unowned = keyed.where("NOT has_own_id")
     return (
-        records.selectExpr("*", f"explode(array({', '.join(keys)})) AS match_key")
+        possibly_among(keyed.where("has_own_id"), unowned, ["exact_key"])
+        .unionByName(unowned)
+        .selectExpr("*", f"explode(array({', '.join(keys)})) AS match_key")
         .where(known("match_key"))
         .groupBy("match_key")
         .agg(
@@ -276,9 +343,10 @@ def _without_clashes(children: DataFrame, records: DataFrame) -> DataFrame:
     members = children.selectExpr("component", "explode(array(node, component)) AS trail")
     clashes = (
         records.where(f"has_own_id AND {known('school_year')}")
-        .join(members.distinct(), "trail")
+        .select("trail", "school_year")
+        .transform(sparse_join, members.distinct(), ["trail"])
         .groupBy("component", "school_year")
         .agg(F.expr("min(trail) != max(trail) AS is_clash"))
         .where("is_clash")
     )
-    return children.join(clashes, "component", "anti").withColumnRenamed("node", "trail")
+    return children.join(clashes, "component", "anti").selectExpr("node AS trail", "component")

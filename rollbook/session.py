@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
@@ -9,7 +10,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -23,6 +24,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# What one task groups or sorts at a time, in a few hundred megabytes.
+ROWS_PER_TASK = 500_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -39,6 +43,16 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Count the rows, and say how many tasks use every core and get at most ``ROWS_PER_TASK``.
+
+    Adaptive execution never widens a shuffle, and merges its partitions by their compressed size,
+    which for narrow rows is a small part of the memory that they take.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
 def with_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
     """A second session with the same settings but for the given ones."""
     sibling = spark.newSession()

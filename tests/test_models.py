@@ -22,6 +22,7 @@ from tests.support import (
     run_sql,
     sample_tables,
     settings,
+    shuffled_rows,
     table,
 )
 
@@ -397,3 +398,32 @@ def test_linkage_keeps_every_record_and_gives_no_child_two_ids_at_once(enrolment
     assert_matches_sql(linked.select(*linkage.RECORD, "n_rows"), records, source)
     ids = linked.where("has_own_id AND school_year IS NOT NULL").groupBy("child_id", "school_year")
     assert ids.agg(F.count_distinct("student_id").alias("n")).where("n > 1").isEmpty()
+
+
+def test_linkage_is_the_same_whichever_ids_count_as_hot(spark, awkward_source):
+    enrolment = read_table(spark, awkward_source, "enrolment")
+    in_place = rows_of(linkage.link_records(enrolment))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert rows_of(linkage.link_records(enrolment, hot_id_rows=0)) == in_place
+
+
+def test_linkage_shuffles_the_records_of_ordinary_ids_once(spark, monkeypatch):
+    rows = [
+        (student, 2010 + year, student % 9, 1 + year, "F", date(2003, 1, 1) + timedelta(student))
+        for student in range(300)
+        for year in range(8)
+    ]
+    rows.append((None, 2018, 0, 9, "F", date(2003, 1, 1)))
+    enrolment = table("enrolment", " ".join(linkage.RECORD), rows, status="P")
+    stage, shuffled = linkage.stage, []
+
+    def counting(staged, name):
+        shuffled.extend(shuffled_rows(staged))
+        return stage(staged, name)
+
+    monkeypatch.setattr(linkage, "stage", counting)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        linked = linkage.link_records(enrolment)
+        shuffled.extend(shuffled_rows(linked))
+    assert sum(n > 0.9 * len(rows) for n in shuffled) == 1
+    assert_rows(linked, "child_id", [(row[0] or 0,) for row in rows])
