@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,13 +21,21 @@ from rollbook.streaming.batches import add_to_counts, each_batch
 _STUDENT_YEAR = ["student_id", "school_year"]
 _SCHOOL_YEAR = ["school_id", "school_year"]
 
+# A record as the state keeps it. Stored checkpoints depend on this layout.
+_SIGHTING = np.dtype(
+    [("school_year", "<i4"), ("recorded_at", "<i8"), ("school_id", "<i8"), ("batch", "<i8")]
+)
+# In a stream the current time is that of the batch, also when it is replayed.
+_BATCH = "unix_micros(current_timestamp()) AS batch"
+RECORDS_IN_MEMORY = 1_500_000
+
 
 def school_rolls(enrolment: Feed, folder: str) -> DataStreamWriter:
     """Keep every school's roll, with each student at the school of their latest record.
 
-    Spark's state places the students, but does not say where one was placed before. For a student
-    who has had one school so far, any earlier record says so. The few with several are listed in
-    the table ``movers``, which is updated after the rolls so that a replay finds it as it was.
+    Spark's state places the students. For one who has had a single school so far, any earlier
+    record says where they were counted before. The few with several are listed in the table
+    ``movers``, which is updated after the rolls so that a replay finds it as it was.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -46,24 +59,86 @@ def school_rolls(enrolment: Feed, folder: str) -> DataStreamWriter:
 
 
 def _placements(enrolment: DataFrame) -> DataFrame:
-    """The school of each student who is new or may have moved, from a state of fixed size.
+    """The school of each student who is new in a year or may have moved in it.
 
-    ``earlier_school_id`` is from some record of an earlier batch. In a stream the current time is
-    that of the batch, also when it is replayed, so it tells the batches apart.
+    The time that state takes goes by its keys and bytes. So all years of a student share one key,
+    and are packed. ``earlier_school_id`` is from some record of an earlier batch.
     """
-    sighting = "struct(batch_time, school_id)"
-    earlier_school = """CASE WHEN first.batch_time != current_timestamp() THEN first.school_id
-        WHEN last.batch_time != current_timestamp() THEN last.school_id END"""
-    return (
+    records = (
         enrolment.where(known(*_STUDENT_YEAR, "school_id"))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*_STUDENT_YEAR)
-        .agg(
-            F.expr("max(struct(recorded_at, school_id)).school_id AS school_id"),
-            F.expr("min(school_id) < max(school_id) AS has_several_schools"),
-            F.expr(f"min({sighting}) AS first"),
-            F.expr(f"max({sighting}) AS last"),
-        )
-        .selectExpr("* EXCEPT (first, last)", f"{earlier_school} AS earlier_school_id")
-        .where("has_several_schools OR earlier_school_id IS NULL")
+        .select(*_STUDENT_YEAR, "recorded_at", "school_id")
+        # Most of a student's years meet in one task, and a stopgap id still scatters.
+        .repartition("student_id", "school_id")
+        .selectExpr("*", _BATCH)
+    )
+    states = _pack(records).groupBy("student_id").agg(F.collect_list("parcel").alias("parcels"))
+    return _place(states.selectExpr("*", _BATCH))
+
+
+def _pack(records: DataFrame) -> DataFrame:
+    """A ``parcel`` of each student's latest record in each year, of those held at a time.
+
+    Repeated rows and the many records of a stopgap id therefore stay out of the state.
+    """
+
+    # Nested functions are shipped by value, so executors do not need this package installed.
+    def parcels(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        lowest, rows = np.iinfo(np.int64).min, pa.Table.from_batches(batches)
+        student, *fields = (column.cast("int64").fill_null(lowest).to_numpy() for column in rows)
+        year, recorded_at, school, _ = fields
+        order = np.lexsort((school, recorded_at, year, student))
+        differs_from_next = (np.diff(student[order]) != 0) | (np.diff(year[order]) != 0)
+        latest = order[np.append(differs_from_next, True)]
+
+        sightings = np.rec.fromarrays([field[latest] for field in fields], dtype=_SIGHTING)
+        students, starts = np.unique(student[latest], return_index=True)
+        offsets = (np.append(starts, len(latest)) * _SIGHTING.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(sightings.tobytes())]
+        packed = pa.Array.from_buffers(pa.binary(), len(students), buffers)
+        return pa.record_batch({"student_id": students, "parcel": packed})
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = [], 0
+        for batch in batches:
+            held.append(batch)
+            n_held += batch.num_rows
+            if n_held >= RECORDS_IN_MEMORY:
+                yield parcels(held)
+                held, n_held = [], 0
+        if n_held:
+            yield parcels(held)
+
+    return records.mapInArrow(pack, "student_id BIGINT, parcel BINARY")
+
+
+def _place(states: DataFrame) -> DataFrame:
+    """The placements in the years for which the current batch brought a student's records."""
+
+    def placements(students: pa.RecordBatch) -> pa.RecordBatch:
+        packed = pc.binary_join(students["parcels"].cast(pa.list_(pa.binary())), b"")
+        seen = np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), _SIGHTING)
+        n_seen = pc.binary_length(packed).to_numpy() // _SIGHTING.itemsize
+        student = np.repeat(students["student_id"].to_numpy(), n_seen)
+        order = np.lexsort((seen["school_id"], seen["recorded_at"], seen["school_year"], student))
+        student, year, school = student[order], seen["school_year"][order], seen["school_id"][order]
+        is_new = seen["batch"][order] == students["batch"][0].as_py()
+
+        starts = np.flatnonzero(np.append(True, (np.diff(student) != 0) | (np.diff(year) != 0)))
+        latest = np.append(starts[1:], len(seen)) - 1
+        has_several = np.minimum.reduceat(school, starts) < np.maximum.reduceat(school, starts)
+        earlier = np.maximum.reduceat(np.where(is_new, -1, np.arange(len(seen))), starts)
+        return pa.record_batch(
+            {
+                "student_id": student[latest],
+                "school_year": year[latest],
+                "school_id": school[latest],
+                "has_several_schools": has_several,
+                "earlier_school_id": pa.array(school[earlier], mask=earlier < 0),
+            }
+        ).filter(np.logical_or.reduceat(is_new, starts) & (has_several | (earlier < 0)))
+
+    return states.mapInArrow(
+        lambda batches: (placements(batch) for batch in batches if batch.num_rows),
+        """student_id BIGINT, school_year INT, school_id BIGINT,
+        has_several_schools BOOLEAN, earlier_school_id BIGINT""",
     )
