@@ -11,6 +11,7 @@ from rollbook.functions.levels import STAGES, TEACHER_LEVELS
 from rollbook.functions.text import first_match, known, text_array
 from rollbook.operators.counting import tally
 from rollbook.operators.pairing import with_qualification
+from rollbook.session import tasks_for
 
 _SCHOOL_YEAR = ("school_id", "school_year")
 
@@ -83,8 +84,8 @@ def _count_people(
     enrolment: DataFrame, assignments: DataFrame, staff: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
     """Different students, teachers and qualified teachers in every group that has any."""
-    students = enrolment.where(known("student_id")).select(*keys, "student_id").distinct()
-    teachers = assignments.where(known("staff_id")).select(*keys, "staff_id").distinct()
+    students = _members(enrolment, keys, "student_id")
+    teachers = _members(assignments, keys, "staff_id")
     return (
         students.unionByName(with_qualification(teachers, staff), allowMissingColumns=True)
         .groupBy(*keys)
@@ -94,3 +95,13 @@ def _count_people(
             F.count_if("is_qualified").alias("n_qualified"),
         )
     )
+
+
+def _members(rows: DataFrame, keys: Sequence[str], person: str) -> DataFrame:
+    """Each known person once in each of their groups, from tasks that do not grow with the table.
+
+    Ranges keep a group's members together, so they are counted before the next shuffle, and still
+    split a very large group. Copies of a row meet in one task, where they take no further memory.
+    """
+    members = rows.where(known(person)).select(*keys, person)
+    return members.repartitionByRange(tasks_for(rows), *keys, person).distinct()
