@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollbook.sources.files import Folder, partition_number
+from rollbook.sources.sinks import BY_YEAR, writer_for
 
 
 class Loads:
@@ -25,7 +26,7 @@ class Loads:
     def add(self, rows: DataFrame) -> int:
         """Write rows as a new load and return its number."""
         load = self.last() + 1
-        rows.write.parquet(self._folder / f"load={load}", partitionBy="school_year")
+        writer_for(rows, BY_YEAR).parquet(self._folder / f"load={load}")
         return load
 
     def read(self, after: int = 0, until: int | None = None) -> DataFrame:

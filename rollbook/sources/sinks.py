@@ -6,9 +6,10 @@ import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from rollbook.session import with_settings
 from rollbook.sources.files import Folder
 
 BY_YEAR = ("school_year",)
@@ -16,6 +17,9 @@ BY_YEAR_AND_SHEET = ("school_year", "sheet")
 
 _MARKER = "_published.json"
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_YEARS = 32
+
 _FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"},
@@ -47,10 +51,8 @@ def publish(
     earlier = {name: folder.any_file_in(name) for name in folder.glob("/".join(levels))}
 
     options = _FORMAT_OPTIONS[file_format]
-    writer = (rows.hint("rebalance", *partition_by) if rebalance else rows).write
-    writer.options(**options, partitionOverwriteMode="dynamic").save(
-        path, file_format, "overwrite", list(partition_by)
-    )
+    writer = writer_for(rows.hint("rebalance", *partition_by) if rebalance else rows, partition_by)
+    writer.options(**options, partitionOverwriteMode="dynamic").save(path, file_format, "overwrite")
     # Spark replaces only the partitions that it has rows for. The others must now read as empty.
     for partition, earlier_file in earlier.items():
         if earlier_file is not None and folder.exists(earlier_file):
@@ -74,10 +76,31 @@ def append_new(
     if folder.exists():
         missing = rows.join(read_published(spark, path, rows.schema), list(key), "left_anti")
     load = f"load={datetime.now(timezone.utc):%Y%m%dT%H%M%S}_{uuid.uuid4().hex[:8]}"
-    missing.write.parquet(folder / load, partitionBy=list(partition_by))
+    writer_for(missing, partition_by).parquet(folder / load)
     return read_published(spark, path, rows.schema)
 
 
+def writer_for(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    """A writer of partitioned folders. By year, a task passes each row straight to its year's file.
+
+    Spark would otherwise hold and sort all rows of the task first. It still sorts what is left once
+    a task has ``_OPEN_YEARS`` files open. The setting is made in a second session, so that it does
+    not reach the caller's other writes.
+    """
+    spark = rows.sparkSession
+    # Dropping a view of cached rows would drop them from the cache.
+    if tuple(partition_by) == BY_YEAR and not rows.is_cached:
+        open_files = spark.conf.get(_OPEN_FILES_SETTING, None) or _OPEN_YEARS
+        session = with_settings(spark, {_OPEN_FILES_SETTING: open_files})
+        view = f"rows_{uuid.uuid4().hex}"
+        rows.createGlobalTempView(view)
+        try:
+            rows = session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        finally:
+            spark.catalog.dropGlobalTempView(view)
+    return rows.write.partitionBy(*partition_by)
+
+
 def read_published(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
 ) -> DataFrame:

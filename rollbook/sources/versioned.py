@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollbook.sources.files import Folder, partition_number
+from rollbook.sources.sinks import writer_for
 
 
 class VersionedTable:
@@ -70,7 +71,8 @@ class VersionedTable:
         """Put rows in place of the named partitions, or of the whole table."""
         number = self._marker.get("number", 0) + 1
         update = f"update={number:08d}_{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(self._data / update, partitionBy=self._partition_by)
+        partition_by = [self._partition_by] if self._partition_by else []
+        writer_for(rows, partition_by).parquet(self._data / update)
         kept = set(self._folders_in(None)).difference(self._folders_in(partitions))
         marker = {
             "number": number,

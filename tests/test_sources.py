@@ -8,6 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.sources import workspace
@@ -82,6 +83,34 @@ def test_publish_refuses_to_replace_a_table_that_it_did_not_write(spark, tmp_pat
     assert_rows(spark.read.parquet(path), "status", [("theirs",)])
 
 
+@pytest.mark.parametrize(
+    "write",
+    [
+        lambda rows, path: publish(rows, path),
+        lambda rows, path: append_new(rows, path, ["id"], ["school_year"]),
+        lambda rows, path: Loads(rows.sparkSession, path, rows.schema).add(rows),
+        lambda rows, path: VersionedTable(rows.sparkSession, path, "school_year").replace(rows),
+    ],
+)
+def test_a_task_writes_its_years_while_it_is_still_reading(spark, tmp_path, write):
+    def has_begun_writing():
+        return any(tmp_path.rglob("part-*"))
+
+    early = spark.range(0, 50_000, numPartitions=1).selectExpr("id", "true AS has_begun")
+    last = spark.range(-1, 0, numPartitions=1).select("id", F.udf(has_begun_writing, "boolean")())
+    rows = early.union(last).coalesce(1).selectExpr("*", "INT(2010 + id % 3) AS school_year")
+
+    write(rows, path := str(tmp_path / "table"))
+    assert spark.read.parquet(path).where("has_begun").count() == 50_001
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+    assert not spark.catalog.listTables("global_temp", "rows_*")
+
+
+def test_publish_keeps_all_rows_of_more_years_than_it_has_open_files(tmp_path):
+    rows = [(year, status) for status in "ab" for year in (None, *range(1980, 2020))]
+    assert_rows(publish(statuses(*rows).coalesce(1), str(tmp_path)), "*", rows)
+
+
 def test_append_new_adds_only_missing_keys(tmp_path):
     path = str(tmp_path / "table")
     append_new(statuses((2014, "a")), path, ["status"], ["school_year"])
