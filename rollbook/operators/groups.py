@@ -78,10 +78,10 @@ def with_successor(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     ranges = rows.repartitionByRange(*keys, *order).withColumn("stretch", F.spark_partition_id())
     stretches = stage(ranges, "stretches")
     handovers = (
-        stretches.groupBy(*keys, "stretch")
-        .agg(F.expr(f"min({turn}) AS head"))
-        .selectExpr(*keys, "stretch", f"lead(head) OVER ({group} ORDER BY stretch) AS next_head")
-        .where("next_head IS NOT NULL")
+        stretches.groupBy("stretch")
+        .agg(F.expr(f"min(struct({', '.join(keys)}, {turn} AS next_head)) AS first_row"))
+        # A group that outlasts its range opens the next, so one row of each range is enough.
+        .selectExpr("first_row.*", "lag(stretch) OVER (ORDER BY stretch) AS stretch")
     )
     within = f"lead({turn}) OVER ({group}, stretch ORDER BY {', '.join(order)})"
     return stretches.join(F.broadcast(handovers), [*keys, "stretch"], "left").selectExpr(

@@ -111,15 +111,23 @@ def sparse_join(
     keys: Sequence[str],
     how: Literal["inner", "left", "semi", "anti"] = "inner",
     hot_group_rows: int = HOT_GROUP_ROWS,
+    gather: bool = False,
 ) -> DataFrame:
     """A ``lookup_join`` for a lookup that matches few of the rows, such as a batch of changes.
 
     Even if it is too large to broadcast, only the rows that are ``possibly_among`` its keys are
     shuffled. A left or anti join reads the others once more, and passes them on where they lie.
+
+    Hot keys are sought in a further pass over all rows. ``gather`` saves that pass, for one more
+    shuffle of the few rows that may match: both the search and the join read them from there.
     """
     if _fits_a_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    joined = salted_join(possibly_among(rows, lookup, keys), lookup, keys, how, hot_group_rows)
+    nearby = possibly_among(rows, lookup, keys)
+    if gather:
+        # Dealt by all columns, the rows of a hot key scatter, and both readers share one shuffle.
+        nearby = nearby.repartition(*nearby.columns)
+    joined = salted_join(nearby, lookup, keys, how, hot_group_rows)
     if how in ("inner", "semi"):
         return joined
     strangers = rows.join(*_bloom_filter(rows, lookup, keys, FILTER_WORDS), "anti")

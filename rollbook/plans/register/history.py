@@ -45,7 +45,7 @@ def record_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
     earliest = arriving.groupBy(*keys).agg(F.min(F.struct(*_TURN)).alias("earliest"))
 
     end_so_far = "nvl2(ended_by, struct(valid_to AS valid_from, ended_by AS change_id), NULL)"
-    entered = sparse_join(history.where("change_id IS NULL"), earliest, keys, "left")
+    entered = sparse_join(history.where("change_id IS NULL"), earliest, keys, "left", gather=True)
     entered = entered.withColumn("successor", F.expr(f"least(earliest, {end_so_far})"))
 
     known = history.where("change_id IS NOT NULL")

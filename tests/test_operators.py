@@ -23,7 +23,7 @@ from rollbook.operators.joins import (
 from rollbook.operators.pairing import pair_with_staff
 from rollbook.operators.years import MOST_YEARS, in_years, years_in
 from rollbook.sources.tables import read_tables
-from tests.support import assert_rows, rows_of, settings, table
+from tests.support import assert_rows, rows_of, settings, shuffled_rows, table
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -236,3 +236,15 @@ def test_successors_equal_a_plain_window_and_a_hot_group_is_cut_up(spark):
         chained = groups.with_successor(rows, ["key"], ["at", "id"])
         assert rows_of(chained) == rows_of(rows.selectExpr("*", plain))
         assert largest_partition_share(chained.where("successor IS NOT NULL")) < 0.5
+
+
+def test_successors_are_handed_over_by_one_row_of_each_range(spark):
+    rows = spark.range(3000).selectExpr("id DIV 7 AS key", "nullif(id % 3, 1) AS at", "id")
+    plain = "lead(struct(at, id)) OVER (PARTITION BY key ORDER BY at, id)"
+
+    with settings(spark, {**NO_COALESCING, "spark.sql.shuffle.partitions": 16}):
+        chained = groups.with_successor(rows, ["key"], ["at", "id"])
+        *others, _ = sorted(shuffled_rows(chained))
+        assert max(others) <= 16
+        assert rows_of(chained) == rows_of(rows.selectExpr("*", plain))
+        assert groups.with_successor(rows.where("id < 0"), ["key"], ["at", "id"]).isEmpty()
