@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.rows import look_up
 from rollbook.operators.counting import tally
-from rollbook.operators.joins import join_own_totals
+from rollbook.operators.joins import join_own_totals, possibly_among
 from rollbook.session import run_together
 from rollbook.sources.workspace import stage
 
@@ -30,6 +30,8 @@ LINEAGE_DEPTH = 3
 _ROUNDING = 1e-9
 # One number for the set of texts in which something occurs.
 _TEXT_SET = "bit_xor(xxhash64(text_id))"
+# A Bloom filter that takes about 10 MB to broadcast at most, however many terms are in it.
+_FILTER_WORDS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -127,10 +129,16 @@ def _doubtful_terms(
 
 
 def _uses(contents: DataFrame, terms: DataFrame) -> DataFrame:
-    """Which text has which of some terms, each with its set of texts."""
-    in_texts = look_up(contents.selectExpr("text_id", "explode(terms) AS term"), terms, ["term"])
+    """Which text has which of some terms, each with its set of texts.
+
+    Most words of a text are not among them, and are dropped before the join would shuffle them.
+    """
+    every_use = contents.selectExpr("text_id", "explode(terms) AS term")
+    in_texts = look_up(possibly_among(every_use, terms, ["term"], _FILTER_WORDS), terms, ["term"])
+    # The totals and the join with them would each repeat the look-up.
+    in_texts = stage(in_texts.distinct(), "terms-in-texts")
     totals = {"term_texts": _TEXT_SET}
-    return stage(join_own_totals(in_texts.distinct(), ["term"], totals, "true", "text_id"), "uses")
+    return stage(join_own_totals(in_texts, ["term"], totals, "true", "text_id"), "uses")
 
 
 def _entities(contents: DataFrame) -> tuple[DataFrame, DataFrame]:

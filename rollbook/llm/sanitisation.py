@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -28,6 +29,7 @@ TERMS_IN_MEMORY = 500_000
 _SPANS = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, replacement: STRING>>"
 _CONTENTS = f"identifiers {_SPANS}, entities ARRAY<ARRAY<STRING>>, terms ARRAY<STRING>"
 _RESULT = f"spans {_SPANS}, text STRING"
+_COUNTS_PER_BATCH = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -131,14 +133,22 @@ def _partial_frequencies(texts: DataFrame, policy: Policy) -> DataFrame:
             found = term_table(piece, policy.broader)
             tallies.append(pa.table({"term": found.terms, "n": np.bincount(found.codes)}))
             if sum(map(len, tallies)) >= 2 * TERMS_IN_MEMORY:
-                yield from totals_by("term", tallies).to_batches()
+                yield from _sorted_totals(tallies)
                 tallies = []
         if tallies:
-            yield from totals_by("term", tallies).to_batches()
+            yield from _sorted_totals(tallies)
 
     return texts.mapInArrow(count, "term STRING, n BIGINT")
 
 
+def _sorted_totals(tallies: list[pa.Table]) -> list[pa.RecordBatch]:
+    """The total of each term, with like rows side by side so that a shuffle compresses them."""
+    totals = totals_by("term", tallies)
+    sized = totals.append_column("size", pc.binary_length(totals["term"]))
+    order = pc.sort_indices(sized, [(name, "ascending") for name in ("n", "size", "term")])
+    return totals.take(order).to_batches(_COUNTS_PER_BATCH)
+
+
 def _with_broadcast_terms(
     rows: DataFrame, text: Column, risky: DataFrame, policy: Policy
 ) -> DataFrame:

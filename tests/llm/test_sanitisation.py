@@ -16,7 +16,7 @@ from rollbook.llm.identifiers import find_identifiers
 from rollbook.llm.sanitisation import Policy, disclosures, with_sanitised_text
 from rollbook.llm.terms import COMMON_GENERALISATIONS, term_table, terms_of
 from tests.llm.support import PROSE, documents, in_order, random_texts, random_words, source_of
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of, settings, shuffled_rows
 
 
 def plain_identifiers(text):
@@ -129,6 +129,35 @@ def test_near_copies_of_a_long_address_list_cost_linear_work(monkeypatch):
     assert max(len(scored), *sizes) < 10_000
 
 
+@pytest.mark.parametrize("filter_words", [1, 1 << 18])
+def test_safe_words_beside_an_address_are_not_shuffled_with_their_text(
+    spark, monkeypatch, filter_words
+):
+    common = " ".join(f"word{n}" for n in range(100))
+    named = [f"{common} name{n} p{n}@d{n % 3}.example" for n in range(60)]
+    texts = [*named, *named[:5], *[common] * 600, None, "", "ann@example.org"]
+    docs = documents(texts, doc_id=[n % 7 or None for n in range(len(texts))])
+    by_broadcast = rows_of(disclosures(docs))
+    stage, sizes = disclosure.stage, [0]
+
+    def measuring(rows, name):
+        sizes.extend(shuffled_rows(rows))
+        return stage(rows, name)
+
+    monkeypatch.setattr(disclosure, "stage", measuring)
+    monkeypatch.setattr(disclosure, "_FILTER_WORDS", filter_words, raising=False)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert by_broadcast and rows_of(disclosures(docs)) == by_broadcast
+    # A filter that is full lets every word through, and the join still decides.
+    assert filter_words == 1 or max(sizes) < 1000
+
+
+def test_partial_counts_leave_a_task_with_like_rows_side_by_side():
+    texts = documents(["pear fig", None, "apple fig pear", "", "kiwi plum fig"]).coalesce(1)
+    counts = sanitisation._partial_frequencies(texts.select("text"), Policy()).collect()
+    assert counts == [("kiwi", 1), ("plum", 1), ("apple", 1), ("pear", 2), ("fig", 3)]
+
+
 def test_revealing_terms_are_generalised_until_safe_or_removed():
     texts = [f"The Harpist of Quillby, ann@example.org, note {word}" for word in "abc"]
     texts += [f"The note of a musician {word}" for word in "defghi"]
