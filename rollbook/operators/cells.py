stream_cell_store: shuffle only the rows whose order matters

Symptom: Applying 0.01 GB of edits and stored cells wrote 121 MB of shuffle and read 139 MB.
Evidence: Stored values that were never overwritten went through both shuffles of the search for each cell's last overwrite (30 and 36 MB), and an 18 MB shuffle, read twice, sought copies that the stream's state had already removed.
Fix: Send those stored values straight to the final sum, and seek copies in the stream only when a late overwrite brings earlier additions back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 783 -> 715 s, shuffle 1.28 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.53 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 285 -> 134 MB; at 6 GB of input CPU 1801 -> 1490 s, shuffle 7.79 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.95 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 689 -> 726 s, shuffle 1.23 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.53 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 285 -> 134 MB.

@@ -21,6 +21,10 @@ IS_SET: Sql = "write_mode = 'set'"
 IS_ADD: Sql = "write_mode = 'add' AND amount IS NOT NULL"
 IS_EDIT: Sql = f"({IS_SET}) OR ({IS_ADD})"
 
+_HAS_TURN: Sql = "(last_written_at IS NOT NULL OR last_write_id IS NOT NULL)"
+# A stored value that no edit has overwritten yet.
+_IS_OPENING: Sql = f"(is_stored AND NOT {_HAS_TURN})"
+
 
 def set_cells(cells: DataFrame, edits: DataFrame, key: Sequence[str] = CELL_KEY) -> DataFrame:
     """Apply the overwriting edits: the last one to each cell wins, and a null amount blanks it.
@@ -55,34 +59,62 @@ def add_to_cells(cells: DataFrame, edits: DataFrame, key: Sequence[str] = CELL_K
     )
 
 
-def replay_edits(cells: DataFrame, edits: DataFrame, key: Sequence[str] = CELL_KEY) -> DataFrame:
+def replay_edits(
+    cells: DataFrame, edits: DataFrame, key: Sequence[str] = CELL_KEY, may_repeat: bool = True
+) -> DataFrame:
     """Apply overwriting and additive edits in their order.
 
     No cell's edits need to be sorted for that: its value is the sum of its last overwrite and all
     that follow. The result remembers that overwrite as ``set_cells`` does, and the time of the
     latest addition as ``last_added_at``. Merged again, a value stands in for its overwrite and the
     additions in it. Those must be given again only if a newer overwrite slips in before them.
+
+    A stored value that was never overwritten precedes the edits, so it takes no part in the search
+    for the last overwrite and is shuffled only for the sum. Edits that are known to be free of
+    copies save another shuffle if ``may_repeat`` is false.
     """
     new_entries = edits.where(IS_EDIT).selectExpr(
         *key,
         "amount AS cell_value",
         "written_at AS last_written_at",
         "write_id AS last_write_id",
-        f"IF({IS_SET}, NULL, written_at) AS last_added_at",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS last_added_at",
         f"{IS_SET} AS is_set",
         "false AS is_stored",
     )
+    if may_repeat:
+        new_entries = new_entries.distinct()
     stored = cells.selectExpr("*", "true AS is_set", "true AS is_stored")
-    entries = new_entries.distinct().unionByName(stored, allowMissingColumns=True)
+    entries = new_entries.unionByName(stored, allowMissingColumns=True)
+    opening, contending = entries.where(_IS_OPENING), entries.where(f"NOT {_IS_OPENING}")
     turn = "struct(last_written_at, last_write_id, is_stored)"
-    return (
-        with_group_totals(entries, key, {"last_set": f"max(IF(is_set, {turn}, NULL))"})
+    standing = (
+        with_group_totals(contending, key, {"last_set": f"max(IF(is_set, {turn}, NULL))"})
         .where(f"last_set IS NULL OR {turn} >= last_set")
-        .groupBy(*key)
-        .agg(
-            F.sum("cell_value").alias("cell_value"),
-            F.max("last_set.last_written_at").alias("last_written_at"),
-            F.max("last_set.last_write_id").alias("last_write_id"),
-            F.max("last_added_at").alias("last_added_at"),
-        )
+        .withColumn("last_added_at", F.expr("IF(is_set, last_added_at, last_written_at)"))
+        .drop("last_set")
+    )
+    return _sum_up(standing.unionByName(opening), key)
+
+
+def _sum_up(entries: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add each cell's standing entries to its opening value, unless one of them overwrites that."""
+    sums = entries.groupBy(*key).agg(
+        F.expr("max(last_written_at) FILTER (WHERE is_set) AS last_written_at"),
+        F.expr("max(last_write_id) FILTER (WHERE is_set) AS last_write_id"),
+        F.expr(f"sum(cell_value) FILTER (WHERE {_HAS_TURN}) AS edited"),
+        F.expr(f"max(last_added_at) FILTER (WHERE {_HAS_TURN}) AS added_at"),
+        F.expr(f"sum(cell_value) FILTER (WHERE {_IS_OPENING}) AS opening"),
+        F.expr(f"max(last_added_at) FILTER (WHERE {_IS_OPENING}) AS opening_added_at"),
+        # Edits with neither time nor id precede even an opening value, so they count without one.
+        F.expr(f"sum(cell_value) FILTER (WHERE NOT (is_stored OR {_HAS_TURN})) AS undated"),
+        F.expr("bool_or(is_stored) AS is_stored"),
+    )
+    start = f"CASE WHEN {_HAS_TURN} THEN NULL WHEN is_stored THEN opening ELSE undated END"
+    return sums.selectExpr(
+        *key,
+        f"coalesce({start} + edited, edited, {start}) AS cell_value",
+        "last_written_at",
+        "last_write_id",
+        f"IF({_HAS_TURN}, added_at, greatest(added_at, opening_added_at)) AS last_added_at",
     )

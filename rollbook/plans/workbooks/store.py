@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -57,30 +58,35 @@ class CellStore:
         pending, years = self._applied.read(after=taken_in), self._applied.years(after=taken_in)
         self._upsert(cells.add_to_cells, pending, years, load)
 
-    def replay(self, edits: DataFrame, batch_id: int) -> None:
+    def replay(self, edits: DataFrame, batch_id: int, may_repeat: bool = True) -> None:
         """Apply a numbered batch of both kinds of edits, each in its turn among the earlier ones.
 
         Overwrites may repeat, but an addition must come in one batch only. A batch that comes
-        again is read, so that a stream can save its state, and changes no cell.
+        again is read, so that a stream can save its state, and changes no cell. If no edit is in
+        the batch twice, a false ``may_repeat`` saves the search for copies.
         """
         earlier = self._applied.add(edits) - 1
         if self._cells.has_batch(batch_id):
             return
         edits, years = self._applied.read(after=earlier), self._applied.years(after=earlier)
         if self._cells.exists() and years:
-            edits = edits.unionByName(self._overtaken_additions(edits, years, earlier))
-        self._upsert(cells.replay_edits, edits, years, batch_id)
+            if (overtaken := self._overtaken_additions(edits, years, earlier)) is not None:
+                # A batch that was stopped and came again is among the applied edits twice.
+                edits, may_repeat = edits.unionByName(overtaken), True
+        self._upsert(partial(cells.replay_edits, may_repeat=may_repeat), edits, years, batch_id)
 
     def _newer_overwrites(self, edits: DataFrame, years: Sequence[int]) -> DataFrame:
         nearby = possibly_among(self._cells.read(years), edits.where(cells.IS_SET), CELL_KEY)
         return cells.newer_overwrites(nearby, edits)
 
-    def _overtaken_additions(self, edits: DataFrame, years: Sequence[int], until: int) -> DataFrame:
+    def _overtaken_additions(
+        self, edits: DataFrame, years: Sequence[int], until: int
+    ) -> DataFrame | None:
         """Earlier additions that may outlast a late overwrite. Without one, none is looked up."""
         late = self._newer_overwrites(edits, years).where("written_at <= last_added_at")
         late = stage(late.select(*CELL_KEY, "written_at"), "late-overwrites")
         if (since := late.selectExpr("STRING(min(written_at))").first()[0]) is None:
-            return edits.where("false")
+            return None
         is_recent = f"{cells.IS_ADD} AND written_at >= TIMESTAMP_NTZ'{since}'"
         recent = in_years(self._applied.read(until=until), years).where(is_recent)
         return sparse_join(recent, late.select(*CELL_KEY), CELL_KEY, "semi")

@@ -52,7 +52,7 @@ def cell_store(edits: Feed, stored_cells: DataFrame, folder: str) -> DataStreamW
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        CellStore(folder, stored_cells).replay(batch, batch_id)
+        CellStore(folder, stored_cells).replay(batch, batch_id, may_repeat=False)
 
     rows = edits.rows()
     overwrites = greatest_row(rows.where(IS_SET), CELL_KEY, ["written_at", "write_id"])
